@@ -7,8 +7,14 @@ they are short enough to be checked by eye, and the tests hold the Spark jobs to
 import re
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
+
+def definition_names() -> set[str]:
+    """The names of all statements."""
+    return set(_FILES)
+
 
 def definition(name: str) -> str:
     """The statement in ``<name>.sql``, with each ``{other}`` replaced by that file's statement."""
-    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
-    return re.sub(r"\{([a-z_]+)\}", lambda use: definition(use[1]), path.read_text("utf-8"))
+    return re.sub(r"\{([a-z_]+)\}", lambda use: definition(use[1]), _FILES[name].read_text("utf-8"))

@@ -32,8 +32,9 @@ THINNING_SETTING = "spark.stockflow.slices.sampleOneIn"
 
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
-MIN_SAMPLES_PER_SLICE = 4
-DEFAULT_THINNING = 128
+# Together these two keep slices above some 33,000 rows; a smaller key is not worth cutting.
+MIN_SAMPLES_PER_SLICE = 8
+DEFAULT_THINNING = 4_096
 
 _KEY_HASH = "_key_hash"
 
@@ -69,7 +70,7 @@ def _running(value: Column | str, aggregate: Callable, combine: Callable) -> Sca
 
 def running_sum(value: Column | str) -> Scan:
     """The sum up to and including each row; nulls count as 0."""
-    return _running(value, F.sum, lambda own, inherited: or_zero(own) + or_zero(inherited))
+    return _running(or_zero(value), F.sum, lambda own, inherited: own + or_zero(inherited))
 
 
 def running_count(condition: Column | None = None) -> Scan:
@@ -125,7 +126,7 @@ class Sequences:
     sliced: DataFrame
     keys: list[str]
     order: list[str]
-    is_hot: Column | None
+    is_hot: Column | None  # whether a row's key has several slices; None if no key has
 
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str], order: list[str]) -> "Sequences":
@@ -137,9 +138,7 @@ class Sequences:
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         hashed = rows.withColumn(_KEY_HASH, key_hash)
         cuts = _choose_cuts(hashed.select(_KEY_HASH, *order))
-        if keys and not cuts:
-            return cls(rows.withColumn(SLICE, F.lit(0)), keys, order, None)
-        is_hot = key_hash.isin({cut[_KEY_HASH] for cut in cuts}) if keys else F.lit(True)
+        is_hot = key_hash.isin({cut[_KEY_HASH] for cut in cuts}) if cuts else None
         return cls(_number_slices(hashed, [_KEY_HASH, *order], cuts), keys, order, is_hot)
 
     @property
@@ -162,7 +161,7 @@ class Sequences:
         if self.is_hot is None:
             return result
 
-        position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        position = F.struct(*self.order)
         totals = {inputs[n]: scan.summarise(inputs[n], position) for n, scan in scans.items()}
         summaries = prepared.sliced.where(self.is_hot).groupBy(*self.keys, SLICE)
         across = Window.partitionBy(*self.keys).orderBy(SLICE)

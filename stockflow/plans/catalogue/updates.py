@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import first_match, named
 from stockflow.operators.joins import found_in
 from stockflow.sources.schemas import GOODS, GOODS_UPDATES, TIME
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore, append, replace
 from stockflow.sources.tables import batch_name, read_tables, seed
 
@@ -54,6 +54,7 @@ def apply_updates(catalogue: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def merge_into_catalogue(store: TableStore, batch: str, updates: DataFrame) -> None:
     """Apply a feed to the stored catalogue in one commit.
 

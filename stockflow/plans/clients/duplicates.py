@@ -9,7 +9,7 @@ from stockflow.operators.components import connected_components
 from stockflow.operators.edits import one_edit_apart
 from stockflow.operators.joins import lookup
 from stockflow.sources.schemas import CLIENT_REQUESTS, LONG, ORDER_LINES, PERSONS, Table, schema
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore, replace
 from stockflow.sources.tables import batch_name, read_tables
 
@@ -88,13 +88,15 @@ def near_duplicate_names(spark: SparkSession, input_dir: str) -> DataFrame:
     return near_misses(*read_tables(spark, input_dir, CLIENT_REQUESTS, PERSONS))
 
 
+@scratch_scope()
 def merge_duplicate_clients(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each client's master id and the order lines under those ids; return the groups."""
     persons, order_lines = read_tables(spark, input_dir, PERSONS, ORDER_LINES)
     store = TableStore(spark, output_dir)
-    batch = batch_name(spark, "duplicates", input_dir, PERSONS, ORDER_LINES)
+    name = batch_name(spark, "duplicates", input_dir, PERSONS, ORDER_LINES)
+    batch = store.rebuild_name(CLIENT_MASTERS, name)
     if not store.has_batch(batch):
         masters = materialize(master_ids(persons))
         merged = under_master_ids(order_lines, masters)

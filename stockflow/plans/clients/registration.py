@@ -10,7 +10,7 @@ from stockflow.functions.text import digits, text_key
 from stockflow.operators.ranking import first_per_key
 from stockflow.operators.sequences import Sequences, running_count
 from stockflow.sources.schemas import CLIENT_REQUESTS, LONG, PERSONS
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore, Write, append
 from stockflow.sources.tables import batch_name, read_table, read_tables, seed
 
@@ -85,15 +85,11 @@ def intake_writes(
     """The writes that add new clients to the stored register and file the rejected requests."""
     register = store.read(REGISTER)
     added = number_clients(first_requests(requests, register, key_columns, order), register, order)
-    rejected = (
-        check_requests(requests)
-        .where(F.isnotnull("reject_reason"))
-        .distinct()
-        .join(store.read(CLIENT_REQUESTS.quarantine), "request_id", "left_anti")
-    )
-    return [append(REGISTER, added), append(CLIENT_REQUESTS.quarantine, rejected)]
+    rejected = check_requests(requests).where(F.isnotnull("reject_reason"))
+    return [append(REGISTER, added), store.append_unseen(CLIENT_REQUESTS.quarantine, rejected)]
 
 
+@scratch_scope()
 def register_clients(
     store: TableStore,
     batch: str,

@@ -25,13 +25,14 @@ from stockflow.sources.schemas import (
     PERSONS,
     RECEIPTS,
 )
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore
 from stockflow.sources.tables import batch_name, read_tables
 
 POSTING = "posted:"
 
 
+@scratch_scope()
 def post_journal(store: TableStore) -> None:
     """Add to the stored state all movements that were journalled since the last posting."""
     journalled = store.batches(ledger.JOURNAL)
@@ -87,7 +88,7 @@ def run_warehouse_cycle(
     take_in_deliveries(store, deliveries, delivery_lines, goods, receipts)
     book_orders(store, orders, order_requests, store.read(REGISTER), goods, order_lines)
     if not store.has_table(STORE_STATE):
-        rebuild_state(store, ledger.entries(receipts, order_lines), goods)
+        rebuild_state(store, "opening:store_state", ledger.entries(receipts, order_lines), goods)
     post_journal(store)
 
     return daily_summary(

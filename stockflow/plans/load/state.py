@@ -1,7 +1,6 @@
 """The store state: the whole warehouse's load after every instant with a movement."""
 
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from stockflow.functions.dates import instant
 from stockflow.operators.sequences import Sequences, running_sum
 from stockflow.plans.stock import ledger
 from stockflow.sources.schemas import LONG, TIME, Table, by_month, schema
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore, Write, partitions_of, replace, replace_partitions
 from stockflow.sources.tables import batch_name
 
@@ -54,12 +53,14 @@ def state_update(store: TableStore, changes: DataFrame) -> Write:
     return replace_partitions(STORE_STATE, state)
 
 
-def rebuild_state(store: TableStore, ledger_entries: DataFrame, goods: DataFrame) -> None:
+def rebuild_state(store: TableStore, batch: str, entries: DataFrame, goods: DataFrame) -> None:
     """Replace the stored state in full, and quarantine the entries that do not count."""
+    if store.has_batch(batch):
+        return
     store.commit(
-        f"rebuild:{uuid4().hex}",
-        replace(STORE_STATE, store_state(ledger.movements(ledger_entries, goods))),
-        replace(ledger.REJECTED_MOVEMENTS, ledger.rejected_entries(ledger_entries, goods)),
+        batch,
+        replace(STORE_STATE, store_state(ledger.movements(entries, goods))),
+        replace(ledger.REJECTED_MOVEMENTS, ledger.rejected_entries(entries, goods)),
     )
 
 
@@ -79,10 +80,12 @@ def build_store_state(
     """Build the state from all receipts and order lines, store it by month and return it."""
     ledger_entries, goods = ledger.read_entries(spark, input_dir)
     store = TableStore(spark, output_dir)
-    rebuild_state(store, ledger_entries, goods)
+    batch = batch_name(spark, "state", input_dir, *ledger.LEDGER_SOURCES)
+    rebuild_state(store, store.rebuild_name(STORE_STATE, batch), ledger_entries, goods)
     return store.read(STORE_STATE)
 
 
+@scratch_scope()
 def update_store(
     spark: SparkSession,
     input_dir: str,
@@ -97,8 +100,9 @@ def update_store(
     """
     movements = ledger.read_movements(spark, input_dir)
     store = TableStore(spark, output_dir)
-    run = batch_name(spark, f"state[{','.join(batch_starts)}]", input_dir, *ledger.LEDGER_SOURCES)
-    batches = [f"{run}:{number}" for number in range(len(batch_starts) + 1)]
+    name = batch_name(spark, f"state[{','.join(batch_starts)}]", input_dir, *ledger.LEDGER_SOURCES)
+    run = store.rebuild_name(STORE_STATE, name)
+    batches = [f"{run}/{number}" for number in range(len(batch_starts) + 1)]
     pending = [number for number, batch in enumerate(batches) if not store.has_batch(batch)]
     if pending:
         started = [(F.col("arrived_at") >= instant(start)).cast("int") for start in batch_starts]

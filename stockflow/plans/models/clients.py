@@ -37,8 +37,9 @@ def segment_buyers(persons: DataFrame, order_lines: DataFrame, segments: int = 5
     scaled = [(log - mean) / (spread or 1) for log, (mean, spread) in zip(logs, moments)]
     features = array_to_vector(F.array(*scaled))
 
-    points = buyers.groupBy(*HABITS).count().withColumn("features", features)
-    model = KMeans(k=segments, seed=SEED, maxIter=100, tol=0.01, weightCol="count").fit(points)
+    points = materialize(buyers.groupBy(*HABITS).count()).withColumn("features", features)
+    k = min(segments, points.count())
+    model = KMeans(k=k, seed=SEED, maxIter=100, tol=0.01, weightCol="count").fit(points)
     frequency = [centre[HABITS.index("n_orders")] for centre in model.clusterCenters()]
     by_frequency = sorted(range(len(frequency)), key=lambda cluster: -frequency[cluster])
     segment = F.array_position(F.lit(by_frequency), F.col("prediction")).cast("int")

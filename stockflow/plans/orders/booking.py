@@ -23,7 +23,7 @@ from stockflow.sources.schemas import (
     by_month,
     schema,
 )
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore, Write, append
 from stockflow.sources.tables import batch_name, read_tables
 
@@ -124,6 +124,7 @@ def booking_writes(lines: DataFrame, goods: DataFrame) -> list[Write]:
     ]
 
 
+@scratch_scope()
 def book_orders(
     store: TableStore,
     batch: str,
@@ -138,8 +139,8 @@ def book_orders(
     booked = booked_ids(store, order_lines, among=requests)
     verdicts = materialize(missing_from(judge_orders(requests, persons, goods), booked, "order_id"))
     lines = lines_to_book(requests, verdicts.where(F.isnull("reject_reason")), goods)
-    rejected = verdicts.where(F.isnotnull("reject_reason"))
-    store.commit(batch, *booking_writes(lines, goods), append(REJECTED_ORDERS, rejected))
+    rejections = store.append_unseen(REJECTED_ORDERS, verdicts.where(F.isnotnull("reject_reason")))
+    store.commit(batch, *booking_writes(lines, goods), rejections)
 
 
 def validate_orders(spark: SparkSession, input_dir: str) -> DataFrame:

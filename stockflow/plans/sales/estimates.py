@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.amounts import line_amount, money_sum
-from stockflow.functions.columns import named, or_zero
+from stockflow.functions.columns import named
 from stockflow.functions.dates import MICROS_PER_DAY, day_of, micros_between, month_of
 from stockflow.operators.calendar import fill_gaps
 from stockflow.operators.joins import lookup
@@ -42,7 +42,7 @@ def _with_trailing_count(days: DataFrame, length: int) -> DataFrame:
     With the calendar cut into blocks of that length, a window is the end of one block plus the
     start of the next. That takes three merges of sketches a day, however long the window is.
     """
-    block = Window.partitionBy(F.floor(F.unix_date("day") / length))
+    block = Window.partitionBy(F.floor(F.col("days_in") / length))
     merged = days.withColumns(
         {
             "head": F.hll_union_agg("sketch", True).over(block.orderBy("day")),
@@ -51,7 +51,7 @@ def _with_trailing_count(days: DataFrame, length: int) -> DataFrame:
     )
     earlier = F.lag("tail", length - 1).over(Window.orderBy("day"))
     clients = F.hll_sketch_estimate(F.hll_union("head", F.coalesce(earlier, "head"), True))
-    return merged.withColumn(f"clients_{length}d", or_zero(clients)).drop("head", "tail")
+    return merged.withColumn(f"clients_{length}d", clients).drop("head", "tail")
 
 
 def active_clients(order_lines: DataFrame, lengths: Sequence[int] = (1, 30, 365)) -> DataFrame:
@@ -61,7 +61,8 @@ def active_clients(order_lines: DataFrame, lengths: Sequence[int] = (1, 30, 365)
     )
     days = fill_gaps(sketches, flows=["n_lines"])
     days = days.withColumn("sketch", F.when(F.col("n_lines") > 0, F.col("sketch")))
-    return reduce(_with_trailing_count, lengths, days).drop("sketch")
+    days = days.withColumn("days_in", F.row_number().over(Window.orderBy("day")) - 1)
+    return reduce(_with_trailing_count, lengths, days).drop("sketch", "days_in")
 
 
 def order_size_quantiles(order_lines: DataFrame, goods: DataFrame) -> DataFrame:

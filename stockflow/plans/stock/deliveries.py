@@ -17,7 +17,7 @@ from stockflow.sources.schemas import (
     Table,
     schema,
 )
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore, append
 from stockflow.sources.tables import batch_name, read_tables
 
@@ -108,6 +108,7 @@ def judge_lines(delivery_lines: DataFrame, goods: DataFrame, receipts: DataFrame
     return judged.withColumn("status", F.coalesce("status", novelty)).drop("first_line")
 
 
+@scratch_scope()
 def take_in_deliveries(
     store: TableStore, batch: str, delivery_lines: DataFrame, goods: DataFrame, receipts: DataFrame
 ) -> None:
@@ -118,11 +119,12 @@ def take_in_deliveries(
     judged = materialize(judge_lines(delivery_lines, goods, known))
     loaded = judged.where(F.col("status") == "loaded")
     faulty = judged.where(F.col("status").isin(*FAULTS))
+    faulty = faulty.withColumnRenamed("status", "reject_reason")
     store.commit(
         batch,
         append(RECEIPTS, loaded),
         append(ledger.JOURNAL, ledger.movements(ledger.receipt_entries(loaded), goods)),
-        append(DELIVERY_LINES.quarantine, faulty.withColumnRenamed("status", "reject_reason")),
+        store.append_unseen(DELIVERY_LINES.quarantine, faulty),
         append(DELIVERY_LOG, judged),
     )
 

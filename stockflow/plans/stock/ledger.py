@@ -118,7 +118,7 @@ def stock_movements(
     ledger_entries, goods = read_entries(spark, input_dir)
     store = TableStore(spark, output_dir)
     store.commit(
-        batch_name(spark, "ledger", input_dir, *LEDGER_SOURCES),
+        store.rebuild_name(MOVEMENTS, batch_name(spark, "ledger", input_dir, *LEDGER_SOURCES)),
         replace(MOVEMENTS, movements(ledger_entries, goods)),
         replace(REJECTED_MOVEMENTS, rejected_entries(ledger_entries, goods)),
     )

@@ -17,7 +17,7 @@ from stockflow.sources.schemas import (
     Table,
     schema,
 )
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore, replace
 from stockflow.sources.tables import batch_name, read_tables
 
@@ -29,6 +29,7 @@ LOAD_AUDIT = Table(
 )
 
 
+@scratch_scope()
 def load_sources(store: TableStore, batch: str, sources: dict[str, DataFrame]) -> None:
     """Replace the four stored tables by the distinct rows of their sources, in one commit.
 
@@ -73,5 +74,6 @@ def load_tables(spark: SparkSession, input_dir: str, output_dir: str | None = No
     tables = (*REGISTERS, *FACTS)
     sources = {t.name: rows for t, rows in zip(tables, read_tables(spark, input_dir, *tables))}
     store = TableStore(spark, output_dir)
-    load_sources(store, batch_name(spark, "load", input_dir, *tables), sources)
+    batch = store.rebuild_name(LOAD_AUDIT, batch_name(spark, "load", input_dir, *tables))
+    load_sources(store, batch, sources)
     return load_report(store)

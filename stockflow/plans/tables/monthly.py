@@ -43,10 +43,11 @@ def write_table(
         replace=F.lit(True),
     )
     store = TableStore(spark, output_dir)
-    run = batch_name(spark, f"history[{append_from},{replace_from}]", input_dir, ORDER_LINES)
-    store.commit(f"{run}:create", replace(ORDER_LINES, lines.where(step == "create")))
-    store.commit(f"{run}:append", append(ORDER_LINES, lines.where(step == "append")))
-    store.commit(f"{run}:replace", rewrite_with(store, ORDER_LINES, lines.where(step == "replace")))
+    name = batch_name(spark, f"history[{append_from},{replace_from}]", input_dir, ORDER_LINES)
+    run = store.rebuild_name(ORDER_LINES, name)
+    store.commit(f"{run}/create", replace(ORDER_LINES, lines.where(step == "create")))
+    store.commit(f"{run}/append", append(ORDER_LINES, lines.where(step == "append")))
+    store.commit(f"{run}/replace", rewrite_with(store, ORDER_LINES, lines.where(step == "replace")))
 
     figures = named(
         n_rows=F.count("*"),

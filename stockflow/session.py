@@ -1,15 +1,34 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and a way to keep it busy."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only decide how fast the jobs run and where state is kept.
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# No result depends on these; they only decide how fast the jobs run.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "stockflow", settings: dict[str, str] | None = None) -> SparkSession:
     """Return a tuned session. The master and all sizes come from ``settings`` or spark-submit."""
     return SparkSession.builder.appName(name).config(map=TUNING | (settings or {})).getOrCreate()
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run independent Spark actions side by side, in the caller's job group, and wait for all."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]

@@ -30,15 +30,6 @@ class Location:
         found = self._fs.globStatus((self / pattern)._path) or []
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
-    def stamp(self) -> str:
-        """Text that changes when files are added, removed or rewritten here."""
-        content = self._fs.getContentSummary(self._path)
-        status = self._fs.getFileStatus(self._path)
-        # Object stores report the present as a folder's time, so only files are asked for theirs.
-        entries = self._fs.listStatus(self._path) if status.isDirectory() else [status]
-        newest = max((e.getModificationTime() for e in entries if e.isFile()), default=0)
-        return f"{content.getFileCount()}:{content.getLength()}:{newest}"
-
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -58,9 +49,18 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the Spark application's JVM ends."""
+
+class TemporaryFolder(Location):
+    """A folder that this run creates for itself, and the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
         self.make_folder()
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

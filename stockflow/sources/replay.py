@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockflow.session import concurrently
 from stockflow.sources.files import Location
 from stockflow.sources.schemas import Table
 from stockflow.sources.store import TableStore
@@ -67,6 +68,10 @@ class Replay:
         batch = sum(((F.col(self._order) > cut).cast("int") for cut in cuts), F.lit(0))
 
         draft = Location(self._spark, f"{self._waiting.path}-{uuid4().hex}.draft")
-        for table, rows in self._sources.items():
-            rows.withColumn("batch", batch).write.parquet((draft / table.name).path, None, "batch")
+
+        def write(table: Table) -> None:
+            batched = self._sources[table].withColumn("batch", batch)
+            batched.write.partitionBy("batch").parquet((draft / table.name).path)
+
+        concurrently(self._spark, write, self._sources)
         draft.rename(self._waiting)

@@ -1,14 +1,17 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.sources.files import Location
+from stockflow.sources.files import TemporaryFolder
 
-_scratch_folders: dict[str, str] = {}
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
@@ -32,17 +35,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows once, into Parquet files that last until the application ends.
+    """Compute rows once, into Parquet files that last as long as the scope or the application.
 
     This cuts lineage like a checkpoint, and later readers also get column pruning and true sizes
     for choosing joins. The result belongs to ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    parent = shared_folder(spark)
-    if parent not in _scratch_folders:
-        folder = Location(spark, new_folder(spark, "scratch"))
-        folder.make_temporary_folder()
-        _scratch_folders[parent] = folder.path
-    path = f"{_scratch_folders[parent]}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, new_folder(spark, "scratch"))
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    rows.write.parquet(folder.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what is materialized inside this block or decorated function as soon as it ends."""
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()

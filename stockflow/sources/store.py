@@ -13,19 +13,21 @@ only one writer at a time.
 
 import json
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Literal
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.session import concurrently
 from stockflow.sources.files import Location
 from stockflow.sources.schemas import Table
 from stockflow.sources.scratch import new_folder
 
+# What Spark calls the partition of rows without a value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Write:
@@ -55,7 +57,7 @@ def replace_partitions(table: Table, rows: DataFrame, emptied: Collection[str] =
 def partitions_of(table: Table, rows: DataFrame) -> set[str]:
     """The partitions of a table that rows fall in: a few months or buckets."""
     values = rows.select(table.partitioning.value().cast("string")).distinct()
-    return {value for (value,) in values.collect()}
+    return {value or NULL_PARTITION for (value,) in values.collect()}
 
 
 def _partition(folder: str) -> str:
@@ -81,6 +83,17 @@ class TableStore:
     def has_table(self, table: Table) -> bool:
         return bool(self.batches(table))
 
+    def rebuild_name(self, table: Table, batch: str) -> str:
+        """The name for a batch that replaces a table; a job in steps appends ``/<step>``.
+
+        It is the name on record only while nothing else has written the table since. So a rerun
+        is skipped or resumed, and going back to an earlier input rebuilds the table again.
+        """
+        last = self.batches(table)[-1:]
+        if last and last[0].startswith(f"{batch}#"):
+            return last[0].split("/")[0]
+        return f"{batch}#{len(self._commits)}"
+
     def partitions(self, table: Table) -> list[str]:
         """The values of a partitioned table's folders, sorted as text."""
         return sorted({_partition(folder) for folder in self._live_folders(table)})
@@ -101,6 +114,10 @@ class TableStore:
         """Paths that hold only replaced rows, for a retention job to remove."""
         return self._paths(table, self._folders(self._commits, table, "retired"))
 
+    def append_unseen(self, table: Table, rows: DataFrame) -> Write:
+        """Add the distinct rows that the table does not hold yet."""
+        return append(table, rows.select(table.columns).subtract(self.read(table)))
+
     def upsert(self, table: Table, rows: DataFrame, key: list[str]) -> Write:
         """Insert rows or overwrite those with their key, rewriting only their partitions.
 
@@ -118,9 +135,7 @@ class TableStore:
             raise ValueError(f"batch {batch} writes a table twice: {names}")
         number = f"{len(self._commits):010d}"
         attempt = f"{number}-{uuid4().hex[:8]}"
-        write_files = inheritable_thread_target(self.spark)(self._write_files)
-        with ThreadPoolExecutor() as pool:
-            changes = list(pool.map(lambda write: write_files(write, attempt), writes))
+        changes = concurrently(self.spark, lambda write: self._write_files(write, attempt), writes)
         commit = {"batch": batch, "tables": dict(zip(names, changes))}
         draft = self._log / f"{attempt}.draft"
         draft.write_text(json.dumps(commit))

@@ -4,7 +4,9 @@ from hashlib import sha256
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockflow.session import concurrently
 from stockflow.sources.files import Location
 from stockflow.sources.schemas import Table
 from stockflow.sources.store import TableStore, append
@@ -45,15 +47,17 @@ def read_table(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
 
 def read_tables(spark: SparkSession, input_dir: str, *tables: Table) -> list[DataFrame]:
     """Read several tables, so that every schema is checked before any work starts."""
-    return [read_table(spark, input_dir, table) for table in tables]
+    return concurrently(spark, lambda table: read_table(spark, input_dir, table), tables)
 
 
 def batch_name(spark: SparkSession, job: str, input_dir: str, *feeds: Table) -> str:
     """A name that stays the same for a rerun on the same files and changes with new ones."""
-    locations = [Location(spark, _path(input_dir, feed)) for feed in feeds]
-    log = Location(spark, f"{input_dir}/_commits")
-    stamps = [(location if location.exists() else log).stamp() for location in locations]
-    return f"{job}:{sha256(repr((str(input_dir).rstrip('/'), stamps)).encode()).hexdigest()[:16]}"
+    stored = [feed for feed in feeds if not Location(spark, _path(input_dir, feed)).exists()]
+    versions: list[object] = [TableStore(spark, input_dir).batches(feed) for feed in stored]
+    if paths := [_path(input_dir, feed) for feed in feeds if feed not in stored]:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        versions += files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{job}:{sha256(repr(versions).encode()).hexdigest()[:16]}"
 
 
 def seed(store: TableStore, table: Table, rows: DataFrame) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore, Write
 
 
@@ -27,6 +27,7 @@ def start_into_store(
     what is there and stops.
     """
 
+    @scratch_scope()
     def commit(rows: DataFrame, number: int) -> None:
         # Reading the batch exactly once, even a repeated one, lets stateful operators advance.
         rows = materialize(rows, store.spark)
