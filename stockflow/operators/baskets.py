@@ -6,7 +6,6 @@ already a candidate, and an exact filter finds the few candidates that occur now
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from stockflow.functions.sets import set_fingerprint
 from stockflow.operators.joins import found_in, lookup, missing_from
 from stockflow.operators.pairs import count_shared_groups, pairs_across, pairs_in_array, with_sizes
 from stockflow.operators.ranking import top_per_key
+from stockflow.operators.unions import stack
 from stockflow.sources.scratch import materialize
 
 # A basket with more rows than this is a bulk basket.
@@ -106,7 +106,7 @@ class Baskets:
             open_ended = projected.where(F.size("tail") > 1)
             projected = materialize(open_ended.groupBy("stem", "tail").agg(*sums("count")))
             if projected.isEmpty():
-                return reduce(DataFrame.union, found)
+                return stack(*found)
             grown = projected.select("*", F.posexplode("tail").alias("index", "item")).select(
                 F.array_append("stem", F.col("item")).alias("stem"),
                 F.slice("tail", F.col("index") + 2, F.size("tail")).alias("tail"),

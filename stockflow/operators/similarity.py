@@ -5,6 +5,7 @@ candidate if they agree on all three hashes of any band, which for 64 bands find
 pairs at 0.4 and practically all from 0.5 up.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from stockflow.operators.sequences import Sequences, running_count
 from stockflow.sources.scratch import materialize
 
 HASHES_PER_BAND = 3
+# The bands are aggregated a few at a time, as Spark cannot compile hundreds of aggregates well.
+BANDS_PER_PART = 8
 # The items of a larger bucket are not paired with each other but go through an exact filter.
 BUCKET_ITEMS = 32
 
@@ -25,14 +28,20 @@ def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
     return part * threshold.denominator >= whole * threshold.numerator
 
 
-def _band_hashes(bands: int) -> Column:
-    """Aggregate: an array with one hash of the group's MinHashes per band."""
+def _buckets(members: DataFrame, bands: int) -> DataFrame:
+    """Each ``item`` with its ``size``, once per ``part`` of the bands, and those ``buckets``."""
 
-    def band(number: int) -> str:
+    def band(number: int) -> Column:
         seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
-        return f"xxhash64({', '.join(f'min(xxhash64({seed}, `group`))' for seed in seeds)})"
+        return F.xxhash64(*[F.min(F.xxhash64(F.lit(seed), "draw")) for seed in seeds])
 
-    return F.expr(f"array({', '.join(map(band, range(bands)))})")
+    parts = list(range(math.ceil(bands / BANDS_PER_PART)))
+    return (
+        members.withColumn("part", F.explode(F.lit(parts)))
+        .withColumn("draw", F.xxhash64("part", "group"))
+        .groupBy("item", "part")
+        .agg(*named(size=F.count("*"), buckets=F.array(*map(band, range(BANDS_PER_PART)))))
+    )
 
 
 def _share_a_rare_group(members: DataFrame, sizes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -64,12 +73,8 @@ def similar_items(
     than ``min_size`` groups are left out. Thresholds below 0.4 need more ``bands``.
     """
     members = materialize(rows.select(*named(item=item, group=group)).distinct())
-    items = materialize(
-        members.groupBy("item")
-        .agg(*named(size=F.count("*"), buckets=_band_hashes(bands)))
-        .where(F.col("size") >= min_size)
-    )
-    sizes = items.select("item", "size")
+    items = materialize(_buckets(members, bands).where(F.col("size") >= min_size))
+    sizes = items.where(F.col("part") == 0).select("item", "size")
     placed = items.select("item", F.explode("buckets").alias("bucket"))
     buckets = placed.groupBy("bucket").count().where(F.col("count") > 1)
     collisions = materialize(lookup(placed, buckets, "bucket", "inner"))

@@ -7,6 +7,7 @@ from stockflow.functions.amounts import line_amount, money_sum
 from stockflow.functions.columns import named, sum_where, sums
 from stockflow.operators.joins import lookup
 from stockflow.operators.sequences import Sequences, following, latest, previous, running_count
+from stockflow.operators.unions import stack
 from stockflow.plans.stock.ledger import is_complete
 from stockflow.sources.schemas import GOODS, GOODS_UPDATES, ORDER_REQUESTS
 from stockflow.sources.tables import read_tables
@@ -24,9 +25,7 @@ def price_changes(updates: DataFrame) -> DataFrame:
 
 def price_intervals(goods: DataFrame, updates: DataFrame) -> DataFrame:
     """Each item's prices over ``[valid_from, valid_to)``; null bounds are open ends."""
-    prices = price_changes(updates).unionByName(
-        goods.select("goods_id", "unit_price"), allowMissingColumns=True
-    )
+    prices = stack(price_changes(updates), goods.select("goods_id", "unit_price"))
     versions = (
         Sequences.of(prices, ["goods_id"], ["ts"])
         .scan(price_before=previous("unit_price"))
@@ -51,7 +50,7 @@ def totals_at_order_time(requests: DataFrame, goods: DataFrame, updates: DataFra
     )
     # Changes have no order id, so they sort before the requests of the same instant.
     changes = price_changes(updates).withColumnRenamed("unit_price", "new_price")
-    timeline = wanted.unionByName(changes, allowMissingColumns=True)
+    timeline = stack(wanted, changes)
     dated = (
         Sequences.of(timeline, ["goods_id"], ["ts", "order_id"])
         .scan(changed_price=latest("new_price"))

@@ -4,8 +4,6 @@ Every stage is one recorded batch of the store. A run that stops anywhere is sim
 finished stages are skipped, and an unfinished one has left no trace.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from stockflow.functions.amounts import money_sum
 from stockflow.functions.columns import named, or_zero
 from stockflow.functions.dates import day_of
 from stockflow.operators.calendar import accumulate
+from stockflow.operators.unions import stack
 from stockflow.plans.clients.registration import REGISTER, register_clients
 from stockflow.plans.load.state import STORE_STATE, net_changes, rebuild_state, state_update
 from stockflow.plans.orders.booking import ORDER_HEADERS, book_orders
@@ -53,7 +52,7 @@ def daily_summary(
         state.select("ts", "units_delta", "volume_delta"),
     ]
     per_day = (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events)
+        stack(*events)
         .where(F.isnotnull("ts"))
         .groupBy(*named(day=day_of("ts")))
         .agg(

@@ -12,6 +12,7 @@ from stockflow.functions.columns import named, or_zero, sums
 from stockflow.functions.dates import day_of
 from stockflow.operators.calendar import accumulate, fill_gaps
 from stockflow.operators.joins import lookup
+from stockflow.operators.unions import stack
 from stockflow.plans.stock import ledger
 from stockflow.sources.schemas import STORAGE_BAYS
 from stockflow.sources.scratch import materialize
@@ -33,7 +34,7 @@ def against_capacity(daily: DataFrame, bays: DataFrame) -> DataFrame:
     closing = F.struct(*named(day="closed_on", capacity=-F.col("capacity")))
     changes = ever_open.select(F.inline(F.array(opening, closing))).where(F.isnotnull("day"))
     per_day = (
-        changes.unionByName(daily.select("day", "volume"), allowMissingColumns=True)
+        stack(changes, daily.select("day", "volume"))
         .groupBy("day")
         .agg(*named(volume=F.max("volume"), capacity=or_zero(F.sum("capacity"))))
     )

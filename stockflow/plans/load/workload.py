@@ -12,9 +12,9 @@ from stockflow.operators.sequences import Sequences, running_sum
 from stockflow.plans.stock import ledger
 
 
-def workload_per_day(movements: DataFrame) -> DataFrame:
-    """The number of movements and the units received and sold on each day that has any."""
-    return movements.groupBy(*named(day=day_of("ts"))).agg(
+def workload_per_day(movements: DataFrame, *keys: str) -> DataFrame:
+    """The number of movements and the units received and sold per day and any further keys."""
+    return movements.groupBy(*named(day=day_of("ts")), *keys).agg(
         *named(
             n_movements=F.count("*"),
             units_in=F.sum(ledger.units_in()),

@@ -1,7 +1,5 @@
 """Estimating the volume of unmeasured goods, which the load otherwise counts as taking no room."""
 
-from functools import reduce
-
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.amounts import ratio
 from stockflow.functions.columns import named, not_positive, or_zero
+from stockflow.operators.unions import stack
 from stockflow.sources.schemas import GOODS
 from stockflow.sources.scratch import materialize
 from stockflow.sources.tables import read_table
@@ -72,7 +71,7 @@ def estimate_volumes(goods: DataFrame, folds: int = 5) -> DataFrame:
             parts.append(own.withColumn("prediction", mean_of_others))
 
     bounded = F.signum("prediction") * F.least(F.abs("prediction"), F.lit(MAX_LOG_VOLUME))
-    return reduce(DataFrame.unionByName, parts).select(
+    return stack(*parts).select(
         "goods_id", "unit_volume", "measured", F.exp(bounded).alias("estimated_volume")
     )
 

@@ -2,7 +2,6 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import named, or_zero, sums
 from stockflow.operators.joins import lookup, mark_found, missing_from
 from stockflow.operators.sequences import Sequences, running_count, running_sum
+from stockflow.operators.unions import stack
 from stockflow.plans.stock.counts import counted_stock
 from stockflow.plans.stock.ledger import is_complete
 from stockflow.sources.schemas import ORDER_REQUESTS, STOCK_COUNTS
@@ -98,7 +98,7 @@ def _accepted_orders(lines: DataFrame, task_lines: int) -> DataFrame:
         accepted.append(materialize(_sure_to_fit(lines).union(_accepted_in_turn(head)).distinct()))
         still_open = _deduct(lines, accepted[-1]).where(~F.col("accepted")).drop("accepted")
         lines = missing_from(still_open, head.select("order_id").distinct(), "order_id")
-    return reduce(DataFrame.union, accepted, materialize(_accepted_in_turn(lines)))
+    return stack(*accepted, materialize(_accepted_in_turn(lines)))
 
 
 def gate_orders(lines: DataFrame, stock: DataFrame, task_lines: int = TASK_LINES) -> DataFrame:

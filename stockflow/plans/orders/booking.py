@@ -43,12 +43,12 @@ def _varies(name: str) -> Column:
     return partly_null | ~F.min(name).eqNullSafe(F.max(name))
 
 
-def judge_orders(
+def check_orders(
     requests: DataFrame, persons: DataFrame, goods: DataFrame, attempt: str = "order_id"
 ) -> DataFrame:
     """One row per order with its header, ``n_rows`` and ``reject_reason``, null if acceptable.
 
-    ``attempt`` names the column whose rows are judged together. A feed that may send an order
+    ``attempt`` names the column whose rows are checked together. A feed that may send an order
     several times passes the id of the message.
     """
     listed = mark_found(requests, goods.select("goods_id"), "goods_id", "listed")
@@ -137,7 +137,7 @@ def book_orders(
     if store.has_batch(batch):
         return
     booked = booked_ids(store, order_lines, among=requests)
-    verdicts = materialize(missing_from(judge_orders(requests, persons, goods), booked, "order_id"))
+    verdicts = materialize(missing_from(check_orders(requests, persons, goods), booked, "order_id"))
     lines = lines_to_book(requests, verdicts.where(F.isnull("reject_reason")), goods)
     rejections = store.append_unseen(REJECTED_ORDERS, verdicts.where(F.isnotnull("reject_reason")))
     store.commit(batch, *booking_writes(lines, goods), rejections)
@@ -145,7 +145,7 @@ def book_orders(
 
 def validate_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every requested order one verdict, without booking anything."""
-    verdicts = judge_orders(*read_tables(spark, input_dir, ORDER_REQUESTS, PERSONS, GOODS))
+    verdicts = check_orders(*read_tables(spark, input_dir, ORDER_REQUESTS, PERSONS, GOODS))
     return verdicts.select(REJECTED_ORDERS.columns)
 
 

@@ -10,6 +10,7 @@ from stockflow.functions.columns import first_match, named, or_zero, sums
 from stockflow.functions.sets import set_fingerprint
 from stockflow.operators.joins import found_in
 from stockflow.operators.sequences import Sequences, latest, previous
+from stockflow.operators.unions import stack
 from stockflow.sources.schemas import ORDER_LINES, ORDER_REQUESTS
 from stockflow.sources.scratch import materialize
 from stockflow.sources.tables import read_table, read_tables
@@ -59,7 +60,7 @@ def changes_to_booked_orders(requests: DataFrame, order_lines: DataFrame) -> Dat
         changed=F.col("booked_qty") != F.col("requested_qty"),
     )
     return (
-        booked.unionByName(requested, allowMissingColumns=True)
+        stack(booked, requested)
         .where(F.isnotnull("goods_id"))
         .groupBy("order_id", "goods_id")
         .agg(*sums("booked_qty", "requested_qty"))

@@ -11,6 +11,7 @@ from stockflow.functions.columns import named
 from stockflow.functions.dates import MICROS_PER_DAY, day_of, micros_between, month_of
 from stockflow.operators.calendar import fill_gaps
 from stockflow.operators.joins import lookup
+from stockflow.operators.unions import stack
 from stockflow.plans.stock.ledger import volume_of
 from stockflow.sources.schemas import (
     CLIENT_REQUESTS,
@@ -99,7 +100,7 @@ def arrival_delays(feeds: dict[str, DataFrame]) -> DataFrame:
         )
         for name, rows in feeds.items()
     ]
-    return reduce(DataFrame.union, profiles)
+    return stack(*profiles)
 
 
 def approx_active_clients(spark: SparkSession, input_dir: str) -> DataFrame:

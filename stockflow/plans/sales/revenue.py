@@ -8,6 +8,7 @@ from stockflow.functions.columns import first_match, named, or_zero, sums
 from stockflow.functions.dates import month_of, months_apart
 from stockflow.operators.joins import lookup
 from stockflow.operators.sequences import Sequences, running_sum
+from stockflow.operators.unions import stack
 from stockflow.sources.schemas import GOODS, ORDER_LINES
 from stockflow.sources.scratch import materialize
 from stockflow.sources.tables import read_tables
@@ -37,7 +38,7 @@ def roll_up_sales(order_lines: DataFrame, goods: DataFrame) -> DataFrame:
         .agg(grain, *named(n_clients=F.count_distinct("client_id")), *sums("units", "revenue"))
     )
     return (
-        orders.unionByName(clients, allowMissingColumns=True)
+        stack(orders, clients)
         .groupBy("grain", "month", "category")
         .agg(*sums("n_orders", "n_clients", "units"), *named(revenue=money_sum("revenue")))
     )

@@ -20,17 +20,17 @@ def average_costs(movements: DataFrame) -> DataFrame:
     At equal times receipts come before sales. A receipt without a cost keeps the average, which
     is null until the item's first receipt with one.
     """
-    # Sales only matter by their sum, so those of one instant are merged before they are sorted.
-    receipt = named(
-        is_sale=ledger.is_sale(),
-        receipt_id=F.when(~ledger.is_sale(), F.col("ref_id")),
-        cost=F.col("unit_cost").cast("double"),
+    events = movements.select(
+        "goods_id",
+        "ts",
+        "ref_id",
+        *named(is_sale=ledger.is_sale(), qty="units_delta", cost=F.col("unit_cost").cast("double")),
     )
-    events = movements.groupBy("goods_id", "ts", *receipt).agg(*named(qty=F.sum("units_delta")))
     receipts = materialize(
-        Sequences.of(events, ["goods_id"], ["ts", "is_sale", "receipt_id"])
+        Sequences.of(events, ["goods_id"], ["ts", "is_sale", "ref_id"])
         .scan(level=running_sum("qty"), n_costed=running_count(F.isnotnull("cost")))
         .rows.where(~F.col("is_sale"))
+        .withColumnRenamed("ref_id", "receipt_id")
         .withColumn("units_before", F.greatest(F.col("level") - F.col("qty"), F.lit(0)))
     )
 

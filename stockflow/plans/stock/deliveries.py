@@ -89,7 +89,7 @@ def parse_lines(delivery_lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(delivery_lines: DataFrame, goods: DataFrame, receipts: DataFrame) -> DataFrame:
+def check_lines(delivery_lines: DataFrame, goods: DataFrame, receipts: DataFrame) -> DataFrame:
     """Parse the lines and give each a ``status``; a new receipt's first good line is ``loaded``."""
     fault = first_match(unknown_goods=~F.col("listed"), bad_qty=F.col("qty") < 1)
     checked = materialize(
@@ -104,8 +104,8 @@ def judge_lines(delivery_lines: DataFrame, goods: DataFrame, receipts: DataFrame
         .join(receipts.select("receipt_id").distinct(), "receipt_id", "left_anti")
     )
     novelty = first_match(loaded=F.col("line_id") == F.col("first_line"), repeat=F.lit(True))
-    judged = lookup(checked, first_lines, "receipt_id")
-    return judged.withColumn("status", F.coalesce("status", novelty)).drop("first_line")
+    assessed = lookup(checked, first_lines, "receipt_id")
+    return assessed.withColumn("status", F.coalesce("status", novelty)).drop("first_line")
 
 
 @scratch_scope()
@@ -116,16 +116,16 @@ def take_in_deliveries(
     if store.has_batch(batch):
         return
     known = receipts.select("receipt_id").union(store.read(RECEIPTS).select("receipt_id"))
-    judged = materialize(judge_lines(delivery_lines, goods, known))
-    loaded = judged.where(F.col("status") == "loaded")
-    faulty = judged.where(F.col("status").isin(*FAULTS))
+    assessed = materialize(check_lines(delivery_lines, goods, known))
+    loaded = assessed.where(F.col("status") == "loaded")
+    faulty = assessed.where(F.col("status").isin(*FAULTS))
     faulty = faulty.withColumnRenamed("status", "reject_reason")
     store.commit(
         batch,
         append(RECEIPTS, loaded),
         append(ledger.JOURNAL, ledger.movements(ledger.receipt_entries(loaded), goods)),
         store.append_unseen(DELIVERY_LINES.quarantine, faulty),
-        append(DELIVERY_LOG, judged),
+        append(DELIVERY_LOG, assessed),
     )
 
 

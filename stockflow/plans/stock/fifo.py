@@ -13,6 +13,7 @@ from stockflow.functions.columns import first_match, named, or_zero, sums
 from stockflow.functions.dates import day_of
 from stockflow.operators.joins import lookup
 from stockflow.operators.sequences import Sequences, latest, running_sum
+from stockflow.operators.unions import stack
 from stockflow.plans.stock import ledger
 from stockflow.plans.stock.balances import item_balances, last_day
 from stockflow.sources.scratch import materialize
@@ -56,7 +57,7 @@ def match_sales_to_receipts(movements: DataFrame) -> DataFrame:
     uncovered = lookup(stretches.where(is_sale), received, "goods_id").select(
         *named(order_id="ref_id", units=beyond), "line_no", "goods_id"
     )
-    pieces = shared.unionByName(uncovered, allowMissingColumns=True).where(F.col("units") > 0)
+    pieces = stack(shared, uncovered).where(F.col("units") > 0)
     return pieces.withColumn("cost", line_amount("units", "unit_cost")).drop("unit_cost")
 
 

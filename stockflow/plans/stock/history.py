@@ -9,27 +9,24 @@ from stockflow.functions.dates import MICROS_PER_DAY, day_of, micros_between, mi
 from stockflow.operators.calendar import accumulate, fill_gaps
 from stockflow.operators.episodes import level_episodes
 from stockflow.operators.sequences import Sequences, following, running_sum
+from stockflow.operators.unions import stack
 from stockflow.plans.stock import ledger
 from stockflow.sources.schemas import STOCK_PROBES
 from stockflow.sources.scratch import materialize
 from stockflow.sources.tables import read_table
 
 ITEM = ["goods_id"]
-
-
-def item_changes(movements: DataFrame) -> DataFrame:
-    """The net ``units_delta`` and the ``units_sold`` of each item at each of its instants."""
-    return movements.groupBy("goods_id", "ts").agg(
-        *sums("units_delta"), *named(units_sold=F.sum(ledger.units_out()))
-    )
+# Levels only depend on the time. The document's id lets even a single busy instant be cut.
+IN_TIME = ["ts", "ref_id"]
 
 
 def level_intervals(movements: DataFrame) -> DataFrame:
     """Each item's ``units`` over ``[valid_from, valid_to)``; the open interval is today's stock."""
-    levels = Sequences.of(item_changes(movements), ITEM, ["ts"]).scan(
+    levels = Sequences.of(movements, ITEM, IN_TIME).scan(
         units=running_sum("units_delta"), valid_to=following("ts")
     )
-    return levels.rows.select("goods_id", *named(valid_from="ts"), "valid_to", "units")
+    last_of_instant = levels.rows.where(~F.col("valid_to").eqNullSafe(F.col("ts")))
+    return last_of_instant.select("goods_id", *named(valid_from="ts"), "valid_to", "units")
 
 
 def with_book_units(questions: DataFrame, movements: DataFrame, question_id: str) -> Sequences:
@@ -38,10 +35,10 @@ def with_book_units(questions: DataFrame, movements: DataFrame, question_id: str
     This as-of join sorts the questions in among the movements, after those of the same instant,
     and so never pairs a question with an item's whole history.
     """
-    changes = movements.groupBy("goods_id", "ts").agg(*sums("units_delta"))
-    timeline = changes.unionByName(questions, allowMissingColumns=True)
+    changes = movements.select("goods_id", "ts", "ref_id", "units_delta")
+    timeline = stack(changes, questions)
     return (
-        Sequences.of(timeline, ITEM, ["ts", question_id])
+        Sequences.of(timeline, ITEM, ["ts", question_id, "ref_id"])
         .scan(book_units=running_sum("units_delta"))
         .where(F.isnotnull(question_id))
     )
@@ -56,8 +53,11 @@ def answer_probes(probes: DataFrame, movements: DataFrame) -> DataFrame:
 
 def stockouts(movements: DataFrame) -> DataFrame:
     """One row per run of an item's instants with no stock left, with the demand in that run."""
+    instants = movements.groupBy("goods_id", "ts").agg(
+        *sums("units_delta"), *named(units_sold=F.sum(ledger.units_out()))
+    )
     return level_episodes(
-        item_changes(movements),
+        instants,
         keys=ITEM,
         delta="units_delta",
         holds=lambda units: units <= 0,
@@ -92,14 +92,13 @@ def yearly_turnover(ledger_entries: DataFrame, goods: DataFrame) -> DataFrame:
     held = F.greatest(F.col("level"), F.lit(0))
     held_before = F.greatest(F.col("level") - F.col("units_delta"), F.lit(0))
     into_year = micros_between(midnight("year"), "ts")
-    changes = item_changes(ledger_entries.where(ledger.is_complete()))
     years = materialize(
-        Sequences.of(changes, ITEM, ["ts"])
+        Sequences.of(ledger_entries.where(ledger.is_complete()), ITEM, IN_TIME)
         .scan(level=running_sum("units_delta"))
         .rows.withColumn("year", F.trunc(day_of("ts"), "year"))
         .groupBy("goods_id", "year")
         .agg(
-            *sums("units_sold"),
+            F.sum(ledger.units_out()).alias("units_sold"),
             F.sum(held - held_before).alias("closing"),
             F.sum(wide(held - held_before) * into_year).alias("area_before"),
         )

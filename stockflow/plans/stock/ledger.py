@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import first_match, named, not_positive, or_zero
 from stockflow.operators.joins import lookup, mark_found
+from stockflow.operators.unions import stack
 from stockflow.sources.schemas import (
     GOODS,
     INT,
@@ -52,7 +53,7 @@ def sale_entries(order_lines: DataFrame) -> DataFrame:
 def entries(receipts: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Every distinct receipt and every order line in one layout, good or bad."""
     sales = sale_entries(order_lines)
-    return receipt_entries(receipts.distinct()).unionByName(sales, allowMissingColumns=True)
+    return stack(receipt_entries(receipts.distinct()), sales)
 
 
 def is_complete() -> Column:

@@ -1,12 +1,11 @@
 """Counting violations of the keys, references and value rules that Parquet does not enforce."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named, not_positive
 from stockflow.operators.joins import mark_found
+from stockflow.operators.unions import stack
 from stockflow.sources.schemas import GOODS, ORDER_LINES, ORDER_REQUESTS, PERSONS, RECEIPTS
 from stockflow.sources.tables import read_tables
 
@@ -76,7 +75,7 @@ def integrity_report(
         ),
         count_violations(goods, goods_volume_bad=not_positive("unit_volume")),
     ]
-    return reduce(DataFrame.union, counts)
+    return stack(*counts)
 
 
 def check_integrity(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Creating the warehouse's stored tables from its source files."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import named, or_zero
+from stockflow.functions.columns import named, or_zero, sums
+from stockflow.operators.unions import stack
 from stockflow.plans.stock.ledger import screen
 from stockflow.sources.schemas import (
     GOODS,
@@ -17,63 +16,57 @@ from stockflow.sources.schemas import (
     Table,
     schema,
 )
-from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore, replace
 from stockflow.sources.tables import batch_name, read_tables
 
 REGISTERS = (PERSONS, GOODS)
 FACTS = (RECEIPTS, ORDER_LINES)
 
-LOAD_AUDIT = Table(
-    "load_audit", schema(table_name=STRING, rows_read=LONG, copies=LONG, rejected=LONG)
-)
+LOAD_AUDIT = Table("load_audit", schema(table_name=STRING, rows_read=LONG))
 
 
-@scratch_scope()
-def load_sources(store: TableStore, batch: str, sources: dict[str, DataFrame]) -> None:
+def load_sources(store: TableStore, batch: str, sources: dict[Table, DataFrame]) -> None:
     """Replace the four stored tables by the distinct rows of their sources, in one commit.
 
     Receipts and order lines that cannot move stock go to quarantine with the reason.
     """
-    if store.has_batch(batch):
-        return
-    writes, audits = [], []
-    for table in (*REGISTERS, *FACTS):
-        rows = sources[table.name].groupBy(table.columns).agg(*named(times=F.count("*")))
-        if table in FACTS:
-            rows = materialize(screen(rows, sources[GOODS.name]))
-            writes.append(replace(table.quarantine, rows.where(F.isnotnull("reject_reason"))))
-        else:
-            rows = rows.withColumn("reject_reason", F.lit(None).cast(STRING))
-        writes.append(replace(table, rows.where(F.isnull("reject_reason"))))
-        counts = named(
-            table_name=F.lit(table.name),
-            rows_read=or_zero(F.sum("times")),
-            copies=or_zero(F.sum(F.col("times") - 1)),
-            rejected=F.count("reject_reason"),
-        )
-        audits.append(rows.agg(*counts))
-    store.commit(batch, *writes, replace(LOAD_AUDIT, reduce(DataFrame.union, audits)))
+    writes = [replace(table, sources[table].distinct()) for table in REGISTERS]
+    for table in FACTS:
+        screened = screen(sources[table], sources[GOODS]).distinct()
+        writes.append(replace(table, screened.where(F.isnull("reject_reason"))))
+        writes.append(replace(table.quarantine, screened.where(F.isnotnull("reject_reason"))))
+    counts = [_figures(table, rows, rows_read=F.count("*")) for table, rows in sources.items()]
+    store.commit(batch, *writes, replace(LOAD_AUDIT, stack(*counts)))
+
+
+def _figures(table: Table, rows: DataFrame, **aggregates: Column) -> DataFrame:
+    return rows.agg(*named(table_name=F.lit(table.name), **aggregates))
+
+
+def load_report(store: TableStore, batch: str) -> DataFrame:
+    """How many rows a load read, and how many of them are found stored or in quarantine."""
 
+    def found(table: Table) -> DataFrame:
+        return store.written_by(table, batch)
 
-def load_report(store: TableStore) -> DataFrame:
-    """What the last load read and set aside, next to what the stored tables hold."""
-    contents = [
-        store.read(table).agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("loaded"),
-            (or_zero(F.sum("qty")) if table in FACTS else F.lit(None).cast(LONG)).alias("units"),
-        )
-        for table in (*REGISTERS, *FACTS)
-    ]
-    return store.read(LOAD_AUDIT).join(reduce(DataFrame.union, contents), "table_name")
+    figures = stack(
+        found(LOAD_AUDIT),
+        *[_figures(t, found(t), loaded=F.count("*")) for t in REGISTERS],
+        *[_figures(t, found(t), loaded=F.count("*"), units=or_zero(F.sum("qty"))) for t in FACTS],
+        *[_figures(t, found(t.quarantine), rejected=F.count("*")) for t in FACTS],
+    )
+    report = figures.groupBy("table_name").agg(
+        *sums("rows_read", "loaded", "units"), *named(rejected=or_zero(F.sum("rejected")))
+    )
+    copies = (F.col("rows_read") - F.col("rejected") - F.col("loaded")).alias("copies")
+    return report.select("table_name", "rows_read", copies, "rejected", "loaded", "units")
 
 
 def load_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load persons, goods, receipts and order lines into stored tables and report on each."""
     tables = (*REGISTERS, *FACTS)
-    sources = {t.name: rows for t, rows in zip(tables, read_tables(spark, input_dir, *tables))}
+    sources = dict(zip(tables, read_tables(spark, input_dir, *tables)))
     store = TableStore(spark, output_dir)
     batch = store.rebuild_name(LOAD_AUDIT, batch_name(spark, "load", input_dir, *tables))
     load_sources(store, batch, sources)
-    return load_report(store)
+    return load_report(store, batch)

@@ -1,13 +1,13 @@
 """Replaying stored tables as file streams, to backfill a streaming job or to try one out."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockflow.operators.unions import stack
 from stockflow.session import concurrently
 from stockflow.sources.files import Location
 from stockflow.sources.schemas import Table
@@ -61,7 +61,7 @@ class Replay:
     def _split(self, batches: int) -> None:
         places = [rows.select(self._order) for rows in self._sources.values()]
         shares = [number / batches for number in range(1, batches + 1)]
-        everything = reduce(DataFrame.union, places)
+        everything = stack(*places)
         ends = everything.agg(F.percentile_approx(self._order, shares, 100).cast("array<string>"))
         kind = everything.schema[self._order].dataType
         cuts = [F.lit(end).cast(kind) for end in (ends.first()[0] or [])[:-1]]

@@ -23,11 +23,9 @@ from stockflow.sources.store import TableStore, Write, append, partitions_of
 from stockflow.streaming.movements import entry_stream
 from stockflow.streaming.sink import start_into_store
 
-# One row per receipt, and one without a receipt id for the lines sold at one instant.
+# Receipts and sold lines; the lines have no receipt id.
 DOCK_EVENTS = Table(
-    "dock_events",
-    schema(goods_id=LONG, ts=TIME, receipt_id=LONG, qty=LONG, n_rows=LONG),
-    by_month("ts"),
+    "dock_events", schema(goods_id=LONG, ts=TIME, receipt_id=LONG, qty=LONG), by_month("ts")
 )
 DOCK_MATCHES = Table(
     "cross_dock_matches",
@@ -44,13 +42,6 @@ DOCK_MATCHES = Table(
 )
 
 
-def dock_events(entries: DataFrame) -> DataFrame:
-    """Ledger entries in the layout of ``DOCK_EVENTS``."""
-    receipt_id = F.when(~ledger.is_sale(), F.col("ref_id")).alias("receipt_id")
-    totals = [*sums("qty"), *named(n_rows=F.count("*"))]
-    return entries.groupBy("goods_id", "ts", receipt_id).agg(*totals)
-
-
 def match_receipts(events: DataFrame, within: timedelta) -> DataFrame:
     """For each receipt with sales of its item from its own time to ``within`` later, their totals.
 
@@ -65,7 +56,9 @@ def match_receipts(events: DataFrame, within: timedelta) -> DataFrame:
     marks = F.when(is_sale, F.array(mark(ts, 0))).otherwise(
         F.array(mark(ts, -1), mark(ts + within, 1))
     )
-    timeline = events.select("*", F.inline(marks))
+    instants = events.groupBy("goods_id", "ts", "receipt_id")
+    instants = materialize(instants.agg(*sums("qty"), *named(n_rows=F.count("*"))))
+    timeline = instants.select("*", F.inline(marks))
     totals = Sequences.of(timeline, ["goods_id"], ["at", "side", "receipt_id"]).scan(
         lines_so_far=running_sum(F.when(is_sale, F.col("n_rows"))),
         units_so_far=running_sum(F.when(is_sale, F.col("qty"))),
@@ -86,14 +79,24 @@ def match_receipts(events: DataFrame, within: timedelta) -> DataFrame:
     )
 
 
-def _item_days(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    days = F.explode(F.sequence(day_of(first), day_of(last)))
-    return rows.select("goods_id", days.alias("day")).distinct()
+def _days_between(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    return rows.select("goods_id", F.explode(F.sequence(day_of(first), day_of(last))).alias("day"))
+
 
+def _on_days(events: DataFrame, item_days: DataFrame) -> DataFrame:
+    dated = events.withColumn("day", day_of("ts"))
+    return found_in(dated, item_days.distinct(), ["goods_id", "day"]).drop("day")
 
-def _on_item_days(rows: DataFrame, time: str, item_days: DataFrame) -> DataFrame:
-    dated = rows.withColumn("day", day_of(time))
-    return found_in(dated, item_days, ["goods_id", "day"]).drop("day")
+
+def events_around(store: TableStore, new: DataFrame, within: timedelta) -> DataFrame:
+    """The receipts that new events could affect and the sales that those could match, by day."""
+    ts, is_sale = F.col("ts"), F.isnull("receipt_id")
+    reach = _days_between(new, ts - within, midnight(day_of(ts) + 1) + within)
+    months = partitions_of(DOCK_EVENTS, reach.withColumnRenamed("day", "ts"))
+    events = new.unionByName(store.read(DOCK_EVENTS, months))
+    receipts = materialize(_on_days(events.where(~is_sale), _days_between(new, ts - within, ts)))
+    sales = _on_days(events.where(is_sale), _days_between(receipts, ts, ts + within))
+    return receipts.unionByName(sales)
 
 
 def start_cross_dock(
@@ -105,21 +108,12 @@ def start_cross_dock(
 ) -> StreamingQuery:
     """Keep each receipt's match totals current, whichever side comes first and however late."""
 
-    def writes_for(entries: DataFrame) -> list[Write]:
-        new_events = dock_events(entries)
-        first_affected = F.col("ts") - within
-        affected = _item_days(entries, first_affected, F.col("ts"))
-        needed = _item_days(entries, first_affected, midnight(day_of("ts") + 1) + within)
-        months = partitions_of(DOCK_EVENTS, needed.withColumnRenamed("day", "ts"))
-        old_events = _on_item_days(store.read(DOCK_EVENTS, months), "ts", needed)
-        matches = match_receipts(materialize(new_events.unionByName(old_events)), within)
-        changed = materialize(_on_item_days(matches, "received_at", affected))
-        return [
-            append(DOCK_EVENTS, new_events),
-            store.upsert(DOCK_MATCHES, changed, ["receipt_id"]),
-        ]
-
-    stream = entry_stream(receipts, order_lines)
+    def writes_for(events: DataFrame) -> list[Write]:
+        changed = materialize(match_receipts(events_around(store, events, within), within))
+        return [append(DOCK_EVENTS, events), store.upsert(DOCK_MATCHES, changed, ["receipt_id"])]
+
+    receipt_id = F.when(~ledger.is_sale(), F.col("ref_id")).alias("receipt_id")
+    stream = entry_stream(receipts, order_lines).select("goods_id", "ts", receipt_id, "qty")
     return start_into_store(stream, store, DOCK_MATCHES.name, writes_for, every)
 
 

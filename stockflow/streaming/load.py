@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.functions.columns import sums
 from stockflow.functions.dates import day_of
+from stockflow.operators.joins import found_in
 from stockflow.plans.load.state import STORE_STATE, net_changes, state_update
 from stockflow.plans.load.workload import workload_per_day
 from stockflow.plans.stock import ledger
@@ -37,7 +38,7 @@ def start_store_state(
     def writes_for(entries: DataFrame) -> list[Write]:
         return [state_update(store, materialize(net_changes(ledger.movements(entries, goods))))]
 
-    stream = entry_stream(receipts, order_lines)
+    stream = entry_stream(receipts, order_lines).select("goods_id", "ts", "qty", "units_delta")
     return start_into_store(stream, store, STORE_STATE.name, writes_for, every)
 
 
@@ -51,19 +52,24 @@ def start_workload(
 ) -> StreamingQuery:
     """Keep each day's workload, leaving out what arrives ``grace_days`` or more after its end.
 
-    Lateness is judged row by row from ``arrived_at``, so batch boundaries cannot change it. The
+    Lateness is decided row by row from ``arrived_at``, so batch boundaries cannot change it. The
     totals live only in the stored table, where closed months are never read or written again.
     """
 
-    def writes_for(entries: DataFrame) -> list[Write]:
-        added = materialize(workload_per_day(ledger.movements(entries, goods)))
+    def per_item(entries: DataFrame) -> DataFrame:
+        return workload_per_day(entries, "goods_id")
+
+    def writes_for(item_days: DataFrame) -> list[Write]:
+        added = found_in(item_days, goods, "goods_id").drop("goods_id")
         so_far = store.read(DAILY_WORKLOAD, partitions_of(DAILY_WORKLOAD, added))
         totals = so_far.unionByName(added).groupBy("day").agg(*sums(*DAILY_WORKLOAD.columns[1:]))
         return [replace_partitions(DAILY_WORKLOAD, totals)]
 
     in_time = F.datediff(day_of("arrived_at"), day_of("ts")) <= grace_days
     stream = entry_stream(receipts, order_lines, remember=f"{grace_days + 1} days").where(in_time)
-    return start_into_store(stream, store, DAILY_WORKLOAD.name, writes_for, every)
+    return start_into_store(
+        stream, store, DAILY_WORKLOAD.name, writes_for, every, condense=per_item
+    )
 
 
 def stream_store_state(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockflow.operators.unions import stack
 from stockflow.plans.stock import ledger
 from stockflow.sources.replay import Replay
 from stockflow.sources.schemas import GOODS, ORDER_LINES, RECEIPTS
@@ -33,7 +34,7 @@ def entry_stream(
     else:
         once = receipts.dropDuplicates(["receipt_id"])
     sales = ledger.sale_entries(order_lines.where(ledger.is_complete()))
-    return ledger.receipt_entries(once).unionByName(sales, allowMissingColumns=True)
+    return stack(ledger.receipt_entries(once), sales)
 
 
 def replay_movements(

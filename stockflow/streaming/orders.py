@@ -37,24 +37,24 @@ def message_entries(messages: DataFrame) -> DataFrame:
     return messages.select("*", F.inline_outer("lines")).drop("lines")
 
 
-def judge_messages(
+def check_messages(
     messages: DataFrame, persons: DataFrame, goods: DataFrame, booked: DataFrame
 ) -> DataFrame:
     """Give each message a ``status``: ``repeat``, a reason for rejection, or ``booked``.
 
     An order's first acceptable message books it, and every later one is a repeat.
     """
-    judged = materialize(
-        booking.judge_orders(message_entries(messages), persons, goods, attempt="message_id")
+    assessed = materialize(
+        booking.check_orders(message_entries(messages), persons, goods, attempt="message_id")
     )
     firsts = (
-        judged.where(F.isnull("reject_reason"))
+        assessed.where(F.isnull("reject_reason"))
         .groupBy("order_id")
         .agg(*named(first_acceptable=F.min("message_id")))
     )
     is_repeat = F.col("booked_before") | (F.col("message_id") > F.col("first_acceptable"))
     status = F.coalesce(F.when(is_repeat, "repeat"), "reject_reason", F.lit("booked"))
-    marked = mark_found(lookup(judged, firsts, "order_id"), booked, "order_id", "booked_before")
+    marked = mark_found(lookup(assessed, firsts, "order_id"), booked, "order_id", "booked_before")
     return marked.withColumn("status", status).drop("reject_reason")
 
 
@@ -70,7 +70,7 @@ def start_order_intake(
 
     def writes_for(batch: DataFrame) -> list[Write]:
         booked = booking.booked_ids(store, order_lines, among=batch)
-        verdicts = materialize(judge_messages(batch, persons, goods, booked))
+        verdicts = materialize(check_messages(batch, persons, goods, booked))
         accepted = verdicts.where(F.col("status") == "booked")
         requests = message_entries(found_in(batch, accepted, "message_id"))
         lines = booking.lines_to_book(requests, accepted, goods)

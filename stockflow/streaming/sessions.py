@@ -28,17 +28,21 @@ SESSIONS = Table(
 )
 
 
-def session_update(store: TableStore, lines: DataFrame, gap: timedelta) -> Write:
-    """The write that adds order lines, of which there is at least one, to the stored sessions."""
-    first_month = lines.agg(month_of(F.min("ts") - gap).cast("string")).first()[0]
+def ordering_moments(order_lines: DataFrame) -> DataFrame:
+    """A session of no length for each instant at which a client ordered."""
+    return order_lines.groupBy("client_id", *named(started_at="ts", last_at="ts")).agg(
+        *named(n_lines=F.count("*"), units=F.sum("qty"), amount=money_sum(line_amount()))
+    )
+
+
+def session_update(store: TableStore, spans: DataFrame, gap: timedelta) -> Write:
+    """The write that merges new sessions, of which there is at least one, into the stored ones."""
+    earliest = F.min("started_at") - gap
+    first_month = spans.agg(month_of(earliest).cast("string")).first()[0]
     months = [month for month in store.partitions(SESSIONS) if month >= first_month]
-    reach = lines.groupBy("client_id").agg(*named(earliest=F.min("ts") - gap))
+    reach = spans.groupBy("client_id").agg(earliest.alias("earliest"))
     stored = lookup(store.read(SESSIONS, months), reach, "client_id")
     in_reach = F.coalesce(F.col("last_at") >= F.col("earliest"), F.lit(False))
-
-    spans = lines.groupBy("client_id", *named(started_at="ts", last_at="ts")).agg(
-        *named(n_lines=F.count("*"), units=F.sum("qty"), amount=money_sum(line_amount()))
-    )
     merged = merge_spans(
         spans.unionByName(stored.where(in_reach).drop("earliest")),
         ["client_id"],
@@ -56,8 +60,12 @@ def start_order_sessions(
     gap: timedelta = timedelta(hours=2),
 ) -> StreamingQuery:
     """Keep the stored sessions current. A late row may join two of them into one."""
+
+    def writes_for(spans: DataFrame) -> list[Write]:
+        return [session_update(store, spans, gap)]
+
     return start_into_store(
-        order_lines, store, SESSIONS.name, lambda lines: [session_update(store, lines, gap)], every
+        order_lines, store, SESSIONS.name, writes_for, every, condense=ordering_moments
     )
 
 

@@ -16,6 +16,7 @@ def start_into_store(
     writes_for: Callable[[DataFrame], Iterable[Write]],
     every: str | None = None,
     output_mode: str = "append",
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Start a query that turns each micro-batch into one commit of the store.
 
@@ -24,13 +25,14 @@ def start_into_store(
     below the store's root, so the two cannot be parted.
 
     The query runs at the interval ``every``, such as ``"1 minute"``. Without one, it works off
-    what is there and stops.
+    what is there and stops. ``condense`` may aggregate a batch before it is set aside for
+    ``writes_for``; it must not join, or Spark might skip reading the batch.
     """
 
     @scratch_scope()
     def commit(rows: DataFrame, number: int) -> None:
         # Reading the batch exactly once, even a repeated one, lets stateful operators advance.
-        rows = materialize(rows, store.spark)
+        rows = materialize(condense(rows), store.spark)
         if not store.has_batch(batch := f"{job}:{number}") and not rows.isEmpty():
             store.commit(batch, *writes_for(rows))
 

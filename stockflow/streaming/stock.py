@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.functions.columns import first_match, named, or_zero, sums
-from stockflow.operators.joins import lookup
-from stockflow.operators.sequences import Sequences, previous, running_sum
+from stockflow.operators.joins import found_in, lookup
+from stockflow.operators.sequences import Sequences, following, previous, running_sum
 from stockflow.plans.stock import ledger
 from stockflow.sources.schemas import LONG, STRING, TIME, Table, by_hash, schema
 from stockflow.sources.scratch import materialize
@@ -55,23 +55,32 @@ def start_stock_levels(
     return start_into_store(stream, store, STOCK_LEVELS.name, writes_for, every, "update")
 
 
-def follow_alerts(movements: DataFrame, status: DataFrame, recovered_units: int) -> DataFrame:
-    """Each item's ``units`` and ``alert`` after every arrival, and its ``alert_before``.
+def net_arrivals(entries: DataFrame) -> DataFrame:
+    """The change in each item's known stock at each ``arrived_at``."""
+    return entries.groupBy("goods_id", "arrived_at").agg(*sums("units_delta"))
+
+
+def follow_alerts(arrivals: DataFrame, status: DataFrame, recovered_units: int) -> DataFrame:
+    """An item's ``units`` and ``alert`` wherever the alert ``flips`` and at its last arrival.
 
     A level below 0 means raised and one from ``recovered_units`` up means cleared. In between,
     the last of the two holds. That is a window function, so a hot item needs no task of its own.
     """
-    arrivals = movements.groupBy("goods_id", "arrived_at").agg(*sums("units_delta"))
     opening = status.select("goods_id", *named(opening_units="units", opening_alert="alert"))
     signal = first_match(raised=F.col("units") < 0, cleared=F.col("units") >= recovered_units)
     return (
         Sequences.of(lookup(arrivals, opening, "goods_id"), ["goods_id"], ["arrived_at"])
-        .scan(moved=running_sum("units_delta"))
+        .scan(moved=running_sum("units_delta"), next_arrival=following("arrived_at"))
         .with_columns(units=or_zero("opening_units") + F.col("moved"))
         .scan(last_signal=previous(signal))
         .with_columns(alert_before=F.coalesce("last_signal", "opening_alert", F.lit("cleared")))
-        .with_columns(alert=F.coalesce(signal, "alert_before"))
-        .rows.select(*ALERTS.columns, "alert_before")
+        .with_columns(
+            alert=F.coalesce(signal, "alert_before"),
+            flips=signal != F.col("alert_before"),
+            is_last=F.isnull("next_arrival"),
+        )
+        .where(F.col("flips") | F.col("is_last"))
+        .rows.select(*ALERTS.columns, "flips", "is_last")
     )
 
 
@@ -88,17 +97,16 @@ def start_stockout_alerts(
     Both feeds must come in ``arrived_at`` order, with rows of equal arrival in the same batch.
     """
 
-    def writes_for(entries: DataFrame) -> list[Write]:
-        movements = ledger.movements(entries, goods)
-        steps = materialize(follow_alerts(movements, store.read(ALERT_STATUS), recovered_units))
-        last = [F.max_by(name, "arrived_at").alias(name) for name in ("units", "alert")]
+    def writes_for(arrivals: DataFrame) -> list[Write]:
+        followed = follow_alerts(arrivals, store.read(ALERT_STATUS), recovered_units)
+        steps = materialize(found_in(followed, goods, "goods_id"))
         return [
-            append(ALERTS, steps.where(F.col("alert") != F.col("alert_before"))),
-            store.upsert(ALERT_STATUS, steps.groupBy("goods_id").agg(*last), ["goods_id"]),
+            append(ALERTS, steps.where("flips")),
+            store.upsert(ALERT_STATUS, steps.where("is_last"), ["goods_id"]),
         ]
 
     stream = entry_stream(receipts, order_lines)
-    return start_into_store(stream, store, ALERTS.name, writes_for, every)
+    return start_into_store(stream, store, ALERTS.name, writes_for, every, condense=net_arrivals)
 
 
 def stream_stock_levels(
