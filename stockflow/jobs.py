@@ -12,7 +12,7 @@ from stockflow.plans.load import daily, peaks, state, workload
 from stockflow.plans.models import anomalies, forecasts, recommendations, volumes
 from stockflow.plans.models import clients as client_models
 from stockflow.plans.orders import allocation, booking, review
-from stockflow.plans.sales import affinity, demand, estimates, revenue
+from stockflow.plans.sales import affinity, demand, estimates, margins, revenue
 from stockflow.plans.stock import (
     average_cost,
     balances,
@@ -80,6 +80,7 @@ _ALL: list[Job] = [
     peaks.overload_episodes,
     peaks.monthly_load_profile,
     peaks.peak_load_makeup,
+    state.load_as_of,
     state.build_store_state,
     state.update_store,
     workload.daily_workload,
@@ -92,6 +93,7 @@ _ALL: list[Job] = [
     estimates.approx_active_clients,
     estimates.approx_order_quantiles,
     estimates.approx_arrival_delays,
+    margins.gross_margin,
     revenue.revenue_rollup,
     revenue.abc_xyz_classes,
     anomalies.score_unusual_orders,

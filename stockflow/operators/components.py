@@ -8,7 +8,7 @@ and a hub with millions of edges is only an aggregation and a join.
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named
@@ -20,7 +20,7 @@ TASK_EDGES = 500_000
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))

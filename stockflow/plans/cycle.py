@@ -87,7 +87,7 @@ def run_warehouse_cycle(
     take_in_deliveries(store, deliveries, delivery_lines, goods, receipts)
     book_orders(store, orders, order_requests, store.read(REGISTER), goods, order_lines)
     if not store.has_table(STORE_STATE):
-        rebuild_state(store, "opening:store_state", ledger.entries(receipts, order_lines), goods)
+        rebuild_state(store, "opening:store_state", receipts, order_lines, goods)
     post_journal(store)
 
     return daily_summary(

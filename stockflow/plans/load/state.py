@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import first_match, named, sums
 from stockflow.functions.dates import instant
+from stockflow.operators.joins import lookup
 from stockflow.operators.sequences import Sequences, running_sum
+from stockflow.operators.unions import stack
 from stockflow.plans.stock import ledger
-from stockflow.sources.schemas import LONG, TIME, Table, by_month, schema
+from stockflow.sources.schemas import LONG, STOCK_PROBES, TIME, Table, by_month, schema
 from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore, Write, partitions_of, replace, replace_partitions
-from stockflow.sources.tables import batch_name
+from stockflow.sources.tables import batch_name, read_table, read_tables
 
 STORE_STATE = Table(
     "store_state",
@@ -53,15 +55,15 @@ def state_update(store: TableStore, changes: DataFrame) -> Write:
     return replace_partitions(STORE_STATE, state)
 
 
-def rebuild_state(store: TableStore, batch: str, entries: DataFrame, goods: DataFrame) -> None:
-    """Replace the stored state in full, and quarantine the entries that do not count."""
+def rebuild_state(
+    store: TableStore, batch: str, receipts: DataFrame, order_lines: DataFrame, goods: DataFrame
+) -> None:
+    """Replace the stored state in full, and quarantine the rows that do not count."""
     if store.has_batch(batch):
         return
-    store.commit(
-        batch,
-        replace(STORE_STATE, store_state(ledger.movements(entries, goods))),
-        replace(ledger.REJECTED_MOVEMENTS, ledger.rejected_entries(entries, goods)),
-    )
+    state = store_state(ledger.movements(ledger.entries(receipts, order_lines), goods))
+    rejected = ledger.rejected_entries(receipts, order_lines, goods)
+    store.commit(batch, replace(STORE_STATE, state), replace(ledger.REJECTED_MOVEMENTS, rejected))
 
 
 def compare_states(state: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -74,14 +76,30 @@ def compare_states(state: DataFrame, earlier: DataFrame) -> DataFrame:
     return paired.select(*STORE_STATE.columns, status.alias("status"))
 
 
+def load_at(questions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the ``units`` and ``volume`` in stock at each question's ``ts``, null if it has none.
+
+    ``changes`` are movements or the store state. Each time asked about joins them as a change of 0.
+    """
+    asked = questions.select("ts").dropna()
+    levels = store_state(stack(changes.select("ts", *DELTAS), asked))
+    return lookup(questions, levels.select("ts", *LEVELS), "ts")
+
+
+def load_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How full the whole warehouse was at the time of each stock probe."""
+    probes = read_table(spark, input_dir, STOCK_PROBES).select("probe_id", "ts")
+    return load_at(probes, ledger.read_movements(spark, input_dir))
+
+
 def build_store_state(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the state from all receipts and order lines, store it by month and return it."""
-    ledger_entries, goods = ledger.read_entries(spark, input_dir)
+    sources = read_tables(spark, input_dir, *ledger.LEDGER_SOURCES)
     store = TableStore(spark, output_dir)
     batch = batch_name(spark, "state", input_dir, *ledger.LEDGER_SOURCES)
-    rebuild_state(store, store.rebuild_name(STORE_STATE, batch), ledger_entries, goods)
+    rebuild_state(store, store.rebuild_name(STORE_STATE, batch), *sources)
     return store.read(STORE_STATE)
 
 

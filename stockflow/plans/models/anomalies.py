@@ -10,7 +10,7 @@ Every signal is a distance in standard deviations from what the booked history m
 Only excess counts, as a slip that makes an order too small does little harm.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.amounts import line_amount, money_sum
@@ -54,7 +54,7 @@ def _order_items(rows: DataFrame, goods: DataFrame) -> DataFrame:
     return lookup(items, goods.select("goods_id", "unit_price"), "goods_id")
 
 
-def _orders(items: DataFrame, *extras) -> DataFrame:
+def _orders(items: DataFrame, *extras: Column) -> DataFrame:
     figures = named(
         client_id=F.min("client_id"), n_items=F.count("goods_id"), total=money_sum(line_amount())
     )

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.amounts import ratio
@@ -44,7 +44,7 @@ def weekly_demand_forecast(
     decay = 0.5 ** (1 / DEMAND_HALF_LIFE)
     week, units = F.col("week"), F.col("units")
 
-    def smoothed(value, end: int):
+    def smoothed(value: Column, end: int) -> Column:
         """Aggregate: the weighted mean of a weekly value up to week ``end``, exclusive."""
         on_sale = F.greatest(end - F.min(F.when(week < end, week)), F.lit(MIN_WEEKS_ON_SALE))
         total = sum_where(week < end, value * F.pow(decay, end - 1 - week))
@@ -74,7 +74,7 @@ def weekly_demand_forecast(
     belief = F.count("*") / (F.count("*") + SEASON_PRIOR_ITEMS)
     change = named(change=ratio(F.sum("sequel_then"), F.sum("rate_then")), belief=belief)
 
-    def believed(otherwise):
+    def believed(otherwise: Column) -> Column:
         return or_zero(F.col("belief") * F.col("change")) + (1 - or_zero("belief")) * otherwise
 
     overall = established.agg(*change).select(believed(F.lit(1.0))).scalar()

@@ -8,7 +8,7 @@ ones of a handful of best-seller lists, and no client is ever scored against the
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.amounts import ratio
@@ -31,7 +31,7 @@ BUYER = 1_000
 ALL_GOODS = "all"
 
 
-def _shelves():
+def _shelves() -> Column:
     """An item is on two lists: that of its category and that of all goods."""
     return F.array(F.concat_ws(":", F.lit("category"), "category"), F.lit(ALL_GOODS))
 
@@ -57,7 +57,7 @@ def first_free_places(taken: DataFrame, count: int) -> DataFrame:
         n_taken=running_count(), next_taken=following("place")
     )
 
-    def places(first, last):
+    def places(first: Column, last: Column) -> Column:
         return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
 
     # Up to any place, as many are free as are not taken, so the last one wanted is known.

@@ -1,5 +1,6 @@
 """Sharing out the counted stock among requested orders, first come, first served."""
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
@@ -89,15 +90,21 @@ def _accepted_orders(lines: DataFrame, task_lines: int) -> DataFrame:
 
     Each verdict depends on the earlier ones, but most are clear from bounds alone. So every pass
     refuses and accepts, in parallel, all orders whose fate the open ones cannot change, which
-    tightens the bounds for the rest. It also serves the head of the queue in turn, so that even a
-    long chain of orders that each depend on the last gets shorter by ``task_lines`` a pass.
+    tightens the bounds for the rest. If that settles little, as in a long chain of orders that each
+    depend on the last, the next pass serves the head of the queue in turn instead.
     """
-    accepted = []
-    while (lines := materialize(_still_possible(lines))).count() > task_lines:
-        head = materialize(_head_of_queue(lines, task_lines))
-        accepted.append(materialize(_sure_to_fit(lines).union(_accepted_in_turn(head)).distinct()))
-        still_open = _deduct(lines, accepted[-1]).where(~F.col("accepted")).drop("accepted")
-        lines = missing_from(still_open, head.select("order_id").distinct(), "order_id")
+    accepted, before, in_turn = [], math.inf, False
+    while (n_open := (lines := materialize(_still_possible(lines))).count()) > task_lines:
+        in_turn = not in_turn and before - n_open < task_lines
+        before = n_open
+        if in_turn:
+            settled = materialize(_head_of_queue(lines, task_lines))
+            accepted.append(materialize(_accepted_in_turn(settled)))
+        else:
+            settled = materialize(_sure_to_fit(lines))
+            accepted.append(settled)
+        lines = _deduct(lines, accepted[-1]).drop("accepted")
+        lines = materialize(missing_from(lines, settled.select("order_id").distinct(), "order_id"))
     return stack(*accepted, materialize(_accepted_in_turn(lines)))
 
 

@@ -52,8 +52,7 @@ def sale_entries(order_lines: DataFrame) -> DataFrame:
 
 def entries(receipts: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Every distinct receipt and every order line in one layout, good or bad."""
-    sales = sale_entries(order_lines)
-    return stack(receipt_entries(receipts.distinct()), sales)
+    return stack(receipt_entries(receipts.distinct()), sale_entries(order_lines))
 
 
 def is_complete() -> Column:
@@ -96,9 +95,10 @@ def screen(rows: DataFrame, goods: DataFrame) -> DataFrame:
     return marked.withColumn("reject_reason", reason).drop("listed")
 
 
-def rejected_entries(ledger_entries: DataFrame, goods: DataFrame) -> DataFrame:
-    """The entries that are not movements, with the reason."""
-    return screen(ledger_entries, goods).where(F.isnotnull("reject_reason"))
+def rejected_entries(receipts: DataFrame, order_lines: DataFrame, goods: DataFrame) -> DataFrame:
+    """The distinct entries that are not movements, with the reason."""
+    screened = screen(stack(receipt_entries(receipts), sale_entries(order_lines)), goods)
+    return screened.where(F.isnotnull("reject_reason")).distinct()
 
 
 def read_entries(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -116,11 +116,11 @@ def stock_movements(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the ledger by month, quarantine the rows that do not count, and return the ledger."""
-    ledger_entries, goods = read_entries(spark, input_dir)
+    receipts, order_lines, goods = read_tables(spark, input_dir, *LEDGER_SOURCES)
     store = TableStore(spark, output_dir)
     store.commit(
         store.rebuild_name(MOVEMENTS, batch_name(spark, "ledger", input_dir, *LEDGER_SOURCES)),
-        replace(MOVEMENTS, movements(ledger_entries, goods)),
-        replace(REJECTED_MOVEMENTS, rejected_entries(ledger_entries, goods)),
+        replace(MOVEMENTS, movements(entries(receipts, order_lines), goods)),
+        replace(REJECTED_MOVEMENTS, rejected_entries(receipts, order_lines, goods)),
     )
     return store.read(MOVEMENTS)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.operators.unions import stack
 from stockflow.session import concurrently
-from stockflow.sources.files import Location
 from stockflow.sources.schemas import Table
 from stockflow.sources.store import TableStore
 from stockflow.sources.tables import batch_name, read_tables
@@ -27,7 +26,8 @@ class Replay:
 
     Rows with equal values of that column come in the same batch, whichever table they are in. The
     batches wait below the store's root and move to the job's inbox one at a time, so a replay that
-    is stopped goes on where it was.
+    is stopped goes on where it was. A job takes only one replay, as a second version of the same
+    tables would count their old rows again.
     """
 
     def __init__(
@@ -35,9 +35,12 @@ class Replay:
     ):
         self._spark, self._order = store.spark, order
         self._sources = dict(zip(tables, read_tables(store.spark, input_dir, *tables)))
-        self._inbox = store.root / f"_feeds/{job}/inbox"
-        self._delivery = batch_name(store.spark, "input", input_dir, *tables).replace(":", "-")
-        self._waiting = store.root / f"_feeds/{job}/{self._delivery}"
+        feed = store.root / f"_feeds/{job}"
+        version = batch_name(store.spark, "input", input_dir, *tables).replace(":", "-")
+        if feed.glob("input-*") not in ([], [version]):
+            raise ValueError(f"{store.root.path} has had a replay of other files into {job}")
+        self._inbox, self._waiting = feed / "inbox", feed / version
+        self._draft = feed / f"draft-{uuid4().hex}"
 
     def run(self, start: Callable[..., StreamingQuery], batches: int = BATCHES) -> None:
         """For each batch, call ``start`` with one stream per table and wait for it to finish."""
@@ -53,25 +56,22 @@ class Replay:
             for table, inbox in inboxes.items():
                 batch = self._waiting / f"{table.name}/batch={number}"
                 if batch.exists():
-                    batch.rename(inbox / f"{self._delivery}-{number}")
+                    batch.rename(inbox / f"replay-{number}")
             start(*streams).awaitTermination()
         if not numbers:
             start(*streams).awaitTermination()
 
     def _split(self, batches: int) -> None:
-        places = [rows.select(self._order) for rows in self._sources.values()]
         shares = [number / batches for number in range(1, batches + 1)]
-        everything = stack(*places)
+        everything = stack(*[rows.select(self._order) for rows in self._sources.values()])
         ends = everything.agg(F.percentile_approx(self._order, shares, 100).cast("array<string>"))
         kind = everything.schema[self._order].dataType
         cuts = [F.lit(end).cast(kind) for end in (ends.first()[0] or [])[:-1]]
         batch = sum(((F.col(self._order) > cut).cast("int") for cut in cuts), F.lit(0))
 
-        draft = Location(self._spark, f"{self._waiting.path}-{uuid4().hex}.draft")
-
         def write(table: Table) -> None:
             batched = self._sources[table].withColumn("batch", batch)
-            batched.write.partitionBy("batch").parquet((draft / table.name).path)
+            batched.write.partitionBy("batch").parquet((self._draft / table.name).path)
 
         concurrently(self._spark, write, self._sources)
-        draft.rename(self._waiting)
+        self._draft.rename(self._waiting)

@@ -7,13 +7,16 @@ together or not at all. So Spark writes each batch to new folders::
 
 and one small file in ``<root>/_commits`` then says which folders the batch added and which it
 retired. Readers follow those files, so a job that stops half-way has changed nothing, and a batch
-whose name is on record is never applied again. Nothing is overwritten or deleted. There must be
-only one writer at a time.
+whose name is on record is never applied again. Nothing is overwritten or deleted.
+
+Only one ``TableStore`` may write to a root at a time. Jobs may share it and run side by side, as
+long as none of them replaces a table that another writes.
 """
 
 import json
 from collections.abc import Collection
 from dataclasses import dataclass
+from threading import Lock
 from typing import Literal
 from uuid import uuid4
 
@@ -71,6 +74,7 @@ class TableStore:
         self.spark = spark
         self.root = Location(spark, root or new_folder(spark, "tables"))
         self._log = self.root / "_commits"
+        self._recording = Lock()
         self._commits = [json.loads((self._log / n).read_text()) for n in self._log.glob("*.json")]
 
     def batches(self, table: Table | None = None) -> list[str]:
@@ -133,14 +137,14 @@ class TableStore:
         names = [write.table.name for write in writes]
         if len(set(names)) < len(names):
             raise ValueError(f"batch {batch} writes a table twice: {names}")
-        number = f"{len(self._commits):010d}"
-        attempt = f"{number}-{uuid4().hex[:8]}"
+        attempt = uuid4().hex
         changes = concurrently(self.spark, lambda write: self._write_files(write, attempt), writes)
         commit = {"batch": batch, "tables": dict(zip(names, changes))}
         draft = self._log / f"{attempt}.draft"
         draft.write_text(json.dumps(commit))
-        draft.rename(self._log / f"{number}.json")
-        self._commits.append(commit)
+        with self._recording:
+            draft.rename(self._log / f"{len(self._commits):010d}.json")
+            self._commits.append(commit)
 
     def _write_files(self, write: Write, attempt: str) -> dict[str, list[str]]:
         table = write.table

@@ -121,3 +121,9 @@ def test_a_later_message_books_a_rejected_order(spark, warehouse, output):
     assert collected(store.read(PRICED_LINES), "line_no", "amount") == [(1, 3), (2, 20)]
     rejected = collected(store.read(ORDER_MESSAGES.quarantine), "message_id", "reject_reason")
     assert rejected == [(1, "bad_qty"), (4, "unknown_goods")]
+
+
+def test_a_second_replay_of_other_files_is_refused(spark, empty, awkward, output):
+    sessions.stream_order_sessions(spark, empty, output)
+    with pytest.raises(ValueError, match="replay of other files"):
+        sessions.stream_order_sessions(spark, awkward, output)
