@@ -13,6 +13,7 @@ from stockflow.plans.sales import affinity
 from stockflow.sources.schemas import ORDER_LINES
 from stockflow.sources.tables import read_table
 from tests.support import brute_force
+from tests.support.marks import slow
 from tests.support.tables import assert_same_rows, collected, query
 
 
@@ -25,7 +26,7 @@ def lines_of(baskets):
     ]
 
 
-@pytest.mark.parametrize("ordinary_rows", [0, 6])
+@pytest.mark.parametrize("ordinary_rows", [slow(0), 6])
 def test_bulk_baskets_count_like_any_other(spark, warehouse, ordinary_rows):
     rng = random.Random(2)
     mixed = [rng.choices(range(25), k=rng.choice([2, 4, 9])) for _ in range(120)]

@@ -4,10 +4,11 @@ import pytest
 
 from stockflow.jobs import JOBS
 from tests.support import brute_force
+from tests.support.marks import slow
 from tests.support.tables import assert_same_rows
 
 
-@pytest.mark.parametrize("tables", ["medium", "awkward"])
+@pytest.mark.parametrize("tables", ["awkward", slow("medium")])
 @pytest.mark.parametrize(
     "job",
     [

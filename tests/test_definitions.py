@@ -5,6 +5,7 @@ import pytest
 from stockflow.definitions import definition, definition_names
 from stockflow.jobs import JOBS
 from stockflow.operators.sequences import DEFAULT_THINNING, THINNING_SETTING
+from tests.support.marks import slow
 from tests.support.settings import session_settings
 from tests.support.tables import assert_same_rows, database
 
@@ -16,7 +17,7 @@ DEFINITIONS = {name: name for name in JOBS if name in definition_names()} | {
 DUCKDB_TYPES = {"string": "varchar", "int": "integer", "timestamp_ntz": "timestamp"}
 
 
-@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["awkward", slow("small"), slow("empty")])
 @pytest.mark.parametrize("job", DEFINITIONS)
 def test_job_matches_its_definition(spark, request, capsys, job, tables):
     folder = request.getfixturevalue(tables)
@@ -36,6 +37,7 @@ def test_job_matches_its_definition(spark, request, capsys, job, tables):
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "BatchEvalPython"))
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("job", [name for name in JOBS if name not in DEFINITIONS])
 def test_other_jobs_accept_empty_tables(spark, empty, job):
     fixed_rows = {"approx_arrival_delays": 5, "forecast_load": 6 * 28}

@@ -11,6 +11,7 @@ from stockflow.plans.stock.refusals import gate_lines_on_stock
 from stockflow.sources.schemas import ORDER_REQUESTS, STOCK_COUNTS
 from stockflow.sources.tables import read_tables
 from tests.support import brute_force
+from tests.support.marks import slow
 from tests.support.tables import assert_same_rows, at
 
 
@@ -20,7 +21,7 @@ def assert_gated_like_brute_force(spark, folder, task_lines):
     assert_same_rows(verdicts, brute_force.gate_orders_on_stock(folder))
 
 
-@pytest.mark.parametrize("task_lines", [0, 60])
+@pytest.mark.parametrize("task_lines", [slow(0), 60])
 def test_orders_are_settled_in_parallel_passes(spark, small, task_lines):
     assert_gated_like_brute_force(spark, small, task_lines)
 

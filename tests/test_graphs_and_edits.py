@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stockflow.operators.components import connected_components
 from stockflow.operators.edits import BLOCK, one_edit_apart
 from tests.support import brute_force
+from tests.support.marks import slow
 from tests.support.tables import collected
 
 
-@pytest.mark.parametrize("task_edges", [0, 40, 10_000])
+@pytest.mark.parametrize("task_edges", [slow(0), 40, 10_000])
 def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, task_edges):
     rng = random.Random(3)
     chain = rng.sample(range(-300, 300), 300)

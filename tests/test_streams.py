@@ -16,8 +16,11 @@ from stockflow.sources.tables import read_table
 from stockflow.streaming import cross_dock, load, orders, sessions, stock
 from tests.support.example import EXAMPLE
 from tests.support.failures import stopped_at_commit
+from tests.support.marks import slow
 from tests.support.tables import arrow_table, assert_same_rows, at, collected, query, rows_of
 
+STREAMS = [name for name in JOBS if name.startswith("stream_")]
+
 
 class Feed:
     """A folder that a test drops files into, and the stream that reads it."""
@@ -44,7 +47,7 @@ def sales(spark, tmp_path):
     return Feed(spark, tmp_path, ORDER_LINES)
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if name.startswith("stream_")])
+@pytest.mark.parametrize("job", [j if j == "stream_store_state" else slow(j) for j in STREAMS])
 def test_stops_before_and_after_a_commit_change_nothing(spark, awkward, output, job):
     with stopped_at_commit(2):
         JOBS[job](spark, awkward, output)
