@@ -7,6 +7,13 @@ from stockflow.jobs import JOBS, stores_tables, summary
 from stockflow.session import build_session
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockflow", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -18,6 +25,9 @@ def _parser() -> argparse.ArgumentParser:
         if stores_tables(job):
             command.add_argument("output_dir", help="folder of the stored tables; reuse to resume")
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
+        command.add_argument(
+            "--conf", metavar="KEY=VALUE", type=_setting, action="append", help="a Spark setting"
+        )
     return parser
 
 
@@ -26,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     job = JOBS[options.job]
     folders = [options.input_dir, options.output_dir] if stores_tables(job) else [options.input_dir]
-    result = job(build_session(f"stockflow {options.job}"), *folders)
+    result = job(build_session(f"stockflow {options.job}", dict(options.conf or ())), *folders)
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -14,9 +14,9 @@ from stockflow.operators.calendar import accumulate
 from stockflow.operators.unions import stack
 from stockflow.plans.clients.registration import REGISTER, register_clients
 from stockflow.plans.load.state import STORE_STATE, net_changes, rebuild_state, state_update
-from stockflow.plans.orders.booking import ORDER_HEADERS, book_orders
+from stockflow.plans.orders.booking import ORDER_HEADERS, SALE_MOVEMENTS, book_orders
 from stockflow.plans.stock import ledger
-from stockflow.plans.stock.deliveries import take_in_deliveries
+from stockflow.plans.stock.deliveries import DELIVERY_LOG, take_in_deliveries
 from stockflow.sources.schemas import (
     CLIENT_REQUESTS,
     DELIVERY_LINES,
@@ -28,17 +28,25 @@ from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore
 from stockflow.sources.tables import batch_name, read_tables
 
-POSTING = "posted:"
+OPENING_STATE = "opening:store_state"
 
 
 @scratch_scope()
-def post_journal(store: TableStore) -> None:
-    """Add to the stored state all movements that were journalled since the last posting."""
-    journalled = store.batches(ledger.JOURNAL)
-    posted = [n for n, batch in enumerate(journalled, 1) if store.has_batch(POSTING + batch)]
-    if pending := journalled[max(posted, default=0) :]:
-        changes = materialize(net_changes(store.written_by(ledger.JOURNAL, *pending)))
-        store.commit(POSTING + pending[-1], state_update(store, changes))
+def post_movements(store: TableStore, goods: DataFrame) -> None:
+    """Add to the stored state the deliveries and orders that were stored since it was written.
+
+    That includes those of a stopped cycle and of jobs that were run on their own. The opening state
+    only knows the input's history, so everything in the store is new to it.
+    """
+    history, last = store.batches(), store.batches(STORE_STATE)[-1]
+    since = set(history if last == OPENING_STATE else history[history.index(last) + 1 :])
+    deliveries = since.intersection(store.batches(DELIVERY_LOG))
+    orders = since.intersection(store.batches(SALE_MOVEMENTS))
+    if deliveries or orders:
+        received = ledger.receipt_entries(store.written_by(RECEIPTS, *deliveries))
+        moved = stack(ledger.movements(received, goods), store.written_by(SALE_MOVEMENTS, *orders))
+        changes = materialize(net_changes(moved))
+        store.commit(f"posting:{len(history)}", state_update(store, changes))
 
 
 def daily_summary(
@@ -87,8 +95,8 @@ def run_warehouse_cycle(
     take_in_deliveries(store, deliveries, delivery_lines, goods, receipts)
     book_orders(store, orders, order_requests, store.read(REGISTER), goods, order_lines)
     if not store.has_table(STORE_STATE):
-        rebuild_state(store, "opening:store_state", receipts, order_lines, goods)
-    post_journal(store)
+        rebuild_state(store, OPENING_STATE, receipts, order_lines, goods)
+    post_movements(store, goods)
 
     return daily_summary(
         store.written_by(REGISTER, clients),

@@ -1,6 +1,7 @@
 """Estimating the volume of unmeasured goods, which the load otherwise counts as taking no room."""
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.amounts import ratio
 from stockflow.functions.columns import named, not_positive, or_zero
 from stockflow.operators.unions import stack
+from stockflow.session import concurrently
 from stockflow.sources.schemas import GOODS
 from stockflow.sources.scratch import materialize
 from stockflow.sources.tables import read_table
@@ -15,18 +17,23 @@ from stockflow.sources.tables import read_table
 # The model knows this many of the catalogue's most common words.
 VOCABULARY = 512
 # The ridge penalty, as the number of imaginary items per word that say it has no effect.
-PENALTY_ITEMS = 0.3
+PENALTY_ITEMS = 0.15
+# Rarer words are mostly brands and model numbers, and are penalised harder.
+TRUSTED_USES = 8
 # No estimate leaves the range of a bigint, whatever a name holds.
 MAX_LOG_VOLUME = 43.0
 
 
 def _with_features(items: DataFrame) -> DataFrame:
     counts = items.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()
-    vocabulary = [word for word, count in common if count > 1] or [""]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "word_vector")
-    assembler = VectorAssembler(inputCols=["word_vector", "log_price"], outputCol="features")
-    return assembler.transform(encoder.transform(items))
+    common = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(VOCABULARY)
+    trust = {word: min(1.0, count / TRUSTED_USES) for word, count in common.collect()} or {"": 0.0}
+    stages = [
+        CountVectorizerModel.from_vocabulary(list(trust), "words", "word_counts"),
+        ElementwiseProduct(scalingVec=[*trust.values()], inputCol="word_counts", outputCol="terms"),
+        VectorAssembler(inputCols=["terms", "log_price"], outputCol="features"),
+    ]
+    return PipelineModel(stages).transform(items)
 
 
 def estimate_volumes(goods: DataFrame, folds: int = 5) -> DataFrame:
@@ -60,16 +67,16 @@ def estimate_volumes(goods: DataFrame, folds: int = 5) -> DataFrame:
     )
 
     featured = _with_features(items)
-    parts = [featured.limit(0).withColumn("prediction", mean_of_others)]
-    for fold, n_in_fold, _ in per_fold:
+
+    def predict(fold: int) -> DataFrame:
         own = featured.where(F.col("fold") == fold)
-        if n_others := n_measured - n_in_fold:
-            ridge = LinearRegression(regParam=PENALTY_ITEMS / n_others, standardization=False)
-            model = ridge.fit(featured.where(F.col("measured") & (F.col("fold") != fold)))
-            parts.append(model.transform(own))
-        else:
-            parts.append(own.withColumn("prediction", mean_of_others))
+        n_others = sum(count for other, count, _ in per_fold if other != fold)
+        if not n_others:
+            return own.withColumn("prediction", mean_of_others)
+        ridge = LinearRegression(regParam=PENALTY_ITEMS / n_others, standardization=False)
+        return ridge.fit(featured.where(F.col("measured") & (F.col("fold") != fold))).transform(own)
 
+    parts = concurrently(goods.sparkSession, predict, range(folds))
     bounded = F.signum("prediction") * F.least(F.abs("prediction"), F.lit(MAX_LOG_VOLUME))
     return stack(*parts).select(
         "goods_id", "unit_volume", "measured", F.exp(bounded).alias("estimated_volume")

@@ -34,6 +34,7 @@ ORDER_HEADERS = Table(
 )
 # Lines booked here join the stored order lines and also carry their amount.
 PRICED_LINES = ORDER_LINES.extended(amount=MONEY)
+SALE_MOVEMENTS = Table("sale_movements", ledger.MOVEMENTS.schema)
 REJECTED_ORDERS = Table("rejected_orders", schema(order_id=LONG, n_rows=LONG, reject_reason=STRING))
 
 
@@ -120,7 +121,7 @@ def booking_writes(lines: DataFrame, goods: DataFrame) -> list[Write]:
     return [
         append(ORDER_HEADERS, lines.groupBy("order_id", "client_id", "ts").agg(*order_totals())),
         append(PRICED_LINES, lines),
-        append(ledger.JOURNAL, ledger.movements(ledger.sale_entries(lines), goods)),
+        append(SALE_MOVEMENTS, ledger.movements(ledger.sale_entries(lines), goods)),
     ]
 
 

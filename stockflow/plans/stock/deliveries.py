@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stockflow.functions.amounts import PRICE
 from stockflow.functions.columns import first_match, named
 from stockflow.operators.joins import lookup, mark_found
-from stockflow.plans.stock import ledger
 from stockflow.sources.schemas import (
     DELIVERY_LINES,
     GOODS,
@@ -112,7 +111,7 @@ def check_lines(delivery_lines: DataFrame, goods: DataFrame, receipts: DataFrame
 def take_in_deliveries(
     store: TableStore, batch: str, delivery_lines: DataFrame, goods: DataFrame, receipts: DataFrame
 ) -> None:
-    """Store the receipts that are neither in ``receipts`` nor stored yet, and their movements."""
+    """Store the receipts that are neither in ``receipts`` nor stored yet, and log each line."""
     if store.has_batch(batch):
         return
     known = receipts.select("receipt_id").union(store.read(RECEIPTS).select("receipt_id"))
@@ -123,7 +122,6 @@ def take_in_deliveries(
     store.commit(
         batch,
         append(RECEIPTS, loaded),
-        append(ledger.JOURNAL, ledger.movements(ledger.receipt_entries(loaded), goods)),
         store.append_unseen(DELIVERY_LINES.quarantine, faulty),
         append(DELIVERY_LOG, assessed),
     )

@@ -34,9 +34,6 @@ MOVEMENTS = Table(
 )
 REJECTED_MOVEMENTS = Table("rejected_movements", schema(**_ENTRY, qty=LONG, reject_reason=STRING))
 
-# What loading deliveries and booking orders added to the ledger, batch by batch.
-JOURNAL = Table("movement_journal", MOVEMENTS.schema)
-
 
 def receipt_entries(receipts: DataFrame) -> DataFrame:
     """Receipts, which must be free of copies, as unchecked ledger entries."""

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from stockflow.operators.sequences import SLICES_SETTING, THINNING_SETTING
 from stockflow.session import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.settings import FOR_TINY_INPUTS
 from tests.support.tables import write_tables
 
 
@@ -22,11 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with summer time shows up any conversion of the warehouse's zoneless clock.
         "spark.sql.session.timeZone": "Europe/Berlin",
-        # Cut even tiny inputs into slices, as a cluster would cut large ones.
-        SLICES_SETTING: "24",
-        THINNING_SETTING: "1",
     }
-    session = build_session("stockflow tests", settings)
+    session = build_session("stockflow tests", settings | FOR_TINY_INPUTS)
     yield session
     session.stop()
 

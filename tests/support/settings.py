@@ -1,7 +1,22 @@
-"""Changing session settings for part of a test."""
+"""Session settings for the tests, and a way to change them for part of one."""
 
 from contextlib import contextmanager
 
+from stockflow.operators.sequences import DEFAULT_THINNING, SLICES_SETTING, THINNING_SETTING
+
+# Cut even tiny inputs into slices, as a cluster would cut large ones, and compile no code for them.
+FOR_TINY_INPUTS = {
+    SLICES_SETTING: "24",
+    THINNING_SETTING: "1",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
+AS_IN_PRODUCTION = {
+    THINNING_SETTING: str(DEFAULT_THINNING),
+    "spark.sql.codegen.wholeStage": "true",
+    "spark.sql.codegen.factoryMode": "FALLBACK",
+}
+
 
 @contextmanager
 def session_settings(spark, settings):

@@ -4,9 +4,8 @@ import pytest
 
 from stockflow.definitions import definition, definition_names
 from stockflow.jobs import JOBS
-from stockflow.operators.sequences import DEFAULT_THINNING, THINNING_SETTING
 from tests.support.marks import slow
-from tests.support.settings import session_settings
+from tests.support.settings import AS_IN_PRODUCTION, session_settings
 from tests.support.tables import assert_same_rows, database
 
 DEFINITIONS = {name: name for name in JOBS if name in definition_names()} | {
@@ -17,14 +16,15 @@ DEFINITIONS = {name: name for name in JOBS if name in definition_names()} | {
 DUCKDB_TYPES = {"string": "varchar", "int": "integer", "timestamp_ntz": "timestamp"}
 
 
-@pytest.mark.parametrize("tables", ["awkward", slow("small"), slow("empty")])
+@pytest.fixture(params=["awkward", slow("small"), slow("empty")])
+def folder(spark, request):
+    with session_settings(spark, AS_IN_PRODUCTION if request.param == "small" else {}):
+        yield request.getfixturevalue(request.param)
+
+
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_matches_its_definition(spark, request, capsys, job, tables):
-    folder = request.getfixturevalue(tables)
-    # The sample tables run with the default settings, under which they are too small to be cut.
-    thinning = DEFAULT_THINNING if tables == "small" else 1
-    with session_settings(spark, {THINNING_SETTING: thinning}):
-        result = JOBS[job](spark, folder)
+def test_job_matches_its_definition(spark, capsys, job, folder):
+    result = JOBS[job](spark, folder)
     with database(folder) as connection:
         expected = connection.sql(definition(DEFINITIONS[job]))
         assert result.columns == expected.columns

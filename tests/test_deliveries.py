@@ -2,8 +2,8 @@
 
 from decimal import Decimal
 
-from stockflow.plans.stock.deliveries import FIELDS, parse_lines
-from tests.support.tables import at
+from stockflow.plans.stock.deliveries import FIELDS, load_deliveries, parse_lines
+from tests.support.tables import at, collected
 
 GOOD = dict(zip(FIELDS, ["1", "2024-02-29 23:59:59", "2", "3", "4.50"]))
 
@@ -61,3 +61,9 @@ def test_malformed_lines_keep_no_field(spark):
 def test_blank_lines_and_headers_are_skipped(spark):
     rows = parsed(spark, [None, "", "   ", "receipt_id", " receipt_id ;anything"])
     assert {row.status for row in rows.values()} == {"skipped"}
+
+
+def test_the_largest_quantity_does_not_fail_the_job(spark, warehouse):
+    lines = [(1, "dock1.csv", line_with("qty", "9" * 18))]
+    folder = warehouse(goods=[(2, "crate", None, 10**6, 1)], delivery_lines=lines)
+    assert collected(load_deliveries(spark, folder), "status", "qty") == [("loaded", 10**18 - 1)]

@@ -98,7 +98,8 @@ def test_orders_are_booked_whole_and_once(spark, warehouse, output, stored):
         assert stored(booking.ORDER_HEADERS) == [(203, 1, at("03-01 12:00"), 2, 5, 26)]
         lines = stored(booking.PRICED_LINES, "line_no", "goods_id", "qty", "amount")
         assert lines == [(1, 1, 4, 6), (2, 2, 1, 20)]
-        assert stored(ledger.JOURNAL, "units_delta", "volume_delta") == [(-4, -8), (-1, -10)]
+        moved = stored(booking.SALE_MOVEMENTS, "units_delta", "volume_delta")
+        assert moved == [(-4, -8), (-1, -10)]
         assert stored(booking.REJECTED_ORDERS, "order_id", "reject_reason") == [
             (201, "unknown_client"),
             (202, "bad_qty"),
