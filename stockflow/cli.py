@@ -1,29 +1,50 @@
 """Run one of the warehouse's jobs or reports on a folder of tables."""
 
-import argparse
+import inspect
+from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Sequence
+from datetime import date
 
-from stockflow.jobs import JOBS, stores_tables, summary
+from stockflow.jobs import JOBS, Job, summary
 from stockflow.session import build_session
 
+FOLDERS = {
+    "input_dir": "folder of <table>.parquet, or of stored tables",
+    "output_dir": "folder of the stored tables; name it again to resume",
+}
+
 
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"{text} is not of the form KEY=VALUE")
+        raise ArgumentTypeError(f"{text} is not of the form KEY=VALUE")
     return key, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stockflow", description=__doc__)
+def _add_parameters(command: ArgumentParser, job: Job) -> None:
+    """A job's folders become arguments, and its other parameters options typed by their default."""
+    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        if parameter.name in FOLDERS:
+            command.add_argument(parameter.name, help=FOLDERS[parameter.name])
+            continue
+        several = isinstance(parameter.default, tuple)
+        defaults = parameter.default if several else [parameter.default]
+        command.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            type=date.fromisoformat if isinstance(defaults[0], date) else type(defaults[0]),
+            nargs="+" if several else None,
+            default=parameter.default,
+            help=f"default: {' '.join(map(str, defaults))}",
+        )
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="stockflow", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        command = commands.add_parser(
-            name, help=summary(job).replace("%", "%%"), description=job.__doc__
-        )
-        command.add_argument("input_dir", help="folder of <table>.parquet, or of stored tables")
-        if stores_tables(job):
-            command.add_argument("output_dir", help="folder of the stored tables; reuse to resume")
+        line = summary(job).replace("%", "%%")
+        command = commands.add_parser(name, help=line, description=job.__doc__)
+        _add_parameters(command, job)
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         command.add_argument(
             "--conf", metavar="KEY=VALUE", type=_setting, action="append", help="a Spark setting"
@@ -33,11 +54,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job named on the command line, then save its result or show the first rows."""
-    options = _parser().parse_args(arguments)
-    job = JOBS[options.job]
-    folders = [options.input_dir, options.output_dir] if stores_tables(job) else [options.input_dir]
-    result = job(build_session(f"stockflow {options.job}", dict(options.conf or ())), *folders)
-    if options.save:
-        result.write.parquet(options.save)
+    options = vars(_parser().parse_args(arguments))
+    name, save, settings = options.pop("job"), options.pop("save"), options.pop("conf")
+    result = JOBS[name](build_session(f"stockflow {name}", dict(settings or ())), **options)
+    if save:
+        result.write.parquet(save)
     else:
         result.show(truncate=40)

@@ -32,8 +32,12 @@ def _signatures(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     whole = F.xxhash64("before", F.left("block", F.lit(BLOCK - 1)), "after_short_block")
     variant = F.xxhash64("before", F.overlay("block", F.lit(""), "position", 1), "after")
     positions = blocks.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("block"))))
-    signature = F.when(F.col("position") == 0, whole).otherwise(variant)
-    return positions.select(text_id, signature.alias("signature"))
+    # Deleting any character of a run gives the same text, so only the run's first is deleted.
+    position = F.col("position")
+    character, before = F.substring("block", position, 1), F.substring("block", position - 1, 1)
+    repeats = (position > 1) & (character == before)
+    signature = F.when(position == 0, whole).otherwise(variant)
+    return positions.where(~repeats).select(text_id, signature.alias("signature"))
 
 
 def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:

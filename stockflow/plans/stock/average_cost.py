@@ -24,10 +24,11 @@ def average_costs(movements: DataFrame) -> DataFrame:
         "goods_id",
         "ts",
         "ref_id",
+        "line_no",
         *named(is_sale=ledger.is_sale(), qty="units_delta", cost=F.col("unit_cost").cast("double")),
     )
     receipts = materialize(
-        Sequences.of(events, ["goods_id"], ["ts", "is_sale", "ref_id"])
+        Sequences.of(events, ["goods_id"], ["ts", "is_sale", "ref_id", "line_no"])
         .scan(level=running_sum("qty"), n_costed=running_count(F.isnotnull("cost")))
         .rows.where(~F.col("is_sale"))
         .withColumnRenamed("ref_id", "receipt_id")

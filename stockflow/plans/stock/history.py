@@ -16,8 +16,8 @@ from stockflow.sources.scratch import materialize
 from stockflow.sources.tables import read_table
 
 ITEM = ["goods_id"]
-# Levels only depend on the time. The document's id lets even a single busy instant be cut.
-IN_TIME = ["ts", "ref_id"]
+# Levels only depend on the time. The other columns let even a single busy instant be cut.
+IN_TIME = ["ts", "ref_id", "line_no"]
 
 
 def level_intervals(movements: DataFrame) -> DataFrame:
@@ -35,10 +35,10 @@ def with_book_units(questions: DataFrame, movements: DataFrame, question_id: str
     This as-of join sorts the questions in among the movements, after those of the same instant,
     and so never pairs a question with an item's whole history.
     """
-    changes = movements.select("goods_id", "ts", "ref_id", "units_delta")
+    changes = movements.select("goods_id", *IN_TIME, "units_delta")
     timeline = stack(changes, questions)
     return (
-        Sequences.of(timeline, ITEM, ["ts", question_id, "ref_id"])
+        Sequences.of(timeline, ITEM, ["ts", question_id, "ref_id", "line_no"])
         .scan(book_units=running_sum("units_delta"))
         .where(F.isnotnull(question_id))
     )

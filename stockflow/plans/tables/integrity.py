@@ -1,4 +1,4 @@
-"""Counting violations of the keys, references and value rules that Parquet does not enforce."""
+"""Counting violations of the keys, foreign keys and value rules that Parquet does not enforce."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +79,6 @@ def integrity_report(
 
 
 def check_integrity(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the violations of every key, reference and value rule."""
+    """Count the violations of every key, foreign key and value rule."""
     tables = read_tables(spark, input_dir, PERSONS, GOODS, RECEIPTS, ORDER_LINES, ORDER_REQUESTS)
     return integrity_report(*tables)

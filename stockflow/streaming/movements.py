@@ -1,7 +1,9 @@
 """Receipts and sales as one stream of ledger entries, shared by the stock and load streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,21 @@ from stockflow.sources.store import TableStore
 from stockflow.sources.tables import read_table
 
 
+def _without_nearby_copies(receipts: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    Unlike a batch query, a stream drops duplicates only after the shuffle. Without this step, a
+    receipt that a faulty sender repeats endlessly would flood one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["receipt_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return receipts.mapInArrow(first_of_each, receipts.schema)
+
+
 def entry_stream(
     receipts: DataFrame, order_lines: DataFrame, remember: str | None = None
 ) -> DataFrame:
@@ -27,7 +44,7 @@ def entry_stream(
     The catalogue is checked per batch instead of here, where adaptive execution can still split
     the join for a hot item.
     """
-    receipts = receipts.where(ledger.is_complete())
+    receipts = _without_nearby_copies(receipts.where(ledger.is_complete()))
     if remember:
         clocked = receipts.withColumn("clock", F.col("arrived_at").cast("timestamp"))
         once = clocked.withWatermark("clock", remember).dropDuplicates(["receipt_id", "clock"])

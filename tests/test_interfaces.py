@@ -26,6 +26,13 @@ def test_a_job_stores_its_tables_and_a_report_saves_its_result(spark, warehouse,
     ]
 
 
+def test_a_jobs_parameters_are_options(spark, warehouse, capsys):
+    origins = ["--origins", "2024-01-31", "2024-02-05"]
+    cli.main(["forecast_load", warehouse(**EXAMPLE), *origins, "--days", "1"])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|2024-01-31|2024-01-31|32|" in shown and "|2024-02-05|2024-02-05|16|" in shown
+
+
 def test_sql_functions_follow_the_latest_registration(spark, empty, warehouse):
     register_functions(spark, empty)
     register_functions(spark, warehouse(**EXAMPLE))
