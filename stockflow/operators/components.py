@@ -1,22 +1,20 @@
 """Connected components, by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins whichever of itself and its neighbours has the lowest hash. That
-shrinks the graph by a constant factor whatever its shape, so even long chains take few passes,
-and a hub with millions of edges is only an aggregation and a join.
+In each pass every node joins whichever of itself and its neighbours has the lowest hash, until no
+edge is left. That shrinks the graph by a constant factor whatever its shape, so even long chains
+take few passes, and a hub with millions of edges is only an aggregation and a join.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named
 from stockflow.operators.joins import lookup
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, release, supersede
 
-# Once no more than this many edges are left, a single task finishes them off.
-TASK_EDGES = 500_000
+# Under one hash order a star of any size is gone in two passes. A new order now and then breaks
+# up the chains that happen to be sorted by the old one.
+PASSES_PER_ORDER = 3
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
@@ -28,46 +26,32 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(*named(component=F.min_by("component", draw("component"))))
 
 
-def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    relabelled = lookup(rows, labels.select(*named(**{name: "node", "label": "component"})), name)
-    return relabelled.withColumn(name, F.coalesce("label", name)).drop("label")
+def relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
+    """Replace each node in column ``name`` by its component, if ``labels`` gives it one."""
+    relabelled = lookup(rows, labels.select(*named(**{name: "node", "_label": "component"})), name)
+    return relabelled.withColumn(name, F.coalesce("_label", name)).drop("_label")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     ends = named(a=F.least("a", "b"), b=F.greatest("a", "b"))
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while (above := parent.setdefault(node, node)) != node:
-                parent[node] = parent[above]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        if nodes := list(parent):
-            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``(a, b)`` with one member of its ``component``.
 
     Nodes are bigints. A node whose only edges lead to itself gets no row.
     """
-    edges = _simple(edges)
+    edges = materialize(_simple(edges))
     passes: list[DataFrame] = []
-    while edges.count() > task_edges:
-        passes.append(materialize(_representatives(edges, seed=len(passes))))
-        edges = _simple(_relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1]))
-    labels = materialize(_union_find(edges))
-    for representatives in reversed(passes):
-        labels = materialize(_relabel(representatives, "component", labels))
+    while edges.count():
+        passes.append(materialize(_representatives(edges, len(passes) // PASSES_PER_ORDER)))
+        edges = supersede(edges, _simple(relabel(relabel(edges, "a", passes[-1]), "b", passes[-1])))
+    if not passes:
+        return edges.toDF("node", "component")
+    labels = passes[-1]
+    for representatives in reversed(passes[:-1]):
+        labels = relabel(representatives, "component", labels)
+    labels = materialize(labels)
+    release(edges, *passes)
     return labels

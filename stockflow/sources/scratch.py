@@ -6,12 +6,14 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.sources.files import TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 @cache
@@ -45,7 +47,23 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     if (made := _scope.get()) is not None:
         made.append(folder)
     rows.write.parquet(folder.path, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again; other frames are left alone."""
+    for rows in stored:
+        if folder := _folders.pop(rows, None):
+            folder.remove()
+
+
+def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next pass of a loop, then free the pass that it was computed from."""
+    stored = materialize(rows)
+    release(old)
+    return stored
 
 
 @contextmanager

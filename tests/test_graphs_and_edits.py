@@ -2,18 +2,15 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators.components import connected_components
 from stockflow.operators.edits import BLOCK, one_edit_apart
 from tests.support import brute_force
-from tests.support.marks import slow
 from tests.support.tables import collected
 
 
-@pytest.mark.parametrize("task_edges", [slow(0), 40, 10_000])
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, task_edges):
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     rng = random.Random(3)
     chain = rng.sample(range(-300, 300), 300)
     edges = [
@@ -21,7 +18,7 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, task_edges)
         *((2**40, leaf) for leaf in range(1_000, 1_200)),
         *((rng.randrange(2_000, 2_100), rng.randrange(2_100, 2_200)) for _ in range(90)),
     ]
-    labels = connected_components(spark.createDataFrame(edges, "a long, b long"), task_edges)
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
     groups = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert {frozenset(nodes) for _, nodes in groups} == brute_force.components(edges)
     assert sum(len(nodes) for _, nodes in groups) == len({n for edge in edges for n in edge})
