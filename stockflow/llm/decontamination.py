@@ -99,10 +99,10 @@ class PieceIndex:
             found = np.searchsorted(self.hashes, phrases[at], "right") - first
             at, piece = np.repeat(at, found), ranges(first, found)
             text, item = np.searchsorted(words.bounds, at, "right") - 1, self.items[piece]
-            start, slack = at - self.offsets[piece], self.budgets[item]
+            start, size, slack = at - self.offsets[piece], self.sizes[item], self.budgets[item]
             low = np.maximum(start - slack, words.bounds[text])
-            high = np.minimum(start + self.sizes[item] + slack, words.bounds[text + 1])
-            telling = (self.sizes[item] >= self.min_words) | (self.sizes[item] == words.counts[text])
+            high = np.minimum(start + size + slack, words.bounds[text + 1])
+            telling = (size >= self.min_words) | (size == words.counts[text])
             yield from zip(*[values[telling].tolist() for values in (text, item, low, high)])
 
     def search(self, docs: pa.Table) -> Columns:

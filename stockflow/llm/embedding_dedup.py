@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named, or_zero
-from stockflow.llm.arrays import ArrowColumn, bounds_of, portions, whole
+from stockflow.llm.arrays import bounds_of, portions, whole
 from stockflow.llm.corpus import one_per_id
 from stockflow.llm.tasks import Columns, map_chunks, map_partitions, sum_partitions
 from stockflow.llm.words import mix
 from stockflow.operators.components import connected_components
 from stockflow.operators.joins import lookup
 from stockflow.operators.ranking import top_per_key
-from stockflow.sources.scratch import materialize, release, supersede
+from stockflow.sources.scratch import materialize, supersede
 
 TILE = 512
 
@@ -75,9 +75,9 @@ def _blocks(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
             yield block, _unit_rows(pc.list_flatten(block["embedding"]).to_numpy(), block.num_rows)
 
 
-def _pools(lists: ArrowColumn, *fields: str) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each list of members: their unit vectors, followed by the named fields."""
-    lists = whole(lists)
+def _pools(table: pa.Table, *fields: str) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each list of ``members``: their unit vectors, followed by the named fields."""
+    lists = whole(table["members"])
     members = lists.flatten()
     columns = [members.field(name).to_numpy(zero_copy_only=False) for name in fields]
     values = members.field("embedding").flatten().to_numpy()
@@ -149,8 +149,9 @@ def _neighbourhoods(nodes: DataFrame, descent: Descent) -> DataFrame:
     """A pool for each vector whose list has changed: its neighbours and some reverse neighbours."""
     lists = nodes.where("is_new").select("vec_id", F.explode("neighbours").alias("other"))
     forward, reverse = lists.toDF("pool", "vec_id"), lists.toDF("vec_id", "pool")
-    reverse = top_per_key(reverse, ["pool"], [F.xxhash64("vec_id", "pool")], descent.neighbours, "n")
-    pools = forward.unionByName(reverse.drop("n")).distinct()
+    at_random = [F.xxhash64("vec_id", "pool")]
+    reverse = top_per_key(reverse, ["pool"], at_random, descent.neighbours, "rank").drop("rank")
+    pools = forward.unionByName(reverse).distinct()
     return pools.withColumn("tree", F.lit(None).cast("int"))
 
 
@@ -159,7 +160,7 @@ def _compare(pools: DataFrame, nodes: DataFrame, threshold: float, seed: int) ->
 
     def local_join(table: pa.Table) -> Columns:
         found = []
-        for vectors, ids, capacity, floor in _pools(table["members"], "vec_id", "capacity", "floor"):
+        for vectors, ids, capacity, floor in _pools(table, "vec_id", "capacity", "floor"):
             cosines = vectors @ vectors.T
             cosines[ids[:, None] == ids] = -np.inf
             # Links rank first and at random, so that tight clusters also link to each other.
@@ -207,7 +208,8 @@ def _refine(nodes: DataFrame, pairs: DataFrame, threshold: float, descent: Desce
         is_new=kept["other"] != F.col("neighbours"),
         is_saturated=~is_crowded & (links >= F.col("capacity")),
     )
-    return lookup(nodes, ranked, "vec_id").select("vec_id", "space", "embedding", "true_links", *state)
+    fixed = "vec_id", "space", "embedding", "true_links"
+    return lookup(nodes, ranked, "vec_id").select(*fixed, *state)
 
 
 def _descend(
@@ -215,10 +217,12 @@ def _descend(
 ) -> tuple[DataFrame, DataFrame, float]:
     """The nodes and the pairs after the last round, and the audited recall."""
     empty_lists = named(
-        capacity=F.lit(descent.neighbours), floor=F.lit(-2.0), neighbours=F.array().cast("array<long>")
+        capacity=F.lit(descent.neighbours),
+        floor=F.lit(-2.0),
+        neighbours=F.array().cast("array<bigint>"),
     )
-    audited = points.join(F.broadcast(_audit(points, threshold, descent.audit_size)), "vec_id", "left")
-    nodes, pairs, before = audited.select("*", *empty_lists), None, 0
+    truth = F.broadcast(_audit(points, threshold, descent.audit_size))
+    nodes, pairs, before = points.join(truth, "vec_id", "left").select("*", *empty_lists), None, 0
     for seed in range(descent.max_rounds):
         pools = _leaves(nodes, descent, seed)
         if pairs is None:
@@ -233,8 +237,8 @@ def _descend(
         pairs = materialize(distinct) if pairs is None else supersede(pairs, distinct)
         nodes = supersede(nodes, _refine(nodes, pairs, threshold, descent))
 
-        wanted = F.when(F.isnotnull("true_links"), F.least("true_links", F.lit(descent.max_neighbours)))
-        recall = F.coalesce(F.avg(F.col("links") / wanted), F.lit(1.0))
+        share = F.col("links") / F.least("true_links", F.lit(descent.max_neighbours))
+        recall = F.coalesce(F.avg(F.when(F.isnotnull("true_links"), share)), F.lit(1.0))
         progress = or_zero(F.sum("links")), F.count_if("is_saturated"), recall
         links, saturated, recall = nodes.agg(*progress).first()
         is_settled = links - before + saturated * descent.neighbours <= descent.tolerance * links
@@ -259,10 +263,11 @@ def _count_crowds(members: DataFrame, threshold: float) -> DataFrame:
 
     def count(table: pa.Table) -> Columns:
         counts = []
-        for vectors, ids, in_core, is_row in _pools(table["members"], "vec_id", "in_core", "is_row"):
+        for vectors, ids, in_core, is_row in _pools(table, "vec_id", "in_core", "is_row"):
             linked = vectors[is_row] @ vectors[~is_row].T >= threshold
             linked &= ids[is_row, None] != ids[~is_row]
-            counts += [(ids[is_row], linked.sum(1)), (ids[~is_row], linked.sum(0) * in_core[~is_row])]
+            counts.append((ids[is_row], linked.sum(axis=1)))
+            counts.append((ids[~is_row], linked.sum(axis=0) * in_core[~is_row]))
         return list(map(np.concatenate, zip(*counts)))
 
     def places(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -307,7 +312,8 @@ def near_duplicates(
     linked = lookup(nodes.select("vec_id", "embedding", "links"), labels, "vec_id", "inner")
     crowded_id = F.when(F.col("links") >= descent.max_neighbours, F.col("vec_id"))
     summary = named(component_id=F.min("vec_id"), centre=F.min_by("embedding", crowded_id))
-    linked = supersede(nodes, lookup(linked, linked.groupBy("component").agg(*summary), "component"))
+    components = linked.groupBy("component").agg(*summary)
+    linked = supersede(nodes, lookup(linked, components, "component"))
     crowds = _count_crowds(linked.where(F.isnotnull("centre")), threshold)
 
     joined = lookup(lookup(vectors.select("vec_id"), linked, "vec_id"), crowds, "vec_id")

@@ -18,6 +18,7 @@ further round, unless they are connected by then. No link between components is
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 from math import ceil, log
 
@@ -65,7 +66,7 @@ def shingle_sets(texts: ArrowColumn, width: int) -> Iterator[np.ndarray]:
 
 
 def bitmap_of(shingles: np.ndarray) -> bytes:
-    """Each shingle flips one bit, so two bitmaps differ in no more bits than the sets in members."""
+    """Each shingle flips one bit, so bitmaps differ in no more bits than their sets in members."""
     flips = np.bincount((shingles >> 32).astype(np.int64) % BITMAP_BITS, minlength=BITMAP_BITS)
     return np.packbits(flips & 1).tobytes()
 
@@ -83,7 +84,8 @@ class _Measure:
     threshold: Fraction
 
     def reached(self, common: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
-        return common * self.threshold.denominator >= (both_sizes - common) * self.threshold.numerator
+        union = both_sizes - common
+        return common * self.threshold.denominator >= union * self.threshold.numerator
 
     def entries(self, shard: pa.Table, mask: int) -> Entries:
         sets = [own for chunk in chunks(shard) for own in shingle_sets(chunk["text"], self.width)]
@@ -186,7 +188,8 @@ def _candidates(members: DataFrame, measure: _Measure, quota: int) -> DataFrame:
     def places(own: str, other: str) -> Column:
         def place(number: Column) -> Column:
             at = {own: F.pmod(F.xxhash64("doc_id"), own), other: number}
-            return F.struct(*named(row=at["rows"], column=at["columns"], is_row=F.lit(own == "rows")))
+            is_row = F.lit(own == "rows")
+            return F.struct(*named(row=at["rows"], column=at["columns"], is_row=is_row))
 
         return F.transform(F.sequence(F.lit(0), F.col(other) - 1), place)
 
@@ -228,9 +231,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5) -
         raise ValueError("threshold must be above 0 and at most 1, and width positive")
     measure = _Measure(width, Fraction(threshold).limit_denominator())
     shards = Shards.of(documents(docs))
-    mask = shards.key_mask(_SPARE_BITS)
-    sketches = shards.tally(lambda shard: measure.entries(shard, mask), summed, measure.sketch, _SKETCHES)
-    sketches = materialize(sketches)
+    entries_of = partial(measure.entries, mask=shards.key_mask(_SPARE_BITS))
+    sketches = materialize(shards.tally(entries_of, summed, measure.sketch, _SKETCHES))
 
     # A document with a copy shares all of its shingles, so it has keys.
     with_keys = sketches.where(F.isnotnull("typicality"))

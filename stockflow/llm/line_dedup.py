@@ -9,9 +9,8 @@ Positions are joined with a count or a first position per key, never with each o
 that is on every page costs no more than any other.
 """
 
-from functools import reduce
 from itertools import accumulate
-from operator import add, and_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,11 +33,11 @@ def _lines(docs: DataFrame, long_line: int) -> DataFrame:
 
 def _leading(conditions: list[Column]) -> Column:
     """How many of the conditions hold before the first that does not."""
-    return reduce(add, [or_zero(held.cast("int")) for held in accumulate(conditions, and_)], F.lit(0))
+    return sum((or_zero(held.cast("int")) for held in accumulate(conditions, and_)), F.lit(0))
 
 
 def _fingerprints(lines: DataFrame, min_lines: int) -> DataFrame:
-    """The long lines and the window minima, with the lines ``around`` them.
+    """The long lines and the window minima, with the ``lines`` and ``hashes`` around them.
 
     A line is the last minimum of the windows that reach at most ``up`` lines before it and
     ``down`` lines after it.
@@ -98,7 +97,8 @@ def _flags(numbers: str) -> Column:
     """Sorted line numbers as a flag per line, so that a very long text is filtered in one pass."""
     earlier = F.slice(F.array_prepend(numbers, -1), 1, F.size(numbers))
     gaps = F.zip_with(numbers, earlier, lambda line, before: line - before - 1)
-    return F.flatten(F.transform(gaps, lambda n: F.array_append(F.array_repeat(F.lit(False), n), True)))
+    stretches = F.transform(gaps, lambda n: F.array_append(F.array_repeat(F.lit(False), n), True))
+    return F.flatten(stretches)
 
 
 def remove_repeated_lines(
@@ -117,7 +117,8 @@ def remove_repeated_lines(
     """
     carried = [F.struct(*carry).alias("carried")] if carry else []
     docs = documents(docs, *carried)
-    removed = _repeated_lines(docs, min_lines, long_line).withColumn("flags", _flags("removed_lines"))
+    removed = _repeated_lines(docs, min_lines, long_line)
+    removed = removed.withColumn("flags", _flags("removed_lines"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda _, number: ~F.get("flags", number).eqNullSafe(True))
     result = named(

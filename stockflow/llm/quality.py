@@ -116,13 +116,14 @@ def train_classifier(
     averaged. Without any, every text scores 0.5. For null and repeated ids see ``corpus``.
     """
     docs = documents(docs)
-    marks = labels.where(F.isnotnull("quality")).groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    marks = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
     known = lookup(docs.select("doc_id"), marks, "doc_id", "inner")
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = docs.join(F.broadcast(chosen), "doc_id")
-    measured = examples.select("doc_id", "label", text_statistics(F.col("text")).alias("statistics"))
+    measured = examples.withColumn("statistics", text_statistics(F.col("text")))
     sample = measured.select("doc_id", "label", "statistics.*").toArrow().sort_by("doc_id")
-    return fit_rules({name: sample[name].to_numpy() for name in STATISTICS}, sample["label"].to_numpy())
+    features = {name: sample[name].to_numpy() for name in STATISTICS}
+    return fit_rules(features, sample["label"].to_numpy())
 
 
 def quality_score(classifier: RuleEnsemble, text: Column) -> Column:

@@ -35,7 +35,8 @@ def lm_scoring(spark: SparkSession, input_dir: str, tokenizer: str | None = None
     """Score every document by an attention model and by word counts, with a seventh held out."""
     docs, held_out = read_table(spark, input_dir, DOCUMENTS), fold(7) == 2
     baseline = unigram_scores(docs, ~held_out)
-    scores = baseline.join(attention_scores(docs, ~held_out, Vocabulary.load(spark, tokenizer)), "doc_id")
+    by_model = attention_scores(docs, ~held_out, Vocabulary.load(spark, tokenizer))
+    scores = baseline.join(by_model, "doc_id")
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
@@ -89,7 +90,8 @@ def token_counts(
 
 def packing(spark: SparkSession, input_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where every piece of every document is packed, with a checksum in place of its ids."""
-    pieces = pack(read_table(spark, input_dir, DOCUMENTS), Vocabulary.load(spark, tokenizer), END_ID)
+    docs = read_table(spark, input_dir, DOCUMENTS)
+    pieces = pack(docs, Vocabulary.load(spark, tokenizer), END_ID)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 

@@ -49,7 +49,7 @@ class RuleEnsemble:
     def probability(self, features: Column) -> Column:
         """The rules as a column expression over a struct of features."""
         terms = [
-            F.when(reduce(and_, [c.holds(features[c.feature]) for c in rule]), weight).otherwise(0.0)
+            F.when(_covered(rule, features), weight).otherwise(0.0)
             for rule, weight in self.weights.items()
         ]
         # Summing in pairs keeps the expression shallow however many rules there are.
@@ -63,8 +63,8 @@ class RuleEnsemble:
         return "\n".join([f"{self.intercept:+.2f}", *rules])
 
 
-def _covered(rule: Rule, sample: Sample) -> np.ndarray:
-    return np.logical_and.reduce([c.holds(sample[c.feature]) for c in rule])
+def _covered(rule: Rule, features: Sample | Column) -> np.ndarray | Column:
+    return reduce(and_, [condition.holds(features[condition.feature]) for condition in rule])
 
 
 def _best_split(values: np.ndarray, residuals: np.ndarray) -> tuple[float, float]:
@@ -109,7 +109,7 @@ def tree_paths(sample: Sample, labels: np.ndarray, trees: int, depth: int) -> li
 
 
 def lasso_logistic(flags: Sequence[np.ndarray], labels: np.ndarray, penalty: float) -> np.ndarray:
-    """The intercept and weights that minimise the log loss plus ``penalty`` times the weights' sizes.
+    """The intercept and weights that minimise the log loss plus ``penalty`` times their L1 norm.
 
     Each Newton step is solved by coordinate descent (Friedman, Hastie and Tibshirani, 2010), on one
     row per distinct combination of flags, and shortened until it is an improvement.

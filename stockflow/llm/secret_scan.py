@@ -47,13 +47,11 @@ class Rule:
 
 
 # Assignments to names that suggest a secret, cloud access key ids, and long hexadecimal keys.
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 BASE_RULES = (
-    Rule(
-        "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        min_length=6,
-        group=2,
-    ),
+    Rule("assign", _ASSIGNMENT, min_length=6, group=2),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -94,7 +92,7 @@ def _find(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for r in rules
     ]
     scanned = blobs.select("blob", F.inline(F.array(*per_rule)))
-    matches = scanned.select("blob", "rule", "shortest", F.posexplode("matches").alias("n", "match"))
+    matches = scanned.select("*", F.posexplode("matches").alias("n", "match")).drop("matches")
     matches = matches.select("*", "match.*").drop("match").repartition("blob", "rule").distinct()
     so_far = Window.partitionBy("blob", "rule").orderBy("n")
     placed = matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))

@@ -36,11 +36,11 @@ _ANSWERS = "shard bigint, bucket bigint, values binary"
 
 
 class Entries(NamedTuple):
-    """What a shard contributes to a tally, one entry per occurrence."""
+    """What a shard contributes to a tally. A key may have any number of entries."""
 
     keys: np.ndarray  # evenly spread unsigned 64-bit hashes
     values: np.ndarray  # 64-bit integers, a row of them per entry
-    counts: np.ndarray  # how many of the entries each row of the shard has
+    counts: np.ndarray  # how many words or phrases each row of the shard has
     extra: np.ndarray | None = None  # anything else that is needed to use the totals
 
 
@@ -235,6 +235,6 @@ def _answers(packets: DataFrame, merge: Merge, shards: int, buckets: int, fan_in
 
     relayed, by_relay = packets.withColumn("relay", divided("shard", fan_in)), ["relay", "bucket"]
     onward = _per_group(relayed, by_relay, send_on, _PACKETS)
-    above = _answers(onward, merge, relays, buckets * split, fan_in).toDF("relay", "finer", "values")
-    above = above.withColumn("bucket", divided("finer", split))
+    above = _answers(onward, merge, relays, buckets * split, fan_in)
+    above = above.toDF("relay", "finer", "values").withColumn("bucket", divided("finer", split))
     return _per_cogroup(relayed, above, by_relay, answer, _ANSWERS)

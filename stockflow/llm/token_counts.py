@@ -66,7 +66,8 @@ class TokenLedger:
         name = f"tokens:{vocabulary.version}:{batch}"
         if self.store.has_batch(name):
             return
-        deleted = F.col("deleted").eqNullSafe(True) if "deleted" in changes.columns else F.lit(False)
+        has_deletes = "deleted" in changes.columns
+        deleted = F.col("deleted").eqNullSafe(True) if has_deletes else F.lit(False)
         strings = [F.col(column).cast("string") for column in ("text", "source", "lang")]
         changes = one_per_id(changes, "doc_id", deleted.alias("deleted"), *strings)
 
