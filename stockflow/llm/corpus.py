@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from stockflow.operators.joins import missing_from
 from stockflow.sources.schemas import INT, LONG, STRING, Table, schema
 
 DOCUMENTS = Table(
@@ -38,6 +39,13 @@ def documents(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return one_per_id(docs, "doc_id", F.col("text").cast("string"), *columns)
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows, with all their columns, that have a ``doc_id`` and not one of the rejected."""
+    # Those grow with the corpus, so they are never broadcast; hashing them spares sorting texts.
+    ids = rejected.select("doc_id").hint("shuffle_hash")
+    return missing_from(docs.where(F.isnotnull("doc_id")), ids, "doc_id")
+
+
 def fold(folds: int) -> Column:
     """The fold of a document, for holding some out: the CRC-32 of its id as text, modulo."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from stockflow.llm.arrays import ArrowColumn, from_binary, owners, ranges, to_binary
 from stockflow.llm.tasks import Columns, columns_of, map_chunks
 from stockflow.llm.words import Words, window_hashes
-from stockflow.operators.joins import missing_from
-from stockflow.sources.scratch import materialize
 
 # The items are indexed and broadcast in parts of about this much text, with a scan for each part.
 INDEX_BYTES = 16 << 20
@@ -156,9 +154,3 @@ def find_leaks(
     found = reduce(DataFrame.union, map(scan, range(parts))).groupBy("doc_id", "item_id")
     closest = found.agg(F.min(F.struct("distance", "end_word", "item_words")).alias("closest"))
     return closest.select("doc_id", "item_id", "closest.*")
-
-
-def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows, with all their columns, of the documents that ``find_leaks`` did not name."""
-    identified = docs.where(F.col("doc_id").isNotNull())
-    return missing_from(identified, materialize(leaks.select("doc_id")), "doc_id")

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stockflow.llm.decontamination import closest_match, find_leaks, without_leaks
+from stockflow.llm.corpus import without
+from stockflow.llm.decontamination import closest_match, find_leaks
 from stockflow.llm.queries import decontamination
 from tests.llm.support import ODD_ROWS, closest_stretch, frame, invented
 from tests.support.tables import assert_same_rows, collected
@@ -58,7 +59,7 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_match_nothing(spark):
     leaks = find_leaks(docs, items_of(spark, items))
     found = [(None, 1, 0, 8), (1, 1, 0, 9), (2, 1, 0, 200_008), (3, 4, 0, 2), (4, None, 0, 1)]
     assert collected(leaks.drop("item_words")) == found
-    assert_same_rows(without_leaks(docs, leaks).select("doc_id", "text"), ODD_ROWS[1:])
+    assert_same_rows(without(docs, leaks).select("doc_id", "text"), ODD_ROWS[1:])
 
 
 def test_no_documents_or_no_items(spark):
@@ -72,5 +73,6 @@ def test_the_whole_corpus(spark, production, medium, corpus):
     verbatim = {(d, i) for d, text in corpus.items() for i, item in items.items() if item in text}
     assert verbatim and verbatim <= {(leak.doc_id, leak.item_id) for leak in leaks}
     for doc_id, item_id, distance, end_word, _ in leaks:
-        item, doc = (re.findall(r"[^\W_]+", text.lower()) for text in (items[item_id], corpus[doc_id]))
+        texts = items[item_id], corpus[doc_id]
+        item, doc = (re.findall(r"[^\W_]+", text.lower()) for text in texts)
         assert (distance, end_word) == closest_stretch(item, doc) and distance <= len(item) / 5
