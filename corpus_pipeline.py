@@ -13,15 +13,14 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.corpus import BENCHMARK, DOCUMENTS, documents
-from stockflow.llm.decontamination import find_leaks, without_leaks
+from stockflow.llm.corpus import BENCHMARK, DOCUMENTS, documents, without
+from stockflow.llm.decontamination import find_leaks
 from stockflow.llm.jaccard_join import similar_documents
 from stockflow.llm.line_dedup import WHITE_SPACE, remove_repeated_lines
 from stockflow.llm.packing import pack
 from stockflow.llm.quality import quality_score
 from stockflow.llm.queries import END_ID, MIN_QUALITY, quality_rules
 from stockflow.llm.subwords import Vocabulary
-from stockflow.operators.joins import missing_from
 from stockflow.session import build_session
 from stockflow.sources.scratch import supersede
 from stockflow.sources.tables import read_table
@@ -45,15 +44,14 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, keep the document with the smallest id."""
-    groups = similar_documents(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return missing_from(documents(docs, *METADATA), supersede(groups, copies), "doc_id")
+    copies = similar_documents(docs).where(F.col("doc_id") != F.col("component_id"))
+    return without(documents(docs, *METADATA), copies)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which an item of the folder's benchmark occurs."""
     docs = documents(docs, *METADATA)
-    return without_leaks(docs, find_leaks(docs, read_table(spark, sf_dir, BENCHMARK)))
+    return without(docs, find_leaks(docs, read_table(spark, sf_dir, BENCHMARK)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
