@@ -3,27 +3,27 @@
 import os
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, compress
 from pathlib import PurePosixPath
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from stockflow.llm.arrays import ArrowColumn, bounds_of, portions, ranges
+from stockflow.llm.arrays import ArrowColumn, bounds_of, from_binary, portions, ranges, to_binary
 from stockflow.llm.words import Words
 from stockflow.sources.files import Location
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # A worker remembers the ids of at most so many words, and at most so many ids between batches.
-_MEMO_BITS = 21
+_MEMO_BITS = 22
 _MEMO_IDS = 1 << 23
-# New words are encoded some thousand bytes at a time, with a word between them that is rare in text.
+# The bytes of new words that the tokenizer gets in one call.
 _CALL_BYTES = 4096
-_DIVIDER = "^"
-_PROBE = "It's  a\tsmall\n\nprobe , naïve 42x ."
+_PROBE = "It's  a\tSMALL\n\nprobe, naïve (42x)... Don't e-mail U.S. firms!?"
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,8 @@ class Vocabulary:
     def load(cls, spark: SparkSession, path: str | None = None) -> "Vocabulary":
         """Read a local path or a URL that Spark can read; by default from ``$TOKENIZER_DIR``."""
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-        text = Location(spark, path if ":/" in path else f"file:{os.path.abspath(path)}").read_text()
+        url = path if ":/" in path else f"file:{os.path.abspath(path)}"
+        text = Location(spark, url).read_text()
         version = f"{PurePosixPath(path).stem}@{sha256(text.encode()).hexdigest()[:12]}"
         size = Tokenizer.from_str(text).get_vocab_size()
         return cls(version, size, spark.sparkContext.broadcast(text))
@@ -55,65 +56,92 @@ class Vocabulary:
 
 
 class _Encoder:
-    """A worker's tokenizer. One that drops white space is only asked about words it has not seen.
+    """A worker's tokenizer, which if possible is only asked about words that it has not seen.
 
-    Its ids for a text are those of the words in turn, and most words are repeats, so remembering
-    them in a table of fixed size is several times faster. Other tokenizers get the whole texts.
+    A tokenizer that marks word ends and ignores case and white space gives a text the ids of its
+    words in turn. Most words are repeats, so remembering them in a table of fixed size is several
+    times faster. Other tokenizers get the whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.divider, probe, *words = self._lists([_DIVIDER, _PROBE, *_PROBE.split()])
-        self.by_word = len(self.divider) == 1 and probe == list(chain(*words))
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special_words = [token.content.encode().lower() for token in added]
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.ends_word = np.array([bool(suffix and t and t.endswith(suffix)) for t in tokens])
+
         self.hashes = np.zeros(1 << _MEMO_BITS, np.uint64)
         self.spans = np.zeros((1 << _MEMO_BITS, 2), np.int32)  # start and length in ``self.ids``
         self.ids = np.zeros(_MEMO_IDS, np.uint32)
         self.used = 0
+        self.is_wordwise = bool(suffix) and np.array_equal(
+            self._by_word(pa.array([_PROBE]))[0], self._apart([_PROBE])[0]
+        )
 
     def encode(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-        if not self.by_word:
-            ids, lengths = self._apart(texts.fill_null("").to_pylist())
-            return ids, bounds_of(lengths)
-        words = Words.of(texts)
+        if self.is_wordwise:
+            return self._by_word(texts)
+        ids, lengths = self._apart(texts.fill_null("").to_pylist())
+        return ids, bounds_of(lengths)
+
+    def _split(self, texts: ArrowColumn) -> Words:
+        """Words in fewer variants: A to Z in lower case, and parted from punctuation after them."""
+        raw, bounds = from_binary(texts, np.uint8)
+        lowered = raw.tobytes().lower()
+        if any(word in lowered for word in self.special_words):
+            return Words.of(texts)
+        data = np.frombuffer(lowered, np.uint8)
+        is_letter, is_mark = data - ord("a") < 26, data - ord("!") <= ord("/") - ord("!")
+        cuts = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
+        spaced = np.insert(data, cuts, ord(" "))
+        return Words.of(to_binary(spaced, bounds + np.searchsorted(cuts, bounds)))
+
+    def _by_word(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
+        words = self._split(texts)
         if self.used + len(words.data) > _MEMO_IDS:
             self.hashes[:], self.used = 0, 0
         slots = (words.hashes >> (64 - _MEMO_BITS)).view(np.int64)
         spans = self.spans.take(slots, axis=0)
-        unknown = np.flatnonzero(self.hashes[slots] != words.hashes)
+        unknown = np.flatnonzero(self.hashes.take(slots) != words.hashes)
         if len(unknown):
             hashes, first, place = np.unique(words.hashes[unknown], True, True)
             learned = self._learn(words, unknown[first])
             spans[unknown] = learned[place]
             taken, winner = np.unique(slots[unknown[first]], return_index=True)
             self.hashes[taken], self.spans[taken] = hashes[winner], learned[winner]
-        return self.ids[ranges(spans[:, 0], spans[:, 1])], bounds_of(spans[:, 1])[words.bounds]
+        starts, lengths = spans.T
+        return self.ids.take(ranges(starts, lengths)), bounds_of(lengths)[words.bounds]
 
     def _learn(self, words: Words, new: np.ndarray) -> np.ndarray:
         """Encode new words, store their ids and return where."""
-        spelled = words.spell(new)
-        encoded = [self._together(spelled[part]) for part in portions(words.sizes[new], _CALL_BYTES)]
-        ids, lengths = map(np.concatenate, zip(*encoded))
+        spelled, spans = words.spell(new), np.empty((len(new), 2), np.int32)
+        is_plain = np.fromiter(map(str.isalpha, spelled), bool)
+        plain, places = list(compress(spelled, is_plain)), np.flatnonzero(is_plain)
+        for part in portions(words.sizes[new[places]], _CALL_BYTES):
+            spans[places[part]] = self._store(*self._together(plain[part]))
+        spans[~is_plain] = self._store(*self._apart(list(compress(spelled, ~is_plain))))
+        return spans
+
+    def _store(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         bounds = self.used + bounds_of(lengths)
         if bounds[-1] > len(self.ids):
-            self.ids = np.resize(self.ids, bounds[-1])
+            self.ids = np.resize(self.ids, 2 * bounds[-1])
         self.ids[bounds[0] : bounds[-1]], self.used = ids, bounds[-1]
         return np.column_stack([bounds[:-1], lengths])
 
     def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, _ = self._apart([f" {_DIVIDER} ".join([*words, ""])])
-        ends = np.flatnonzero(ids == self.divider[0])
-        if len(ends) > len(words):
-            return self._apart(words)
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        """Encode words of letters in one call, which works unless one of them is split."""
+        ids, _ = self._apart([" ".join(words)])
+        ends = np.flatnonzero(self.ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._apart(words)
 
     def _apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = self._lists(texts)
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
         return np.fromiter(chain(*lists), np.uint32), np.fromiter(map(len, lists), np.int64)
 
-    def _lists(self, texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
 
 _encoders: dict[str, _Encoder] = {}
