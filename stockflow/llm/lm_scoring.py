@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named, or_zero
-from stockflow.llm.arrays import bounds_of, from_binary, owners, row_sums, to_binary
+from stockflow.llm.arrays import bounds_of, from_binary, to_binary
 from stockflow.llm.attention import BATCH_TOKENS, AttentionModel, windows
 from stockflow.llm.corpus import documents
 from stockflow.llm.shards import Entries, Shards, summed
@@ -169,19 +169,27 @@ def attention_scores(
 
 
 def _training_words(shard: pa.Table) -> Entries:
+    """An entry per distinct word with its count in training; ``extra`` has each word's entry."""
     split = (Words.of(pc.ascii_lower(chunk["text"])) for chunk in chunks(shard))
-    keys, counts = map(np.concatenate, zip(*[(words.hashes, words.counts) for words in split]))
-    weights = shard["is_training"].cast(pa.int64()).to_numpy()
-    return Entries(keys, np.repeat(weights, counts)[:, None], counts)
+    hashes, counts = map(np.concatenate, zip(*[(words.hashes, words.counts) for words in split]))
+    encoded = pa.array(hashes).dictionary_encode()
+    kinds, kind = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+    in_training = kind[np.repeat(shard["is_training"].to_numpy(), counts)]
+    return Entries(kinds, np.bincount(in_training, minlength=len(kinds))[:, None], counts, kind)
 
 
 def _word_evidence(shard: pa.Table, words: Entries, totals: np.ndarray) -> Columns:
-    counts, document = totals[:, 0], owners(words.counts)
-    known = row_sums(counts > 0, bounds_of(words.counts))
-    logs = np.bincount(document, np.log10(counts + 1), shard.num_rows)
+    counts, has_words = totals[:, 0], words.counts > 0
+    starts = bounds_of(words.counts)[:-1][has_words]
+
+    def per_document(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(shard.num_rows, values.dtype)
+        sums[has_words] = np.add.reduceat(values.take(words.extra), starts)
+        return sums
+
     # Each of a word's c training occurrences is 1/c of a distinct word.
-    distinct = np.bincount(document, 1 / np.maximum(counts, 1), shard.num_rows)
-    return shard["doc_id"], shard["is_training"], words.counts, known, logs, distinct
+    evidence = np.sign(counts), np.log10(counts + 1), 1 / np.maximum(counts, 1)
+    return shard["doc_id"], shard["is_training"], words.counts, *map(per_document, evidence)
 
 
 def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
