@@ -147,7 +147,10 @@ class AttentionModel:
         embedded = layers.embedding.take(batch.inputs, axis=0)
         queries = _times(embedded, layers.query)
         distances = self._distances()
-        causal_mask = np.exp(layers.nearness)[distances] * (distances >= 0)
+        # A token reaches the output directly, so the head would be wasted on it. Only a window's
+        # first token, which has nothing before it, attends to itself.
+        causal_mask = np.exp(layers.nearness)[distances] * (distances > 0)
+        causal_mask[0, 0] = 1
         attention = _exp(_products(embedded, queries))
         attention *= causal_mask[:, None].repeat(len(embedded), axis=1)
         attention *= 1 / attention.sum(axis=0)
