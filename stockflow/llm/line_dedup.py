@@ -118,7 +118,8 @@ def remove_repeated_lines(
     carried = [F.struct(*carry).alias("carried")] if carry else []
     docs = documents(docs, *carried)
     removed = _repeated_lines(docs, min_lines, long_line)
-    removed = removed.withColumn("flags", _flags("removed_lines"))
+    # These lists grow with the corpus, so they are never broadcast; hashing spares sorting texts.
+    removed = removed.withColumn("flags", _flags("removed_lines")).hint("shuffle_hash")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda _, number: ~F.get("flags", number).eqNullSafe(True))
     result = named(
