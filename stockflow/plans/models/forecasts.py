@@ -27,8 +27,8 @@ MIN_WEEKS_ON_SALE = 4
 # A category's seasonal change is believed by half if this many of its items sold a year ago.
 SEASON_PRIOR_ITEMS = 20
 
-# The days after the first movement, in which the opening stock settles, say little about later.
-SETTLING_DAYS = 91
+# The opening stock settles as a mix of two decays, with these time constants in days.
+SETTLING_DAYS = (14, 56)
 LOAD_ORIGINS = tuple(date(2024, month, 1) for month in range(7, 13))
 
 
@@ -95,8 +95,9 @@ def weekly_demand_forecast(
 def daily_load_forecast(changes: DataFrame, origins: Sequence[date], days: int) -> DataFrame:
     """From each origin, forecast the closing volume of the next days, using only earlier changes.
 
-    The daily net change is fitted as a weekday pattern plus, given a year of history, a yearly
-    wave, and is added up from the last known level. Each fit sees one row per calendar day.
+    The net change of every earlier day is fitted as the opening balance and its settling, plus a
+    weekday pattern and a yearly wave. The fit is added up from the last known level. Each fit sees
+    one row per calendar day.
     """
     settling_days, year = SETTLING_DAYS, DAYS_PER_YEAR
 
@@ -104,16 +105,19 @@ def daily_load_forecast(changes: DataFrame, origins: Sequence[date], days: int)
         origin = series["origin"].iloc[0]
         offsets = np.arange(series["offset"].min(), days)
         net = series.groupby("offset")["net"].sum().reindex(offsets, fill_value=0).to_numpy()
-        ahead = offsets >= 0
-        learn = ~ahead & (offsets > offsets[0] + min(settling_days, -offsets[0] // 4))
-
-        terms = np.eye(7)[offsets % 7]
-        if learn.sum() >= year:
-            angle = 2 * np.pi * offsets / year
-            terms = np.column_stack([terms, np.sin(angle), np.cos(angle)])
-        # A light ridge penalty keeps a short history from being taken at its word.
-        gram = terms[learn].T @ terms[learn] + np.eye(terms.shape[1])
-        weights = np.linalg.solve(gram, terms[learn].T @ net[learn])
+        ahead, age, angle = offsets >= 0, offsets - offsets[0], 2 * np.pi * offsets / year
+
+        # Ridge penalties keep a short history from being taken at its word about what will last.
+        penalised = [
+            (1e-6, age == 0),
+            *[(0.01, np.exp(-age / constant)) for constant in settling_days],
+            *[(1, offsets % 7 == weekday) for weekday in range(7)],
+            *[(10, wave(angle)) for wave in (np.sin, np.cos)],
+        ]
+        penalties, terms = zip(*penalised)
+        terms = np.column_stack(terms)
+        gram = terms[~ahead].T @ terms[~ahead] + np.diag(penalties)
+        weights = np.linalg.solve(gram, terms[~ahead].T @ net[~ahead])
         return pd.DataFrame(
             {
                 "origin": origin,

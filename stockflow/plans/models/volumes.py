@@ -1,8 +1,9 @@
 """Estimating the volume of unmeasured goods, which the load otherwise counts as taking no room."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, VectorAssembler, VectorSlicer
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +12,11 @@ from stockflow.functions.columns import named, not_positive, or_zero
 from stockflow.operators.unions import stack
 from stockflow.session import concurrently
 from stockflow.sources.schemas import GOODS
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, supersede
 from stockflow.sources.tables import read_table
 
-# The model knows this many of the catalogue's most common words.
-VOCABULARY = 512
+# Every word is hashed to one of so many weights, and every category to one of as many others.
+HASHES = 1 << 18
 # The ridge penalty, as the number of imaginary items per word that say it has no effect.
 PENALTY_ITEMS = 0.15
 # Rarer words are mostly brands and model numbers, and are penalised harder.
@@ -24,16 +25,25 @@ TRUSTED_USES = 8
 MAX_LOG_VOLUME = 43.0
 
 
-def _with_features(items: DataFrame) -> DataFrame:
-    counts = items.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(VOCABULARY)
-    trust = {word: min(1.0, count / TRUSTED_USES) for word, count in common.collect()} or {"": 0.0}
+def _hashed(items: DataFrame, terms: str) -> DataFrame:
+    """Add the sparse vector ``<terms>_vector``, with a place for every hash that is in use."""
+    hashes, used = f"{terms}_hashes", f"{terms}_used"
+    hashing = HashingTF(numFeatures=HASHES, binary=True, inputCol=terms, outputCol=hashes)
+    items = hashing.transform(items)
+    uses = items.agg(Summarizer.sum(F.col(hashes))).first()[0].toArray()
+    places, trust = uses.nonzero()[0].tolist(), (uses[uses > 0] / TRUSTED_USES).clip(max=1)
     stages = [
-        CountVectorizerModel.from_vocabulary(list(trust), "words", "word_counts"),
-        ElementwiseProduct(scalingVec=[*trust.values()], inputCol="word_counts", outputCol="terms"),
-        VectorAssembler(inputCols=["terms", "log_price"], outputCol="features"),
+        VectorSlicer(indices=places, inputCol=hashes, outputCol=used),
+        ElementwiseProduct(scalingVec=trust, inputCol=used, outputCol=f"{terms}_vector"),
     ]
-    return PipelineModel(stages).transform(items)
+    return PipelineModel(stages).transform(items).drop(terms, hashes, used)
+
+
+def _with_features(items: DataFrame) -> DataFrame:
+    parts = ["words_vector", "category_vector", "log_price"]
+    hashed = _hashed(_hashed(items, "words"), "category")
+    assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(hashed)
+    return supersede(items, assembled.drop(*parts))
 
 
 def estimate_volumes(goods: DataFrame, folds: int = 5) -> DataFrame:
@@ -45,7 +55,6 @@ def estimate_volumes(goods: DataFrame, folds: int = 5) -> DataFrame:
     have no measured item, the geometric mean of all other items stands in.
     """
     words = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    category = F.concat_ws(":", F.lit("category"), "category")
     items = materialize(
         goods.select(
             "goods_id",
@@ -53,7 +62,8 @@ def estimate_volumes(goods: DataFrame, folds: int = 5) -> DataFrame:
             *named(
                 measured=~not_positive("unit_volume"),
                 label=F.log("unit_volume").cast("decimal(18,12)"),
-                words=F.array_union(words, F.array(category)),
+                words=F.coalesce(words, F.array()),
+                category=F.array(F.coalesce("category", F.lit(""))),
                 log_price=F.log1p(F.greatest("unit_price", F.lit(0))),
                 fold=F.pmod(F.xxhash64("goods_id"), F.lit(folds)),
             ),
@@ -66,14 +76,15 @@ def estimate_volumes(goods: DataFrame, folds: int = 5) -> DataFrame:
         n_measured - F.col("measured").cast("int"),
     )
 
-    featured = _with_features(items)
+    featured = _with_features(items) if n_measured else items
 
     def predict(fold: int) -> DataFrame:
         own = featured.where(F.col("fold") == fold)
         n_others = sum(count for other, count, _ in per_fold if other != fold)
         if not n_others:
             return own.withColumn("prediction", mean_of_others)
-        ridge = LinearRegression(regParam=PENALTY_ITEMS / n_others, standardization=False)
+        penalty = PENALTY_ITEMS / n_others
+        ridge = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False)
         return ridge.fit(featured.where(F.col("measured") & (F.col("fold") != fold))).transform(own)
 
     parts = concurrently(goods.sparkSession, predict, range(folds))

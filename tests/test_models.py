@@ -29,14 +29,16 @@ def test_demand_forecast_beats_repeating_last_week(spark, large):
     assert sum(row[3] for row in rows) == pytest.approx(sum(row[2] for row in rows), rel=0.2)
 
 
-def test_load_forecast_beats_repeating_the_last_level(spark, large):
-    closing = {day: volume for day, _, volume in query(large, definition("daily_load"))}
-    rows = collected(forecast_load(spark, large))
+@pytest.mark.parametrize(("tables", "bar"), [("medium", 1.5), ("large", 0.5)])
+def test_load_forecast_against_repeating_the_last_level(spark, request, tables, bar):
+    folder = request.getfixturevalue(tables)
+    closing = {day: volume for day, _, volume in query(folder, definition("daily_load"))}
+    rows = collected(forecast_load(spark, folder))
     assert len(rows) == 6 * 28
     assert all(actual == closing[day] for _, day, actual, _ in rows)
     error = sum(abs(actual - guess) for _, _, actual, guess in rows)
     baseline = sum(abs(actual - closing[origin - timedelta(1)]) for origin, _, actual, _ in rows)
-    assert error < 0.5 * baseline
+    assert error < bar * baseline
 
 
 def test_repeat_purchases_are_ranked_and_calibrated(spark, medium):
@@ -156,6 +158,18 @@ def test_volumes_are_close_and_owe_nothing_to_their_own_item(spark, medium, ware
     assert collected(estimate_unit_volume(spark, changed))[0][3] == pytest.approx(rows[0][3])
 
 
+def test_even_a_rare_word_of_a_large_catalogue_moves_an_estimate(spark, large, warehouse):
+    goods = rows_of(large, "goods")["goods"]
+    _, name, category, volume, price = next(row for row in goods if row[3])
+    # Made-up variants of one item, with a word that is rarer than 600 others.
+    goods += [(-n, f"{name} jumbo", category, volume * 10, price) for n in range(1, 5)]
+    goods += [(-9, f"{name} jumbo", category, None, price), (-8, name, category, None, price)]
+    rows = collected(estimate_unit_volume(spark, warehouse(goods=goods)))
+    assert rows[0][3] > 2 * rows[1][3]
+    factors = [estimate / volume for _, volume, measured, estimate in rows if measured]
+    assert np.mean([1 / 1.5 <= factor <= 1.5 for factor in factors]) >= 0.8
+
+
 @pytest.mark.parametrize("volumes", [[None], [40], [40, 90], [40] * 4])
 def test_volumes_from_hardly_any_measurements(spark, warehouse, volumes):
     volumes = volumes + [0, -1, None] * 4
