@@ -1,6 +1,5 @@
 """Sharing out the counted stock among requested orders, first come, first served."""
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
@@ -11,18 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named, or_zero, sums
-from stockflow.operators.joins import lookup, mark_found, missing_from
-from stockflow.operators.sequences import Sequences, running_count, running_sum
+from stockflow.operators.components import connected_components, relabel
+from stockflow.operators.joins import found_in, lookup, mark_found, missing_from
+from stockflow.operators.sequences import Sequences, running_sum
 from stockflow.operators.unions import stack
 from stockflow.plans.stock.counts import counted_stock
 from stockflow.plans.stock.ledger import is_complete
 from stockflow.sources.schemas import ORDER_REQUESTS, STOCK_COUNTS
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, release, supersede
 from stockflow.sources.tables import read_tables
 
 QUEUE = ["ts", "order_id"]
-# The most lines that a single task takes strictly in turn.
-TASK_LINES = 1_000_000
+# Parallel passes go on as long as each settles at least this share of the open lines.
+MIN_PROGRESS = 0.25
 
 
 def demand_lines(requests: DataFrame) -> DataFrame:
@@ -45,36 +45,41 @@ def _still_possible(lines: DataFrame) -> DataFrame:
     return missing_from(lines, hopeless, "order_id")
 
 
-def _sure_to_fit(lines: DataFrame) -> DataFrame:
-    """The ids of the orders that fit even if every open order before them is accepted."""
+def _all_fit(lines: DataFrame, per: str) -> DataFrame:
+    """Whether the lines of each order or item fit even if every open order is accepted."""
     queued = Sequences.of(lines, ["goods_id"], QUEUE).scan(claimed=running_sum("qty")).rows
-    orders = queued.groupBy("order_id").agg(*named(fits=F.every(F.col("claimed") <= F.col("left"))))
-    return orders.where("fits").select("order_id")
+    return queued.groupBy(per).agg(*named(fits=F.every(F.col("claimed") <= F.col("left"))))
 
 
-def _head_of_queue(lines: DataFrame, max_lines: int) -> DataFrame:
-    """The earliest whole orders that have at most ``max_lines`` lines together."""
-    numbered = Sequences.of(lines, [], [*QUEUE, "goods_id"]).scan(place=running_count()).rows
-    first_outside = numbered.where(F.col("place") == max_lines + 1).select(F.struct(*QUEUE))
-    return lines.where(F.struct(*QUEUE) < first_outside.scalar())
+def _rivals(lines: DataFrame) -> DataFrame:
+    """The lines for goods that may run out. No ``circle`` of them can affect another."""
+    contested = _all_fit(lines, "goods_id").where(~F.col("fits"))
+    lines = materialize(found_in(lines, contested, "goods_id"))
+    lowest = lines.groupBy("order_id").agg(*named(a=F.min("goods_id")))
+    links = lookup(lines, lowest, "order_id").select("a", *named(b="goods_id"))
+    circles = connected_components(links)
+    return relabel(lines.withColumn("circle", F.col("goods_id")), "circle", circles)
 
 
-def _accepted_in_turn(lines: DataFrame) -> DataFrame:
-    """The ids of the orders accepted when one task serves a short queue order by order."""
+def _refused_in_turn(lines: DataFrame) -> DataFrame:
+    """The ids of the orders that are refused when the circles are served side by side."""
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        taken: Counter[int] = Counter()
-        accepted = []
-        for order_id, group in groupby(rows, key=itemgetter(0)):
-            needs = list(group)
-            if all(taken[item] + qty <= left for _, item, qty, left in needs):
-                taken.update({item: qty for _, item, qty, _ in needs})
-                accepted.append(order_id)
-        yield pa.record_batch({"order_id": pa.array(accepted, pa.int64())})
-
-    queue = lines.coalesce(1).sortWithinPartitions(QUEUE)
-    return queue.select("order_id", "goods_id", "qty", "left").mapInArrow(serve, "order_id bigint")
+        refused = []
+        for _, circle in groupby(rows, key=itemgetter(0)):
+            taken: Counter[int] = Counter()
+            for order_id, order in groupby(circle, key=itemgetter(1)):
+                needs = [line[2:] for line in order]
+                if all(taken[item] + qty <= left for item, qty, left in needs):
+                    taken.update({item: qty for item, qty, _ in needs})
+                else:
+                    refused.append(order_id)
+        yield pa.record_batch({"order_id": pa.array(refused, pa.int64())})
+
+    queues = _rivals(lines).repartition("circle").sortWithinPartitions("circle", *QUEUE)
+    needs = queues.select("circle", "order_id", "goods_id", "qty", "left")
+    return needs.mapInArrow(serve, "order_id bigint")
 
 
 def _deduct(lines: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -85,30 +90,31 @@ def _deduct(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     return queued.withColumn("left", F.col("left") - F.col("taken") + takes).drop("taken")
 
 
-def _accepted_orders(lines: DataFrame, task_lines: int) -> DataFrame:
+def _accepted_orders(needs: DataFrame, progress: float) -> DataFrame:
     """The ids of all accepted orders.
 
     Each verdict depends on the earlier ones, but most are clear from bounds alone. So every pass
     refuses and accepts, in parallel, all orders whose fate the open ones cannot change, which
-    tightens the bounds for the rest. If that settles little, as in a long chain of orders that each
-    depend on the last, the next pass serves the head of the queue in turn instead.
+    tightens the bounds for the rest. What is left when that stops paying, such as a chain of orders
+    that each depend on the last, falls into independent circles that are served order by order.
     """
-    accepted, before, in_turn = [], math.inf, False
-    while (n_open := (lines := materialize(_still_possible(lines))).count()) > task_lines:
-        in_turn = not in_turn and before - n_open < task_lines
-        before = n_open
-        if in_turn:
-            settled = materialize(_head_of_queue(lines, task_lines))
-            accepted.append(materialize(_accepted_in_turn(settled)))
-        else:
-            settled = materialize(_sure_to_fit(lines))
-            accepted.append(settled)
-        lines = _deduct(lines, accepted[-1]).drop("accepted")
-        lines = materialize(missing_from(lines, settled.select("order_id").distinct(), "order_id"))
-    return stack(*accepted, materialize(_accepted_in_turn(lines)))
-
-
-def gate_orders(lines: DataFrame, stock: DataFrame, task_lines: int = TASK_LINES) -> DataFrame:
+    accepted, lines = [], materialize(_still_possible(needs))
+    n_open, is_paying = lines.count(), True
+    while n_open and is_paying:
+        accepted.append(materialize(_all_fit(lines, "order_id").where("fits").drop("fits")))
+        others = _deduct(lines, accepted[-1]).where(~F.col("accepted")).drop("accepted")
+        lines = supersede(lines, _still_possible(others))
+        before, n_open = n_open, lines.count()
+        is_paying = before - n_open >= progress * before
+    rest = lines.select("order_id").distinct()
+    if n_open:
+        rest = missing_from(rest, _refused_in_turn(lines), "order_id")
+    everything = supersede(lines, stack(*accepted, rest))
+    release(*accepted)
+    return everything
+
+
+def gate_orders(lines: DataFrame, stock: DataFrame, progress: float = MIN_PROGRESS) -> DataFrame:
     """Accept each order whole or not at all, as if they were served one by one.
 
     A refused order leaves its goods to later ones, and names the lowest item that it fell short of.
@@ -121,7 +127,7 @@ def gate_orders(lines: DataFrame, stock: DataFrame, task_lines: int = TASK_LINES
     )
     short = F.min(F.when(F.col("qty") > F.col("left"), F.col("goods_id")))
     return (
-        _deduct(needs, _accepted_orders(needs, task_lines))
+        _deduct(needs, _accepted_orders(needs, progress))
         .groupBy("order_id")
         .agg(*named(units=F.sum("qty"), accepted=F.every("accepted"), short_goods_id=short))
     )

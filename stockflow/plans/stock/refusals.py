@@ -1,7 +1,8 @@
 """The sales that would have been refused if stock were never allowed to go negative.
 
-A refusal leaves its units to later lines, so an item's movements must be taken in turn. Items are
-independent of each other, and the history of a hot item is cut into slices that run side by side
+Nothing is refused until an item's plain running total first goes below zero, which a window finds.
+From there on a refusal leaves its units to later lines, so the movements must be taken in turn.
+Items are independent, and the rest of a hot item's history is cut into slices that run side by side
 from a guessed opening stock. A run also shows for which range of openings it would have gone the
 same way, so chaining the slices proves a guess right or gives a better one. Different openings
 tend to meet as soon as stock runs out, and a few passes settle all slices.
@@ -16,14 +17,31 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named, or_zero, sum_where
-from stockflow.operators.sequences import SLICE, Sequences
+from stockflow.operators.sequences import SLICE, Sequences, running_count, running_sum
+from stockflow.operators.unions import stack
 from stockflow.plans.stock import ledger
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, release
 
 Slice = tuple[int, int]  # an item and the number of one of its slices
 
 # An opening stock that serves every line.
 PLENTY = 2**62
+TURN = ["ts", "is_sale", "ref_id", "line_no"]
+
+
+def from_first_shortage(movements: DataFrame) -> DataFrame:
+    """Each item's movements from its first refusal on, after one receipt of what was left then."""
+    changes = movements.withColumn("is_sale", ledger.is_sale())
+    is_short = F.col("level") < 0
+    tails = materialize(
+        Sequences.of(changes.select("goods_id", *TURN, "units_delta"), ["goods_id"], TURN)
+        .scan(level=running_sum("units_delta"))
+        .scan(shortages=running_count(is_short))
+        .rows.where(F.col("shortages") > 0)
+    )
+    left = named(is_sale=F.lit(False), units_delta=F.col("level") - F.col("units_delta"))
+    openings = tails.where(is_short & (F.col("shortages") == 1)).select("goods_id", "ts", *left)
+    return stack(tails.drop("level", "shortages"), openings)
 
 
 def _with_on_hand(history: Sequences) -> DataFrame:
@@ -80,16 +98,20 @@ def _starting_at(history: Sequences, openings: dict[Slice, int]) -> Sequences:
 
 
 def _settle_openings(history: Sequences) -> dict[Slice, int]:
-    """The true opening stock of each slice of the hot items. Every pass settles at least one."""
+    """The true opening stock of each slice of the hot items. Every pass settles at least one.
+
+    Of a slice's runs, those from plenty and from nothing and the latest are remembered.
+    """
     changes = history.where(history.is_hot).sliced
     hot = replace(history, sliced=materialize(changes))
     trial = hot.with_columns(opening=F.explode(F.lit([0, PLENTY])))
     runs: dict[Slice, list[Row]] = defaultdict(list)
     while True:
         for run in _try_openings(trial):
-            runs[run.goods_id, run[SLICE]].append(run)
+            runs[run.goods_id, run[SLICE]][2:] = [run]
         openings, untried = _chain(runs)
         if not untried:
+            release(hot.sliced)
             return openings
         trial = _starting_at(hot, untried).where(F.isnotnull("opening"))
 
@@ -99,10 +121,7 @@ def refused_lines(movements: DataFrame) -> DataFrame:
 
     At equal times receipts come first, then lines by order and line number.
     """
-    changes = movements.select(
-        "goods_id", "ts", ledger.is_sale().alias("is_sale"), "ref_id", "line_no", "units_delta"
-    )
-    history = Sequences.of(changes, ["goods_id"], ["ts", "is_sale", "ref_id", "line_no"])
+    history = Sequences.of(from_first_shortage(movements), ["goods_id"], TURN)
     if history.is_hot is None:
         opened = history.with_columns(opening=F.lit(0))
     else:

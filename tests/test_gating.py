@@ -5,32 +5,39 @@ from datetime import timedelta
 
 import pytest
 
-from stockflow.plans.orders.allocation import demand_lines, gate_orders
+from stockflow.plans.orders.allocation import MIN_PROGRESS, demand_lines, gate_orders
 from stockflow.plans.stock.counts import counted_stock
-from stockflow.plans.stock.refusals import gate_lines_on_stock
+from stockflow.plans.stock.ledger import read_movements
+from stockflow.plans.stock.refusals import from_first_shortage, gate_lines_on_stock
 from stockflow.sources.schemas import ORDER_REQUESTS, STOCK_COUNTS
 from stockflow.sources.tables import read_tables
 from tests.support import brute_force
+from tests.support.example import EXAMPLE
 from tests.support.marks import slow
-from tests.support.tables import assert_same_rows, at
+from tests.support.tables import assert_same_rows, at, collected
 
 
-def assert_gated_like_brute_force(spark, folder, task_lines):
+def assert_gated_like_brute_force(spark, folder, progress=MIN_PROGRESS):
     requests, counts = read_tables(spark, folder, ORDER_REQUESTS, STOCK_COUNTS)
-    verdicts = gate_orders(demand_lines(requests), counted_stock(counts), task_lines)
+    verdicts = gate_orders(demand_lines(requests), counted_stock(counts), progress)
     assert_same_rows(verdicts, brute_force.gate_orders_on_stock(folder))
 
 
-@pytest.mark.parametrize("task_lines", [slow(0), 60])
-def test_orders_are_settled_in_parallel_passes(spark, small, task_lines):
-    assert_gated_like_brute_force(spark, small, task_lines)
+@pytest.mark.parametrize("progress", [slow(0), MIN_PROGRESS, 1])
+def test_orders_are_settled_in_passes_and_circles(spark, small, progress):
+    assert_gated_like_brute_force(spark, small, progress)
 
 
 def test_a_chain_of_orders_that_each_depend_on_the_last(spark, warehouse):
     requests = [(order, 1, "01-01", order + step, 1) for order in range(300) for step in (0, 1)]
     counts = [(item, item, "01-01", 1) for item in range(301)]
     folder = warehouse(order_requests=requests, stock_counts=counts)
-    assert_gated_like_brute_force(spark, folder, task_lines=251)
+    assert_gated_like_brute_force(spark, folder)
+
+
+def test_only_what_follows_a_shortage_is_taken_in_turn(spark, warehouse):
+    tails = from_first_shortage(read_movements(spark, warehouse(**EXAMPLE)))
+    assert collected(tails, "goods_id", "units_delta") == [(1, -8), (1, 6)]
 
 
 def test_lines_of_an_item_whose_stock_never_forgets_its_past(spark, warehouse):
