@@ -11,7 +11,7 @@ from stockflow.operators.ranking import first_per_key
 from stockflow.operators.sequences import Sequences, running_count
 from stockflow.sources.schemas import CLIENT_REQUESTS, LONG, PERSONS
 from stockflow.sources.scratch import materialize, scratch_scope
-from stockflow.sources.store import TableStore, Write, append
+from stockflow.sources.store import TableStore, append
 from stockflow.sources.tables import batch_name, read_table, read_tables, seed
 
 # The stored register also says which request a client came from; null for those it began with.
@@ -76,17 +76,18 @@ def open_register(store: TableStore, persons: DataFrame) -> None:
     seed(store, REGISTER, persons.withColumn("request_id", F.lit(None).cast(LONG)))
 
 
-def intake_writes(
-    store: TableStore,
-    requests: DataFrame,
-    key_columns: Sequence[str] = ("name",),
-    order: Sequence[str] = BY_TIME,
-) -> list[Write]:
-    """The writes that add new clients to the stored register and file the rejected requests."""
-    register = store.read(REGISTER)
-    added = number_clients(first_requests(requests, register, key_columns, order), register, order)
+def rejected_requests(requests: DataFrame) -> DataFrame:
+    """The requests that cannot become clients, as rows of their quarantine."""
     rejected = check_requests(requests).where(F.isnotnull("reject_reason"))
-    return [append(REGISTER, added), store.append_unseen(CLIENT_REQUESTS.quarantine, rejected)]
+    return rejected.select(CLIENT_REQUESTS.quarantine.columns)
+
+
+def requests_batch(
+    spark: SparkSession, input_dir: str, key_columns: Sequence[str] = ("name",)
+) -> str:
+    """The name of a folder's batch of requests. Other key columns make it another batch."""
+    job = f"clients[{','.join(sorted(set(key_columns)))}]"
+    return batch_name(spark, job, input_dir, CLIENT_REQUESTS)
 
 
 @scratch_scope()
@@ -99,8 +100,12 @@ def register_clients(
 ) -> None:
     """Apply one batch of requests to the stored register, once."""
     open_register(store, persons)
-    if not store.has_batch(batch):
-        store.commit(batch, *intake_writes(store, requests, key_columns))
+    if store.has_batch(batch):
+        return
+    register = store.read(REGISTER)
+    added = number_clients(first_requests(requests, register, key_columns), register)
+    rejections = store.append_unseen(CLIENT_REQUESTS.quarantine, rejected_requests(requests))
+    store.commit(batch, append(REGISTER, added), rejections)
 
 
 def validate_clients(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -134,6 +139,6 @@ def add_clients(
     """Register the new clients among the requests and return the whole register."""
     requests, persons = read_tables(spark, input_dir, CLIENT_REQUESTS, PERSONS)
     store = TableStore(spark, output_dir)
-    batch = batch_name(spark, "clients", input_dir, CLIENT_REQUESTS)
+    batch = requests_batch(spark, input_dir, key_columns)
     register_clients(store, batch, requests, persons, key_columns)
     return store.read(REGISTER).select("client_id", "name", "registered_at", "request_id")

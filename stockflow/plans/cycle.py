@@ -12,7 +12,7 @@ from stockflow.functions.columns import named, or_zero
 from stockflow.functions.dates import day_of
 from stockflow.operators.calendar import accumulate
 from stockflow.operators.unions import stack
-from stockflow.plans.clients.registration import REGISTER, register_clients
+from stockflow.plans.clients.registration import REGISTER, register_clients, requests_batch
 from stockflow.plans.load.state import STORE_STATE, net_changes, rebuild_state, state_update
 from stockflow.plans.orders.booking import ORDER_HEADERS, SALE_MOVEMENTS, book_orders
 from stockflow.plans.stock import ledger
@@ -20,12 +20,13 @@ from stockflow.plans.stock.deliveries import DELIVERY_LOG, take_in_deliveries
 from stockflow.sources.schemas import (
     CLIENT_REQUESTS,
     DELIVERY_LINES,
+    ORDER_LINES,
     ORDER_REQUESTS,
     PERSONS,
     RECEIPTS,
 )
 from stockflow.sources.scratch import materialize, scratch_scope
-from stockflow.sources.store import TableStore
+from stockflow.sources.store import TableStore, append
 from stockflow.sources.tables import batch_name, read_tables
 
 OPENING_STATE = "opening:store_state"
@@ -33,20 +34,27 @@ OPENING_STATE = "opening:store_state"
 
 @scratch_scope()
 def post_movements(store: TableStore, goods: DataFrame) -> None:
-    """Add to the stored state the deliveries and orders that were stored since it was written.
+    """Add to the stored state the stored deliveries and orders that it does not include yet.
 
-    That includes those of a stopped cycle and of jobs that were run on their own. The opening state
-    only knows the input's history, so everything in the store is new to it.
+    Every write of the state records how many of the store's batches it covers; one that was built
+    from another folder covers none. So this also catches up on a stopped cycle and on jobs that
+    were run on their own. Rows that are no movements go to quarantine.
     """
-    history, last = store.batches(), store.batches(STORE_STATE)[-1]
-    since = set(history if last == OPENING_STATE else history[history.index(last) + 1 :])
-    deliveries = since.intersection(store.batches(DELIVERY_LOG))
-    orders = since.intersection(store.batches(SALE_MOVEMENTS))
+    history = store.batches()
+    unposted = set(history[store.batches_covered(STORE_STATE) :])
+    deliveries = unposted.intersection(store.batches(DELIVERY_LOG))
+    orders = unposted.intersection(store.batches(SALE_MOVEMENTS))
     if deliveries or orders:
-        received = ledger.receipt_entries(store.written_by(RECEIPTS, *deliveries))
-        moved = stack(ledger.movements(received, goods), store.written_by(SALE_MOVEMENTS, *orders))
-        changes = materialize(net_changes(moved))
-        store.commit(f"posting:{len(history)}", state_update(store, changes))
+        receipts = store.written_by(RECEIPTS, *deliveries)
+        received = ledger.movements(ledger.receipt_entries(receipts), goods)
+        moved = stack(received, store.written_by(SALE_MOVEMENTS, *orders))
+        rejected = ledger.rejected_entries(receipts, store.written_by(ORDER_LINES, *orders), goods)
+        store.commit(
+            f"posting:{len(history)}",
+            state_update(store, materialize(net_changes(moved))),
+            append(ledger.REJECTED_MOVEMENTS, rejected),
+            covers=len(history),
+        )
 
 
 def daily_summary(
@@ -86,7 +94,7 @@ def run_warehouse_cycle(
     persons, client_requests, delivery_lines, order_requests = read_tables(
         spark, input_dir, PERSONS, CLIENT_REQUESTS, DELIVERY_LINES, ORDER_REQUESTS
     )
-    clients = batch_name(spark, "clients", input_dir, CLIENT_REQUESTS)
+    clients = requests_batch(spark, input_dir)
     deliveries = batch_name(spark, "deliveries", input_dir, DELIVERY_LINES)
     orders = batch_name(spark, "orders", input_dir, ORDER_REQUESTS)
 

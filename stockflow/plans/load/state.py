@@ -63,7 +63,8 @@ def rebuild_state(
         return
     state = store_state(ledger.movements(ledger.entries(receipts, order_lines), goods))
     rejected = ledger.rejected_entries(receipts, order_lines, goods)
-    store.commit(batch, replace(STORE_STATE, state), replace(ledger.REJECTED_MOVEMENTS, rejected))
+    writes = replace(STORE_STATE, state), replace(ledger.REJECTED_MOVEMENTS, rejected)
+    store.commit(batch, *writes, covers=store.batches_seen_by(receipts, order_lines))
 
 
 def compare_states(state: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -126,10 +127,9 @@ def update_store(
         started = [(F.col("arrived_at") >= instant(start)).cast("int") for start in batch_starts]
         grouped = movements.groupBy(*named(batch=sum(started, F.lit(0))), "ts")
         changes = materialize(grouped.agg(*sums(*DELTAS)))
+        covers = store.batches_seen_by(movements)
         for number in pending:
-            batch = changes.where(F.col("batch") == number)
-            if number == 0:
-                store.commit(batches[number], replace(STORE_STATE, store_state(batch)))
-            else:
-                store.commit(batches[number], state_update(store, batch))
+            new = changes.where(F.col("batch") == number)
+            write = state_update(store, new) if number else replace(STORE_STATE, store_state(new))
+            store.commit(batches[number], write, covers=covers)
     return compare_states(store.read(STORE_STATE), store.written_by(STORE_STATE, batches[0]))

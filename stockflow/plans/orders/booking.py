@@ -10,6 +10,7 @@ from stockflow.functions.amounts import MONEY, line_amount, money_sum
 from stockflow.functions.columns import first_match, named, not_positive, sums
 from stockflow.operators.joins import found_in, lookup, mark_found, missing_from
 from stockflow.operators.sequences import Sequences, running_count
+from stockflow.operators.unions import stack
 from stockflow.plans.stock import ledger
 from stockflow.sources.schemas import (
     GOODS,
@@ -106,7 +107,8 @@ def booked_ids(store: TableStore, order_lines: DataFrame, among: DataFrame) -> D
 
     The history is the probing side, so a small batch is checked without shuffling the history.
     """
-    history = order_lines.select("order_id").union(store.read(ORDER_LINES).select("order_id"))
+    tables = order_lines, store.read(ORDER_LINES), store.read(ORDER_HEADERS)
+    history = stack(*[table.select("order_id") for table in tables])
     return found_in(history, among.select("order_id").distinct(), "order_id").distinct()
 
 

@@ -2,7 +2,8 @@
 
 A receipt adds its quantity and a booked order line removes its quantity. Such a row is a
 *movement* if it has a time, a positive quantity and an item that is in the catalogue. Receipts
-that were sent twice count once. Stock starts at 0 and may become negative.
+that were sent twice count once, and a row whose volume would not fit a bigint is a slip that does
+not count. Stock starts at 0 and may become negative.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,7 +45,8 @@ def receipt_entries(receipts: DataFrame) -> DataFrame:
 def sale_entries(order_lines: DataFrame) -> DataFrame:
     """Order lines as unchecked ledger entries."""
     origin = named(kind=F.lit("sale"), ref_id="order_id", units_delta=-F.col("qty"))
-    return order_lines.select(*origin, "line_no", "goods_id", "ts", "qty", "arrived_at")
+    terms = "line_no", "goods_id", "ts", "qty", "unit_price", "arrived_at"
+    return order_lines.select(*origin, *terms)
 
 
 def entries(receipts: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -76,25 +78,33 @@ def volume_of(units: str) -> Column:
     return F.col(units) * or_zero("unit_volume")
 
 
+def _volume_delta() -> Column:
+    return F.try_multiply("units_delta", or_zero("unit_volume"))
+
+
 def movements(ledger_entries: DataFrame, goods: DataFrame) -> DataFrame:
     """The entries that count, with the item's ``unit_volume`` and the signed ``volume_delta``."""
     volumes = goods.select("goods_id", "unit_volume")
     counted = lookup(ledger_entries.where(is_complete()), volumes, "goods_id", "inner")
-    return counted.withColumn("volume_delta", volume_of("units_delta"))
+    return counted.withColumn("volume_delta", _volume_delta()).where(F.isnotnull("volume_delta"))
 
 
-def screen(rows: DataFrame, goods: DataFrame) -> DataFrame:
-    """Add a ``reject_reason`` to receipts, order lines or entries; it is null for movements."""
+def screen(rows: DataFrame, goods: DataFrame, **further_reasons: Column) -> DataFrame:
+    """Add a ``reject_reason`` to receipts, order lines or entries; it is null for sound ones."""
     reason = first_match(
-        missing_ts=F.isnull("ts"), unknown_goods=~F.col("listed"), bad_qty=not_positive("qty")
+        missing_ts=F.isnull("ts"),
+        unknown_goods=~F.col("listed"),
+        bad_qty=not_positive("qty"),
+        **further_reasons,
     )
-    marked = mark_found(rows, goods.select("goods_id"), "goods_id", "listed")
-    return marked.withColumn("reject_reason", reason).drop("listed")
+    marked = mark_found(rows, goods.select("goods_id", "unit_volume"), "goods_id", "listed")
+    return marked.withColumn("reject_reason", reason).drop("listed", "unit_volume")
 
 
 def rejected_entries(receipts: DataFrame, order_lines: DataFrame, goods: DataFrame) -> DataFrame:
     """The distinct entries that are not movements, with the reason."""
-    screened = screen(stack(receipt_entries(receipts), sale_entries(order_lines)), goods)
+    unchecked = stack(receipt_entries(receipts), sale_entries(order_lines))
+    screened = screen(unchecked, goods, volume_overflow=F.isnull(_volume_delta()))
     return screened.where(F.isnotnull("reject_reason")).distinct()
 
 

@@ -17,26 +17,36 @@ from stockflow.sources.schemas import (
     schema,
 )
 from stockflow.sources.store import TableStore, replace
-from stockflow.sources.tables import batch_name, read_tables
+from stockflow.sources.tables import batch_name, check_replaceable, read_tables
 
 REGISTERS = (PERSONS, GOODS)
 FACTS = (RECEIPTS, ORDER_LINES)
 
-LOAD_AUDIT = Table("load_audit", schema(table_name=STRING, rows_read=LONG))
+LOAD_AUDIT = Table("load_audit", schema(table_name=STRING, rows_read=LONG, copies=LONG))
 
 
 def load_sources(store: TableStore, batch: str, sources: dict[Table, DataFrame]) -> None:
     """Replace the four stored tables by the distinct rows of their sources, in one commit.
 
-    Receipts and order lines that cannot move stock go to quarantine with the reason.
+    Receipts and order lines that cannot move stock go to quarantine with the reason. If other jobs
+    have booked rows into these tables, the load fails before it writes anything.
     """
+    if store.has_batch(batch):
+        return
+    check_replaceable(store, *sources)
     writes = [replace(table, sources[table].distinct()) for table in REGISTERS]
     for table in FACTS:
         screened = screen(sources[table], sources[GOODS]).distinct()
         writes.append(replace(table, screened.where(F.isnull("reject_reason"))))
         writes.append(replace(table.quarantine, screened.where(F.isnotnull("reject_reason"))))
-    counts = [_figures(table, rows, rows_read=F.count("*")) for table, rows in sources.items()]
-    store.commit(batch, *writes, replace(LOAD_AUDIT, stack(*counts)))
+    audits = [_audit(table, rows) for table, rows in sources.items()]
+    store.commit(batch, *writes, replace(LOAD_AUDIT, stack(*audits)))
+
+
+def _audit(table: Table, source: DataFrame) -> DataFrame:
+    """The rows and copies of a source, counted apart from what is stored."""
+    alike, times = source.groupBy(table.columns).count(), F.col("count")
+    return _figures(table, alike, rows_read=or_zero(F.sum(times)), copies=or_zero(F.sum(times - 1)))
 
 
 def _figures(table: Table, rows: DataFrame, **aggregates: Column) -> DataFrame:
@@ -56,10 +66,9 @@ def load_report(store: TableStore, batch: str) -> DataFrame:
         *[_figures(t, found(t.quarantine), rejected=F.count("*")) for t in FACTS],
     )
     report = figures.groupBy("table_name").agg(
-        *sums("rows_read", "loaded", "units"), *named(rejected=or_zero(F.sum("rejected")))
+        *sums("rows_read", "copies", "loaded", "units"), *named(rejected=or_zero(F.sum("rejected")))
     )
-    copies = (F.col("rows_read") - F.col("rejected") - F.col("loaded")).alias("copies")
-    return report.select("table_name", "rows_read", copies, "rejected", "loaded", "units")
+    return report.select("table_name", "rows_read", "copies", "rejected", "loaded", "units")
 
 
 def load_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

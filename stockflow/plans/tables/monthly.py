@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.amounts import line_amount, money_sum
 from stockflow.functions.columns import first_match, named
-from stockflow.functions.dates import instant, month_of
+from stockflow.functions.dates import instant
 from stockflow.sources.schemas import ORDER_LINES, Table
 from stockflow.sources.store import (
     TableStore,
@@ -15,7 +15,7 @@ from stockflow.sources.store import (
     replace,
     replace_partitions,
 )
-from stockflow.sources.tables import batch_name, read_table
+from stockflow.sources.tables import batch_name, check_replaceable, read_table
 
 
 def rewrite_with(store: TableStore, table: Table, rows: DataFrame) -> Write:
@@ -34,7 +34,8 @@ def write_table(
     """Store the order history in three steps by arrival, and sum up each stored month.
 
     Early arrivals create the table, those from ``append_from`` on are appended, and those from
-    ``replace_from`` on rewrite only the months that they belong to.
+    ``replace_from`` on rewrite only the months that they belong to. The files that this run wrote
+    and then replaced are removed. A table that orders were booked into is refused.
     """
     lines = read_table(spark, input_dir, ORDER_LINES)
     step = first_match(
@@ -45,9 +46,11 @@ def write_table(
     store = TableStore(spark, output_dir)
     name = batch_name(spark, f"history[{append_from},{replace_from}]", input_dir, ORDER_LINES)
     run = store.rebuild_name(ORDER_LINES, name)
+    check_replaceable(store, ORDER_LINES)
     store.commit(f"{run}/create", replace(ORDER_LINES, lines.where(step == "create")))
     store.commit(f"{run}/append", append(ORDER_LINES, lines.where(step == "append")))
     store.commit(f"{run}/replace", rewrite_with(store, ORDER_LINES, lines.where(step == "replace")))
+    store.remove_retired(ORDER_LINES)
 
     figures = named(
         n_rows=F.count("*"),
@@ -55,5 +58,5 @@ def write_table(
         amount=money_sum(line_amount()),
         arrived_at=F.max("arrived_at"),
     )
-    months = store.read(ORDER_LINES).groupBy(*named(month=month_of("ts"))).agg(*figures)
+    months = store.scan(ORDER_LINES).groupBy("month").agg(*figures)
     return months.withColumn("last_write", step).drop("arrived_at")

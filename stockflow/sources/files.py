@@ -50,8 +50,15 @@ class Location:
         self._fs.mkdirs(self._path)
 
 
-class TemporaryFolder(Location):
-    """A folder that this run creates for itself, and the only kind that is ever removed."""
+class OwnFolder(Location):
+    """A folder that this run has made under a new name, and the only kind that is ever removed."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that lasts no longer than the application."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -62,5 +69,5 @@ class TemporaryFolder(Location):
 
     def remove(self) -> None:
         """Remove the folder now rather than when the application ends."""
-        self._fs.delete(self._path, True)
+        super().remove()
         self._fs.cancelDeleteOnExit(self._path)

@@ -1,0 +1,101 @@
+"""Stored tables that a stream can change and search at a cost that follows its batch.
+
+A batch only appends its changes, sorted by one key column. Reading folds them together, and a
+lookup becomes a filter on ranges of that key, by which Parquet skips files, row groups and pages.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stockflow.functions.columns import sums
+from stockflow.functions.dates import day_of
+from stockflow.sources.schemas import DATE, LONG, Table
+from stockflow.sources.store import TableStore, Write
+
+VERSION = "version"
+# Every eighth write absorbs the seven before it, every 64th the 63 before it, and so on. So files
+# stay few, and a row is written again only once each time that the history grows eightfold.
+MERGE_EVERY = 8
+# About the most ranges in one filter; more keys than that are covered by wider ranges.
+MAX_RANGES = 128
+
+Fold = Callable[[DataFrame], DataFrame]
+
+
+def latest(*keys: str) -> Fold:
+    """A row takes the place of earlier ones with its keys."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(*[F.max_by(name, VERSION).alias(name) for name in others])
+
+    return fold
+
+
+def netted(*amounts: str) -> Fold:
+    """Rows that are otherwise equal add up their amounts, and go if the first comes to zero."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        keys = [name for name in rows.columns if name not in (*amounts, VERSION)]
+        return rows.groupBy(*keys).agg(*sums(*amounts)).where(F.col(amounts[0]) != 0)
+
+    return fold
+
+
+def day_cells(key: str, first: Column, last: Column) -> Column:
+    """A sort key for each day from one time to another: the day, then a hash of a key column."""
+    days = F.sequence(F.unix_date(day_of(first)).cast("bigint"), F.unix_date(day_of(last)))
+    return F.transform(days, lambda day: day * 2**32 + F.shiftrightunsigned(F.xxhash64(key), 32))
+
+
+def around(keys: DataFrame, key: str) -> Column:
+    """A filter that Parquet can apply and that passes all the given bigints or dates, or more."""
+    number = F.unix_date(key) if keys.schema[key].dataType == DATE else F.col(key)
+    grids = [F.shiftright(number.cast("bigint"), bits) for bits in (0, 4, 8, 16, 24, 32, 48, 63)]
+    sizes = keys.agg(*[F.approx_count_distinct(grid, 0.2) for grid in grids]).first()
+    finest = next(grid for grid, size in zip(grids, sizes) if size <= MAX_RANGES)
+    ranges = keys.groupBy(finest).agg(F.min(key), F.max(key)).dropna().collect()
+    tests = [F.col(key).between(low, high) for _, low, high in ranges] or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [reduce(or_, tests[first : first + 2]) for first in range(0, len(tests), 2)]
+    return tests[0]
+
+
+@dataclass(frozen=True)
+class Journal:
+    """A sorted table and the rule by which the rows of successive batches combine."""
+
+    table: Table
+    fold: Fold = lambda rows: rows
+
+    @property
+    def name(self) -> str:
+        return self.table.name
+
+    @property
+    def _stored(self) -> Table:
+        return self.table.extended(**{VERSION: LONG})
+
+    def read(self, store: TableStore, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of now: all, or at least those whose sort key occurs in ``near``."""
+        rows = store.read(self._stored)
+        if near is not None and store.has_table(self.table):
+            rows = rows.where(around(near, self.table.sorted_by))
+        return self.fold(rows).select(self.table.columns)
+
+    def add(self, store: TableStore, rows: DataFrame) -> Write:
+        """The write that appends a batch's changes."""
+        earlier = store.batches(self.table)
+        version, span = len(earlier) + 1, 1
+        while version % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        rows = rows.select(self.table.columns).withColumn(VERSION, F.lit(version))
+        if absorbed := earlier[version - span :]:
+            rows = self.fold(store.written_by(self._stored, *absorbed, live=True).unionByName(rows))
+        stamped = rows.withColumn(VERSION, F.lit(version))
+        return Write(self._stored, stamped, "append", absorbed=absorbed)

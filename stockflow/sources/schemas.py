@@ -7,7 +7,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.functions.amounts import PRICE
@@ -31,26 +30,23 @@ class Partitioning:
     """How a stored table is divided into folders called ``<name>=<value>``."""
 
     name: str
+    kind: T.DataType
     value: Callable[[], Column]
 
 
 def by_month(time_column: str) -> Partitioning:
     """One folder per calendar month, named after the month's first day."""
-    return Partitioning("month", lambda: month_of(time_column))
-
-
-def by_hash(key: str, buckets: int) -> Partitioning:
-    """A fixed number of folders, for tables that are updated by key rather than by time."""
-    return Partitioning("bucket", lambda: F.pmod(F.xxhash64(key), F.lit(buckets)))
+    return Partitioning("month", DATE, lambda: month_of(time_column))
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns and, when stored, its division into folders."""
+    """A table's name, its columns and, when stored, its division into folders or its order."""
 
     name: str
     schema: T.StructType
     partitioning: Partitioning | None = None
+    sorted_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -7,13 +7,14 @@ together or not at all. So Spark writes each batch to new folders::
 
 and one small file in ``<root>/_commits`` then says which folders the batch added and which it
 retired. Readers follow those files, so a job that stops half-way has changed nothing, and a batch
-whose name is on record is never applied again. Nothing is overwritten or deleted.
+whose name is on record is never applied again. Nothing is overwritten.
 
 Only one ``TableStore`` may write to a root at a time. Jobs may share it and run side by side, as
 long as none of them replaces a table that another writes.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass
 from threading import Lock
@@ -24,12 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.session import concurrently
-from stockflow.sources.files import Location
-from stockflow.sources.schemas import Table
+from stockflow.sources.files import Location, OwnFolder
+from stockflow.sources.schemas import STRING, Table
 from stockflow.sources.scratch import new_folder
 
 # What Spark calls the partition of rows without a value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Sorted tables get small Parquet pages, since a filter on the sort key skips whole pages.
+PAGE_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,9 @@ class Write:
     table: Table
     rows: DataFrame
     mode: Literal["append", "replace", "replace_partitions"]
-    emptied: Collection[str] = ()
+    emptied: Collection[str] = ()  # partitions that go even if they get no rows
+    absorbed: Collection[str] = ()  # batches whose rows these stand for from now on
+    dealt: bool = False  # whether the rows are already divided among tasks as the files should be
 
 
 def append(table: Table, rows: DataFrame) -> Write:
@@ -58,7 +63,7 @@ def replace_partitions(table: Table, rows: DataFrame, emptied: Collection[str] =
 
 
 def partitions_of(table: Table, rows: DataFrame) -> set[str]:
-    """The partitions of a table that rows fall in: a few months or buckets."""
+    """The partitions of a table that rows fall in: a few months."""
     values = rows.select(table.partitioning.value().cast("string")).distinct()
     return {value or NULL_PARTITION for (value,) in values.collect()}
 
@@ -75,12 +80,32 @@ class TableStore:
         self.root = Location(spark, root or new_folder(spark, "tables"))
         self._log = self.root / "_commits"
         self._recording = Lock()
-        self._commits = [json.loads((self._log / n).read_text()) for n in self._log.glob("*.json")]
+        self._commits = self._read_log()
+        self._made: set[str] = set()
 
     def batches(self, table: Table | None = None) -> list[str]:
         """The names of the applied batches, or of those that wrote a table, oldest first."""
         return [c["batch"] for c in self._commits if table is None or table.name in c["tables"]]
 
+    def batches_after(self, table: Table, other: Table) -> list[str]:
+        """The batches that wrote a table since ``other`` was last written."""
+        written = [n for n, c in enumerate(self._commits, 1) if other.name in c["tables"]]
+        later = self._commits[max(written, default=0) :]
+        return [commit["batch"] for commit in later if table.name in commit["tables"]]
+
+    def batches_seen_by(self, *frames: DataFrame) -> int:
+        """How many batches there were up to the latest one whose files the frames read."""
+        writes = {path.split("/")[-2] for rows in frames for path in rows.inputFiles()}
+        for number in reversed(range(len(self._commits))):
+            changes = self._commits[number]["tables"].values()
+            if any(folder.split("/")[-1] in writes for c in changes for folder in c["added"]):
+                return number + 1
+        return 0
+
+    def batches_covered(self, table: Table) -> int:
+        """The ``covers`` of the last batch that wrote a table."""
+        return [c.get("covers", 0) for c in self._commits if table.name in c["tables"]][-1]
+
     def has_batch(self, batch: str) -> bool:
         return batch in self.batches()
 
@@ -107,31 +132,46 @@ class TableStore:
         folders = self._live_folders(table)
         if partitions is not None:
             folders = [folder for folder in folders if _partition(folder) in partitions]
-        return self._scan(table, folders)
+        return self._scan(table, folders).select(table.columns)
+
+    def scan(self, table: Table) -> DataFrame:
+        """The table with its partition column, such as ``month``; filters on that skip folders."""
+        return self._scan(table, self._live_folders(table))
 
-    def written_by(self, table: Table, *batches: str) -> DataFrame:
-        """The rows that these batches wrote to a table, even if they were replaced since."""
-        commits = [commit for commit in self._commits if commit["batch"] in batches]
-        return self._scan(table, self._folders(commits, table, "added"))
+    def written_by(self, table: Table, *batches: str, live: bool = False) -> DataFrame:
+        """The rows that these batches wrote to a table; unless ``live``, replaced ones too."""
+        folders = self._added_by(table, batches)
+        if live:
+            folders = sorted(set(folders).intersection(self._live_folders(table)))
+        return self._scan(table, folders).select(table.columns)
 
     def retired_folders(self, table: Table) -> list[str]:
-        """Paths that hold only replaced rows, for a retention job to remove."""
+        """The paths that were left with only replaced rows."""
         return self._paths(table, self._folders(self._commits, table, "retired"))
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The paths that are there but hold no current rows: retired or never committed."""
+        found = (self.root / table.name).glob("*/write=*" if table.partitioning else "write=*")
+        return self._paths(table, sorted(set(found) - set(self._live_folders(table))))
+
+    def remove_retired(self, table: Table) -> None:
+        """Remove the retired folders that this object wrote. No reader may still be using them.
+
+        Those of earlier runs are never touched; ``unused_folders`` lists them for their owner.
+        """
+        for path in self._made.intersection(self.retired_folders(table)):
+            OwnFolder(self.spark, path).remove()
+            self._made.remove(path)
+
     def append_unseen(self, table: Table, rows: DataFrame) -> Write:
         """Add the distinct rows that the table does not hold yet."""
         return append(table, rows.select(table.columns).subtract(self.read(table)))
 
-    def upsert(self, table: Table, rows: DataFrame, key: list[str]) -> Write:
-        """Insert rows or overwrite those with their key, rewriting only their partitions.
+    def commit(self, batch: str, *writes: Write, covers: int = 0) -> None:
+        """Apply all writes or none. A batch that was applied before is skipped.
 
-        A key must stay in its partition. ``rows`` is read several times, so materialize it first.
+        A batch that derives a table from others notes how many of the first batches it ``covers``.
         """
-        kept = self.read(table, partitions_of(table, rows)).join(rows, key, "left_anti")
-        return replace_partitions(table, kept.unionByName(rows.select(table.columns)))
-
-    def commit(self, batch: str, *writes: Write) -> None:
-        """Apply all writes or none. A batch that was applied before is skipped."""
         if self.has_batch(batch):
             return
         names = [write.table.name for write in writes]
@@ -139,27 +179,52 @@ class TableStore:
             raise ValueError(f"batch {batch} writes a table twice: {names}")
         attempt = uuid4().hex
         changes = concurrently(self.spark, lambda write: self._write_files(write, attempt), writes)
-        commit = {"batch": batch, "tables": dict(zip(names, changes))}
+        commit = {"batch": batch, "covers": covers, "tables": dict(zip(names, changes))}
         draft = self._log / f"{attempt}.draft"
-        draft.write_text(json.dumps(commit))
         with self._recording:
-            draft.rename(self._log / f"{len(self._commits):010d}.json")
+            number = len(self._commits)
+            # Every second file repeats the record before it, every fourth the three before it, and
+            # so on, so that a few files hold them all.
+            records = [*self._commits[number & (number + 1) :], commit]
+            draft.write_text("\n".join(map(json.dumps, records)))
+            draft.rename(self._record(number))
             self._commits.append(commit)
 
+    def _record(self, number: int) -> Location:
+        return self._log / f"{number:010d}.json"
+
+    def _read_log(self) -> list[dict]:
+        beyond = 0
+        while self._record(beyond).exists():
+            beyond = 2 * beyond + 1
+        count = bisect_left(range(beyond), True, key=lambda n: not self._record(n).exists())
+        commits: list[dict] = []
+        while missing := count - len(commits):
+            commits[:0] = map(json.loads, self._record(missing - 1).read_text().splitlines())
+        return commits
+
     def _write_files(self, write: Write, attempt: str) -> dict[str, list[str]]:
         table = write.table
-        rows, levels = write.rows.select(table.columns).to(table.schema), ["write"]
+        rows = write.rows.select(table.columns).to(table.schema)
+        target, leaf = self.root / table.name, f"write={attempt}"
         if table.partitioning:
             name = table.partitioning.name
+            rows = rows.withColumns({name: table.partitioning.value(), "write": F.lit(attempt)})
             # Unlike repartition, a rebalance spreads one oversized month over many tasks.
-            rows = rows.withColumn(name, table.partitioning.value()).hint("rebalance", name)
-            levels = [name, "write"]
-        target = self.root / table.name
-        rows.withColumn("write", F.lit(attempt)).write.parquet(target.path, "append", levels)
-
-        added = target.glob("*/" * (len(levels) - 1) + f"write={attempt}")
-        retired = [] if write.mode == "append" else self._live_folders(table)
-        if write.mode == "replace_partitions":
+            rows = rows if write.dealt else rows.hint("rebalance", name)
+            rows.write.parquet(target.path, "append", [name, "write"])
+        elif table.sorted_by:
+            writer = rows.orderBy(table.sorted_by).write
+            writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet((target / leaf).path)
+        else:
+            rows.write.parquet((target / leaf).path)
+
+        added = target.glob(f"*/{leaf}") if table.partitioning else [leaf]
+        self._made.update(self._paths(table, added))
+        retired = self._live_folders(table)
+        if write.mode == "append":
+            retired = sorted(set(retired).intersection(self._added_by(table, write.absorbed)))
+        elif write.mode == "replace_partitions":
             touched = {*map(_partition, added), *write.emptied}
             retired = [folder for folder in retired if _partition(folder) in touched]
         return {"added": added, "retired": retired}
@@ -169,6 +234,10 @@ class TableStore:
         changes = (commit["tables"].get(table.name) for commit in commits)
         return [folder for entry in changes if entry for folder in entry[change]]
 
+    def _added_by(self, table: Table, batches: Collection[str]) -> list[str]:
+        wanted = set(batches)
+        return self._folders([c for c in self._commits if c["batch"] in wanted], table, "added")
+
     def _live_folders(self, table: Table) -> list[str]:
         retired = set(self._folders(self._commits, table, "retired"))
         return [f for f in self._folders(self._commits, table, "added") if f not in retired]
@@ -177,6 +246,10 @@ class TableStore:
         return [f"{self.root.path}/{table.name}/{folder}" for folder in folders]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if table.partitioning:
+            table = table.extended(**{table.partitioning.name: table.partitioning.kind})
         if not folders:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*self._paths(table, folders))
+        reader = self.spark.read.schema(table.extended(write=STRING).schema)
+        reader = reader.option("basePath", f"{self.root.path}/{table.name}")
+        return reader.parquet(*self._paths(table, folders)).drop("write")

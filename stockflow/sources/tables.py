@@ -11,6 +11,9 @@ from stockflow.sources.files import Location
 from stockflow.sources.schemas import Table
 from stockflow.sources.store import TableStore, append
 
+# How the names of the batches start that only copy rows, from a source or within the store.
+_COPYING_JOBS = ("opening:", "load:", "history[", "merge:")
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it in a type that cannot be converted."""
@@ -64,3 +67,14 @@ def seed(store: TableStore, table: Table, rows: DataFrame) -> None:
     """Store a table's opening contents, unless the store has that table already."""
     if not store.has_table(table):
         store.commit(f"opening:{table.name}", append(table, rows))
+
+
+def check_replaceable(store: TableStore, *tables: Table) -> None:
+    """Fail if a job has booked rows into one of these tables, which no source could bring back."""
+    for table in tables:
+        booked = [batch for batch in store.batches(table) if not batch.startswith(_COPYING_JOBS)]
+        if booked:
+            raise ValueError(
+                f"replacing {table.name} in {store.root.path} would lose what {booked[0]} booked; "
+                "load into a new folder"
+            )

@@ -4,23 +4,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockflow.plans.clients.registration import BY_QUEUE, REGISTER, intake_writes, open_register
+from stockflow.functions.text import text_key
+from stockflow.operators.unions import stack
+from stockflow.plans.clients import registration
+from stockflow.plans.clients.registration import BY_QUEUE, REGISTER, open_register
+from stockflow.sources.journals import Journal, around
 from stockflow.sources.replay import Replay
-from stockflow.sources.schemas import CLIENT_REQUESTS, PERSONS
-from stockflow.sources.store import TableStore, Write
+from stockflow.sources.schemas import CLIENT_REQUESTS, LONG, PERSONS, STRING, Table, schema
+from stockflow.sources.scratch import materialize
+from stockflow.sources.store import TableStore, Write, append, replace
 from stockflow.sources.tables import read_table
 from stockflow.streaming.sink import start_into_store
 
 JOB = "client_intake"
 
+NAMES = Journal(Table("client_names", schema(name_hash=LONG, name=STRING), sorted_by="name_hash"))
+HIGHEST_ID = Table("highest_client_id", schema(client_id=LONG))
+_QUARANTINE = CLIENT_REQUESTS.quarantine
+REJECTED = Table(_QUARANTINE.name, _QUARANTINE.schema, sorted_by="request_id")
+
+
+def _names(people: DataFrame) -> DataFrame:
+    return people.select(F.xxhash64(text_key("name")).alias("name_hash"), "name")
+
 
 def start_client_intake(
     requests: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Add each batch's new clients to the stored register, in ``request_id`` order."""
+    """Add each batch's new clients to the stored register, in ``request_id`` order.
+
+    A batch looks up its names and the highest id in two small tables. Of the register it reads only
+    what other jobs have added since the batch before.
+    """
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        return intake_writes(store, batch, order=BY_QUEUE)
+        of_others = store.batches_after(REGISTER, HIGHEST_ID)
+        unindexed = store.written_by(REGISTER, *of_others, live=True)
+        known = stack(NAMES.read(store, near=_names(batch)), store.read(HIGHEST_ID), unindexed)
+        newcomers = registration.first_requests(batch, known, order=BY_QUEUE)
+        added = materialize(registration.number_clients(newcomers, known, BY_QUEUE))
+        highest = stack(added, store.read(HIGHEST_ID), unindexed).agg(F.max("client_id"))
+        filed = store.read(REJECTED).where(around(batch, "request_id"))
+        return [
+            append(REGISTER, added),
+            NAMES.add(store, _names(stack(added, unindexed))),
+            replace(HIGHEST_ID, highest.toDF("client_id")),
+            append(REJECTED, registration.rejected_requests(batch).subtract(filed)),
+        ]
 
     return start_into_store(requests, store, JOB, writes_for, every)
 

@@ -2,7 +2,7 @@
 
 A join of the two streams would pair every receipt of a hot item with every one of its lines, and
 would have to drop late rows to bound its state. Here both sides are stored, and a batch works out
-again only the receipts that it could affect, from running totals.
+again only the receipts that it could affect, from running totals, and writes those that changed.
 """
 
 from datetime import timedelta
@@ -12,41 +12,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.functions.columns import named, sums
-from stockflow.functions.dates import day_of, midnight
 from stockflow.operators.joins import found_in
-from stockflow.operators.sequences import Sequences, following, running_sum
+from stockflow.operators.sequences import Sequences, following, running_count, running_sum
 from stockflow.plans.stock import ledger
+from stockflow.sources.journals import Journal, day_cells, latest
 from stockflow.sources.replay import Replay
-from stockflow.sources.schemas import LONG, ORDER_LINES, RECEIPTS, TIME, Table, by_month, schema
+from stockflow.sources.schemas import LONG, ORDER_LINES, RECEIPTS, TIME, Table, schema
 from stockflow.sources.scratch import materialize
-from stockflow.sources.store import TableStore, Write, append, partitions_of
+from stockflow.sources.store import TableStore, Write
 from stockflow.streaming.movements import entry_stream
 from stockflow.streaming.sink import start_into_store
 
 # Receipts and sold lines; the lines have no receipt id.
-DOCK_EVENTS = Table(
-    "dock_events", schema(goods_id=LONG, ts=TIME, receipt_id=LONG, qty=LONG), by_month("ts")
+_EVENT = schema(cell=LONG, goods_id=LONG, ts=TIME, receipt_id=LONG, qty=LONG, n_rows=LONG)
+_MATCH = schema(
+    receipt_id=LONG,
+    goods_id=LONG,
+    n_lines=LONG,
+    units_ordered=LONG,
+    first_sold_at=TIME,
+    direct_units=LONG,
 )
-DOCK_MATCHES = Table(
-    "cross_dock_matches",
-    schema(
-        receipt_id=LONG,
-        goods_id=LONG,
-        n_lines=LONG,
-        units_ordered=LONG,
-        first_sold_at=TIME,
-        direct_units=LONG,
-        received_at=TIME,
-    ),
-    by_month("received_at"),
+DOCK_EVENTS = Journal(Table("dock_events", _EVENT, sorted_by="cell"))
+DOCK_MATCHES = Journal(
+    Table("cross_dock_matches", _MATCH, sorted_by="receipt_id"), latest("receipt_id")
 )
 
 
+def dock_events(entries: DataFrame) -> DataFrame:
+    """Each receipt, and the ``n_rows`` lines that sold an item at one instant, under their day."""
+    receipt_id = F.when(~ledger.is_sale(), F.col("ref_id")).alias("receipt_id")
+    instants = entries.groupBy("goods_id", "ts", receipt_id)
+    events = instants.agg(*sums("qty"), *named(n_rows=F.count("*")))
+    return events.withColumn("cell", day_cells("goods_id", F.col("ts"), F.col("ts"))[0])
+
+
 def match_receipts(events: DataFrame, within: timedelta) -> DataFrame:
     """For each receipt with sales of its item from its own time to ``within`` later, their totals.
 
     A receipt puts one mark before and one after those sales. The difference between the running
-    totals at its two marks is what lies in between.
+    totals at its two marks is what lies in between. Only the receipts are returned that are
+    ``is_new`` or have a sale that is.
     """
 
     def mark(at: Column, side: int) -> Column:
@@ -56,47 +62,40 @@ def match_receipts(events: DataFrame, within: timedelta) -> DataFrame:
     marks = F.when(is_sale, F.array(mark(ts, 0))).otherwise(
         F.array(mark(ts, -1), mark(ts + within, 1))
     )
-    instants = events.groupBy("goods_id", "ts", "receipt_id")
-    instants = materialize(instants.agg(*sums("qty"), *named(n_rows=F.count("*"))))
-    timeline = instants.select("*", F.inline(marks))
+    timeline = events.select("*", F.inline(marks))
     totals = Sequences.of(timeline, ["goods_id"], ["at", "side", "receipt_id"]).scan(
         lines_so_far=running_sum(F.when(is_sale, F.col("n_rows"))),
         units_so_far=running_sum(F.when(is_sale, F.col("qty"))),
+        news_so_far=running_count(is_sale & F.col("is_new")),
         next_sale=following(F.when(is_sale, ts)),
     )
     between_marks = named(
         n_lines=F.sum(F.col("side") * F.col("lines_so_far")),
         units_ordered=F.sum(F.col("side") * F.col("units_so_far")),
+        n_new=F.sum(F.col("side") * F.col("news_so_far")),
         first_sold_at=F.min("next_sale"),
     )
     return (
         totals.rows.where(~is_sale)
-        .groupBy("receipt_id", "goods_id", "qty", *named(received_at="ts"))
+        .groupBy("receipt_id", "goods_id", "qty", "is_new")
         .agg(*between_marks)
-        .where(F.col("n_lines") > 0)
+        .where((F.col("n_lines") > 0) & (F.col("is_new") | (F.col("n_new") > 0)))
         .withColumn("direct_units", F.least("units_ordered", "qty"))
-        .select(DOCK_MATCHES.columns)
+        .select(_MATCH.names)
     )
 
 
-def _days_between(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    return rows.select("goods_id", F.explode(F.sequence(day_of(first), day_of(last))).alias("day"))
-
-
-def _on_days(events: DataFrame, item_days: DataFrame) -> DataFrame:
-    dated = events.withColumn("day", day_of("ts"))
-    return found_in(dated, item_days.distinct(), ["goods_id", "day"]).drop("day")
-
-
 def events_around(store: TableStore, new: DataFrame, within: timedelta) -> DataFrame:
-    """The receipts that new events could affect and the sales that those could match, by day."""
-    ts, is_sale = F.col("ts"), F.isnull("receipt_id")
-    reach = _days_between(new, ts - within, midnight(day_of(ts) + 1) + within)
-    months = partitions_of(DOCK_EVENTS, reach.withColumnRenamed("day", "ts"))
-    events = new.unionByName(store.read(DOCK_EVENTS, months))
-    receipts = materialize(_on_days(events.where(~is_sale), _days_between(new, ts - within, ts)))
-    sales = _on_days(events.where(is_sale), _days_between(receipts, ts, ts + within))
-    return receipts.unionByName(sales)
+    """New events and the stored ones of their items on the days up to ``within`` away.
+
+    A receipt that a new event affects is that near to it, and so are all sales that it matches.
+    """
+    cells = day_cells("goods_id", F.col("ts") - within, F.col("ts") + within)
+    reach = new.select(F.explode(cells).alias("cell"))
+    stored = found_in(DOCK_EVENTS.read(store, near=reach), reach.distinct(), "cell")
+    return new.withColumn("is_new", F.lit(True)).unionByName(
+        stored.withColumn("is_new", F.lit(False))
+    )
 
 
 def start_cross_dock(
@@ -109,12 +108,11 @@ def start_cross_dock(
     """Keep each receipt's match totals current, whichever side comes first and however late."""
 
     def writes_for(events: DataFrame) -> list[Write]:
-        changed = materialize(match_receipts(events_around(store, events, within), within))
-        return [append(DOCK_EVENTS, events), store.upsert(DOCK_MATCHES, changed, ["receipt_id"])]
+        changed = match_receipts(materialize(events_around(store, events, within)), within)
+        return [DOCK_EVENTS.add(store, events), DOCK_MATCHES.add(store, changed)]
 
-    receipt_id = F.when(~ledger.is_sale(), F.col("ref_id")).alias("receipt_id")
-    stream = entry_stream(receipts, order_lines).select("goods_id", "ts", receipt_id, "qty")
-    return start_into_store(stream, store, DOCK_MATCHES.name, writes_for, every)
+    stream, job = entry_stream(receipts, order_lines), DOCK_MATCHES.name
+    return start_into_store(stream, store, job, writes_for, every, condense=dock_events)
 
 
 def stream_cross_dock(
@@ -124,4 +122,4 @@ def stream_cross_dock(
     store = TableStore(spark, output_dir)
     replay = Replay(store, DOCK_MATCHES.name, input_dir, [RECEIPTS, ORDER_LINES], "arrived_at")
     replay.run(lambda receipts, order_lines: start_cross_dock(receipts, order_lines, store))
-    return store.read(DOCK_MATCHES).drop("received_at")
+    return DOCK_MATCHES.read(store)

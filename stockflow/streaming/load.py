@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockflow.functions.columns import sums
+from stockflow.functions.columns import named, sums
 from stockflow.functions.dates import day_of
-from stockflow.operators.joins import found_in
-from stockflow.plans.load.state import STORE_STATE, net_changes, state_update
+from stockflow.operators.calendar import accumulate
+from stockflow.operators.joins import found_in, lookup
+from stockflow.operators.sequences import Sequences, running_count, running_sum
+from stockflow.operators.unions import stack
+from stockflow.plans.load.state import DELTAS, LEVELS, STORE_STATE, net_changes
 from stockflow.plans.load.workload import workload_per_day
 from stockflow.plans.stock import ledger
+from stockflow.sources.journals import Journal, latest
 from stockflow.sources.schemas import DATE, LONG, Table, by_month, schema
 from stockflow.sources.scratch import materialize
 from stockflow.sources.store import TableStore, Write, partitions_of, replace_partitions
@@ -21,6 +25,44 @@ DAILY_WORKLOAD = Table(
     schema(day=DATE, n_movements=LONG, units_in=LONG, units_out=LONG),
     by_month("day"),
 )
+# The live state has two parts, so that a late movement changes the rest of its own day and one row
+# for each later day: the levels within each day counted from 0, and each day's closing levels.
+WITHIN_DAYS = Journal(
+    Table("load_within_days", STORE_STATE.extended(day=DATE).schema, sorted_by="day"), latest("ts")
+)
+DAY_LEVELS = Journal(
+    Table("load_by_day", schema(day=DATE, **dict.fromkeys(DELTAS + LEVELS, LONG)), sorted_by="day"),
+    latest("day"),
+)
+
+
+def live_state_update(store: TableStore, changes: DataFrame) -> list[Write]:
+    """The writes that add materialized net changes, back-dated or not, to the live state."""
+    new = changes.withColumns({"day": day_of("ts"), "is_new": F.lit(True)})
+    merged = [*sums(*DELTAS), F.some("is_new").alias("is_new")]
+
+    instants = stack(WITHIN_DAYS.read(store, near=new), new).groupBy("day", "ts").agg(*merged)
+    within_days = Sequences.of(instants, ["day"], ["ts"]).scan(
+        units=running_sum("units_delta"),
+        volume=running_sum("volume_delta"),
+        n_new=running_count(F.col("is_new")),
+    )
+    days = stack(DAY_LEVELS.read(store), new).groupBy("day").agg(*merged)
+    n_new = F.isnotnull("is_new").cast("int")
+    days = days.select("*", *named(units="units_delta", volume="volume_delta", n_new=n_new))
+    return [
+        WITHIN_DAYS.add(store, within_days.rows.where(F.col("n_new") > 0)),
+        DAY_LEVELS.add(store, accumulate(days, [*LEVELS, "n_new"]).where(F.col("n_new") > 0)),
+    ]
+
+
+def live_state(store: TableStore) -> DataFrame:
+    """The store state as the stream has it now, with the columns of ``STORE_STATE``."""
+    openings = {f"opening_{level}": F.col(level) - F.col(f"{level}_delta") for level in LEVELS}
+    days = DAY_LEVELS.read(store).select("day", *named(**openings))
+    levels = {level: F.col(level) + F.col(f"opening_{level}") for level in LEVELS}
+    state = lookup(WITHIN_DAYS.read(store), days, "day").withColumns(levels)
+    return state.select(STORE_STATE.columns)
 
 
 def start_store_state(
@@ -30,13 +72,13 @@ def start_store_state(
     store: TableStore,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Merge each batch into the stored state, repairing the levels after back-dated movements.
+    """Merge each batch into the live state, repairing the levels after back-dated movements.
 
     There is no watermark, since dropping one late movement would falsify every later level.
     """
 
     def writes_for(entries: DataFrame) -> list[Write]:
-        return [state_update(store, materialize(net_changes(ledger.movements(entries, goods))))]
+        return live_state_update(store, materialize(net_changes(ledger.movements(entries, goods))))
 
     stream = entry_stream(receipts, order_lines).select("goods_id", "ts", "qty", "units_delta")
     return start_into_store(stream, store, STORE_STATE.name, writes_for, every)
@@ -77,7 +119,7 @@ def stream_store_state(
 ) -> DataFrame:
     """Stream all receipts and sales into the table of load over time, and return it."""
     store = replay_movements(spark, input_dir, output_dir, STORE_STATE.name, start_store_state)
-    return store.read(STORE_STATE)
+    return live_state(store)
 
 
 def stream_workload(

@@ -2,7 +2,7 @@
 
 Spark's own session windows need a watermark, which would drop late rows, and they keep all of a
 client's rows in one task. Here the stored sessions are the state instead: each batch is merged
-with the sessions that it could touch.
+with its clients' sessions on the days that it could touch, and only what changes is written.
 """
 
 from datetime import timedelta
@@ -13,18 +13,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.functions.amounts import MONEY, line_amount, money_sum
 from stockflow.functions.columns import named, sums
-from stockflow.functions.dates import month_of
 from stockflow.operators.episodes import merge_spans
-from stockflow.operators.joins import lookup
+from stockflow.operators.joins import found_in
+from stockflow.sources.journals import Journal, day_cells, netted
 from stockflow.sources.replay import Replay
-from stockflow.sources.schemas import LONG, ORDER_LINES, TIME, Table, by_month, schema
-from stockflow.sources.store import TableStore, Write, replace_partitions
+from stockflow.sources.schemas import LONG, ORDER_LINES, TIME, Table, schema
+from stockflow.sources.scratch import materialize
+from stockflow.sources.store import TableStore, Write
 from stockflow.streaming.sink import start_into_store
 
-SESSIONS = Table(
-    "order_sessions",
-    schema(client_id=LONG, started_at=TIME, last_at=TIME, n_lines=LONG, units=LONG, amount=MONEY),
-    by_month("last_at"),
+_SESSION = dict(
+    client_id=LONG, started_at=TIME, last_at=TIME, n_lines=LONG, units=LONG, amount=MONEY
+)
+# A session is filed under each of its days. A row with the sign -1 takes it out again.
+SESSIONS = Journal(
+    Table("order_sessions", schema(cell=LONG, **_SESSION, sign=LONG), sorted_by="cell"),
+    netted("sign"),
 )
 
 
@@ -35,22 +39,23 @@ def ordering_moments(order_lines: DataFrame) -> DataFrame:
     )
 
 
+def stored_sessions(store: TableStore) -> DataFrame:
+    """The sessions as of now, none of which was merged into another."""
+    first_cell = day_cells("client_id", F.col("started_at"), F.col("started_at"))[0]
+    return SESSIONS.read(store).where(F.col("cell") == first_cell).select(*_SESSION)
+
+
 def session_update(store: TableStore, spans: DataFrame, gap: timedelta) -> Write:
-    """The write that merges new sessions, of which there is at least one, into the stored ones."""
-    earliest = F.min("started_at") - gap
-    first_month = spans.agg(month_of(earliest).cast("string")).first()[0]
-    months = [month for month in store.partitions(SESSIONS) if month >= first_month]
-    reach = spans.groupBy("client_id").agg(earliest.alias("earliest"))
-    stored = lookup(store.read(SESSIONS, months), reach, "client_id")
-    in_reach = F.coalesce(F.col("last_at") >= F.col("earliest"), F.lit(False))
-    merged = merge_spans(
-        spans.unionByName(stored.where(in_reach).drop("earliest")),
-        ["client_id"],
-        gap,
-        *sums("n_lines", "units", "amount"),
-    )
-    untouched = stored.where(~in_reach).drop("earliest")
-    return replace_partitions(SESSIONS, merged.unionByName(untouched), emptied=months)
+    """The write that merges new sessions into the stored ones."""
+    start, last = F.col("started_at"), F.col("last_at")
+    reach = spans.select(F.explode(day_cells("client_id", start - gap, last + gap)).alias("cell"))
+    nearby = found_in(SESSIONS.read(store, near=reach), reach.distinct(), "cell")
+    nearby = materialize(nearby.select(*_SESSION).distinct())
+    totals = sums("n_lines", "units", "amount")
+    merged = merge_spans(spans.unionByName(nearby), ["client_id"], gap, *totals)
+    signed = merged.withColumn("sign", F.lit(1)).unionByName(nearby.withColumn("sign", F.lit(-1)))
+    cells = F.explode(day_cells("client_id", start, last))
+    return SESSIONS.add(store, SESSIONS.fold(signed).withColumn("cell", cells))
 
 
 def start_order_sessions(
@@ -76,4 +81,4 @@ def stream_order_sessions(
     store = TableStore(spark, output_dir)
     replay = Replay(store, SESSIONS.name, input_dir, [ORDER_LINES], "arrived_at")
     replay.run(lambda order_lines: start_order_sessions(order_lines, store))
-    return store.read(SESSIONS)
+    return stored_sessions(store)

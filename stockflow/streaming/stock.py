@@ -8,28 +8,25 @@ from stockflow.functions.columns import first_match, named, or_zero, sums
 from stockflow.operators.joins import found_in, lookup
 from stockflow.operators.sequences import Sequences, following, previous, running_sum
 from stockflow.plans.stock import ledger
-from stockflow.sources.schemas import LONG, STRING, TIME, Table, by_hash, schema
+from stockflow.sources.journals import Journal, latest
+from stockflow.sources.schemas import LONG, STRING, TIME, Table, schema
 from stockflow.sources.scratch import materialize
 from stockflow.sources.store import TableStore, Write, append
 from stockflow.streaming.movements import entry_stream, replay_movements
 from stockflow.streaming.sink import start_into_store
 
-BY_ITEM = by_hash("goods_id", buckets=8)
-
-STOCK_LEVELS = Table(
-    "stock_levels",
-    schema(
-        goods_id=LONG,
-        units=LONG,
-        volume=LONG,
-        n_movements=LONG,
-        last_received_at=TIME,
-        last_sold_at=TIME,
-    ),
-    BY_ITEM,
+_LEVEL = schema(
+    goods_id=LONG,
+    units=LONG,
+    volume=LONG,
+    n_movements=LONG,
+    last_received_at=TIME,
+    last_sold_at=TIME,
 )
+_STATUS = schema(goods_id=LONG, units=LONG, alert=STRING)
+STOCK_LEVELS = Journal(Table("stock_levels", _LEVEL, sorted_by="goods_id"), latest("goods_id"))
 ALERTS = Table("stockout_alerts", schema(goods_id=LONG, arrived_at=TIME, alert=STRING, units=LONG))
-ALERT_STATUS = Table("stockout_status", schema(goods_id=LONG, units=LONG, alert=STRING), BY_ITEM)
+ALERT_STATUS = Journal(Table("stockout_status", _STATUS, sorted_by="goods_id"), latest("goods_id"))
 
 
 def start_stock_levels(
@@ -39,11 +36,11 @@ def start_stock_levels(
     store: TableStore,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Total each item's movements in Spark's state, and upsert the items that a batch changed."""
+    """Total each item's movements in Spark's state, and store the items that a batch changed."""
 
     def writes_for(changed: DataFrame) -> list[Write]:
         listed = changed.join(goods, "goods_id").withColumn("volume", ledger.volume_of("units"))
-        return [store.upsert(STOCK_LEVELS, listed, ["goods_id"])]
+        return [STOCK_LEVELS.add(store, listed)]
 
     totals = named(
         units=F.sum("units_delta"),
@@ -95,17 +92,18 @@ def start_stockout_alerts(
     """Log each raising and clearing, in one commit with the levels and alerts that they leave.
 
     Both feeds must come in ``arrived_at`` order, with rows of equal arrival in the same batch.
+    That is also why a receipt's id is only remembered for a day.
     """
 
     def writes_for(arrivals: DataFrame) -> list[Write]:
-        followed = follow_alerts(arrivals, store.read(ALERT_STATUS), recovered_units)
+        followed = follow_alerts(arrivals, ALERT_STATUS.read(store, near=arrivals), recovered_units)
         steps = materialize(found_in(followed, goods, "goods_id"))
         return [
             append(ALERTS, steps.where("flips")),
-            store.upsert(ALERT_STATUS, steps.where("is_last"), ["goods_id"]),
+            ALERT_STATUS.add(store, steps.where("is_last")),
         ]
 
-    stream = entry_stream(receipts, order_lines)
+    stream = entry_stream(receipts, order_lines, remember="1 day")
     return start_into_store(stream, store, ALERTS.name, writes_for, every, condense=net_arrivals)
 
 
@@ -114,7 +112,7 @@ def stream_stock_levels(
 ) -> DataFrame:
     """Stream all receipts and sales into a live table of current stock, and return it."""
     store = replay_movements(spark, input_dir, output_dir, STOCK_LEVELS.name, start_stock_levels)
-    return store.read(STOCK_LEVELS)
+    return STOCK_LEVELS.read(store)
 
 
 def stream_stockout_alerts(

@@ -1,30 +1,29 @@
 """The most demanded goods over a sliding week, straight from the order queue."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.functions.columns import named, sums
 from stockflow.functions.dates import day_of
-from stockflow.operators.joins import found_in
+from stockflow.operators.joins import found_in, missing_from
 from stockflow.operators.ranking import first_per_key, top_per_key
+from stockflow.sources.journals import Journal, latest, netted
 from stockflow.sources.replay import Replay
-from stockflow.sources.schemas import DATE, INT, LONG, ORDER_MESSAGES, Table, by_month, schema
+from stockflow.sources.schemas import DATE, INT, LONG, ORDER_MESSAGES, Table, schema
 from stockflow.sources.scratch import materialize
-from stockflow.sources.store import TableStore, Write, append, replace_partitions
+from stockflow.sources.store import TableStore, Write
 from stockflow.streaming.orders import message_entries
 from stockflow.streaming.sink import start_into_store
 
-COUNTED_ORDERS = Table("demand_orders", schema(order_id=LONG))
-DAILY_DEMAND = Table(
-    "daily_demand", schema(day=DATE, goods_id=LONG, units=LONG, n_orders=LONG), by_month("day")
+_DEMAND = dict(goods_id=LONG, units=LONG, n_orders=LONG)
+COUNTED_ORDERS = Journal(Table("demand_orders", schema(order_id=LONG), sorted_by="order_id"))
+DAILY_DEMAND = Journal(
+    Table("daily_demand", schema(day=DATE, **_DEMAND), sorted_by="day"), netted("units", "n_orders")
 )
-TOP_GOODS = Table(
-    "top_goods",
-    schema(first_day=DATE, goods_rank=INT, goods_id=LONG, units=LONG, n_orders=LONG),
-    by_month("first_day"),
+TOP_GOODS = Journal(
+    Table("top_goods", schema(first_day=DATE, goods_rank=INT, **_DEMAND), sorted_by="first_day"),
+    latest("first_day", "goods_rank"),
 )
 
 
@@ -38,24 +37,17 @@ def daily_demand(orders: DataFrame) -> DataFrame:
     )
 
 
-def rank_windows(demand: DataFrame, first_days: set[date], window_days: int, top: int) -> DataFrame:
+def rank_windows(demand: DataFrame, first_days: DataFrame, window_days: int, top: int) -> DataFrame:
     """The best sellers of the windows that start on the given days."""
     starts = F.sequence(F.date_sub("day", window_days - 1), "day")
-    totals = (
-        demand.withColumn("first_day", F.explode(starts))
-        .where(F.col("first_day").isin(first_days))
-        .groupBy("first_day", "goods_id")
-        .agg(*sums("units", "n_orders"))
-    )
+    windows = found_in(demand.withColumn("first_day", F.explode(starts)), first_days, "first_day")
+    totals = windows.groupBy("first_day", "goods_id").agg(*sums("units", "n_orders"))
     return top_per_key(totals, ["first_day"], [F.desc("units"), "goods_id"], top, "goods_rank")
 
 
-def _shifted(days: set[date], offsets: range) -> set[date]:
-    return {day + timedelta(offset) for day in days for offset in offsets}
-
-
-def _months(days: set[date]) -> set[str]:
-    return {day.replace(day=1).isoformat() for day in days}
+def _days_around(demand: DataFrame, before: int, after: int) -> DataFrame:
+    days = F.sequence(F.date_sub("day", before), F.date_add("day", after))
+    return demand.select(F.explode(days).alias("day")).distinct()
 
 
 def start_top_goods(
@@ -69,20 +61,17 @@ def start_top_goods(
 
     def writes_for(batch: DataFrame) -> list[Write]:
         firsts = first_per_key(batch, ["order_id"], ["message_id"])
-        seen = found_in(store.read(COUNTED_ORDERS), batch.select("order_id").distinct(), "order_id")
-        orders = materialize(firsts.join(seen, "order_id", "left_anti"))
-        added = daily_demand(orders)
+        counted = COUNTED_ORDERS.read(store, near=batch)
+        orders = materialize(missing_from(firsts, counted, "order_id"))
+        added, reach = materialize(daily_demand(orders)), window_days - 1
 
-        days = {day for (day,) in orders.select(day_of("ts")).distinct().collect()}
-        first_days = _shifted(days, range(1 - window_days, 1))
-        stored = store.read(DAILY_DEMAND, _months(_shifted(first_days, range(window_days))))
+        stored = DAILY_DEMAND.read(store, near=_days_around(added, reach, reach))
+        first_days = _days_around(added, reach, 0).toDF("first_day")
         ranked = rank_windows(stored.unionByName(added), first_days, window_days, top)
-        kept = store.read(TOP_GOODS, _months(first_days))
-        rankings = kept.where(~F.col("first_day").isin(first_days)).unionByName(ranked)
         return [
-            append(COUNTED_ORDERS, orders),
-            append(DAILY_DEMAND, added),
-            replace_partitions(TOP_GOODS, rankings),
+            COUNTED_ORDERS.add(store, orders),
+            DAILY_DEMAND.add(store, added),
+            TOP_GOODS.add(store, ranked),
         ]
 
     dated = messages.dropna(subset=["order_id", "ts"])
@@ -96,4 +85,4 @@ def stream_top_goods(
     store = TableStore(spark, output_dir)
     replay = Replay(store, TOP_GOODS.name, input_dir, [ORDER_MESSAGES], "message_id")
     replay.run(lambda messages: start_top_goods(messages, store))
-    return store.read(TOP_GOODS)
+    return TOP_GOODS.read(store)

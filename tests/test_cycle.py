@@ -2,14 +2,18 @@
 
 from datetime import date
 
-from stockflow.plans.clients.registration import REGISTER
+import pytest
+
+from stockflow.jobs import JOBS
+from stockflow.plans.clients.registration import REGISTER, add_clients
 from stockflow.plans.cycle import run_warehouse_cycle
 from stockflow.plans.load.state import STORE_STATE, build_store_state
-from stockflow.plans.orders.booking import ORDER_HEADERS
+from stockflow.plans.orders.booking import ORDER_HEADERS, PRICED_LINES, create_orders
+from stockflow.plans.stock.ledger import REJECTED_MOVEMENTS
 from stockflow.plans.tables.loading import load_tables
 from stockflow.sources.store import TableStore
 from tests.support.example import EXAMPLE
-from tests.support.failures import stopped_at_commit
+from tests.support.failures import files_below, stopped_at_commit
 from tests.support.tables import at, collected
 
 STAGES = 6
@@ -59,3 +63,48 @@ def test_later_cycles_and_rebuilds_agree_on_the_state(spark, warehouse, output):
     summary = run_warehouse_cycle(spark, second_day, output)
     assert collected(summary) == [(date(2024, 3, 3), 0, 0, 1, 20, -2, -4)]
     assert levels() == [*LEVELS, (at("03-03 09:00"), -2)]
+
+
+@pytest.mark.parametrize(
+    "jobs",
+    [
+        ("create_orders", "load_deliveries", "build_store_state"),
+        ("run_warehouse_cycle", "update_store"),
+    ],
+)
+def test_a_state_built_from_the_input_gets_what_was_booked_before(spark, warehouse, output, jobs):
+    folder = warehouse(**EXAMPLE)
+    for job in ("load_tables", *jobs, "run_warehouse_cycle"):
+        JOBS[job](spark, folder, output)
+    state = TableStore(spark, output).read(STORE_STATE)
+    assert collected(state, "ts", "units")[:5] == LEVELS[:5]
+    assert collected(state) == collected(build_store_state(spark, output))
+
+
+@pytest.mark.parametrize("job", ["load_tables", "write_table"])
+def test_a_load_that_would_lose_booked_rows_is_refused(spark, warehouse, output, job):
+    def book():
+        add_clients(spark, warehouse(**EXAMPLE), output)
+        create_orders(spark, warehouse(**EXAMPLE), output)
+
+    book()
+    files = files_below(output)
+    with pytest.raises(ValueError, match="would lose"):
+        JOBS[job](spark, warehouse(**EXAMPLE), output)
+    assert files_below(output) == files
+    book()
+    store = TableStore(spark, output)
+    assert collected(store.read(REGISTER), "client_id") == [(1,), (2,), (3,)]
+    assert collected(store.read(ORDER_HEADERS), "order_id") == [(203,)]
+    assert collected(store.read(PRICED_LINES), "order_id", "line_no") == [(203, 1), (203, 2)]
+
+
+def test_a_delivery_too_large_to_measure_is_quarantined(spark, warehouse, output):
+    # A made-up slip at the dock.
+    slip = (6, "dock1.csv", "900;2024-02-01 08:00:00;2;999999999999999999;1.00")
+    folder = warehouse(**EXAMPLE | {"delivery_lines": [*EXAMPLE["delivery_lines"], slip]})
+    run_warehouse_cycle(spark, folder, output).collect()
+    store = TableStore(spark, output)
+    assert collected(store.read(STORE_STATE), "ts", "units") == LEVELS
+    rejected = collected(store.read(REJECTED_MOVEMENTS), "ref_id", "reject_reason")
+    assert rejected[-1] == (900, "volume_overflow")

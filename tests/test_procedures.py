@@ -84,6 +84,12 @@ def test_the_key_columns_decide_who_is_new(spark, example, key_columns, requests
     assert [request for (request,) in collected(newcomers, "request_id")] == requests
 
 
+def test_a_rerun_with_a_stronger_key_adds_the_namesakes(spark, example, output):
+    assert registration.add_clients(spark, example, output).count() == 3
+    register = registration.add_clients(spark, example, output, ["name", "phone"])
+    assert collected(register, "client_id", "request_id")[3:] == [(4, 10)]
+
+
 def test_an_unknown_key_column_is_an_error(spark, example):
     with pytest.raises(ValueError, match="key columns"):
         registration.new_clients(spark, example, ["shoe_size"])

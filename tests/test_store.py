@@ -1,14 +1,18 @@
 """Stored tables change in whole batches or not at all, and inputs are checked before use."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from stockflow.sources.files import Location
+from stockflow.sources.journals import Journal, latest
 from stockflow.sources.schemas import GOODS, LONG, STOCK_PROBES, TIME, Table, by_month, schema
-from stockflow.sources.scratch import materialize, scratch_scope, shared_folder
+from stockflow.sources.scratch import materialize, scratch_scope, shared_folder, supersede
 from stockflow.sources.store import TableStore, append, replace, replace_partitions
 from stockflow.sources.tables import SchemaError, batch_name, read_table
 from tests.support.failures import files_below, stopped_at_commit
@@ -49,12 +53,44 @@ def test_write_modes(spark, output, rows):
     assert ids(reopened.written_by(MONTHLY, "create")) == [1, 2, 3, 4]
 
 
-def test_upsert_keeps_the_other_rows_of_its_partitions(spark, output, rows):
+def test_a_journal_keeps_the_latest_row_of_each_key_in_few_files(spark, output, rows):
+    journal = Journal(Table("journal", FLAT.schema, sorted_by="id"), latest("id"))
     store = TableStore(spark, output)
-    store.commit("create", append(MONTHLY, rows(n1="01-01", n2="01-02", n3=None)))
-    store.commit("upsert", store.upsert(MONTHLY, rows(n2="01-09", n4=None), ["id"]))
+    store.commit("create", journal.add(store, rows(n1="01-01", n2="01-02", n3=None, n4="01-04")))
+    for day in range(1, 10):
+        store.commit(f"day {day}", journal.add(store, rows(n2=f"01-0{day}", n4=None)))
     expected = [(1, at("01-01")), (2, at("01-09")), (3, None), (4, None)]
-    assert collected(store.read(MONTHLY)) == expected
+    assert collected(journal.read(store)) == expected
+    assert collected(journal.read(store, near=rows(n2=None, n7=None))) == expected[1:2]
+    assert len({Path(file).parent for file in journal.read(store).inputFiles()}) == 3
+
+
+def test_a_month_filter_skips_folders(spark, output, rows, capsys):
+    store = TableStore(spark, output)
+    store.commit("create", append(MONTHLY, rows(n1="01-31", n2="02-01", n3=None)))
+    february = store.scan(MONTHLY).where("month = '2024-02-01'")
+    february.explain("formatted")
+    assert re.search(r"PartitionFilters: .*month#\d+ = 2024-02-01", capsys.readouterr().out)
+    assert ids(february) == [2]
+
+
+def test_only_retired_folders_of_the_same_run_are_removed(spark, output, rows):
+    TableStore(spark, output).commit("earlier run", append(MONTHLY, rows(n1="01-01")))
+    store = TableStore(spark, output)
+    store.commit("first", replace(MONTHLY, rows(n2="01-02", n3="02-01")))
+    store.commit("second", replace_partitions(MONTHLY, rows(n4="01-03")))
+    store.remove_retired(MONTHLY)
+    assert ids(spark.read.parquet(f"{output}/monthly")) == [1, 3, 4]
+    assert ids(store.read(MONTHLY)) == [3, 4]
+
+
+def test_opening_a_store_reads_few_of_its_commit_files(spark, output):
+    store, names = TableStore(spark, output), [str(number) for number in range(100)]
+    for name in names:
+        store.commit(name)
+    with patch.object(Location, "read_text", autospec=True, side_effect=Location.read_text) as read:
+        assert TableStore(spark, output).batches() == names
+    assert read.call_count == 3
 
 
 def test_a_stopped_batch_leaves_no_trace_and_a_repeated_one_is_skipped(spark, output, rows):
@@ -125,6 +161,14 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert outer.count() == 3
 
 
+def test_a_loop_keeps_only_its_last_pass(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, numbers = set(shared.iterdir()), spark.range(3)
+    for _ in range(3):
+        numbers = supersede(numbers, numbers.selectExpr("id + 1 AS id"))
+    assert ids(numbers) == [3, 4, 5] and len(set(shared.iterdir()) - before) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -2,41 +2,33 @@
 
 import random
 
-import pyarrow.parquet as pq
 import pytest
 
 from stockflow.definitions import definition
 from stockflow.jobs import JOBS
-from stockflow.plans.load.state import STORE_STATE
+from stockflow.plans.clients.registration import REGISTER, open_register
 from stockflow.plans.orders.booking import ORDER_HEADERS, PRICED_LINES
-from stockflow.sources.replay import read_feed
-from stockflow.sources.schemas import GOODS, ORDER_LINES, ORDER_MESSAGES, RECEIPTS
+from stockflow.sources.schemas import (
+    CLIENT_REQUESTS,
+    GOODS,
+    ORDER_LINES,
+    ORDER_MESSAGES,
+    PERSONS,
+    RECEIPTS,
+)
 from stockflow.sources.store import TableStore
-from stockflow.sources.tables import read_table
+from stockflow.sources.tables import read_table, read_tables
 from stockflow.streaming import cross_dock, load, orders, sessions, stock
+from stockflow.streaming.clients import start_client_intake
+from stockflow.streaming.sessions import stored_sessions
 from tests.support.example import EXAMPLE
 from tests.support.failures import stopped_at_commit
-from tests.support.marks import slow
-from tests.support.tables import arrow_table, assert_same_rows, at, collected, query, rows_of
+from tests.support.feeds import Feed
+from tests.support.tables import assert_same_rows, at, collected, query, rows_of
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
 
-class Feed:
-    """A folder that a test drops files into, and the stream that reads it."""
-
-    def __init__(self, spark, root, table):
-        self.folder, self.table = root / table.name, table
-        self.folder.mkdir()
-        self.stream = read_feed(spark, str(self.folder), table)
-
-    def deliver(self, rows):
-        number = len(list(self.folder.iterdir()))
-        hidden = self.folder / f".{number}"
-        pq.write_table(arrow_table(self.table.name, rows), hidden)
-        hidden.rename(self.folder / f"{number}.parquet")
-
-
 @pytest.fixture
 def receipts(spark, tmp_path):
     return Feed(spark, tmp_path, RECEIPTS)
@@ -47,7 +39,7 @@ def sales(spark, tmp_path):
     return Feed(spark, tmp_path, ORDER_LINES)
 
 
-@pytest.mark.parametrize("job", [j if j == "stream_store_state" else slow(j) for j in STREAMS])
+@pytest.mark.parametrize("job", STREAMS)
 def test_stops_before_and_after_a_commit_change_nothing(spark, awkward, output, job):
     with stopped_at_commit(2):
         JOBS[job](spark, awkward, output)
@@ -64,11 +56,11 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, awkward, output,
 def test_rows_and_their_copies_may_come_in_any_order(spark, awkward, output, receipts, sales, name):
     store, goods = TableStore(spark, output), read_table(spark, awkward, GOODS)
     both = (receipts.stream, sales.stream)
-    table, start, inputs = {
-        "store_state": (STORE_STATE, load.start_store_state, (*both, goods)),
-        "stream_stock_levels": (stock.STOCK_LEVELS, stock.start_stock_levels, (*both, goods)),
-        "stream_order_sessions": (sessions.SESSIONS, sessions.start_order_sessions, both[1:]),
-        "stream_cross_dock": (cross_dock.DOCK_MATCHES, cross_dock.start_cross_dock, both),
+    read, start, inputs = {
+        "store_state": (load.live_state, load.start_store_state, (*both, goods)),
+        "stream_stock_levels": (stock.STOCK_LEVELS.read, stock.start_stock_levels, (*both, goods)),
+        "stream_order_sessions": (stored_sessions, sessions.start_order_sessions, both[1:]),
+        "stream_cross_dock": (cross_dock.DOCK_MATCHES.read, cross_dock.start_cross_dock, both),
     }[name]
     tables = rows_of(awkward, "receipts", "order_lines")
     for rows in tables.values():
@@ -77,7 +69,7 @@ def test_rows_and_their_copies_may_come_in_any_order(spark, awkward, output, rec
         receipts.deliver(tables["receipts"][batch::3])
         sales.deliver(tables["order_lines"][batch::3])
         start(*inputs, store).awaitTermination()
-    assert_same_rows(store.read(table).drop("received_at"), query(awkward, definition(name)))
+    assert_same_rows(read(store), query(awkward, definition(name)))
 
 
 def test_a_late_row_joins_two_sessions_across_a_month_end(spark, output, sales):
@@ -86,13 +78,13 @@ def test_a_late_row_joins_two_sessions_across_a_month_end(spark, output, sales):
     try:
         sales.deliver([(1, 1, 9, "01-31 22:00", 1, 1, 1), (2, 1, 9, "02-01 02:00", 1, 2, 1)])
         running.processAllAvailable()
-        assert store.read(sessions.SESSIONS).count() == 2
+        assert stored_sessions(store).count() == 2
         sales.deliver([(3, 1, 9, "02-01 00:00", 1, 4, 1)])
         running.processAllAvailable()
     finally:
         running.stop()
     merged = (9, at("01-31 22:00"), at("02-01 02:00"), 3, 7, 7)
-    assert collected(store.read(sessions.SESSIONS)) == [merged]
+    assert collected(stored_sessions(store)) == [merged]
 
 
 def test_the_workload_stream_forgets_closed_days(spark, warehouse, output, receipts, sales):
@@ -126,6 +118,29 @@ def test_a_later_message_books_a_rejected_order(spark, warehouse, output):
     assert rejected == [(1, "bad_qty"), (4, "unknown_goods")]
 
 
+def test_streams_know_what_batch_jobs_booked_between_their_batches(spark, warehouse, tmp_path):
+    folder, output = warehouse(**EXAMPLE), str(tmp_path / "stored")
+    requests, messages = (Feed(spark, tmp_path, feed) for feed in (CLIENT_REQUESTS, ORDER_MESSAGES))
+    static = read_tables(spark, folder, PERSONS, GOODS, ORDER_LINES)
+
+    def stream(request_rows, message_rows):
+        store = TableStore(spark, output)
+        open_register(store, static[0])
+        requests.deliver(request_rows)
+        messages.deliver(message_rows)
+        start_client_intake(requests.stream, store).awaitTermination()
+        orders.start_order_intake(messages.stream, store, *static).awaitTermination()
+        return store
+
+    stream([(1, "01-01", "Cy")], [(1, 500, 1, "03-01", [(1, 1)])])
+    JOBS["add_clients"](spark, folder, output)
+    JOBS["create_orders"](spark, folder, output)
+    store = stream([(20, None, "bo chen"), (21, None, "Di")], [(2, 203, 1, "03-01", [(1, 1)])])
+    clients = collected(store.read(REGISTER), "client_id", "request_id")
+    assert clients == [(1, None), (2, 1), (3, 14), (4, 11), (5, 21)]
+    assert collected(store.read(ORDER_HEADERS), "order_id") == [(203,), (500,)]
+
+
 def test_a_second_replay_of_other_files_is_refused(spark, empty, awkward, output):
     sessions.stream_order_sessions(spark, empty, output)
     with pytest.raises(ValueError, match="replay of other files"):
