@@ -16,7 +16,7 @@ from stockflow.operators.joins import found_in, lookup, missing_from
 from stockflow.operators.pairs import count_shared_groups, pairs_across, pairs_in_array, with_sizes
 from stockflow.operators.ranking import top_per_key
 from stockflow.operators.unions import stack
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, supersede
 
 # A basket with more rows than this is a bulk basket.
 ORDINARY_ROWS = 256
@@ -101,13 +101,13 @@ class Baskets:
         """
         pairs = materialize(self.pair_counts(min_count))
         found = [pairs.select(F.array("a", "b").alias("items"), "count")]
-        projected = self._project_on_items(pairs)
+        projected = merged = self._project_on_items(pairs)
         while True:
             open_ended = projected.where(F.size("tail") > 1)
-            projected = materialize(open_ended.groupBy("stem", "tail").agg(*sums("count")))
-            if projected.isEmpty():
+            merged = supersede(merged, open_ended.groupBy("stem", "tail").agg(*sums("count")))
+            if merged.isEmpty():
                 return stack(*found)
-            grown = projected.select("*", F.posexplode("tail").alias("index", "item")).select(
+            grown = merged.select("*", F.posexplode("tail").alias("index", "item")).select(
                 F.array_append("stem", F.col("item")).alias("stem"),
                 F.slice("tail", F.col("index") + 2, F.size("tail")).alias("tail"),
                 "count",

@@ -18,9 +18,9 @@ def monthly_margins(receipts: DataFrame, order_lines: DataFrame, goods: DataFram
     Units that were never delivered, or came without a cost, are counted as ``uncosted_units`` and
     left out of the margin, so that they do not pass for pure profit.
     """
-    pieces = match_sales_to_receipts(ledger.movements(ledger.entries(receipts, order_lines), goods))
-    terms = order_lines.select("order_id", "line_no", "unit_price", *named(month=month_of("ts")))
-    sold = lookup(pieces, terms, ["order_id", "line_no"], "inner")
+    movements = ledger.movements(ledger.entries(receipts, order_lines), goods)
+    dated = movements.withColumn("month", month_of("ts"))
+    sold = match_sales_to_receipts(dated, "month", "unit_price")
     return (
         lookup(sold, goods.select("goods_id", "category"), "goods_id")
         .groupBy("month", "category")

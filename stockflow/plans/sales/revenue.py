@@ -28,6 +28,7 @@ def roll_up_sales(order_lines: DataFrame, goods: DataFrame) -> DataFrame:
     # instead, over rows that are already merged at the finest grain.
     orders = (
         sales.select("month", "category", "order_id")
+        .distinct()
         .cube("month", "category")
         .agg(grain, *named(n_orders=F.count_distinct("order_id")))
     )

@@ -28,21 +28,22 @@ def unit_stretches(movements: DataFrame) -> DataFrame:
     return queued.scan(end=running_sum("qty")).rows.withColumn("start", F.col("end") - F.col("qty"))
 
 
-def match_sales_to_receipts(movements: DataFrame) -> DataFrame:
+def match_sales_to_receipts(movements: DataFrame, *of_sale: str) -> DataFrame:
     """One row per sold line and receipt that share units, with their number and their cost.
 
-    Units sold beyond everything received form one more row, without receipt and cost.
+    Units sold beyond everything received form one more row, without receipt and cost. The columns
+    named in ``of_sale`` are carried along from the sold line.
     """
     is_sale = F.col("kind") == "sale"
     stretches = materialize(
         unit_stretches(movements).select(
-            "goods_id", "kind", "start", "end", "ref_id", "line_no", "unit_cost"
+            "goods_id", "kind", "start", "end", "ref_id", "line_no", "unit_cost", *of_sale
         )
     )
     # A shared piece begins wherever either side begins. It pairs that row with the other side's
     # latest; if both begin together, the first of the two sees a piece of no units.
     paired = Sequences.of(stretches, ["goods_id"], ["start", "kind"]).scan(
-        sale=latest(F.when(is_sale, F.struct("ref_id", "line_no", "end"))),
+        sale=latest(F.when(is_sale, F.struct("ref_id", "line_no", "end", *of_sale))),
         receipt=latest(F.when(~is_sale, F.struct("ref_id", "unit_cost", "end"))),
     )
     shared = paired.rows.select(
@@ -50,12 +51,13 @@ def match_sales_to_receipts(movements: DataFrame) -> DataFrame:
         "goods_id",
         (F.least(or_zero("sale.end"), or_zero("receipt.end")) - F.col("start")).alias("units"),
         "receipt.unit_cost",
+        *[f"sale.{name}" for name in of_sale],
     )
 
     received = stretches.where(~is_sale).groupBy("goods_id").agg(*named(received=F.max("end")))
     beyond = F.col("end") - F.greatest("start", "received")
     uncovered = lookup(stretches.where(is_sale), received, "goods_id").select(
-        *named(order_id="ref_id", units=beyond), "line_no", "goods_id"
+        *named(order_id="ref_id", units=beyond), "line_no", "goods_id", *of_sale
     )
     pieces = stack(shared, uncovered).where(F.col("units") > 0)
     return pieces.withColumn("cost", line_amount("units", "unit_cost")).drop("unit_cost")
