@@ -7,23 +7,26 @@ from pyspark.sql import DataFrame
 
 from stockflow.plans import cycle
 from stockflow.plans.catalogue import prices, updates
-from stockflow.plans.clients import duplicates, registration, value
+from stockflow.plans.clients import duplicates, erasure, registration, value
 from stockflow.plans.load import daily, peaks, state, workload
 from stockflow.plans.models import anomalies, forecasts, recommendations, volumes
 from stockflow.plans.models import clients as client_models
-from stockflow.plans.orders import allocation, booking, review
+from stockflow.plans.orders import allocation, booking, carts, invoices, review
 from stockflow.plans.sales import affinity, demand, estimates, margins, revenue
 from stockflow.plans.stock import (
     average_cost,
     balances,
+    bays,
+    closing,
     counts,
     deliveries,
     fifo,
     history,
     ledger,
     refusals,
+    restocking,
 )
-from stockflow.plans.tables import integrity, loading, monthly, sql_access
+from stockflow.plans.tables import compaction, integrity, loading, monthly, sql_access
 from stockflow.streaming import cross_dock, sessions, top_goods
 from stockflow.streaming import clients as client_stream
 from stockflow.streaming import load as load_streams
@@ -37,6 +40,7 @@ _ALL: list[Job] = [
     integrity.check_integrity,
     loading.load_tables,
     monthly.write_table,
+    compaction.compact_tables,
     sql_access.register_functions,
     duplicates.merge_duplicate_clients,
     duplicates.near_duplicate_names,
@@ -44,6 +48,7 @@ _ALL: list[Job] = [
     registration.new_clients,
     registration.assign_ids,
     registration.add_clients,
+    erasure.erase_dormant_clients,
     value.client_value_scores,
     value.client_cohorts,
     allocation.allocate_stock,
@@ -51,6 +56,8 @@ _ALL: list[Job] = [
     booking.validate_orders,
     booking.price_lines,
     booking.create_orders,
+    carts.plan_picking_carts,
+    invoices.export_invoices,
     review.double_submitted_orders,
     review.resubmitted_order_changes,
     prices.price_history,
@@ -72,6 +79,9 @@ _ALL: list[Job] = [
     history.stock_turnover,
     ledger.stock_movements,
     refusals.gate_lines_on_stock,
+    closing.close_year,
+    bays.assign_bays,
+    restocking.simulate_restocking,
     daily.daily_load,
     daily.utilisation,
     daily.physical_load,

@@ -1,6 +1,7 @@
 """Slow and obvious versions of the jobs that SQL does not state well."""
 
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from fractions import Fraction
 from itertools import combinations
 
@@ -119,3 +120,23 @@ def similar_goods(folder):
         for similarity in [Fraction(len(buyers[a] & buyers[b]), len(buyers[a] | buyers[b]))]
         if similarity >= Fraction(2, 5)
     ]
+
+
+def simulate_restocking(folder):
+    sales = "SELECT goods_id, ts::DATE, sum(qty) FROM order_lines WHERE qty > 0 GROUP BY ALL"
+    demand = Counter({(item, day): units for item, day, units in query(folder, sales)})
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(366)]
+    totals = {(cover, day): [0] * 5 for cover in (21, 35, 56) for day in days}
+    for item, volume in query(folder, "SELECT goods_id, coalesce(unit_volume, 0) FROM goods"):
+        for cover, day in totals:
+            recent = sum(demand[item, day - timedelta(n)] for n in range(1, 92))
+            target, wanted = (cover * recent + 90) // 91, demand[item, day]
+            if day == days[0]:
+                stock, purchases = target, {}
+            stock += purchases.pop(day - timedelta(14), 0)
+            purchases[day] = max(target - stock - sum(purchases.values()), 0) * (day.weekday() == 0)
+            served = min(stock, wanted)
+            stock -= served
+            own = purchases[day], served, wanted - served, stock, stock * volume
+            totals[cover, day] = list(map(sum, zip(totals[cover, day], own)))
+    return [(*key, *figures) for key, figures in totals.items()]

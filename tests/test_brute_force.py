@@ -17,6 +17,7 @@ from tests.support.tables import assert_same_rows
         "gate_orders_on_stock",
         "gate_lines_on_stock",
         "frequent_baskets",
+        "simulate_restocking",
     ],
 )
 def test_job_matches_brute_force(spark, request, job, tables):

@@ -13,16 +13,28 @@ DEFINITIONS = {name: name for name in JOBS if name in definition_names()} | {
     "stream_store_state": "store_state",
     "register_functions": "load_and_revenue",
 }
-DUCKDB_TYPES = {"string": "varchar", "int": "integer", "timestamp_ntz": "timestamp"}
+DUCKDB_TYPES = {
+    "string": "varchar",
+    "array<string>": "varchar[]",
+    "int": "integer",
+    "timestamp_ntz": "timestamp",
+}
+# Every run also compares these under production settings and on empty tables.
+CORE = {"add_clients", "create_orders", "update_store", "stock_as_of", "stream_store_state"}
+CASES = [
+    (job, tables) if tables == "awkward" or job in CORE else slow(job, tables)
+    for job in DEFINITIONS
+    for tables in ("awkward", "small", "empty")
+]
 
 
-@pytest.fixture(params=["awkward", slow("small"), slow("empty")])
+@pytest.fixture
 def folder(spark, request):
     with session_settings(spark, AS_IN_PRODUCTION if request.param == "small" else {}):
         yield request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("job", DEFINITIONS)
+@pytest.mark.parametrize(("job", "folder"), CASES, indirect=["folder"])
 def test_job_matches_its_definition(spark, capsys, job, folder):
     result = JOBS[job](spark, folder)
     with database(folder) as connection:
@@ -40,5 +52,5 @@ def test_job_matches_its_definition(spark, capsys, job, folder):
 @pytest.mark.slow
 @pytest.mark.parametrize("job", [name for name in JOBS if name not in DEFINITIONS])
 def test_other_jobs_accept_empty_tables(spark, empty, job):
-    fixed_rows = {"approx_arrival_delays": 5, "forecast_load": 6 * 28}
+    fixed_rows = dict(approx_arrival_delays=5, forecast_load=6 * 28, simulate_restocking=3 * 366)
     assert len(JOBS[job](spark, empty).collect()) == fixed_rows.get(job, 0)
