@@ -56,7 +56,7 @@ def test_windows_score_each_token_once(overlap):
 
 
 def test_the_chances_of_all_tokens_add_up_to_one(model, batch):
-    guesses = [batch._replace(targets=np.full_like(batch.targets, token)) for token in range(TOKENS)]
+    guesses = [batch._replace(targets=np.full_like(batch.targets, n)) for n in range(TOKENS)]
     total = sum(np.exp(model.log_probabilities(guess)) for guess in guesses)
     assert total[batch.scored] == pytest.approx(1)
 

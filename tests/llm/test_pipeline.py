@@ -31,7 +31,7 @@ def test_planted_cases_leave_at_their_stage(spark, medium, corpus, ids_of):
             assert docs.schema == DOCUMENTS.schema
             assert all(row.n_chars == len(row.text) for row in docs.collect())
     assert kept == [[1, 3, 4, 5, 6, 7], [1, 3, 5, 6, 7], [1, 3, 5, 7], [1, 3, 5], [1, 3, 5]]
-    assert unpacked(docs.collect()) == {n: ids_of(text) + [2] for n, text in {1: a, 3: b, 5: c}.items()}
+    assert unpacked(docs.collect()) == {1: ids_of(a) + [2], 3: ids_of(b) + [2], 5: ids_of(c) + [2]}
 
 
 @pytest.mark.parametrize("name", dict(STAGES))

@@ -43,7 +43,8 @@ def test_a_conjunction_is_learned_and_compiled(spark):
 
 def test_statistics_worked_out_by_hand(spark):
     docs = frame(spark, [(1, "go"), (2, "go go go go\nNOW!! 42, fine"), (3, None)], 1)
-    _, (_, measured), (_, of_null) = collected(docs.select("doc_id", text_statistics(F.col("text"))))
+    rows = collected(docs.select("doc_id", text_statistics(F.col("text"))))
+    _, measured, of_null = (statistics for _, statistics in rows)
     assert measured.asDict() == {
         "words": 7,
         "word_bytes": 20 / 7,
@@ -66,7 +67,8 @@ def test_odd_rows_and_labels(spark):
     rows = [(n, (" " if n % 2 else "!! ").join(invented(n, 30))) for n in range(60)]
     marks = [(n, n % 2) for n in range(40)] + [(1, 1), (2, None), (None, 0), (999, 1), (-7, 0)]
     docs = frame(spark, [*rows, *ODD_ROWS, (100, "long " * 300_000)])
-    classifier = train_classifier(docs, spark.createDataFrame(marks, "doc_id long, quality int"), 30)
+    labels = spark.createDataFrame(marks, "doc_id long, quality int")
+    classifier = train_classifier(docs, labels, max_examples=30)
     scores = docs.select("doc_id", quality_score(classifier, F.col("text"))).collect()
     assert len(scores) == docs.count() and all(0 <= score <= 1 for _, score in scores)
     assert all(round(score) == n % 2 for n, score in scores if n in range(40, 60))
@@ -84,7 +86,8 @@ def test_labels_that_teach_nothing_and_no_documents(spark, marks, score):
 def test_held_out_labels_are_predicted(spark, production, large):
     scores = quality_classifier(spark, large)
     assert scores.count() == spark.read.parquet(f"{large}/documents.parquet").count()
-    held_out = scores.where("held_out").join(spark.read.parquet(f"{large}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{large}/labels.parquet")
+    held_out = scores.where("held_out").join(labels, "doc_id")
     shares = dict(held_out.groupBy("quality").avg("predicted").collect())
     assert shares[1] > 0.99 and shares[0] < 0.05
 

@@ -64,7 +64,8 @@ def test_a_batch_counts_once_whatever_happens(spark, output, vocabulary):
 
 def test_odd_rows_and_two_tokenizer_versions(spark, output, vocabulary):
     rows = [(None, "no id"), (1, "a"), (1, "b b"), (1, "b b"), (2, "gone"), (3, "so " * 200_000)]
-    batch = changes(spark, *[(*row, "web", "en", None) for row in rows], (2, None, None, None, True))
+    delete = (2, None, None, None, True)
+    batch = changes(spark, *[(*row, "web", "en", None) for row in rows], delete)
     other = Vocabulary.load(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ledger = TokenLedger(TableStore(spark, output))
     for each in (vocabulary, other):
