@@ -81,10 +81,10 @@ def quality_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
 def token_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
-    """Insert or revise the documents in the ledger in ``output_dir``, and return its totals."""
+    """Bring the ledger in ``output_dir`` up to date with the documents, and return its totals."""
     ledger = TokenLedger(TableStore(spark, output_dir))
     batch = batch_name(spark, "token_counts", input_dir, DOCUMENTS)
-    ledger.apply(batch, read_table(spark, input_dir, DOCUMENTS), Vocabulary.load(spark, tokenizer))
+    ledger.sync(batch, read_table(spark, input_dir, DOCUMENTS), Vocabulary.load(spark, tokenizer))
     return ledger.totals()
 
 

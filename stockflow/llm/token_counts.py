@@ -17,7 +17,8 @@ from stockflow.functions.columns import named, sums
 from stockflow.llm.corpus import one_per_id
 from stockflow.llm.subwords import Vocabulary
 from stockflow.llm.tasks import Columns, map_chunks
-from stockflow.operators.joins import found_in
+from stockflow.operators.joins import found_in, missing_from
+from stockflow.operators.unions import stack
 from stockflow.sources.schemas import LONG, STRING, Table, schema
 from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore, append, replace
@@ -80,6 +81,13 @@ class TokenLedger:
         deltas = materialize(_net(counted.unionByName(taken_back), ["doc_id", *GROUP]))
         self.store.commit(name, append(JOURNAL, deltas), append(TOTALS, _net(deltas, GROUP)))
 
+    def sync(self, batch: str, docs: DataFrame, vocabulary: Vocabulary) -> None:
+        """Apply a whole corpus as a batch: its documents are counted and all others deleted."""
+        counted = self.store.read(JOURNAL).where(F.col("tokenizer") == vocabulary.version)
+        gone = missing_from(counted.select("doc_id").distinct(), docs, "doc_id")
+        present = docs.select("doc_id", "text", "source", "lang")
+        self.apply(batch, stack(present, gone.withColumn("deleted", F.lit(True))), vocabulary)
+
     def totals(self) -> DataFrame:
         """``n_docs``, ``n_tokens`` and ``n_bytes`` of every group that has documents."""
         return _net(self.store.read(TOTALS), GROUP)

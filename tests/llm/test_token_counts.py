@@ -76,6 +76,8 @@ def test_odd_rows_and_two_tokenizer_versions(spark, output, vocabulary):
     ]
 
 
-def test_the_whole_corpus(spark, production, medium, vocabulary, ids_of):
-    docs = spark.read.parquet(f"{medium}/documents.parquet").select("text", "source", "lang")
-    assert_same_rows(token_counts(spark, medium), recount(docs.collect(), vocabulary, ids_of))
+def test_one_whole_corpus_after_another(spark, medium, small, output, vocabulary, ids_of):
+    for folder in (medium, small):
+        docs = spark.read.parquet(f"{folder}/documents.parquet").select("text", "source", "lang")
+        expected = recount(docs.collect(), vocabulary, ids_of)
+        assert_same_rows(token_counts(spark, folder, output), expected)
