@@ -21,8 +21,8 @@ from stockflow.sources.scratch import materialize, release, supersede
 from stockflow.sources.tables import read_tables
 
 QUEUE = ["ts", "order_id"]
-# Parallel passes go on as long as each settles at least this share of the open lines.
-MIN_PROGRESS = 0.25
+# Parallel passes go on as long as each settles this share of the lines that were open at first.
+MIN_PROGRESS = 0.02
 
 
 def demand_lines(requests: DataFrame) -> DataFrame:
@@ -100,12 +100,13 @@ def _accepted_orders(needs: DataFrame, progress: float) -> DataFrame:
     """
     accepted, lines = [], materialize(_still_possible(needs))
     n_open, is_paying = lines.count(), True
+    worthwhile = progress * n_open
     while n_open and is_paying:
         accepted.append(materialize(_all_fit(lines, "order_id").where("fits").drop("fits")))
         others = _deduct(lines, accepted[-1]).where(~F.col("accepted")).drop("accepted")
         lines = supersede(lines, _still_possible(others))
         before, n_open = n_open, lines.count()
-        is_paying = before - n_open >= progress * before
+        is_paying = before - n_open >= worthwhile
     rest = lines.select("order_id").distinct()
     if n_open:
         rest = missing_from(rest, _refused_in_turn(lines), "order_id")
