@@ -9,7 +9,7 @@ from stockflow.functions.columns import named
 from stockflow.functions.dates import day_of
 from stockflow.operators.joins import found_in, lookup, mark_found
 from stockflow.operators.unions import stack
-from stockflow.plans.clients.registration import REGISTER, open_register
+from stockflow.plans.clients.registration import NAMES, REGISTER, open_register
 from stockflow.plans.tables.compaction import clean_up
 from stockflow.sources.schemas import (
     LONG,
@@ -50,8 +50,11 @@ def erase_clients(store: TableStore, batch: str, clients: DataFrame) -> None:
     erased = F.col("erased")
     details = {name: F.when(erased, blank).otherwise(F.col(name)) for name, blank in BLANKS.items()}
     log = store.append_unseen(ERASED_CLIENTS, found_in(clients, register, "client_id"))
-    store.commit(batch, replace(REGISTER, marked.withColumns(details)), log)
-    clean_up(store, REGISTER)
+    # The stream of requests builds its index of names again from the new register.
+    no_names = replace(NAMES.table, NAMES.read(store).limit(0))
+    store.commit(batch, replace(REGISTER, marked.withColumns(details)), no_names, log)
+    for table in (REGISTER, NAMES.table):
+        clean_up(store, table)
 
 
 def erase_dormant_clients(

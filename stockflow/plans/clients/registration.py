@@ -9,13 +9,16 @@ from stockflow.functions.columns import first_match, named, or_zero
 from stockflow.functions.text import digits, text_key
 from stockflow.operators.ranking import first_per_key
 from stockflow.operators.sequences import Sequences, running_count
-from stockflow.sources.schemas import CLIENT_REQUESTS, LONG, PERSONS
+from stockflow.sources.journals import Journal
+from stockflow.sources.schemas import CLIENT_REQUESTS, LONG, PERSONS, STRING, Table, schema
 from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore, append
 from stockflow.sources.tables import batch_name, read_table, read_tables, seed
 
 # The stored register also says which request a client came from; null for those it began with.
 REGISTER = PERSONS.extended(request_id=LONG)
+# Where a stream looks up the registered names.
+NAMES = Journal(Table("client_names", schema(name_hash=LONG, name=STRING), sorted_by="name_hash"))
 
 # The columns that may identify a person, each with the name of its key and how that is derived.
 # A missing phone number or address is a value like any other.

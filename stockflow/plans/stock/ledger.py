@@ -2,8 +2,10 @@
 
 A receipt adds its quantity and a booked order line removes its quantity. Such a row is a
 *movement* if it has a time, a positive quantity and an item that is in the catalogue. Receipts
-that were sent twice count once, and a row whose volume would not fit a bigint is a slip that does
-not count. Stock starts at 0 and may become negative.
+that were sent twice count once. Stock starts at 0 and may become negative.
+
+A row whose volume would not fit a bigint is a slip. ``movements`` leaves it out, and reports that
+sum an item's units before they look up its volume show that volume as null.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,19 +76,16 @@ def units_out() -> Column:
 
 
 def volume_of(units: str) -> Column:
-    """The room that a number of units takes; goods of unknown volume take none."""
-    return F.col(units) * or_zero("unit_volume")
-
-
-def _volume_delta() -> Column:
-    return F.try_multiply("units_delta", or_zero("unit_volume"))
+    """The room that a number of units takes: none if it is unknown, null if it overflows."""
+    return F.try_multiply(units, or_zero("unit_volume"))
 
 
 def movements(ledger_entries: DataFrame, goods: DataFrame) -> DataFrame:
     """The entries that count, with the item's ``unit_volume`` and the signed ``volume_delta``."""
     volumes = goods.select("goods_id", "unit_volume")
     counted = lookup(ledger_entries.where(is_complete()), volumes, "goods_id", "inner")
-    return counted.withColumn("volume_delta", _volume_delta()).where(F.isnotnull("volume_delta"))
+    measured = counted.withColumn("volume_delta", volume_of("units_delta"))
+    return measured.where(F.isnotnull("volume_delta"))
 
 
 def screen(rows: DataFrame, goods: DataFrame, **further_reasons: Column) -> DataFrame:
@@ -104,7 +103,7 @@ def screen(rows: DataFrame, goods: DataFrame, **further_reasons: Column) -> Data
 def rejected_entries(receipts: DataFrame, order_lines: DataFrame, goods: DataFrame) -> DataFrame:
     """The distinct entries that are not movements, with the reason."""
     unchecked = stack(receipt_entries(receipts), sale_entries(order_lines))
-    screened = screen(unchecked, goods, volume_overflow=F.isnull(_volume_delta()))
+    screened = screen(unchecked, goods, volume_overflow=F.isnull(volume_of("units_delta")))
     return screened.where(F.isnotnull("reject_reason")).distinct()
 
 

@@ -17,8 +17,8 @@ _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="stockflow-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="stockflow-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.split("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_folder()
+    return _local_folder().name
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from stockflow.functions.text import text_key
 from stockflow.operators.unions import stack
 from stockflow.plans.clients import registration
-from stockflow.plans.clients.registration import BY_QUEUE, REGISTER, open_register
-from stockflow.sources.journals import Journal, around
+from stockflow.plans.clients.registration import BY_QUEUE, NAMES, REGISTER, open_register
+from stockflow.sources.journals import around
 from stockflow.sources.replay import Replay
-from stockflow.sources.schemas import CLIENT_REQUESTS, LONG, PERSONS, STRING, Table, schema
+from stockflow.sources.schemas import CLIENT_REQUESTS, LONG, PERSONS, Table, schema
 from stockflow.sources.scratch import materialize
 from stockflow.sources.store import TableStore, Write, append, replace
 from stockflow.sources.tables import read_table
@@ -18,7 +18,6 @@ from stockflow.streaming.sink import start_into_store
 
 JOB = "client_intake"
 
-NAMES = Journal(Table("client_names", schema(name_hash=LONG, name=STRING), sorted_by="name_hash"))
 HIGHEST_ID = Table("highest_client_id", schema(client_id=LONG))
 _QUARANTINE = CLIENT_REQUESTS.quarantine
 REJECTED = Table(_QUARANTINE.name, _QUARANTINE.schema, sorted_by="request_id")
