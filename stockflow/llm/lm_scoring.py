@@ -116,7 +116,8 @@ def _train_round(
 
     def learn(tables: Iterator[pa.Table]) -> np.ndarray:
         start, rates = shared.value
-        own = replace(start, weights=start.weights.copy())
+        # With the unpickled copy of the dtype, NumPy's ``add.at`` would be fifteen times slower.
+        own = replace(start, weights=start.weights.view(np.float32).copy())
         seen = _descend(own, tables, rate, rates)
         return np.append(own.weights - start.weights, 1.0) * seen
 
