@@ -50,9 +50,11 @@ def erase_clients(store: TableStore, batch: str, clients: DataFrame) -> None:
     erased = F.col("erased")
     details = {name: F.when(erased, blank).otherwise(F.col(name)) for name, blank in BLANKS.items()}
     log = store.append_unseen(ERASED_CLIENTS, found_in(clients, register, "client_id"))
+    writes = [replace(REGISTER, marked.withColumns(details)), log]
     # The stream of requests builds its index of names again from the new register.
-    no_names = replace(NAMES.table, NAMES.read(store).limit(0))
-    store.commit(batch, replace(REGISTER, marked.withColumns(details)), no_names, log)
+    if store.has_table(NAMES.table):
+        writes.append(replace(NAMES.table, NAMES.read(store).limit(0)))
+    store.commit(batch, *writes)
     for table in (REGISTER, NAMES.table):
         clean_up(store, table)
 
