@@ -8,6 +8,7 @@ from stockflow.functions.text import text_key
 from stockflow.operators.unions import stack
 from stockflow.plans.clients import registration
 from stockflow.plans.clients.registration import BY_QUEUE, NAMES, REGISTER, open_register
+from stockflow.session import concurrently
 from stockflow.sources.journals import around
 from stockflow.sources.replay import Replay
 from stockflow.sources.schemas import CLIENT_REQUESTS, LONG, PERSONS, Table, schema
@@ -27,6 +28,17 @@ def _names(people: DataFrame) -> DataFrame:
     return people.select(F.xxhash64(text_key("name")).alias("name_hash"), "name")
 
 
+def _known_names(store: TableStore, requests: DataFrame) -> DataFrame:
+    return NAMES.read(store, near=_names(requests))
+
+
+def _new_rejections(store: TableStore, requests: DataFrame) -> DataFrame:
+    rejected = registration.rejected_requests(requests)
+    if not store.has_table(REJECTED):
+        return rejected.distinct()
+    return rejected.subtract(store.read(REJECTED).where(around(rejected, "request_id")))
+
+
 def start_client_intake(
     requests: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
@@ -39,16 +51,17 @@ def start_client_intake(
     def writes_for(batch: DataFrame) -> list[Write]:
         of_others = store.batches_after(REGISTER, HIGHEST_ID)
         unindexed = store.written_by(REGISTER, *of_others, live=True)
-        known = stack(NAMES.read(store, near=_names(batch)), store.read(HIGHEST_ID), unindexed)
-        newcomers = registration.first_requests(batch, known, order=BY_QUEUE)
-        added = materialize(registration.number_clients(newcomers, known, BY_QUEUE))
-        highest = stack(added, store.read(HIGHEST_ID), unindexed).agg(F.max("client_id"))
-        filed = store.read(REJECTED).where(around(batch, "request_id"))
+        ids = stack(store.read(HIGHEST_ID), unindexed)
+        names, rejected = concurrently(
+            store.spark, lambda look_up: look_up(store, batch), [_known_names, _new_rejections]
+        )
+        newcomers = registration.first_requests(batch, stack(names, unindexed), order=BY_QUEUE)
+        added = registration.number_clients(newcomers, ids, BY_QUEUE)
         return [
             append(REGISTER, added),
             NAMES.add(store, _names(stack(added, unindexed))),
-            replace(HIGHEST_ID, highest.toDF("client_id")),
-            append(REJECTED, registration.rejected_requests(batch).subtract(filed)),
+            replace(HIGHEST_ID, stack(added, ids).agg(F.max("client_id").alias("client_id"))),
+            append(REJECTED, rejected),
         ]
 
     return start_into_store(requests, store, JOB, writes_for, every)
