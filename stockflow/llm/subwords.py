@@ -93,7 +93,9 @@ class _Encoder:
         lowered = raw.tobytes().lower()
         if any(word in lowered for word in self.special_words):
             return Words.of(texts)
-        data = np.frombuffer(lowered, np.uint8)
+        # Case matters before what may be a combining mark: j composes with a caron, but J does not.
+        data, marked = np.frombuffer(lowered, np.uint8).copy(), np.flatnonzero(raw[1:] >= 0xCC)
+        data[marked] = raw[marked]
         is_letter, is_mark = data - ord("a") < 26, data - ord("!") <= ord("/") - ord("!")
         cuts = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
         spaced = np.insert(data, cuts, ord(" "))

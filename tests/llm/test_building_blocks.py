@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -40,6 +40,7 @@ def test_windows_have_equal_hashes_just_if_they_have_equal_words(texts, width):
 
 @REPEATABLE
 @given(TEXTS)
+@example(["J\u030c j\u030c W\u030a"])
 def test_remembered_words_give_the_tokenizers_own_ids(vocabulary, ids_of, texts):
     ids, bounds = vocabulary.encode(pa.array(texts, pa.string()), end=2)
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [ids_of(t) + [2] for t in texts]
