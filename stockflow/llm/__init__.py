@@ -1,5 +1,5 @@
 """Operators that prepare a text corpus for training language models.
 
 Nothing else in the library depends on this package. ``queries`` applies each operator to a folder
-of tables; ``corpus`` states what all of them take a document to be.
+of tables; ``corpus`` declares those tables and states what a document is.
 """

@@ -1,4 +1,4 @@
-"""What the operators take a document to be.
+"""What the operators that compare, count or pack documents take a document to be.
 
 A document is identified by ``doc_id``. A row without one cannot be referred to and is left out.
 Rows that share an id are one document: the greatest of them, compared column by column with
