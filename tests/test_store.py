@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockflow.sources.files import Location
-from stockflow.sources.journals import Journal, latest
+from stockflow.sources.journals import Journal, latest, netted
 from stockflow.sources.schemas import GOODS, LONG, STOCK_PROBES, TIME, Table, by_month, schema
 from stockflow.sources.scratch import materialize, scratch_scope, shared_folder, supersede
 from stockflow.sources.store import TableStore, append, replace, replace_partitions
@@ -65,6 +65,17 @@ def test_a_journal_keeps_the_latest_row_of_each_key_in_few_files(spark, output,
     assert len({Path(file).parent for file in journal.read(store).inputFiles()}) == 3
 
 
+def test_merging_a_journal_keeps_what_cancels_older_rows(spark, output):
+    journal = Journal(Table("signed", schema(id=LONG, sign=LONG), sorted_by="id"), netted("sign"))
+    store = TableStore(spark, output)
+    with patch("stockflow.sources.journals.MERGE_EVERY", 2):
+        for number, change in enumerate([(1, 1), (2, 1), (3, 1), (3, -1), (1, -1), (4, 1)]):
+            changes = spark.createDataFrame([change], journal.table.schema)
+            store.commit(str(number), journal.add(store, changes))
+    assert collected(store.read(journal.table)) == [(1, -1), (1, 1), (2, 1), (4, 1)]
+    assert ids(journal.read(store)) == [2, 4]
+
+
 def test_a_month_filter_skips_folders(spark, output, rows, capsys):
     store = TableStore(spark, output)
     store.commit("create", append(MONTHLY, rows(n1="01-31", n2="02-01", n3=None)))
