@@ -33,6 +33,10 @@ from stockflow.sources.scratch import materialize, supersede
 _PROFILE = 61
 # Added to every token's count, so that unseen ones stay possible.
 _SMOOTHING = 0.1
+# Bounds on each component of one token's gradient and of an embedding, so that no text and no
+# learning rate can make the weights overflow.
+_MAX_GRADIENT = 1
+_MAX_EMBEDDING = 4
 
 
 @dataclass(frozen=True)
@@ -90,7 +94,7 @@ def _descend(
 ) -> int:
     """Train a model in place and return the number of tokens seen.
 
-    The small layers use RMSprop. Embeddings take plain steps, which only touch the tokens at hand.
+    The small layers use RMSprop. Embeddings take clipped steps that only touch the tokens at hand.
     """
     embedding, others = np.split(model.weights, [len(token_rates) * model.width])
     cells = np.arange(len(embedding)).reshape(-1, model.width)
@@ -101,10 +105,12 @@ def _descend(
         seen += len(ids)
         for updates, batch in enumerate(windows(ids, bounds, model.context, 0, True), updates + 1):
             by_embedded, by_others = model.gradients(batch)
+            by_embedded.clip(-_MAX_GRADIENT, _MAX_GRADIENT, out=by_embedded)
             by_embedded *= steps.take(batch.inputs, axis=0)
             np.add.at(embedding, cells.take(batch.inputs, axis=0).ravel(), by_embedded.ravel())
             squares += (by_others**2 - squares) / min(updates, 50)
             others -= rate * by_others / (np.sqrt(squares) + 1e-6)
+        embedding.clip(-_MAX_EMBEDDING, _MAX_EMBEDDING, out=embedding)
     return seen
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.llm.attention import AttentionModel, windows
-from stockflow.llm.lm_scoring import attention_scores, unigram_scores
+from stockflow.llm.lm_scoring import Training, attention_scores, unigram_scores
 from stockflow.llm.queries import lm_scoring
 from tests.llm.support import ODD_ROWS, by_id, frame, invented, lower_words
 from tests.support.tables import assert_same_rows, collected
@@ -90,6 +90,13 @@ def test_attention_learns_what_the_last_token_cannot_tell(spark, vocabulary):
     assert regular > broken + 2
 
 
+def test_steps_that_are_far_too_long_still_give_finite_scores(spark, vocabulary, corpus):
+    docs = frame(spark, [*corpus.items(), (-1, "so " * 200_000)], 1)
+    reckless = Training(rounds=1, learning_rate=1.0)
+    scores = collected(attention_scores(docs, F.lit(True), vocabulary, reckless), "score")
+    assert all(-np.inf < score < 0 for (score,) in scores)
+
+
 def test_odd_rows_and_held_out_texts_that_change_nothing(spark, vocabulary, ids_of):
     def scores(held_out_text):
         docs = frame(spark, [*ODD_ROWS, (5, held_out_text)], 1)
