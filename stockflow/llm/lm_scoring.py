@@ -3,15 +3,17 @@
 The corpus is tokenized once. One pass counts all training tokens, and from those counts tokens that
 follow alike are put in one class. The attention model then sees every training token once: in each
 of a few rounds every partition descends from the shared weights on its part of the round's
-documents, and the results are averaged (local SGD). A last pass scores all documents.
+documents, and the results are averaged (local SGD). Another pass counts all pairs of training
+tokens, which divide a class's chance among its members, and a last one scores all documents.
 
-Only the model and the counts reach the driver, and the vocabulary fixes the size of both. A task
-that is lost is simply run again from the weights of its round.
+Only the model and the counts are collected and broadcast, and the vocabulary and ``Training`` fix
+their sizes. A task that is lost is simply run again from the weights of its round.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import log, log10
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from stockflow.llm.corpus import documents
 from stockflow.llm.shards import Entries, Shards, summed
 from stockflow.llm.subwords import Vocabulary
 from stockflow.llm.tasks import Columns, chunks, map_chunks, sum_partitions
+from stockflow.llm.token_pairs import TokenGroups
 from stockflow.llm.words import Words
 from stockflow.sources.scratch import materialize, supersede
 
@@ -46,11 +49,18 @@ class Training:
     width: int = 8
     context: int = 16
     classes: int = 16
+    groups: int = 128  # per class; pairs are counted in (classes * groups) ** 2 cells
     overlap: int = 4  # the tokens of context that a scoring window repeats from the one before
     rounds: int = 3
     learning_rate: float = 0.02
 
 
+class _LanguageModel(NamedTuple):
+    attention: AttentionModel
+    groups: TokenGroups
+    log_lifts: np.ndarray
+
+
 def _id_type(vocabulary_size: int) -> str:
     return "<u2" if vocabulary_size <= 1 << 16 else "<u4"
 
@@ -79,6 +89,19 @@ def _profiles(tokens: DataFrame, size: int) -> np.ndarray:
     return sum_partitions(tokens.select("ids"), count, size * _PROFILE).reshape(size, _PROFILE)
 
 
+def _pair_counts(tokens: DataFrame, groups: TokenGroups) -> np.ndarray:
+    """How often a token of each group follows one of each group."""
+
+    def count(tables: Iterator[pa.Table]) -> np.ndarray:
+        counts = np.zeros(groups.n_cells, np.int64)
+        for table in tables:
+            ids, _ = from_binary(table["ids"], _id_type(len(groups.of_token)))
+            np.add.at(counts, groups.cells(ids), 1)
+        return counts
+
+    return sum_partitions(tokens.select("ids"), count, groups.n_cells)
+
+
 def token_classes(profiles: np.ndarray, classes: int, passes: int = 20) -> np.ndarray:
     """Cluster tokens by the likelihood of their profiles, starting from the most frequent."""
     centres = profiles[np.argsort(-profiles.sum(axis=1), kind="stable")[:classes]]
@@ -132,7 +155,7 @@ def _train_round(
     return replace(model, weights=model.weights + np.float32(total[:-1] / max(total[-1], 1)))
 
 
-def _train(tokens: DataFrame, size: int, training: Training) -> AttentionModel:
+def _train(tokens: DataFrame, size: int, training: Training) -> _LanguageModel:
     profiles = _profiles(tokens, size)
     counts, classes = profiles.sum(axis=1) + _SMOOTHING, token_classes(profiles, training.classes)
     model = AttentionModel.untrained(counts, classes, training.width, training.context)
@@ -141,18 +164,19 @@ def _train(tokens: DataFrame, size: int, training: Training) -> AttentionModel:
     for number in range(training.rounds):
         part = tokens.where(F.pmod(F.xxhash64("doc_id"), F.lit(training.rounds)) == number)
         model = _train_round(model, part, training.learning_rate / (1 + number), token_rates)
-    return model
+    groups = TokenGroups.deal(counts, classes, training.groups)
+    return _LanguageModel(model, groups, groups.log_lifts(_pair_counts(tokens, groups)))
 
 
-def _score(tokens: DataFrame, model: AttentionModel, overlap: int) -> DataFrame:
+def _score(tokens: DataFrame, model: _LanguageModel, overlap: int) -> DataFrame:
     shared = tokens.sparkSession.sparkContext.broadcast(model)
 
     def score(chunk: pa.Table) -> Columns:
-        model = shared.value
-        ids, bounds = from_binary(chunk["ids"], _id_type(len(model.classes)))
-        sums = np.zeros(chunk.num_rows)
-        for batch in windows(ids, bounds, model.context, overlap):
-            np.add.at(sums, batch.documents, model.log_probabilities(batch).sum(axis=1))
+        attention, groups, log_lifts = shared.value
+        ids, bounds = from_binary(chunk["ids"], _id_type(len(attention.classes)))
+        sums = np.add.reduceat(log_lifts.take(groups.cells(ids)), bounds[:-1], dtype=np.float64)
+        for batch in windows(ids, bounds, attention.context, overlap):
+            np.add.at(sums, batch.documents, attention.log_probabilities(batch).sum(axis=1))
         return chunk["doc_id"], sums / log(10), np.diff(bounds)
 
     return map_chunks(tokens, score, "doc_id bigint, score double, n_subwords bigint")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stockflow.llm.attention import AttentionModel, windows
 from stockflow.llm.lm_scoring import Training, attention_scores, unigram_scores
 from stockflow.llm.queries import lm_scoring
+from stockflow.llm.token_pairs import TokenGroups
 from tests.llm.support import ODD_ROWS, by_id, frame, invented, lower_words
 from tests.support.tables import assert_same_rows, collected
 
@@ -61,6 +62,19 @@ def test_the_chances_of_all_tokens_add_up_to_one(model, batch):
     assert total[batch.scored] == pytest.approx(1)
 
 
+@pytest.mark.parametrize("per_class", [1, 2, 5])
+def test_pair_counts_only_move_chances_within_a_class(model, per_class):
+    groups = TokenGroups.deal(np.arange(1.0, TOKENS + 1), model.classes, per_class)
+    seen = groups.cells(np.array([0, 4] * 20 + [1, 3, 6, 0, 7]))
+    log_lifts = groups.log_lifts(np.bincount(seen, minlength=groups.n_cells))
+    every_pair = np.array(list(np.ndindex(TOKENS, TOKENS))).ravel()
+    lifts = np.exp(log_lifts[groups.cells(every_pair)[1::2]]).reshape(TOKENS, TOKENS)
+    for shares in lifts * np.exp(model.log_shares):
+        assert np.bincount(model.classes, shares) == pytest.approx(1, abs=1e-5)
+    assert lifts[8] == pytest.approx(1)
+    assert per_class == 1 or lifts[0, 4] > 1 > lifts[0, 1]
+
+
 def test_a_token_depends_on_those_before_it_and_on_no_later_one(model, batch):
     inputs = batch.inputs.copy()
     inputs[:, 3] = (inputs[:, 3] + 1) % TOKENS
@@ -138,4 +152,10 @@ def test_the_whole_corpus(spark, production, medium, corpus, ids_of):
     assert set(held_out) == set(corpus) - training
     subwords = {doc_id: [*ids_of(text), None] for doc_id, text in corpus.items()}
     by_counts = sum(row[-1] for row in add_one_scores(subwords, training) if row[0] in held_out)
-    assert sum(held_out.values()) > 0.92 * by_counts
+    assert sum(held_out.values()) > 0.8 * by_counts
+
+
+def test_held_out_texts_are_likelier_than_by_word_counts(spark, production, large):
+    held_out = lm_scoring(spark, large).where("held_out")
+    by_model, by_words = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert by_model > by_words
