@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import named, or_zero, sums
 from stockflow.functions.sets import set_fingerprint
 from stockflow.operators.joins import found_in, lookup, missing_from
-from stockflow.operators.pairs import count_shared_groups, pairs_across, pairs_in_array, with_sizes
+from stockflow.operators.pairs import (
+    count_shared_groups,
+    pairs_across,
+    pairs_in_array,
+    tiled_join,
+    with_sizes,
+)
 from stockflow.operators.ranking import top_per_key
 from stockflow.operators.unions import stack
 from stockflow.sources.scratch import materialize, supersede
@@ -142,7 +148,7 @@ class Baskets:
         directed = materialize(directed)
         met = lookup(pairs_in_array(self.ordinary, "items"), directed, ["a", "b"], "inner")
         if self.bulk is not None:
-            started = self.bulk.select("group", *named(start="item")).join(directed, "start")
+            started = tiled_join(self.bulk.select("group", *named(start="item")), directed, "start")
             met = met.unionByName(found_in(started, self.bulk, ["group", "item"]))
         tails = met.groupBy("group", "start").agg(*named(tail=F.sort_array(F.collect_list("item"))))
         return tails.select(*named(stem=F.array("start"), tail="tail", count=F.lit(1)))

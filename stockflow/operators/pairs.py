@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named
 from stockflow.operators.joins import found_in, lookup
+from stockflow.sources.scratch import materialize
 
 TILE = 256
 
@@ -16,30 +17,39 @@ def pairs_in_array(rows: DataFrame, array: str) -> DataFrame:
     return firsts.withColumn("b", F.explode(later)).drop("_index", array)
 
 
-def pairs_across(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The distinct pairs ``a < b`` of a left and a right ``item`` that share a ``group``.
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join on a key that may have many rows on both sides. Each side is read twice.
 
-    Meant for the survivors of an exact filter. A group is cut into tiles of about ``TILE`` items
-    a side, so one with many survivors is spread over the cluster.
+    Adaptive execution splits a key by the rows that go in, not by those that come out. Here a key
+    is cut into tiles of about ``TILE`` distinct rows a side, which are spread over the cluster.
     """
 
     def tiles(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("group").agg(F.ceil(F.count("*") / TILE).alias(name))
+        return side.groupBy(key).agg(F.ceil(F.count("*") / TILE).alias(name))
 
-    grid = tiles(left, "rows").join(tiles(right, "columns"), "group")
+    grid = tiles(left, "_rows").join(tiles(right, "_columns"), key)
+    crowded = materialize(grid.where(F.greatest("_rows", "_columns") > 1))
 
-    def place(side: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        return lookup(side, grid, "group", "inner").select(
-            "group",
-            F.col("item").alias(name),
-            F.pmod(F.xxhash64("item"), own).alias(f"of_{own}"),
-            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"of_{other}"),
+    def place(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup(side, crowded, key).fillna(1, [own, other])
+        return sized.select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), own).alias(f"_of{own}"),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"_of{other}"),
         )
 
-    met = place(left, "x", "rows", "columns").join(
-        place(right, "y", "columns", "rows").hint("shuffle_merge"),
-        ["group", "of_rows", "of_columns"],
-    )
+    tile = ["_of_rows", "_of_columns"]
+    columns = place(right, "_columns", "_rows").hint("shuffle_merge")
+    return place(left, "_rows", "_columns").join(columns, [key, *tile]).drop(*tile)
+
+
+def pairs_across(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The distinct pairs ``a < b`` of a left and a right ``item`` that share a ``group``.
+
+    Meant for the survivors of an exact filter.
+    """
+    left, right = left.select("group", *named(x="item")), right.select("group", *named(y="item"))
+    met = tiled_join(left, right, "group")
     ordered = named(a=F.least("x", "y"), b=F.greatest("x", "y"))
     return met.where(F.col("x") != F.col("y")).select(*ordered).distinct()
 
@@ -61,6 +71,7 @@ def count_shared_groups(pairs: DataFrame, members: DataFrame) -> DataFrame:
     a_is_smaller = F.col("size_a") <= F.col("size_b")
     smaller = F.when(a_is_smaller, F.col("a")).otherwise(F.col("b"))
     larger = F.when(a_is_smaller, F.col("b")).otherwise(F.col("a"))
-    walked = pairs.withColumn("item", smaller).join(members.select("group", "item"), "item")
+    by_smaller = materialize(pairs.withColumn("item", smaller))
+    walked = tiled_join(by_smaller, members.select("group", "item"), "item")
     common = found_in(walked.withColumn("item", larger), members, ["group", "item"])
     return common.groupBy(pairs.columns).agg(*named(shared=F.count("*")))

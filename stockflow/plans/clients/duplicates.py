@@ -8,6 +8,7 @@ from stockflow.functions.text import digits, text_key
 from stockflow.operators.components import connected_components
 from stockflow.operators.edits import one_edit_apart
 from stockflow.operators.joins import lookup
+from stockflow.operators.pairs import tiled_join
 from stockflow.sources.schemas import CLIENT_REQUESTS, LONG, ORDER_LINES, PERSONS, Table, schema
 from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore, replace
@@ -32,7 +33,8 @@ def near_misses(requests: DataFrame, persons: DataFrame) -> DataFrame:
     close = one_edit_apart(
         new_names.select("asked_id", "request_key"), known_names.select("known_id", "client_key")
     )
-    pairs = close.join(asked, "request_key").join(known, "client_key")
+    bearers = materialize(tiled_join(materialize(close), known, "client_key"))
+    pairs = tiled_join(asked, bearers, "request_key")
     return pairs.select("request_id", "client_id", "request_key", "client_key")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from stockflow.operators.joins import found_in, lookup, mark_found, missing_from
+from stockflow.operators.pairs import tiled_join
 from tests.support.settings import session_settings
 from tests.support.tables import collected
 
@@ -19,6 +20,17 @@ def test_null_keys_match_nothing(spark):
     ]
 
 
+def test_a_key_that_is_hot_on_both_sides_is_spread_and_loses_no_pair(spark):
+    key = F.when(F.col("id") < 700, 0).when(F.col("id") < 790, F.col("id") % 30 + 1).alias("key")
+    left, right = (spark.range(800).select(key, F.col("id").alias(name)) for name in "xy")
+    digest = F.count("*"), F.sum(F.hash("key", "x", "y"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = tiled_join(left, right, "key").groupBy(F.spark_partition_id()).agg(*digest)
+        _, sizes, checksums = zip(*tasks.collect())
+    assert (sum(sizes), sum(checksums)) == tuple(left.join(right, "key").agg(*digest).first())
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark, capsys):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1_000).alias("key")
     rows = spark.range(0, 200_000, numPartitions=8).select("id", key)
