@@ -3,19 +3,21 @@
 Every vector keeps a short list of the nearest others found so far. In each round the neighbours and
 reverse neighbours of a vector are compared with each other, because a neighbour's neighbour is
 likely a neighbour. The leaves of fresh random projection trees start the graph and keep it from
-getting stuck. Every pair at or above the threshold is kept as a link, and a list that is saturated
-with links is doubled. Rounds go on until they find hardly any new links and the recall, audited
-against brute force, is high enough.
+getting stuck. Outside crowds, every pair met at or above the threshold is kept as a link, and a
+list that is saturated with links is doubled. Rounds go on until they find hardly any new links and
+the recall, audited against brute force, is high enough.
 
 A vector that saturates even the longest list is in a crowd, whose pairs are too many to list. The
 links of its component are counted instead: those among its core follow from the triangle
-inequality, and the others are computed in tiles.
+inequality, and the others are computed in tiles. So are those with every outside vector that the
+triangle inequality does not rule out, and the components that they join are merged. No link with
+an end in such a component is missed.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from math import acos, cos
+from math import acos
 from typing import NamedTuple
 from warnings import warn
 
@@ -30,12 +32,14 @@ from stockflow.llm.arrays import bounds_of, portions, whole
 from stockflow.llm.corpus import one_per_id
 from stockflow.llm.tasks import Columns, map_chunks, map_partitions, sum_partitions
 from stockflow.llm.words import mix
-from stockflow.operators.components import connected_components
-from stockflow.operators.joins import lookup
+from stockflow.operators.components import connected_components, relabel
+from stockflow.operators.joins import lookup, mark_found
 from stockflow.operators.ranking import top_per_key
-from stockflow.sources.scratch import materialize, supersede
+from stockflow.sources.scratch import materialize, release, supersede
 
 TILE = 512
+# Bounds on angles leave this much room, in radians, for rounding.
+SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -66,6 +70,10 @@ def _unit_rows(values: np.ndarray, rows: int) -> np.ndarray:
     return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
 
 
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
 def _blocks(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """At most ``TILE`` rows of one dimension at a time, with their unit vectors."""
     sizes = pc.list_value_length(table["embedding"])
@@ -155,28 +163,37 @@ def _neighbourhoods(nodes: DataFrame, descent: Descent) -> DataFrame:
     return pools.withColumn("tree", F.lit(None).cast("int"))
 
 
-def _compare(pools: DataFrame, nodes: DataFrame, threshold: float, seed: int) -> DataFrame:
-    """Each member's best partners in each pool, as far as its list has a use for them."""
+def _compare(
+    pools: DataFrame, nodes: DataFrame, threshold: float, descent: Descent, seed: int
+) -> DataFrame:
+    """Each member's links in each pool, and other partners as far as its list has a use for them.
+
+    A member of a crowd gives only some links, marked ``in_crowd`` so that all are counted later.
+    """
 
     def local_join(table: pa.Table) -> Columns:
         found = []
-        for vectors, ids, capacity, floor in _pools(table, "vec_id", "capacity", "floor"):
+        for vectors, ids, capacity, floor, links in _pools(table, *fields):
             cosines = vectors @ vectors.T
             cosines[ids[:, None] == ids] = -np.inf
             # Links rank first and at random, so that tight clusters also link to each other.
             row, column = np.nonzero(cosines >= threshold)
             merit, hashes = cosines.copy(), mix(ids.view(np.uint64) + seed)
             merit[row, column] = 2 + mix(hashes[row] * 3 + hashes[column] + hashes.min()) / 2**64
-            best = np.argsort(-merit, axis=1)[:, : capacity.max()]
-            fits = np.arange(best.shape[1]) < capacity[:, None]
+            met = np.bincount(row, minlength=len(ids))
+            in_crowd = np.maximum(met, links) >= descent.max_neighbours
+            room = np.where(in_crowd, capacity, np.maximum(capacity, met))
+            best = np.argsort(-merit, axis=1)[:, : room.max()]
+            fits = np.arange(best.shape[1]) < room[:, None]
             row, rank = np.nonzero(fits & (np.take_along_axis(merit, best, 1) > floor[:, None]))
-            found.append((ids[row], ids[best[row, rank]], cosines[row, best[row, rank]]))
-        own, other, cosines = map(np.concatenate, zip(*found))
-        return np.minimum(own, other), np.maximum(own, other), cosines
+            column = best[row, rank]
+            found.append((ids[row], ids[column], cosines[row, column], in_crowd[row]))
+        own, other, cosines, in_crowd = map(np.concatenate, zip(*found))
+        return np.minimum(own, other), np.maximum(own, other), cosines, in_crowd
 
-    members = lookup(pools, nodes, "vec_id", "inner")
-    gathered = _gather(members, ["space", "tree", "pool"], "vec_id", "capacity", "floor")
-    return map_chunks(gathered, local_join, "a bigint, b bigint, cosine double")
+    fields = "vec_id", "capacity", "floor", "links"
+    gathered = _gather(lookup(pools, nodes, "vec_id", "inner"), ["space", "tree", "pool"], *fields)
+    return map_chunks(gathered, local_join, "a bigint, b bigint, cosine double, in_crowd boolean")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -217,6 +234,7 @@ def _descend(
 ) -> tuple[DataFrame, DataFrame, float]:
     """The nodes and the pairs after the last round, and the audited recall."""
     empty_lists = named(
+        links=F.lit(0),
         capacity=F.lit(descent.neighbours),
         floor=F.lit(-2.0),
         neighbours=F.array().cast("array<bigint>"),
@@ -226,14 +244,16 @@ def _descend(
     for seed in range(descent.max_rounds):
         pools = _leaves(nodes, descent, seed)
         if pairs is None:
-            found = _compare(pools, nodes, threshold, seed)
+            found = _compare(pools, nodes, threshold, descent, seed)
         else:
             listed = nodes.select("vec_id", F.inline(F.arrays_zip("neighbours", "cosines")))
             ends = F.least("vec_id", "neighbours"), F.greatest("vec_id", "neighbours")
-            known = pairs.where(F.col("cosine") >= threshold).union(listed.select(*ends, "cosines"))
+            listed = listed.select(*ends, "cosines", F.lit(False))
+            known = pairs.where(F.col("cosine") >= threshold).union(listed)
             pools = pools.unionByName(_neighbourhoods(nodes, descent))
-            found = _compare(pools, nodes, threshold, seed).union(known)
-        distinct = found.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+            found = _compare(pools, nodes, threshold, descent, seed).union(known)
+        facts = named(cosine=F.max("cosine"), in_crowd=F.max("in_crowd"))
+        distinct = found.groupBy("a", "b").agg(*facts)
         pairs = materialize(distinct) if pairs is None else supersede(pairs, distinct)
         nodes = supersede(nodes, _refine(nodes, pairs, threshold, descent))
 
@@ -250,16 +270,50 @@ def _descend(
     return nodes, pairs, recall
 
 
-def _count_crowds(members: DataFrame, threshold: float) -> DataFrame:
-    """The exact ``crowd_links`` of each member within its component, given a ``centre`` for it."""
-    # Two vectors within half the threshold's angle of the centre are within that angle.
-    core_cosine = cos(acos(threshold) / 2) + 1e-9
+def _components(nodes: DataFrame, links: DataFrame, descent: Descent) -> DataFrame:
+    """The nodes with the ``component_id`` that the links give them, and a crowd's ``centre``."""
+    own = nodes.select("vec_id", "space", "embedding", "links", *named(component="vec_id"))
+    labelled = relabel(own, "component", connected_components(links))
+    ends = links.where("in_crowd").select(*named(vec_id="a")).distinct()
+    marked = mark_found(labelled, ends, "vec_id", "in_crowd")
+    is_crowded = F.col("in_crowd") | (F.col("links") >= descent.max_neighbours)
+    centre = F.min_by("embedding", F.when(is_crowded, F.col("vec_id")))
+    summary = marked.groupBy("component").agg(*named(component_id=F.min("vec_id"), centre=centre))
+    return lookup(labelled, summary, "component").drop("component")
+
+
+def _tiles(rows: DataFrame, columns: DataFrame, key: str, *fields: str) -> DataFrame:
+    """Pools in which every row meets every column of its key once; ``is_row`` tells them apart."""
+
+    def tiles(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(key).agg(F.ceil(F.count("*") / TILE).alias(name))
+
+    def places(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup(side.select(key, "embedding", *fields), grid, key, "inner")
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        place = {own: F.pmod(F.xxhash64("vec_id"), own), "is_row": F.lit(own == "rows")}
+        return sized.withColumns(place).withColumn(other, every)
+
+    grid = tiles(rows, "rows").join(tiles(columns, "columns"), key)
+    placed = places(rows, "rows", "columns").unionByName(places(columns, "columns", "rows"))
+    return _gather(placed, [key, "rows", "columns"], *fields, "is_row")
+
+
+def _locate(members: DataFrame) -> DataFrame:
+    """The ``angle`` between each member and its ``centre``."""
 
     def locate(tables: Iterator[pa.Table]) -> Iterator[Columns]:
         for block, vectors in (block for table in tables for block in _blocks(table)):
             centres = _unit_rows(pc.list_flatten(block["centre"]).to_numpy(), block.num_rows)
-            in_core = np.einsum("ij,ij->i", vectors, centres) >= core_cosine
-            yield block["vec_id"], block["component_id"], block["embedding"], in_core
+            angles = _angles(np.einsum("ij,ij->i", vectors, centres))
+            yield block["vec_id"], block["component_id"], block["embedding"], angles
+
+    columns = "vec_id bigint, component_id bigint, embedding array<double>, angle double"
+    return map_partitions(members, locate, columns)
+
+
+def _count_crowds(located: DataFrame, threshold: float) -> DataFrame:
+    """The exact ``crowd_links`` of each member within its component."""
 
     def count(table: pa.Table) -> Columns:
         counts = []
@@ -270,27 +324,85 @@ def _count_crowds(members: DataFrame, threshold: float) -> DataFrame:
             counts.append((ids[~is_row], linked.sum(axis=0) * in_core[~is_row]))
         return list(map(np.concatenate, zip(*counts)))
 
-    def places(rows: DataFrame, own: str, other: str) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        place = {own: F.pmod(F.xxhash64("vec_id"), own), "is_row": F.lit(own == "rows")}
-        return rows.withColumns(place).withColumn(other, every)
-
-    columns = "vec_id bigint, component_id bigint, embedding array<double>, in_core boolean"
-    located = materialize(map_partitions(members, locate, columns))
-    sizes = named(
-        core=F.count_if("in_core"),
-        rows=F.ceil(F.count_if(~F.col("in_core")) / TILE),
-        columns=F.ceil(F.count("*") / TILE),
-    )
-    sized = lookup(located, located.groupBy("component_id").agg(*sizes), "component_id", "inner")
-    fringe = places(sized.where(~F.col("in_core")), "rows", "columns")
-    placed = fringe.unionByName(places(sized.where(F.col("rows") > 0), "columns", "rows"))
-    tiles = _gather(placed, ["component_id", "rows", "columns"], "vec_id", "in_core", "is_row")
+    # Two vectors within half the threshold's angle of the centre are within that angle.
+    members = located.withColumn("in_core", F.col("angle") <= acos(threshold) / 2 - SLACK)
+    core, fringe = members.where("in_core"), members.where(~F.col("in_core"))
+    tiles = _tiles(fringe, members, "component_id", "vec_id", "in_core")
     in_tiles = map_chunks(tiles, count, "vec_id bigint, links bigint")
-    counts = in_tiles.union(sized.where("in_core").select("vec_id", F.col("core") - 1))
+    sized = lookup(core, core.groupBy("component_id").count(), "component_id", "inner")
+    counts = in_tiles.union(sized.select("vec_id", F.col("count") - 1))
     return counts.groupBy("vec_id").agg(F.sum("links").alias("crowd_links"))
 
 
+def _outsiders(nodes: DataFrame, located: DataFrame, threshold: float) -> DataFrame:
+    """The vectors that may have a link into the crowd ``component_id``, with their ``angle``.
+
+    Of two crowds only the one with the smaller id looks at the other, so no pair comes up twice.
+    """
+
+    def approach(table: pa.Table) -> Columns:
+        found = []
+        for vectors, ids, home, in_crowd, reach, is_row in _pools(table, *fields, "is_row"):
+            angles = _angles(vectors[is_row] @ vectors[~is_row].T)
+            is_outside = ~in_crowd[~is_row] | (home[is_row, None] < home[~is_row])
+            row, column = np.nonzero(is_outside & (angles <= reach[is_row, None]))
+            found.append((ids[~is_row][column], home[is_row][row], angles[row, column]))
+        return list(map(np.concatenate, zip(*found)))
+
+    fields = "vec_id", "component_id", "in_crowd", "reach"
+    nodes = nodes.withColumn("in_crowd", F.isnotnull("centre"))
+    farthest = named(reach=F.max("angle") + acos(threshold) + SLACK)
+    reaches = located.groupBy(*named(vec_id="component_id")).agg(*farthest)
+    centres = lookup(nodes, reaches, "vec_id", "inner").withColumn("embedding", F.col("centre"))
+    tiles = _tiles(centres, nodes.withColumn("reach", F.lit(0.0)), "space", *fields)
+    return map_chunks(tiles, approach, "vec_id bigint, component_id bigint, angle double")
+
+
+def _bridges(nodes: DataFrame, located: DataFrame, threshold: float) -> DataFrame:
+    """The links that leave a crowd: per tile and end, how many ``links``, and the closest one."""
+
+    def cross(table: pa.Table) -> Columns:
+        found = []
+        for vectors, ids, is_row in _pools(table, "vec_id", "is_row"):
+            across = vectors[is_row] @ vectors[~is_row].T
+            for side, cosines in ((is_row, across), (~is_row, across.T)):
+                links = (cosines >= threshold).sum(axis=1)
+                row = np.flatnonzero(links)
+                column = cosines[row].argmax(axis=1) if len(row) else row
+                found.append((ids[side][row], ids[~side][column], cosines[row, column], links[row]))
+        own, other, cosines, links = map(np.concatenate, zip(*found))
+        return own, links, np.minimum(own, other), np.maximum(own, other), cosines
+
+    outsiders = materialize(_outsiders(nodes, located, threshold))
+    nearest = outsiders.groupBy("component_id").agg(*named(nearest=F.min("angle")))
+    is_exposed = F.col("angle") >= F.col("nearest") - acos(threshold) - SLACK
+    exposed = lookup(located, nearest, "component_id", "inner").where(is_exposed)
+    others = lookup(outsiders, nodes.select("vec_id", "embedding"), "vec_id", "inner")
+    tiles = _tiles(others, exposed, "component_id", "vec_id")
+    columns = "vec_id bigint, links bigint, a bigint, b bigint, cosine double"
+    return supersede(outsiders, map_chunks(tiles, cross, columns))
+
+
+def _complete(nodes: DataFrame, links: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The nodes with their final ``n_links`` and ``component_id``, and links that connect them."""
+    located = materialize(_locate(nodes.where(F.isnotnull("centre"))))
+    bridges = _bridges(nodes, located, threshold)
+    homes = nodes.select(*named(node="vec_id", component="component_id"))
+    merged = connected_components(relabel(relabel(bridges, "a", homes), "b", homes))
+    smallest = merged.groupBy("component").agg(*named(smallest=F.min("node")))
+    labels = lookup(merged, smallest, "component").select("node", *named(component="smallest"))
+
+    leaving = bridges.groupBy("vec_id").agg(*named(leaving=F.sum("links")))
+    counted = lookup(lookup(nodes, _count_crowds(located, threshold), "vec_id"), leaving, "vec_id")
+    n_links = F.coalesce("crowd_links", "links") + or_zero("leaving")
+    final = counted.withColumn("n_links", n_links).drop("centre", "links", "crowd_links", "leaving")
+    final = supersede(nodes, relabel(final, "component_id", labels))
+    added = bridges.groupBy("a", "b").agg(*named(cosine=F.max("cosine")))
+    links = supersede(links, links.drop("in_crowd").unionByName(added))
+    release(located, bridges, merged)
+    return final, links
+
+
 def near_duplicates(
     vectors: DataFrame, threshold: float = 0.93, descent: Descent = Descent()
 ) -> Duplicates:
@@ -307,19 +419,13 @@ def near_duplicates(
     vectors = one_per_id(vectors, "vec_id", "embedding", "label")
     nodes, pairs, recall = _descend(_points(vectors), threshold, descent)
     links = supersede(pairs, pairs.where(F.col("cosine") >= threshold))
+    nodes = supersede(nodes, _components(nodes, links, descent))
+    nodes, links = _complete(nodes, links, threshold)
 
-    labels = connected_components(links).withColumnRenamed("node", "vec_id")
-    linked = lookup(nodes.select("vec_id", "embedding", "links"), labels, "vec_id", "inner")
-    crowded_id = F.when(F.col("links") >= descent.max_neighbours, F.col("vec_id"))
-    summary = named(component_id=F.min("vec_id"), centre=F.min_by("embedding", crowded_id))
-    components = linked.groupBy("component").agg(*summary)
-    linked = supersede(nodes, lookup(linked, components, "component"))
-    crowds = _count_crowds(linked.where(F.isnotnull("centre")), threshold)
-
-    joined = lookup(lookup(vectors.select("vec_id"), linked, "vec_id"), crowds, "vec_id")
+    joined = lookup(vectors.select("vec_id"), nodes, "vec_id")
     component_id = F.coalesce("component_id", "vec_id")
     result = named(
-        n_links=or_zero(F.coalesce("crowd_links", "links")),
+        n_links=or_zero("n_links"),
         component_id=component_id,
         kept=component_id == F.col("vec_id"),
     )

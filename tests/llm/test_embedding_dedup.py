@@ -39,6 +39,16 @@ def clusters(rng, sizes, noise, dimensions=48):
     return list(centres + rng.normal(0, noise, centres.shape))
 
 
+def bridged_crowds():
+    """Four crowds on an arc, each joined to the next by one link, and a straggler at either end."""
+    degrees = [*np.repeat([0, 30, 60, 90], 400), 5, 25, 35, 55, 65, 85, -5, -25, 95, 115]
+    rng, angles = np.random.default_rng(2), np.radians(degrees)
+    # Members stray from the arc as far as a link's ends do along it, so those do not stand out.
+    strays = rng.normal(0, 0.02, (len(angles), 30)) * (np.mod(degrees, 30) == 0)[:, None]
+    vectors = np.column_stack([np.cos(angles), np.sin(angles), strays])
+    return [(int(n), vector, "x") for n, vector in zip(rng.permutation(len(vectors)), vectors)]
+
+
 def test_pairs_cliques_and_crowds_are_counted_exactly(spark, monkeypatch):
     monkeypatch.setattr(dedup, "TILE", 40)
     rng = np.random.default_rng(0)
@@ -53,6 +63,25 @@ def test_pairs_cliques_and_crowds_are_counted_exactly(spark, monkeypatch):
     assert found.recall > 0.99
 
 
+def test_crowds_joined_by_single_links_are_one_group(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "TILE", 150)
+    rows = bridged_crowds()
+    rows += [(-1 - n, vector, "y") for n, vector, _ in rows[370:430]]
+    found, truth = dedup.near_duplicates(frame(spark, rows)), true_groups(rows)
+    assert sum(kept for *_, kept in truth) == 3
+    assert_same_rows(found.groups, truth)
+    links = collected(found.links, "a", "b")
+    assert len(links) == len(set(links)) and set(links) <= true_links(rows)
+    assert len(set(smallest_reachable([row[0] for row in rows], links).values())) == 3
+
+
+def test_no_link_is_lost_because_a_list_is_full(spark):
+    vectors = clusters(np.random.default_rng(3), [20, 30], 0.1)
+    rows = [(n, vector, "x") for n, vector in enumerate(vectors)]
+    found = dedup.near_duplicates(frame(spark, rows), descent=dedup.Descent(trees=1, max_rounds=1))
+    assert_same_rows(found.groups, true_groups(rows))
+
+
 def test_a_weak_start_is_refined_until_the_audit_passes(spark):
     rng = np.random.default_rng(1)
     rows = [(n, vector, "x") for n, vector in enumerate(rng.normal(size=(900, 5)))]
