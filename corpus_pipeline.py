@@ -19,7 +19,7 @@ from stockflow.llm.jaccard_join import similar_documents
 from stockflow.llm.line_dedup import WHITE_SPACE, remove_repeated_lines
 from stockflow.llm.packing import pack
 from stockflow.llm.quality import quality_score
-from stockflow.llm.queries import END_ID, MIN_QUALITY, quality_rules
+from stockflow.llm.queries import END_ID, MIN_LINES, MIN_QUALITY, quality_rules
 from stockflow.llm.subwords import Vocabulary
 from stockflow.session import build_session
 from stockflow.sources.scratch import supersede
@@ -35,8 +35,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occur earlier, and the documents of which that leaves nothing."""
-    cleaned, is_changed = remove_repeated_lines(docs, carry=METADATA), F.col("n_removed") > 0
+    """Delete the lines that occur earlier, and the documents of which that leaves nothing."""
+    cleaned = remove_repeated_lines(docs, MIN_LINES, carry=METADATA)
+    is_changed = F.col("n_removed") > 0
     left = cleaned.where(~is_changed | (F.btrim("text", F.lit(WHITE_SPACE)) != ""))
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", n_chars).select(DOCUMENTS.columns)

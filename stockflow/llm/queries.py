@@ -22,13 +22,15 @@ from stockflow.sources.tables import batch_name, read_table
 
 # Documents with a lower quality score are rejected.
 MIN_QUALITY = 0.3
+# The shortest run of lines that is deleted where it repeats: no later copy of any line stays.
+MIN_LINES = 1
 # The id that closes every document in a packed sequence.
 END_ID = 2
 
 
 def line_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every document without the runs of lines that occur earlier in the corpus."""
-    return remove_repeated_lines(read_table(spark, input_dir, DOCUMENTS))
+    """Every document without the lines that occur earlier in the corpus."""
+    return remove_repeated_lines(read_table(spark, input_dir, DOCUMENTS), MIN_LINES)
 
 
 def lm_scoring(spark: SparkSession, input_dir: str, tokenizer: str | None = None) -> DataFrame:

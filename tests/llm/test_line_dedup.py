@@ -47,4 +47,9 @@ def test_no_documents(spark):
 
 
 def test_the_whole_corpus(spark, production, medium, corpus):
-    assert_same_rows(line_dedup(spark, medium), expected(corpus, 3, 200))
+    assert_same_rows(line_dedup(spark, medium), expected(corpus, 1, 200))
+
+
+def test_longer_runs_in_the_whole_corpus(spark, production, corpus):
+    result = remove_repeated_lines(frame(spark, list(corpus.items())))
+    assert_same_rows(result, expected(corpus, 3, 200))

@@ -34,6 +34,12 @@ def test_planted_cases_leave_at_their_stage(spark, medium, corpus, ids_of):
     assert unpacked(docs.collect()) == {1: ids_of(a) + [2], 3: ids_of(b) + [2], 5: ids_of(c) + [2]}
 
 
+def test_short_repeats_and_copies_of_short_documents_go(spark, small):
+    rows = [(1, "a\nb"), (2, "a\nb"), (3, "c\na\nb"), (4, "d\n b\nd")]
+    cleaned = dict(STAGES)["line_dedup"](spark, as_documents(spark, rows), small)
+    assert collected(cleaned, "doc_id", "text") == [(1, "a\nb"), (3, "c"), (4, "d")]
+
+
 @pytest.mark.parametrize("name", dict(STAGES))
 def test_every_stage_takes_odd_rows_and_no_rows(spark, small, name):
     stage = dict(STAGES)[name]
