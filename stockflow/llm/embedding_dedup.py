@@ -24,7 +24,7 @@ from warnings import warn
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named, or_zero
@@ -61,7 +61,19 @@ class Duplicates(NamedTuple):
 
     groups: DataFrame  # vec_id, n_links, component_id, kept
     links: DataFrame  # a < b, cosine; of a crowd's links only some, which connect it
-    recall: float  # the mean share of an audited vector's true links that were found
+    # The mean share of an audited vector's true links that are counted and lie in its group, for
+    # vectors with ``max_neighbours`` true links or more and with fewer; None if none was audited.
+    crowd_recall: float | None
+    other_recall: float | None
+
+    @property
+    def recall(self) -> float | None:
+        """The lower of the two recalls; None if no audited vector has a link."""
+        return _lowest(self.crowd_recall, self.other_recall)
+
+
+def _lowest(*recalls: float | None) -> float | None:
+    return min((recall for recall in recalls if recall is not None), default=None)
 
 
 def _unit_rows(values: np.ndarray, rows: int) -> np.ndarray:
@@ -131,6 +143,20 @@ def _audit(points: DataFrame, threshold: float, size: int) -> DataFrame:
     return points.sparkSession.createDataFrame(truth)
 
 
+def _recalls(found: Column, descent: Descent) -> list[Column]:
+    """The mean share of true links found, in crowds and elsewhere, so neither hides a loss."""
+    share, in_crowd = found / F.col("true_links"), F.col("true_links") >= descent.max_neighbours
+    return [F.avg(F.when(kind, share)) for kind in (in_crowd, ~in_crowd)]
+
+
+def _audit_groups(nodes: DataFrame, threshold: float, descent: Descent) -> Row:
+    """The recalls of the result, in which a link must be counted and have its ends in one group."""
+    grouped = nodes.select("vec_id", "embedding", *named(space="component_id"))
+    together = _audit(grouped, threshold, descent.audit_size).toDF("vec_id", "together")
+    audited = lookup(nodes.where(F.isnotnull("true_links")), together, "vec_id")
+    return audited.agg(*_recalls(F.least("n_links", or_zero("together")), descent)).first()
+
+
 def _leaves(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
     """Pools of vectors that lie on the same sides of a tree's first random hyperplanes.
 
@@ -229,10 +255,8 @@ def _refine(nodes: DataFrame, pairs: DataFrame, threshold: float, descent: Desce
     return lookup(nodes, ranked, "vec_id").select(*fixed, *state)
 
 
-def _descend(
-    points: DataFrame, threshold: float, descent: Descent
-) -> tuple[DataFrame, DataFrame, float]:
-    """The nodes and the pairs after the last round, and the audited recall."""
+def _descend(points: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, DataFrame]:
+    """The nodes and the pairs after the last round."""
     empty_lists = named(
         links=F.lit(0),
         capacity=F.lit(descent.neighbours),
@@ -257,22 +281,22 @@ def _descend(
         pairs = materialize(distinct) if pairs is None else supersede(pairs, distinct)
         nodes = supersede(nodes, _refine(nodes, pairs, threshold, descent))
 
-        share = F.col("links") / F.least("true_links", F.lit(descent.max_neighbours))
-        recall = F.coalesce(F.avg(F.when(F.isnotnull("true_links"), share)), F.lit(1.0))
-        progress = or_zero(F.sum("links")), F.count_if("is_saturated"), recall
-        links, saturated, recall = nodes.agg(*progress).first()
+        # A crowded vector gets all its links later, so it has no say in when the search ends.
+        sought = F.when(F.col("links") < descent.max_neighbours, F.col("links"))
+        progress = or_zero(F.sum("links")), F.count_if("is_saturated"), *_recalls(sought, descent)
+        links, saturated, *recalls = nodes.agg(*progress).first()
+        recall = _lowest(*recalls)
         is_settled = links - before + saturated * descent.neighbours <= descent.tolerance * links
-        if seed and is_settled and recall >= descent.recall:
+        if seed and is_settled and (recall is None or recall >= descent.recall):
             break
         before = links
-    if recall < descent.recall:
-        warn(f"the audited recall is only {recall:.3f}; allow more trees or rounds", stacklevel=3)
-    return nodes, pairs, recall
+    return nodes, pairs
 
 
 def _components(nodes: DataFrame, links: DataFrame, descent: Descent) -> DataFrame:
     """The nodes with the ``component_id`` that the links give them, and a crowd's ``centre``."""
-    own = nodes.select("vec_id", "space", "embedding", "links", *named(component="vec_id"))
+    fixed = "vec_id", "space", "embedding", "links", "true_links"
+    own = nodes.select(*fixed, *named(component="vec_id"))
     labelled = relabel(own, "component", connected_components(links))
     ends = links.where("in_crowd").select(*named(vec_id="a")).distinct()
     marked = mark_found(labelled, ends, "vec_id", "in_crowd")
@@ -417,7 +441,7 @@ def near_duplicates(
     if not 0 < threshold <= 1 or descent.max_rounds < 1:
         raise ValueError("threshold must be above 0 and at most 1, and max_rounds positive")
     vectors = one_per_id(vectors, "vec_id", "embedding", "label")
-    nodes, pairs, recall = _descend(_points(vectors), threshold, descent)
+    nodes, pairs = _descend(_points(vectors), threshold, descent)
     links = supersede(pairs, pairs.where(F.col("cosine") >= threshold))
     nodes = supersede(nodes, _components(nodes, links, descent))
     nodes, links = _complete(nodes, links, threshold)
@@ -429,4 +453,7 @@ def near_duplicates(
         component_id=component_id,
         kept=component_id == F.col("vec_id"),
     )
-    return Duplicates(joined.select("vec_id", *result), links, recall)
+    recalls = _audit_groups(nodes, threshold, descent)
+    if (recall := _lowest(*recalls)) is not None and recall < descent.recall:
+        warn(f"the audited recall is only {recall:.3f}; allow more trees or rounds", stacklevel=2)
+    return Duplicates(joined.select("vec_id", *result), links, *recalls)

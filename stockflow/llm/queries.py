@@ -117,6 +117,6 @@ def decontamination(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def embedding_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The group of near copies that every vector belongs to, and the search's audited recall."""
+    """The group of near copies that every vector belongs to, and the audited recall, if any."""
     found = near_duplicates(read_table(spark, input_dir, EMBEDDINGS))
-    return found.groups.withColumn("audited_recall", F.lit(found.recall))
+    return found.groups.withColumn("audited_recall", F.lit(found.recall).cast("double"))

@@ -95,6 +95,20 @@ def test_a_weak_start_is_refined_until_the_audit_passes(spark):
     assert links <= truth and len(links) > 0.95 * len(truth)
 
 
+def test_the_audit_sees_a_split_crowd(spark, monkeypatch):
+    def split(*arguments, complete=dedup._complete):
+        nodes, links = complete(*arguments)
+        halves = F.when(F.col("vec_id") < 100, F.col("vec_id") % 2).otherwise(F.col("component_id"))
+        return nodes.withColumn("component_id", halves), links
+
+    monkeypatch.setattr(dedup, "_complete", split)
+    vectors = clusters(np.random.default_rng(4), [100, 2, 2], 0.1)
+    with pytest.warns(UserWarning, match="recall"):
+        found = dedup.near_duplicates(frame(spark, [(n, v, "x") for n, v in enumerate(vectors)]))
+    assert found.recall == found.crowd_recall == pytest.approx(49 / 99)
+    assert found.other_recall == 1
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")]]
     rows = [(n, vector, "x") for n, vector in enumerate(odd * 2)]
@@ -111,4 +125,8 @@ def test_no_vectors(spark):
 
 def test_the_whole_table(spark, production, medium):
     rows = spark.read.parquet(f"{medium}/embeddings.parquet").collect()
-    assert_same_rows(embedding_dedup(spark, medium).drop("audited_recall"), true_groups(rows))
+    groups = embedding_dedup(spark, medium)
+    assert_same_rows(groups.drop("audited_recall"), true_groups(rows))
+    # Without a link there is no recall to measure.
+    assert not true_links(rows)
+    assert groups.select("audited_recall").distinct().collect() == [(None,)]
