@@ -3,15 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import named
+from stockflow.functions.columns import named, or_zero
+from stockflow.llm.collocations import collocations
 from stockflow.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, fold
 from stockflow.llm.decontamination import find_leaks
 from stockflow.llm.embedding_dedup import near_duplicates
 from stockflow.llm.jaccard_join import similar_documents
 from stockflow.llm.line_dedup import remove_repeated_lines
 from stockflow.llm.lm_scoring import attention_scores, unigram_scores
+from stockflow.llm.mixing import in_rotation, mix_sources
 from stockflow.llm.packing import pack
 from stockflow.llm.quality import quality_score, train_classifier
+from stockflow.llm.resampling import Features, resample
 from stockflow.llm.rule_ensemble import RuleEnsemble
 from stockflow.llm.secret_scan import BASE_RULES, SecretLedger
 from stockflow.llm.substring_dedup import remove_repeated_passages
@@ -120,3 +123,22 @@ def embedding_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """The group of near copies that every vector belongs to, and the audited recall, if any."""
     found = near_duplicates(read_table(spark, input_dir, EMBEDDINGS))
     return found.groups.withColumn("audited_recall", F.lit(found.recall).cast("double"))
+
+
+def source_mixing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The words that a mix with the weights 5, 2 and 1 in rotation takes from every document."""
+    mixture = mix_sources(read_table(spark, input_dir, DOCUMENTS), in_rotation([5, 2, 1]))
+    taken = mixture.copies().groupBy("doc_id").agg(*named(taken=F.sum("size")))
+    report = mixture.plan.join(taken.hint("shuffle_hash"), "doc_id", "left")
+    return report.select("doc_id", "size", "source_size", "target", *named(taken=or_zero("taken")))
+
+
+def importance_resampling(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth."""
+    docs, target = (read_table(spark, input_dir, table) for table in (DOCUMENTS, BENCHMARK))
+    return resample(docs, target, features=Features(longest=1), seed=2024).drop("n_words")
+
+
+def phrase_collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of two or three words in each language."""
+    return collocations(read_table(spark, input_dir, DOCUMENTS))

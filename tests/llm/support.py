@@ -6,10 +6,13 @@ import string
 from collections import defaultdict
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from stockflow.definitions import definition
+
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for columns of their own.
 CLASHING = ["shard", "count", "hash", "line", "start", "label", "size", "score", "row", "flags"]
@@ -37,6 +40,19 @@ def frame(spark, rows, partitions=3):
     return docs.withColumns({name: F.lit("extra") for name in CLASHING})
 
 
+def tagged(spark, rows, tag):
+    """Documents from ``(doc_id, text, value)``, with the value in the column ``tag``."""
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, {tag} string").repartition(3)
+    return docs.withColumns({name: F.lit("extra") for name in [*CLASHING, "weight", "rank"]})
+
+
+def defined(folder, name):
+    """The rows that a definition in SQL gives for a folder's documents."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        return connection.sql(definition(name)).fetchall()
+
+
 def by_id(rows):
     """The text that stands for each id, in the order of the ids."""
     ranked = sorted((i, text is not None, text) for i, text in rows if i is not None)
