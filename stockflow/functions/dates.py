@@ -3,11 +3,14 @@
 Nothing here converts to a zoned timestamp, so results do not depend on the session's time zone.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import column
 
+EPOCH = "1970-01-01"
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -16,6 +19,12 @@ def day_of(ts: Column | str) -> Column:
     return column(ts).cast("date")
 
 
+def days_spanned(first: Column | str, last: Column | str) -> Column:
+    """An array of the calendar days from that of one timestamp to that of another."""
+    numbers = F.sequence(F.unix_date(day_of(first)), F.unix_date(day_of(last)))
+    return F.transform(numbers, lambda number: F.date_from_unix_date(number))
+
+
 def month_of(ts: Column | str) -> Column:
     """The first day of the month of a timestamp or date."""
     return F.trunc(day_of(ts), "month")
@@ -37,6 +46,16 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return (seconds * 1_000_000).cast("bigint")
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """The microseconds from the start of 1970 to a timestamp."""
+    return micros_between(instant(EPOCH), ts)
+
+
+def micros_in(duration: timedelta) -> int:
+    """A duration as a whole number of microseconds."""
+    return duration // timedelta(microseconds=1)
+
+
 def months_apart(start: Column | str, end: Column | str) -> Column:
     """The number of month boundaries between two dates or timestamps."""
     start, end = day_of(start), day_of(end)

@@ -1,5 +1,7 @@
 """The best few rows of each group."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,3 +21,8 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
     """Keep each key's first row in the given order."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def highest_per_key(key: str, measure: str) -> Callable[[DataFrame], DataFrame]:
+    """A table's fold that keeps each key's newest row, told by a measure that only ever rises."""
+    return lambda rows: first_per_key(rows, [key], [F.desc(measure)])

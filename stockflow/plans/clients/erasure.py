@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named
 from stockflow.functions.dates import day_of
 from stockflow.operators.joins import found_in, lookup, mark_found
 from stockflow.operators.unions import stack
-from stockflow.plans.clients.registration import NAMES, REGISTER, open_register
-from stockflow.plans.tables.compaction import clean_up
+from stockflow.plans.clients.registration import REGISTER, open_register
+from stockflow.sources.files import Location
 from stockflow.sources.schemas import (
     LONG,
     ORDER_LINES,
@@ -21,14 +21,22 @@ from stockflow.sources.schemas import (
     schema,
 )
 from stockflow.sources.scratch import materialize
-from stockflow.sources.store import TableStore, replace
-from stockflow.sources.tables import batch_name, read_tables
+from stockflow.sources.store import TableStore, append, replace
+from stockflow.sources.tables import read_tables
 
 ERASED_CLIENTS = Table("erased_clients", schema(client_id=LONG))
 # What is left of each personal detail.
 BLANKS = {"name": "", "email": None, "phone": None}
 
 
+class IncompleteErasure(RuntimeError):
+    """Erased details can still be read in ``folders``, which only their owner may remove."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"remove these folders of earlier runs and run again: {' '.join(folders)}")
+        self.folders = folders
+
+
 def last_activity(
     register: DataFrame, order_lines: DataFrame, requests: DataFrame, messages: DataFrame
 ) -> DataFrame:
@@ -39,24 +47,48 @@ def last_activity(
     return times.groupBy("client_id").agg(*named(last_active_at=F.max("at")))
 
 
-def erase_clients(store: TableStore, batch: str, clients: DataFrame) -> None:
+def _has_details() -> Column:
+    return F.greatest(*[~F.col(name).eqNullSafe(blank) for name, blank in BLANKS.items()])
+
+
+def _revealing_folders(store: TableStore, clients: DataFrame) -> list[str]:
+    """The register's unused folders that hold these clients' details, or an unfinished file."""
+    unused = store.unused_folders(REGISTER)
+    if not unused:
+        return []
+    reader = store.spark.read.schema(REGISTER.schema).option("recursiveFileLookup", True)
+    former = reader.parquet(*unused).select("*", "_metadata.file_path").where(_has_details())
+    revealed = found_in(former, clients, "client_id")
+    parents = revealed.select(F.regexp_replace("file_path", "[^/]*$", "")).distinct().collect()
+
+    def is_revealing(path: str) -> bool:
+        # The end of a path tells it apart, however the file system spells the rest.
+        ending = "/".join(path.split("/")[-2:])
+        unfinished = map(Location(store.spark, path).glob, ["_temporary", "*/_temporary"])
+        return any(ending in parent for (parent,) in parents) or any(unfinished)
+
+    return list(filter(is_revealing, unused))
+
+
+def erase_clients(store: TableStore, clients: DataFrame) -> None:
     """Blank the details of these distinct clients in the stored register, and log their ids.
 
-    Former versions of the register are removed if this run wrote them. Those of earlier runs are
-    named in a warning, and the erasure is only complete once their owner has removed them.
+    Former versions of the register are removed if this ``store`` object wrote them. If those of
+    earlier runs still hold the details, this raises ``IncompleteErasure`` after blanking them in
+    the current version. With nothing left to blank or log, nothing is written.
     """
-    register = store.read(REGISTER)
-    marked = mark_found(register, clients.select("client_id"), "client_id", "erased")
-    erased = F.col("erased")
-    details = {name: F.when(erased, blank).otherwise(F.col(name)) for name, blank in BLANKS.items()}
-    log = store.append_unseen(ERASED_CLIENTS, found_in(clients, register, "client_id"))
-    writes = [replace(REGISTER, marked.withColumns(details)), log]
-    # The stream of requests builds its index of names again from the new register.
-    if store.has_table(NAMES.table):
-        writes.append(replace(NAMES.table, NAMES.read(store).limit(0)))
-    store.commit(batch, *writes)
-    for table in (REGISTER, NAMES.table):
-        clean_up(store, table)
+    register, clients = store.read(REGISTER), clients.select("client_id")
+    concerned = found_in(register, clients, "client_id")
+    batch, log = f"erasure:{len(store.batches())}", store.append_unseen(ERASED_CLIENTS, concerned)
+    if not concerned.where(_has_details()).isEmpty():
+        marked, goes = mark_found(register, clients, "client_id", "erased"), F.col("erased")
+        kept = {name: F.when(goes, blank).otherwise(F.col(name)) for name, blank in BLANKS.items()}
+        store.commit(batch, replace(REGISTER, marked.withColumns(kept)), log)
+    elif not log.rows.isEmpty():
+        store.commit(batch, log)
+    store.remove_retired(REGISTER)
+    if folders := _revealing_folders(store, clients):
+        raise IncompleteErasure(folders)
 
 
 def erase_dormant_clients(
@@ -65,14 +97,22 @@ def erase_dormant_clients(
     output_dir: str | None = None,
     inactive_since: date = date(2024, 1, 1),
 ) -> DataFrame:
-    """Erase the clients who were last active before a day, and return the stored register."""
+    """Erase the clients who were last active before a day, and return the stored register.
+
+    A folder that has no register yet gets one that was stored and erased in staging, so a stop
+    leaves no details behind. For a register from an earlier run see ``erase_clients``.
+    """
     tables = PERSONS, ORDER_LINES, ORDER_REQUESTS, ORDER_MESSAGES
     persons, *orders = read_tables(spark, input_dir, *tables)
     store = TableStore(spark, output_dir)
-    open_register(store, persons)
+    register = store.read(REGISTER) if store.has_table(REGISTER) else persons
     is_dormant = (day_of("last_active_at") < inactive_since).eqNullSafe(True)
-    activity = last_activity(store.read(REGISTER), *orders).withColumn("erased", is_dormant)
-    activity = materialize(activity)
-    batch = batch_name(spark, f"erasure[{inactive_since}]", input_dir, *tables)
-    erase_clients(store, batch, activity.where("erased"))
+    activity = materialize(last_activity(register, *orders).withColumn("erased", is_dormant))
+    if not store.has_table(REGISTER):
+        with store.staging() as staged:
+            open_register(staged, persons)
+            erase_clients(staged, activity.where("erased"))
+            writes = [append(table, staged.read(table)) for table in (REGISTER, ERASED_CLIENTS)]
+            store.commit("erasure:opening", *writes)
+    erase_clients(store, activity.where("erased"))
     return lookup(store.read(PERSONS), activity, "client_id")

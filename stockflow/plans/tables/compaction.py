@@ -3,14 +3,14 @@
 from dataclasses import replace as changed
 from warnings import warn
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.amounts import line_amount, money_sum
 from stockflow.functions.columns import named
 from stockflow.functions.dates import day_of
-from stockflow.sources.schemas import ORDER_LINES, Table
-from stockflow.sources.store import NULL_PARTITION, TableStore, Write, append, replace
+from stockflow.sources.schemas import DATE, ORDER_LINES, Table
+from stockflow.sources.store import MERGING, NULL_PARTITION, TableStore, Write, append, replace
 from stockflow.sources.tables import batch_name, read_table
 
 FILE_ROWS = 250_000
@@ -18,11 +18,12 @@ ORDER_HISTORY = changed(ORDER_LINES, name="order_history")
 
 
 def merge_files(store: TableStore, table: Table, file_rows: int = FILE_ROWS) -> None:
-    """Rewrite, in one commit, each month that has more files than its rows need.
+    """Rewrite, in one commit, each month or day that has more files than its rows need.
 
-    A table that is not divided counts as one month. Columns that other jobs have added are kept.
+    A table that is not divided counts as one month. Columns that other jobs have added are kept,
+    and the changes that a stream has appended are folded into the current rows.
     """
-    rows = store.read(table)
+    rows = store.scan(table)
     month = (table.partitioning.value() if table.partitioning else F.lit(None)).cast("string")
     month = F.coalesce(month, F.lit(NULL_PARTITION)).alias("month")
     files = rows.select(month, F.input_file_name().alias("file")).groupBy("month", "file").count()
@@ -39,7 +40,7 @@ def merge_files(store: TableStore, table: Table, file_rows: int = FILE_ROWS) ->
     dealt = rows.repartition(sum(needed.values()), month, F.pmod(F.hash(*rows.columns), n_files))
     mode = "replace_partitions" if table.partitioning else "replace"
     write = Write(table, dealt, mode, dealt=True)
-    store.commit(f"merge:{len(store.batches())}", write, covers=store.batches_covered(table))
+    store.commit(f"{MERGING}{len(store.batches())}", write, covers=store.batches_covered(table))
 
 
 def clean_up(store: TableStore, table: Table) -> list[str]:
@@ -50,26 +51,43 @@ def clean_up(store: TableStore, table: Table) -> list[str]:
     return left
 
 
+def _quarter() -> Column:
+    return F.trunc(day_of("arrived_at"), "quarter")
+
+
+def _store_by_quarter(store: TableStore, run: str, lines: DataFrame) -> None:
+    for number, (start,) in enumerate(sorted(lines.select(_quarter()).distinct().collect())):
+        write = append if number else replace
+        store.commit(f"{run}/{start}", write(ORDER_HISTORY, lines.where(_quarter() == start)))
+    merge_files(store, ORDER_HISTORY)
+    store.remove_retired(ORDER_HISTORY)
+
+
 def compact_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the order history quarter by quarter, merge its files, and sum up each month.
 
-    The figures come from all files in the table's folder, so they prove that each row is there
-    once. Only if an earlier run has left unused folders are those passed over, with a warning.
+    A new table is built in staging and put in its place by one rename, so a stop leaves no stray
+    file in it. The figures always come from all files in the table's folder. After a run on other
+    input they thus include what that run wrote, until its owner removes the folders warned of.
     """
     lines = read_table(spark, input_dir, ORDER_LINES)
     store, run = TableStore(spark, output_dir), batch_name(spark, "quarter", input_dir, ORDER_LINES)
-    quarter = F.trunc(day_of("arrived_at"), "quarter")
-    for number, (first_day,) in enumerate(sorted(lines.select(quarter).distinct().collect())):
-        write = append if number else replace
-        store.commit(f"{run}/{first_day}", write(ORDER_HISTORY, lines.where(quarter == first_day)))
-    merge_files(store, ORDER_HISTORY)
+    folder, origin = store.root / ORDER_HISTORY.name, f"{ORDER_HISTORY.name}/_origin"
+    if not folder.exists():
+        with store.staging() as staged:
+            _store_by_quarter(staged, run, lines)
+            (staged.root / origin).write_text(run)
+            (staged.root / ORDER_HISTORY.name).rename(folder)
+    if (store.root / origin).exists() and not store.has_table(ORDER_HISTORY):
+        store.adopt((store.root / origin).read_text(), ORDER_HISTORY)
+    if not store.has_batch(run):
+        _store_by_quarter(store, run, lines)
+    clean_up(store, ORDER_HISTORY)
 
-    found = store.scan(ORDER_HISTORY)
-    if not clean_up(store, ORDER_HISTORY) and store.partitions(ORDER_HISTORY):
-        found = spark.read.parquet((store.root / ORDER_HISTORY.name).path)
+    found = spark.read.schema(ORDER_HISTORY.extended(month=DATE).schema).parquet(folder.path)
     per_file = found.withColumn("file", F.input_file_name()).groupBy("month", "file").agg(
         *named(
-            quarters=F.collect_set(quarter),
+            quarters=F.collect_set(_quarter()),
             n_rows=F.count("*"),
             units=F.sum("qty"),
             amount=money_sum(line_amount()),

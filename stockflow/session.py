@@ -11,11 +11,14 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # No result depends on these. They let Spark split hot keys, keep streaming state on disk rather
-# than on the heap, and save the many small steps of a job from compiling their code again.
+# than on the heap, write and list many small folders in a few tasks, and save the many small steps
+# of a job from compiling their code again.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -1,4 +1,4 @@
-"""Replaying stored tables as file streams, to backfill a streaming job or to try one out."""
+"""Folders that streams read, and replaying tables through them to backfill or try out a job."""
 
 from collections.abc import Callable, Sequence
 from uuid import uuid4
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.operators.unions import stack
 from stockflow.session import concurrently
+from stockflow.sources.files import Location
 from stockflow.sources.schemas import Table
 from stockflow.sources.store import TableStore
 from stockflow.sources.tables import batch_name, read_tables
@@ -21,8 +22,16 @@ def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(folder)
 
 
+def hand_over(rows: DataFrame, feed: Location, name: str) -> None:
+    """Let rows appear in a feed all at once, unless a delivery of that name is there already."""
+    if not (feed / name).exists():
+        draft = feed / f"_draft-{uuid4().hex}"
+        rows.write.parquet(draft.path)
+        draft.rename(feed / name)
+
+
 class Replay:
-    """Feeds tables to a streaming job in several batches, in the order of one column.
+    """Feeds tables to a streaming job in several batches, in the order of one column of each.
 
     Rows with equal values of that column come in the same batch, whichever table they are in. The
     batches wait below the store's root and move to the job's inbox one at a time, so a replay that
@@ -31,9 +40,15 @@ class Replay:
     """
 
     def __init__(
-        self, store: TableStore, job: str, input_dir: str, tables: Sequence[Table], order: str
+        self,
+        store: TableStore,
+        job: str,
+        input_dir: str,
+        tables: Sequence[Table],
+        order: str | Sequence[str],
     ):
-        self._spark, self._order = store.spark, order
+        self._spark = store.spark
+        self._order = dict(zip(tables, [order] * len(tables) if isinstance(order, str) else order))
         self._sources = dict(zip(tables, read_tables(store.spark, input_dir, *tables)))
         feed = store.root / f"_feeds/{job}"
         version = batch_name(store.spark, "input", input_dir, *tables).replace(":", "-")
@@ -42,8 +57,17 @@ class Replay:
         self._inbox, self._waiting = feed / "inbox", feed / version
         self._draft = feed / f"draft-{uuid4().hex}"
 
-    def run(self, start: Callable[..., StreamingQuery], batches: int = BATCHES) -> None:
-        """For each batch, call ``start`` with one stream per table and wait for it to finish."""
+    def run(
+        self,
+        start: Callable[..., StreamingQuery],
+        batches: int = BATCHES,
+        has_deadlines: bool = False,
+    ) -> None:
+        """For each batch, call ``start`` with one stream per table and wait for it to finish.
+
+        Spark acts on a new watermark in a batch without data, and does not make up for that one
+        after a stop. So a job that ``has_deadlines`` gets an empty file if nothing else is left.
+        """
         if not self._waiting.exists():
             self._split(batches)
         inboxes = {table: self._inbox / table.name for table in self._sources}
@@ -59,18 +83,21 @@ class Replay:
                     batch.rename(inbox / f"replay-{number}")
             start(*streams).awaitTermination()
         if not numbers:
+            if has_deadlines:
+                table, rows = next(iter(self._sources.items()))
+                hand_over(rows.limit(0), inboxes[table], f"end-{uuid4().hex}")
             start(*streams).awaitTermination()
 
     def _split(self, batches: int) -> None:
         shares = [number / batches for number in range(1, batches + 1)]
-        everything = stack(*[rows.select(self._order) for rows in self._sources.values()])
-        ends = everything.agg(F.percentile_approx(self._order, shares, 100).cast("array<string>"))
-        kind = everything.schema[self._order].dataType
+        places = [rows.select(self._order[t]).toDF("place") for t, rows in self._sources.items()]
+        ends = stack(*places).agg(F.percentile_approx("place", shares, 100).cast("array<string>"))
+        kind = places[0].schema["place"].dataType
         cuts = [F.lit(end).cast(kind) for end in (ends.first()[0] or [])[:-1]]
-        batch = sum(((F.col(self._order) > cut).cast("int") for cut in cuts), F.lit(0))
 
         def write(table: Table) -> None:
-            batched = self._sources[table].withColumn("batch", batch)
+            passed = [F.when(F.col(self._order[table]) > cut, 1).otherwise(0) for cut in cuts]
+            batched = self._sources[table].withColumn("batch", sum(passed, F.lit(0)))
             batched.write.partitionBy("batch").parquet((self._draft / table.name).path)
 
         concurrently(self._spark, write, self._sources)

@@ -6,11 +6,11 @@ Tables that a job produces are declared in that job's module.
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from stockflow.functions.amounts import PRICE
-from stockflow.functions.dates import month_of
+from stockflow.functions.dates import day_of, month_of
 
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
@@ -39,14 +39,23 @@ def by_month(time_column: str) -> Partitioning:
     return Partitioning("month", DATE, lambda: month_of(time_column))
 
 
+def by_day(time_column: str) -> Partitioning:
+    """One folder per calendar day, for tables of which a stream reads or rewrites single days."""
+    return Partitioning("day", DATE, lambda: day_of(time_column))
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns and, when stored, its division into folders or its order."""
+    """A table's name, its columns and, when stored, its division into folders.
+
+    A stream may append changes instead of rewriting rows. ``fold`` then turns them into the current
+    rows, whenever the table is read or its files are merged.
+    """
 
     name: str
     schema: T.StructType
     partitioning: Partitioning | None = None
-    sorted_by: str | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def columns(self) -> list[str]:

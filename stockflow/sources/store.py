@@ -14,8 +14,9 @@ long as none of them replaces a table that another writes.
 """
 
 import json
-from bisect import bisect_left
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 from typing import Literal
@@ -25,14 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.session import concurrently
-from stockflow.sources.files import Location, OwnFolder
+from stockflow.sources.files import Location, OwnFolder, TemporaryFolder
 from stockflow.sources.schemas import STRING, Table
 from stockflow.sources.scratch import new_folder
 
 # What Spark calls the partition of rows without a value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Sorted tables get small Parquet pages, since a filter on the sort key skips whole pages.
-PAGE_ROWS = 128
+# How the names of the batches start that only merge files and change no row.
+MERGING = "merge:"
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,6 @@ class Write:
     rows: DataFrame
     mode: Literal["append", "replace", "replace_partitions"]
     emptied: Collection[str] = ()  # partitions that go even if they get no rows
-    absorbed: Collection[str] = ()  # batches whose rows these stand for from now on
     dealt: bool = False  # whether the rows are already divided among tasks as the files should be
 
 
@@ -63,7 +63,7 @@ def replace_partitions(table: Table, rows: DataFrame, emptied: Collection[str] =
 
 
 def partitions_of(table: Table, rows: DataFrame) -> set[str]:
-    """The partitions of a table that rows fall in: a few months."""
+    """The partitions of a table that rows fall in: some months or days."""
     values = rows.select(table.partitioning.value().cast("string")).distinct()
     return {value or NULL_PARTITION for (value,) in values.collect()}
 
@@ -80,12 +80,29 @@ class TableStore:
         self.root = Location(spark, root or new_folder(spark, "tables"))
         self._log = self.root / "_commits"
         self._recording = Lock()
-        self._commits = self._read_log()
         self._made: set[str] = set()
+        self._commits: list[dict] = []
+        self._by_name: dict[str, dict] = {}
+        self._live: dict[str, frozenset[str]] = defaultdict(frozenset)
+        for name in self._log.glob("*.json"):
+            self._remember(json.loads((self._log / name).read_text().splitlines()[-1]))
 
-    def batches(self, table: Table | None = None) -> list[str]:
-        """The names of the applied batches, or of those that wrote a table, oldest first."""
-        return [c["batch"] for c in self._commits if table is None or table.name in c["tables"]]
+    def batches(self, table: Table | None = None, after: int = 0) -> list[str]:
+        """The names of the applied batches, or of those that wrote a table, oldest first.
+
+        The store's first ``after`` batches are left out.
+        """
+        later = self._commits[after:]
+        return [c["batch"] for c in later if table is None or table.name in c["tables"]]
+
+    def batches_until_rewrite(self, *tables: Table) -> int:
+        """How many batches there were up to the latest one that replaced rows of these tables."""
+        for number in reversed(range(len(self._commits))):
+            commit = self._commits[number]
+            retired = any(self._folders([commit], table, "retired") for table in tables)
+            if retired and not commit["batch"].startswith(MERGING):
+                return number + 1
+        return 0
 
     def batches_after(self, table: Table, other: Table) -> list[str]:
         """The batches that wrote a table since ``other`` was last written."""
@@ -107,10 +124,10 @@ class TableStore:
         return [c.get("covers", 0) for c in self._commits if table.name in c["tables"]][-1]
 
     def has_batch(self, batch: str) -> bool:
-        return batch in self.batches()
+        return batch in self._by_name
 
     def has_table(self, table: Table) -> bool:
-        return bool(self.batches(table))
+        return table.name in self._live
 
     def rebuild_name(self, table: Table, batch: str) -> str:
         """The name for a batch that replaces a table; a job in steps appends ``/<step>``.
@@ -132,10 +149,11 @@ class TableStore:
         folders = self._live_folders(table)
         if partitions is not None:
             folders = [folder for folder in folders if _partition(folder) in partitions]
-        return self._scan(table, folders).select(table.columns)
+        rows = self._scan(table, folders).select(table.columns)
+        return table.fold(rows).select(table.columns) if table.fold else rows
 
     def scan(self, table: Table) -> DataFrame:
-        """The table with its partition column, such as ``month``; filters on that skip folders."""
+        """The rows as stored, with their ``month`` or ``day``; filters on that skip folders."""
         return self._scan(table, self._live_folders(table))
 
     def written_by(self, table: Table, *batches: str, live: bool = False) -> DataFrame:
@@ -150,9 +168,10 @@ class TableStore:
         return self._paths(table, self._folders(self._commits, table, "retired"))
 
     def unused_folders(self, table: Table) -> list[str]:
-        """The paths that are there but hold no current rows: retired or never committed."""
-        found = (self.root / table.name).glob("*/write=*" if table.partitioning else "write=*")
-        return self._paths(table, sorted(set(found) - set(self._live_folders(table))))
+        """The paths that hold no current rows: retired, never committed, or left in staging."""
+        unused = sorted(set(self._found_folders(table)) - set(self._live_folders(table)))
+        staged = [(self.root / path).path for path in self.root.glob(f"_staging-*/{table.name}")]
+        return self._paths(table, unused) + staged
 
     def remove_retired(self, table: Table) -> None:
         """Remove the retired folders that this object wrote. No reader may still be using them.
@@ -179,29 +198,36 @@ class TableStore:
             raise ValueError(f"batch {batch} writes a table twice: {names}")
         attempt = uuid4().hex
         changes = concurrently(self.spark, lambda write: self._write_files(write, attempt), writes)
-        commit = {"batch": batch, "covers": covers, "tables": dict(zip(names, changes))}
-        draft = self._log / f"{attempt}.draft"
+        self._record({"batch": batch, "covers": covers, "tables": dict(zip(names, changes))})
+
+    def adopt(self, batch: str, table: Table) -> None:
+        """Create a table from a finished folder that was put in its place, such as a staged one."""
+        if self.has_table(table):
+            raise ValueError(f"{self.root.path} has a table {table.name} already")
+        change = {"added": self._found_folders(table), "retired": []}
+        self._record({"batch": batch, "covers": 0, "tables": {table.name: change}})
+
+    @contextmanager
+    def staging(self) -> Iterator["TableStore"]:
+        """A new store below this one, for steps that should leave no files behind."""
+        folder = TemporaryFolder(self.spark, f"{self.root.path}/_staging-{uuid4().hex}")
+        try:
+            yield TableStore(self.spark, folder.path)
+        finally:
+            folder.remove()
+
+    def _record(self, commit: dict) -> None:
+        draft = self._log / f"{uuid4().hex}.draft"
+        draft.write_text(json.dumps(commit))
         with self._recording:
-            number = len(self._commits)
-            # Every second file repeats the record before it, every fourth the three before it, and
-            # so on, so that a few files hold them all.
-            records = [*self._commits[number & (number + 1) :], commit]
-            draft.write_text("\n".join(map(json.dumps, records)))
-            draft.rename(self._record(number))
-            self._commits.append(commit)
-
-    def _record(self, number: int) -> Location:
-        return self._log / f"{number:010d}.json"
-
-    def _read_log(self) -> list[dict]:
-        beyond = 0
-        while self._record(beyond).exists():
-            beyond = 2 * beyond + 1
-        count = bisect_left(range(beyond), True, key=lambda n: not self._record(n).exists())
-        commits: list[dict] = []
-        while missing := count - len(commits):
-            commits[:0] = map(json.loads, self._record(missing - 1).read_text().splitlines())
-        return commits
+            draft.rename(self._log / f"{len(self._commits):010d}.json")
+            self._remember(commit)
+
+    def _remember(self, commit: dict) -> None:
+        for name, change in commit["tables"].items():
+            self._live[name] = self._live[name].difference(change["retired"]).union(change["added"])
+        self._by_name[commit["batch"]] = commit
+        self._commits.append(commit)
 
     def _write_files(self, write: Write, attempt: str) -> dict[str, list[str]]:
         table = write.table
@@ -210,21 +236,16 @@ class TableStore:
         if table.partitioning:
             name = table.partitioning.name
             rows = rows.withColumns({name: table.partitioning.value(), "write": F.lit(attempt)})
-            # Unlike repartition, a rebalance spreads one oversized month over many tasks.
+            # Unlike repartition, a rebalance spreads one oversized partition over many tasks.
             rows = rows if write.dealt else rows.hint("rebalance", name)
             rows.write.parquet(target.path, "append", [name, "write"])
-        elif table.sorted_by:
-            writer = rows.orderBy(table.sorted_by).write
-            writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet((target / leaf).path)
         else:
             rows.write.parquet((target / leaf).path)
 
         added = target.glob(f"*/{leaf}") if table.partitioning else [leaf]
         self._made.update(self._paths(table, added))
-        retired = self._live_folders(table)
-        if write.mode == "append":
-            retired = sorted(set(retired).intersection(self._added_by(table, write.absorbed)))
-        elif write.mode == "replace_partitions":
+        retired = [] if write.mode == "append" else self._live_folders(table)
+        if write.mode == "replace_partitions":
             touched = {*map(_partition, added), *write.emptied}
             retired = [folder for folder in retired if _partition(folder) in touched]
         return {"added": added, "retired": retired}
@@ -235,18 +256,20 @@ class TableStore:
         return [folder for entry in changes if entry for folder in entry[change]]
 
     def _added_by(self, table: Table, batches: Collection[str]) -> list[str]:
-        wanted = set(batches)
-        return self._folders([c for c in self._commits if c["batch"] in wanted], table, "added")
+        applied = [self._by_name[name] for name in dict.fromkeys(batches) if self.has_batch(name)]
+        return self._folders(applied, table, "added")
 
     def _live_folders(self, table: Table) -> list[str]:
-        retired = set(self._folders(self._commits, table, "retired"))
-        return [f for f in self._folders(self._commits, table, "added") if f not in retired]
+        return sorted(self._live.get(table.name, ()))
+
+    def _found_folders(self, table: Table) -> list[str]:
+        return (self.root / table.name).glob("*/write=*" if table.partitioning else "write=*")
 
     def _paths(self, table: Table, folders: list[str]) -> list[str]:
         return [f"{self.root.path}/{table.name}/{folder}" for folder in folders]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if table.partitioning:
+        if table.partitioning and table.partitioning.name not in table.columns:
             table = table.extended(**{table.partitioning.name: table.partitioning.kind})
         if not folders:
             return self.spark.createDataFrame([], table.schema).limit(0)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from stockflow.session import concurrently
 from stockflow.sources.files import Location
 from stockflow.sources.schemas import Table
-from stockflow.sources.store import TableStore, append
+from stockflow.sources.store import MERGING, TableStore, append
 
 # How the names of the batches start that only copy rows, from a source or within the store.
-_COPYING_JOBS = ("opening:", "load:", "history[", "merge:")
+_COPYING_JOBS = ("opening:", "load:", "history[", MERGING)
 
 
 class SchemaError(ValueError):

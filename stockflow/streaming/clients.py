@@ -1,42 +1,29 @@
 """Registering clients continuously from the queue of requests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.functions.text import text_key
+from stockflow.operators.joins import missing_from
 from stockflow.operators.unions import stack
 from stockflow.plans.clients import registration
-from stockflow.plans.clients.registration import BY_QUEUE, NAMES, REGISTER, open_register
-from stockflow.session import concurrently
-from stockflow.sources.journals import around
+from stockflow.plans.clients.registration import BY_QUEUE, REGISTER, open_register
 from stockflow.sources.replay import Replay
 from stockflow.sources.schemas import CLIENT_REQUESTS, LONG, PERSONS, Table, schema
-from stockflow.sources.scratch import materialize
 from stockflow.sources.store import TableStore, Write, append, replace
 from stockflow.sources.tables import read_table
-from stockflow.streaming.sink import start_into_store
+from stockflow.streaming.known_keys import KnownKeys
 
 JOB = "client_intake"
 
 HIGHEST_ID = Table("highest_client_id", schema(client_id=LONG))
-_QUARANTINE = CLIENT_REQUESTS.quarantine
-REJECTED = Table(_QUARANTINE.name, _QUARANTINE.schema, sorted_by="request_id")
+REJECTED = CLIENT_REQUESTS.quarantine
 
 
-def _names(people: DataFrame) -> DataFrame:
-    return people.select(F.xxhash64(text_key("name")).alias("name_hash"), "name")
-
-
-def _known_names(store: TableStore, requests: DataFrame) -> DataFrame:
-    return NAMES.read(store, near=_names(requests))
-
-
-def _new_rejections(store: TableStore, requests: DataFrame) -> DataFrame:
-    rejected = registration.rejected_requests(requests)
-    if not store.has_table(REJECTED):
-        return rejected.distinct()
-    return rejected.subtract(store.read(REJECTED).where(around(rejected, "request_id")))
+def _identity() -> Column:
+    """What makes a request a repeat: a digest of its name, or its id if it has no name."""
+    return F.coalesce(F.sha2(text_key("name"), 256), F.col("request_id").cast("string"))
 
 
 def start_client_intake(
@@ -44,27 +31,24 @@ def start_client_intake(
 ) -> StreamingQuery:
     """Add each batch's new clients to the stored register, in ``request_id`` order.
 
-    A batch looks up its names and the highest id in two small tables. Of the register it reads only
-    what other jobs have added since the batch before.
+    The registered names are in Spark's state and the highest id is in a table of its own, so a
+    batch reads of the register only what was added just before it.
     """
 
-    def writes_for(batch: DataFrame) -> list[Write]:
+    def writes_for(batch: DataFrame, known: DataFrame) -> list[Write]:
+        new = missing_from(batch.withColumn("key", _identity()), known, "key")
         of_others = store.batches_after(REGISTER, HIGHEST_ID)
-        unindexed = store.written_by(REGISTER, *of_others, live=True)
-        ids = stack(store.read(HIGHEST_ID), unindexed)
-        names, rejected = concurrently(
-            store.spark, lambda look_up: look_up(store, batch), [_known_names, _new_rejections]
-        )
-        newcomers = registration.first_requests(batch, stack(names, unindexed), order=BY_QUEUE)
+        ids = stack(store.read(HIGHEST_ID), store.written_by(REGISTER, *of_others, live=True))
+        newcomers = registration.first_requests(new, register=ids.limit(0), order=BY_QUEUE)
         added = registration.number_clients(newcomers, ids, BY_QUEUE)
         return [
             append(REGISTER, added),
-            NAMES.add(store, _names(stack(added, unindexed))),
             replace(HIGHEST_ID, stack(added, ids).agg(F.max("client_id").alias("client_id"))),
-            append(REJECTED, rejected),
+            append(REJECTED, registration.rejected_requests(new).distinct()),
         ]
 
-    return start_into_store(requests, store, JOB, writes_for, every)
+    seen = KnownKeys(store, JOB, _identity(), [REGISTER, REJECTED])
+    return seen.start(requests, writes_for, every)
 
 
 def stream_add_clients(

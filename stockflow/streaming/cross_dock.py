@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.functions.columns import named, sums
+from stockflow.functions.dates import day_of, days_spanned
 from stockflow.operators.joins import found_in
+from stockflow.operators.ranking import highest_per_key
 from stockflow.operators.sequences import Sequences, following, running_count, running_sum
 from stockflow.plans.stock import ledger
-from stockflow.sources.journals import Journal, day_cells, latest
 from stockflow.sources.replay import Replay
-from stockflow.sources.schemas import LONG, ORDER_LINES, RECEIPTS, TIME, Table, schema
+from stockflow.sources.schemas import DATE, LONG, ORDER_LINES, RECEIPTS, TIME, Table, by_day, schema
 from stockflow.sources.scratch import materialize
-from stockflow.sources.store import TableStore, Write
+from stockflow.sources.store import TableStore, Write, append, partitions_of
 from stockflow.streaming.movements import entry_stream
 from stockflow.streaming.sink import start_into_store
 
 # Receipts and sold lines; the lines have no receipt id.
-_EVENT = schema(cell=LONG, goods_id=LONG, ts=TIME, receipt_id=LONG, qty=LONG, n_rows=LONG)
+_EVENT = schema(day=DATE, goods_id=LONG, ts=TIME, receipt_id=LONG, qty=LONG, n_rows=LONG)
 _MATCH = schema(
     receipt_id=LONG,
     goods_id=LONG,
@@ -33,10 +34,8 @@ _MATCH = schema(
     first_sold_at=TIME,
     direct_units=LONG,
 )
-DOCK_EVENTS = Journal(Table("dock_events", _EVENT, sorted_by="cell"))
-DOCK_MATCHES = Journal(
-    Table("cross_dock_matches", _MATCH, sorted_by="receipt_id"), latest("receipt_id")
-)
+DOCK_EVENTS = Table("dock_events", _EVENT, by_day("day"))
+DOCK_MATCHES = Table("cross_dock_matches", _MATCH, fold=highest_per_key("receipt_id", "n_lines"))
 
 
 def dock_events(entries: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def dock_events(entries: DataFrame) -> DataFrame:
     receipt_id = F.when(~ledger.is_sale(), F.col("ref_id")).alias("receipt_id")
     instants = entries.groupBy("goods_id", "ts", receipt_id)
     events = instants.agg(*sums("qty"), *named(n_rows=F.count("*")))
-    return events.withColumn("cell", day_cells("goods_id", F.col("ts"), F.col("ts"))[0])
+    return events.withColumn("day", day_of("ts"))
 
 
 def match_receipts(events: DataFrame, within: timedelta) -> DataFrame:
@@ -90,9 +89,10 @@ def events_around(store: TableStore, new: DataFrame, within: timedelta) -> DataF
 
     A receipt that a new event affects is that near to it, and so are all sales that it matches.
     """
-    cells = day_cells("goods_id", F.col("ts") - within, F.col("ts") + within)
-    reach = new.select(F.explode(cells).alias("cell"))
-    stored = found_in(DOCK_EVENTS.read(store, near=reach), reach.distinct(), "cell")
+    days = F.explode(days_spanned(F.col("ts") - within, F.col("ts") + within))
+    reach = new.select("goods_id", days.alias("day"))
+    stored = store.read(DOCK_EVENTS, partitions_of(DOCK_EVENTS, reach))
+    stored = found_in(stored, reach.distinct(), ["goods_id", "day"])
     return new.withColumn("is_new", F.lit(True)).unionByName(
         stored.withColumn("is_new", F.lit(False))
     )
@@ -109,7 +109,7 @@ def start_cross_dock(
 
     def writes_for(events: DataFrame) -> list[Write]:
         changed = match_receipts(materialize(events_around(store, events, within)), within)
-        return [DOCK_EVENTS.add(store, events), DOCK_MATCHES.add(store, changed)]
+        return [append(DOCK_EVENTS, events), append(DOCK_MATCHES, changed)]
 
     stream, job = entry_stream(receipts, order_lines), DOCK_MATCHES.name
     return start_into_store(stream, store, job, writes_for, every, condense=dock_events)
@@ -122,4 +122,4 @@ def stream_cross_dock(
     store = TableStore(spark, output_dir)
     replay = Replay(store, DOCK_MATCHES.name, input_dir, [RECEIPTS, ORDER_LINES], "arrived_at")
     replay.run(lambda receipts, order_lines: start_cross_dock(receipts, order_lines, store))
-    return DOCK_MATCHES.read(store)
+    return store.read(DOCK_MATCHES)

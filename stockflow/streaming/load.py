@@ -1,20 +1,21 @@
 """The warehouse's load and workload, kept current from streams of receipts and sales."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockflow.functions.columns import named, sums
-from stockflow.functions.dates import day_of
+from stockflow.functions.columns import sums
+from stockflow.functions.dates import day_of, month_of
 from stockflow.operators.calendar import accumulate
 from stockflow.operators.joins import found_in, lookup
-from stockflow.operators.sequences import Sequences, running_count, running_sum
+from stockflow.operators.sequences import Sequences, running_sum
 from stockflow.operators.unions import stack
 from stockflow.plans.load.state import DELTAS, LEVELS, STORE_STATE, net_changes
 from stockflow.plans.load.workload import workload_per_day
 from stockflow.plans.stock import ledger
-from stockflow.sources.journals import Journal, latest
-from stockflow.sources.schemas import DATE, LONG, Table, by_month, schema
+from stockflow.sources.schemas import DATE, LONG, Table, by_day, by_month, schema
 from stockflow.sources.scratch import materialize
 from stockflow.sources.store import TableStore, Write, partitions_of, replace_partitions
 from stockflow.streaming.movements import entry_stream, replay_movements
@@ -25,44 +26,40 @@ DAILY_WORKLOAD = Table(
     schema(day=DATE, n_movements=LONG, units_in=LONG, units_out=LONG),
     by_month("day"),
 )
-# The live state has two parts, so that a late movement changes the rest of its own day and one row
-# for each later day: the levels within each day counted from 0, and each day's closing levels.
-WITHIN_DAYS = Journal(
-    Table("load_within_days", STORE_STATE.extended(day=DATE).schema, sorted_by="day"), latest("ts")
-)
-DAY_LEVELS = Journal(
-    Table("load_by_day", schema(day=DATE, **dict.fromkeys(DELTAS + LEVELS, LONG)), sorted_by="day"),
-    latest("day"),
+# The live state has two parts, so that a late movement rewrites its own day and one row for each
+# later day: the levels within each day counted from 0, and the levels that each day opens with.
+WITHIN_DAYS = Table("load_within_days", STORE_STATE.extended(day=DATE).schema, by_day("ts"))
+DAY_LEVELS = Table(
+    "load_by_day", schema(day=DATE, **dict.fromkeys(DELTAS + LEVELS, LONG)), by_month("day")
 )
 
 
 def live_state_update(store: TableStore, changes: DataFrame) -> list[Write]:
     """The writes that add materialized net changes, back-dated or not, to the live state."""
-    new = changes.withColumns({"day": day_of("ts"), "is_new": F.lit(True)})
-    merged = [*sums(*DELTAS), F.some("is_new").alias("is_new")]
-
-    instants = stack(WITHIN_DAYS.read(store, near=new), new).groupBy("day", "ts").agg(*merged)
+    new = changes.withColumn("day", day_of("ts"))
+    if not (touched := partitions_of(WITHIN_DAYS, new)):
+        return []
+    instants = stack(store.read(WITHIN_DAYS, touched), new).groupBy("day", "ts").agg(*sums(*DELTAS))
     within_days = Sequences.of(instants, ["day"], ["ts"]).scan(
-        units=running_sum("units_delta"),
-        volume=running_sum("volume_delta"),
-        n_new=running_count(F.col("is_new")),
+        units=running_sum("units_delta"), volume=running_sum("volume_delta")
     )
-    days = stack(DAY_LEVELS.read(store), new).groupBy("day").agg(*merged)
-    n_new = F.isnotnull("is_new").cast("int")
-    days = days.select("*", *named(units="units_delta", volume="volume_delta", n_new=n_new))
+
+    deltas = {level: F.col(delta) for level, delta in zip(LEVELS, DELTAS)}
+    days = stack(store.read(DAY_LEVELS), new).groupBy("day").agg(*sums(*DELTAS))
+    closing = accumulate(days.withColumns(deltas), LEVELS)
+    opening = closing.withColumns({level: F.col(level) - deltas[level] for level in LEVELS})
     return [
-        WITHIN_DAYS.add(store, within_days.rows.where(F.col("n_new") > 0)),
-        DAY_LEVELS.add(store, accumulate(days, [*LEVELS, "n_new"]).where(F.col("n_new") > 0)),
+        replace_partitions(WITHIN_DAYS, within_days.rows),
+        replace_partitions(DAY_LEVELS, opening.where(opening.day >= month_of(F.lit(min(touched))))),
     ]
 
 
-def live_state(store: TableStore) -> DataFrame:
-    """The store state as the stream has it now, with the columns of ``STORE_STATE``."""
-    openings = {f"opening_{level}": F.col(level) - F.col(f"{level}_delta") for level in LEVELS}
-    days = DAY_LEVELS.read(store).select("day", *named(**openings))
-    levels = {level: F.col(level) + F.col(f"opening_{level}") for level in LEVELS}
-    state = lookup(WITHIN_DAYS.read(store), days, "day").withColumns(levels)
-    return state.select(STORE_STATE.columns)
+def live_state(store: TableStore, since: date | None = None) -> DataFrame:
+    """The rows of ``STORE_STATE`` as the stream has them now; days before ``since`` stay unread."""
+    instants = store.scan(WITHIN_DAYS).where(F.col("day") >= since if since else F.lit(True))
+    days = store.read(DAY_LEVELS).select("day", F.struct(*LEVELS).alias("opening"))
+    levels = {level: F.col(level) + F.col("opening")[level] for level in LEVELS}
+    return lookup(instants, days, "day").withColumns(levels).select(STORE_STATE.columns)
 
 
 def start_store_state(

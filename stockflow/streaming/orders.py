@@ -7,9 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockflow.functions.amounts import MONEY
 from stockflow.functions.columns import named
 from stockflow.operators.joins import found_in, lookup, mark_found
-from stockflow.operators.unions import stack
 from stockflow.plans.orders import booking
-from stockflow.sources.journals import Journal
 from stockflow.sources.replay import Replay
 from stockflow.sources.schemas import (
     GOODS,
@@ -24,7 +22,7 @@ from stockflow.sources.schemas import (
 from stockflow.sources.scratch import materialize
 from stockflow.sources.store import TableStore, Write, append
 from stockflow.sources.tables import read_tables
-from stockflow.streaming.sink import start_into_store
+from stockflow.streaming.known_keys import KnownKeys
 
 JOB = "order_intake"
 
@@ -32,7 +30,6 @@ MESSAGE_LOG = Table(
     "message_log",
     schema(message_id=LONG, order_id=LONG, status=STRING, n_lines=LONG, units=LONG, total=MONEY),
 )
-BOOKED_IDS = Journal(Table("booked_order_ids", schema(order_id=LONG), sorted_by="order_id"))
 
 
 def message_entries(messages: DataFrame) -> DataFrame:
@@ -61,14 +58,6 @@ def check_messages(
     return marked.withColumn("status", status).drop("reject_reason")
 
 
-def _unindexed_ids(store: TableStore, order_lines: DataFrame) -> DataFrame:
-    """The ids that other jobs have stored since the last batch; at first also the history's."""
-    batches = store.batches_after(ORDER_LINES, BOOKED_IDS.table)
-    history = [] if store.has_table(BOOKED_IDS.table) else [order_lines]
-    ids = stack(store.written_by(ORDER_LINES, *batches, live=True), *history).select("order_id")
-    return materialize(ids.distinct()) if batches or history else ids
-
-
 def start_order_intake(
     messages: DataFrame,
     store: TableStore,
@@ -79,13 +68,12 @@ def start_order_intake(
 ) -> StreamingQuery:
     """Book each order at most once, file rejected messages, and log what became of every one.
 
-    ``order_lines`` is read once, by the first batch. Later ones look up just their own ids.
+    The ids in ``order_lines`` and in the stored orders go into Spark's state once, so a batch does
+    not read the history.
     """
 
-    def writes_for(batch: DataFrame) -> list[Write]:
-        unindexed = _unindexed_ids(store, order_lines)
-        booked = BOOKED_IDS.read(store, near=batch).union(unindexed).distinct()
-        verdicts = materialize(check_messages(batch, persons, goods, booked))
+    def writes_for(batch: DataFrame, booked: DataFrame) -> list[Write]:
+        verdicts = materialize(check_messages(batch, persons, goods, booked.toDF("order_id")))
         accepted = verdicts.where(F.col("status") == "booked")
         requests = message_entries(found_in(batch, accepted, "message_id"))
         lines = booking.lines_to_book(requests, accepted, goods)
@@ -98,10 +86,10 @@ def start_order_intake(
             *booking.booking_writes(lines, goods),
             append(ORDER_MESSAGES.quarantine, batch.join(reasons, "message_id")),
             append(MESSAGE_LOG, log),
-            BOOKED_IDS.add(store, accepted.select("order_id").union(unindexed)),
         ]
 
-    return start_into_store(messages, store, JOB, writes_for, every)
+    booked_ids = KnownKeys(store, JOB, F.col("order_id"), [ORDER_LINES], [order_lines])
+    return booked_ids.start(messages, writes_for, every)
 
 
 def stream_create_orders(

@@ -13,23 +13,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.functions.amounts import MONEY, line_amount, money_sum
 from stockflow.functions.columns import named, sums
+from stockflow.functions.dates import day_of, days_spanned
 from stockflow.operators.episodes import merge_spans
 from stockflow.operators.joins import found_in
-from stockflow.sources.journals import Journal, day_cells, netted
 from stockflow.sources.replay import Replay
-from stockflow.sources.schemas import LONG, ORDER_LINES, TIME, Table, schema
+from stockflow.sources.schemas import DATE, LONG, ORDER_LINES, TIME, Table, by_day, schema
 from stockflow.sources.scratch import materialize
-from stockflow.sources.store import TableStore, Write
+from stockflow.sources.store import TableStore, Write, append, partitions_of
 from stockflow.streaming.sink import start_into_store
 
 _SESSION = dict(
     client_id=LONG, started_at=TIME, last_at=TIME, n_lines=LONG, units=LONG, amount=MONEY
 )
+
+
+def _net(signed: DataFrame) -> DataFrame:
+    """Leave out the equal rows whose signs cancel."""
+    return signed.groupBy(signed.drop("sign").columns).agg(*sums("sign")).where(F.col("sign") != 0)
+
+
 # A session is filed under each of its days. A row with the sign -1 takes it out again.
-SESSIONS = Journal(
-    Table("order_sessions", schema(cell=LONG, **_SESSION, sign=LONG), sorted_by="cell"),
-    netted("sign"),
-)
+SESSIONS = Table("order_sessions", schema(day=DATE, **_SESSION, sign=LONG), by_day("day"), _net)
 
 
 def ordering_moments(order_lines: DataFrame) -> DataFrame:
@@ -41,21 +45,21 @@ def ordering_moments(order_lines: DataFrame) -> DataFrame:
 
 def stored_sessions(store: TableStore) -> DataFrame:
     """The sessions as of now, none of which was merged into another."""
-    first_cell = day_cells("client_id", F.col("started_at"), F.col("started_at"))[0]
-    return SESSIONS.read(store).where(F.col("cell") == first_cell).select(*_SESSION)
+    return store.read(SESSIONS).where(F.col("day") == day_of("started_at")).select(*_SESSION)
 
 
 def session_update(store: TableStore, spans: DataFrame, gap: timedelta) -> Write:
     """The write that merges new sessions into the stored ones."""
-    start, last = F.col("started_at"), F.col("last_at")
-    reach = spans.select(F.explode(day_cells("client_id", start - gap, last + gap)).alias("cell"))
-    nearby = found_in(SESSIONS.read(store, near=reach), reach.distinct(), "cell")
+    days = F.explode(days_spanned(F.col("started_at") - gap, F.col("last_at") + gap))
+    reach = spans.select("client_id", days.alias("day"))
+    stored = store.read(SESSIONS, partitions_of(SESSIONS, reach))
+    nearby = found_in(stored, reach.distinct(), ["client_id", "day"])
     nearby = materialize(nearby.select(*_SESSION).distinct())
     totals = sums("n_lines", "units", "amount")
     merged = merge_spans(spans.unionByName(nearby), ["client_id"], gap, *totals)
     signed = merged.withColumn("sign", F.lit(1)).unionByName(nearby.withColumn("sign", F.lit(-1)))
-    cells = F.explode(day_cells("client_id", start, last))
-    return SESSIONS.add(store, SESSIONS.fold(signed).withColumn("cell", cells))
+    own_days = F.explode(days_spanned("started_at", "last_at"))
+    return append(SESSIONS, _net(signed).withColumn("day", own_days))
 
 
 def start_order_sessions(

@@ -9,33 +9,52 @@ from stockflow.sources.scratch import materialize, scratch_scope
 from stockflow.sources.store import TableStore, Write
 
 
-def start_into_store(
+def start_batches(
     stream: DataFrame,
     store: TableStore,
     job: str,
-    writes_for: Callable[[DataFrame], Iterable[Write]],
+    handle: Callable[[DataFrame, int], None],
     every: str | None = None,
     output_mode: str = "append",
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """Start a query that turns each micro-batch into one commit of the store.
-
-    Spark repeats a micro-batch under the same number if it stopped before noting its end, and the
-    store skips a batch that it has on record; together that is exactly once. The checkpoint lies
-    below the store's root, so the two cannot be parted.
+    """Start a query that hands each micro-batch, materialized, and its number to a function.
 
     The query runs at the interval ``every``, such as ``"1 minute"``. Without one, it works off
-    what is there and stops. ``condense`` may aggregate a batch before it is set aside for
-    ``writes_for``; it must not join, or Spark might skip reading the batch.
+    what is there and stops. ``condense`` may aggregate a batch before it is set aside; it must not
+    join, or Spark might skip reading the batch. The checkpoint lies below the store's root, so the
+    two cannot be parted.
     """
 
     @scratch_scope()
-    def commit(rows: DataFrame, number: int) -> None:
+    def run(rows: DataFrame, number: int) -> None:
         # Reading the batch exactly once, even a repeated one, lets stateful operators advance.
-        rows = materialize(condense(rows), store.spark)
-        if not store.has_batch(batch := f"{job}:{number}") and not rows.isEmpty():
-            store.commit(batch, *writes_for(rows))
+        handle(materialize(condense(rows), store.spark), number)
 
-    writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode)
+    writer = stream.writeStream.foreachBatch(run).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", (store.root / f"_checkpoints/{job}").path).start()
+
+
+def start_into_store(
+    stream: DataFrame,
+    store: TableStore,
+    job: str,
+    writes_for: Callable[[DataFrame], Iterable[Write]],
+    every: str | None = None,
+    output_mode: str = "append",
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StreamingQuery:
+    """Like ``start_batches``, with each micro-batch turned into one commit of the store.
+
+    Spark repeats a micro-batch under the same number if it stopped before noting its end, and the
+    store skips a batch that it has on record; together that is exactly once.
+    """
+
+    def commit(rows: DataFrame, number: int) -> None:
+        if store.has_batch(batch := f"{job}:{number}") or rows.isEmpty():
+            return
+        if writes := list(writes_for(rows)):
+            store.commit(batch, *writes)
+
+    return start_batches(stream, store, job, commit, every, output_mode, condense)

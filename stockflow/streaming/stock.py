@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.functions.columns import first_match, named, or_zero, sums
 from stockflow.operators.joins import found_in, lookup
+from stockflow.operators.ranking import highest_per_key
 from stockflow.operators.sequences import Sequences, following, previous, running_sum
 from stockflow.plans.stock import ledger
-from stockflow.sources.journals import Journal, latest
 from stockflow.sources.schemas import LONG, STRING, TIME, Table, schema
 from stockflow.sources.scratch import materialize
 from stockflow.sources.store import TableStore, Write, append
@@ -23,10 +23,13 @@ _LEVEL = schema(
     last_received_at=TIME,
     last_sold_at=TIME,
 )
-_STATUS = schema(goods_id=LONG, units=LONG, alert=STRING)
-STOCK_LEVELS = Journal(Table("stock_levels", _LEVEL, sorted_by="goods_id"), latest("goods_id"))
+STOCK_LEVELS = Table("stock_levels", _LEVEL, fold=highest_per_key("goods_id", "n_movements"))
 ALERTS = Table("stockout_alerts", schema(goods_id=LONG, arrived_at=TIME, alert=STRING, units=LONG))
-ALERT_STATUS = Journal(Table("stockout_status", _STATUS, sorted_by="goods_id"), latest("goods_id"))
+ALERT_STATUS = Table(
+    "stockout_status",
+    schema(goods_id=LONG, units=LONG, alert=STRING, version=LONG),
+    fold=highest_per_key("goods_id", "version"),
+)
 
 
 def start_stock_levels(
@@ -40,7 +43,7 @@ def start_stock_levels(
 
     def writes_for(changed: DataFrame) -> list[Write]:
         listed = changed.join(goods, "goods_id").withColumn("volume", ledger.volume_of("units"))
-        return [STOCK_LEVELS.add(store, listed)]
+        return [append(STOCK_LEVELS, listed)]
 
     totals = named(
         units=F.sum("units_delta"),
@@ -96,12 +99,12 @@ def start_stockout_alerts(
     """
 
     def writes_for(arrivals: DataFrame) -> list[Write]:
-        followed = follow_alerts(arrivals, ALERT_STATUS.read(store, near=arrivals), recovered_units)
+        items = arrivals.select("goods_id").distinct()
+        status = found_in(store.read(ALERT_STATUS), items, "goods_id")
+        followed = follow_alerts(arrivals, status, recovered_units)
         steps = materialize(found_in(followed, goods, "goods_id"))
-        return [
-            append(ALERTS, steps.where("flips")),
-            ALERT_STATUS.add(store, steps.where("is_last")),
-        ]
+        reached = steps.where("is_last").withColumn("version", F.lit(len(store.batches())))
+        return [append(ALERTS, steps.where("flips")), append(ALERT_STATUS, reached)]
 
     stream = entry_stream(receipts, order_lines, remember="1 day")
     return start_into_store(stream, store, ALERTS.name, writes_for, every, condense=net_arrivals)
@@ -112,7 +115,7 @@ def stream_stock_levels(
 ) -> DataFrame:
     """Stream all receipts and sales into a live table of current stock, and return it."""
     store = replay_movements(spark, input_dir, output_dir, STOCK_LEVELS.name, start_stock_levels)
-    return STOCK_LEVELS.read(store)
+    return store.read(STOCK_LEVELS)
 
 
 def stream_stockout_alerts(

@@ -8,23 +8,25 @@ from stockflow.functions.columns import named, sums
 from stockflow.functions.dates import day_of
 from stockflow.operators.joins import found_in, missing_from
 from stockflow.operators.ranking import first_per_key, top_per_key
-from stockflow.sources.journals import Journal, latest, netted
 from stockflow.sources.replay import Replay
-from stockflow.sources.schemas import DATE, INT, LONG, ORDER_MESSAGES, Table, schema
+from stockflow.sources.schemas import DATE, INT, LONG, ORDER_MESSAGES, Table, by_day, schema
 from stockflow.sources.scratch import materialize
-from stockflow.sources.store import TableStore, Write
+from stockflow.sources.store import TableStore, Write, append, partitions_of
+from stockflow.streaming.known_keys import KnownKeys
 from stockflow.streaming.orders import message_entries
-from stockflow.streaming.sink import start_into_store
+
+
+def _latest_ranking(rankings: DataFrame) -> DataFrame:
+    """Demand only grows, so the best row that a place has had is its latest."""
+    return first_per_key(rankings, ["first_day", "goods_rank"], [F.desc("units"), "goods_id"])
+
 
 _DEMAND = dict(goods_id=LONG, units=LONG, n_orders=LONG)
-COUNTED_ORDERS = Journal(Table("demand_orders", schema(order_id=LONG), sorted_by="order_id"))
-DAILY_DEMAND = Journal(
-    Table("daily_demand", schema(day=DATE, **_DEMAND), sorted_by="day"), netted("units", "n_orders")
-)
-TOP_GOODS = Journal(
-    Table("top_goods", schema(first_day=DATE, goods_rank=INT, **_DEMAND), sorted_by="first_day"),
-    latest("first_day", "goods_rank"),
-)
+_RANKING = schema(first_day=DATE, goods_rank=INT, **_DEMAND)
+COUNTED_ORDERS = Table("demand_orders", schema(order_id=LONG))
+# What each batch added to an item's demand on a day.
+DAILY_DEMAND = Table("daily_demand", schema(day=DATE, **_DEMAND), by_day("day"))
+TOP_GOODS = Table("top_goods", _RANKING, fold=_latest_ranking)
 
 
 def daily_demand(orders: DataFrame) -> DataFrame:
@@ -59,23 +61,22 @@ def start_top_goods(
 ) -> StreamingQuery:
     """Count each order's first message, and rank again only the windows that a batch falls in."""
 
-    def writes_for(batch: DataFrame) -> list[Write]:
+    def writes_for(batch: DataFrame, counted: DataFrame) -> list[Write]:
         firsts = first_per_key(batch, ["order_id"], ["message_id"])
-        counted = COUNTED_ORDERS.read(store, near=batch)
-        orders = materialize(missing_from(firsts, counted, "order_id"))
+        orders = materialize(missing_from(firsts, counted.toDF("order_id"), "order_id"))
         added, reach = materialize(daily_demand(orders)), window_days - 1
 
-        stored = DAILY_DEMAND.read(store, near=_days_around(added, reach, reach))
+        days = partitions_of(DAILY_DEMAND, _days_around(added, reach, reach))
+        demand = store.read(DAILY_DEMAND, days).unionByName(added)
         first_days = _days_around(added, reach, 0).toDF("first_day")
-        ranked = rank_windows(stored.unionByName(added), first_days, window_days, top)
         return [
-            COUNTED_ORDERS.add(store, orders),
-            DAILY_DEMAND.add(store, added),
-            TOP_GOODS.add(store, ranked),
+            append(COUNTED_ORDERS, orders),
+            append(DAILY_DEMAND, added),
+            append(TOP_GOODS, rank_windows(demand, first_days, window_days, top)),
         ]
 
-    dated = messages.dropna(subset=["order_id", "ts"])
-    return start_into_store(dated, store, TOP_GOODS.name, writes_for, every)
+    counted_ids = KnownKeys(store, TOP_GOODS.name, F.col("order_id"), [COUNTED_ORDERS])
+    return counted_ids.start(messages.dropna(subset=["order_id", "ts"]), writes_for, every)
 
 
 def stream_top_goods(
@@ -85,4 +86,4 @@ def stream_top_goods(
     store = TableStore(spark, output_dir)
     replay = Replay(store, TOP_GOODS.name, input_dir, [ORDER_MESSAGES], "message_id")
     replay.run(lambda messages: start_top_goods(messages, store))
-    return TOP_GOODS.read(store)
+    return store.read(TOP_GOODS)

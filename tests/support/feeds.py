@@ -19,3 +19,8 @@ class Feed:
         hidden = self.folder / f".{number}"
         pq.write_table(arrow_table(self.table.name, rows), hidden)
         hidden.rename(self.folder / f"{number}.parquet")
+
+
+def reader(table):
+    """A function that reads one table from whichever store it is given."""
+    return lambda store: store.read(table)

@@ -1,19 +1,22 @@
 """Merging files, closing a year, erasing clients and exporting invoices lose and double nothing."""
 
 import json
+import shutil
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from stockflow.plans.clients.erasure import ERASED_CLIENTS, erase_dormant_clients
+from stockflow.plans.clients.erasure import ERASED_CLIENTS, IncompleteErasure, erase_dormant_clients
+from stockflow.plans.clients.registration import add_clients
 from stockflow.plans.orders.booking import PRICED_LINES, create_orders
 from stockflow.plans.orders.invoices import export_invoices
 from stockflow.plans.stock.closing import ARCHIVE, OPEN_LEDGER, close_ledger, close_year
 from stockflow.plans.tables.compaction import compact_tables, merge_files
 from stockflow.plans.tables.monthly import write_table
 from stockflow.sources.schemas import ORDER_LINES
-from stockflow.sources.store import TableStore
+from stockflow.sources.store import TableStore, append
+from stockflow.sources.tables import read_table
 from tests.support.example import EXAMPLE
 from tests.support.failures import files_below, stopped_at_commit
 from tests.support.tables import assert_same_rows, at, collected, rows_of
@@ -24,18 +27,32 @@ MONTHS = [(date(2024, 1, 1), 1, 1, 2, 3, 1), (date(2024, 2, 1), 3, 3, 6, 9, 1)]
 
 
 def test_only_months_with_too_many_files_are_merged(spark, warehouse, output):
-    assert collected(compact_tables(spark, warehouse(order_lines=LINES), output)) == MONTHS
-    merge = json.loads(Path(output, "_commits/0000000003.json").read_text().splitlines()[-1])
-    (rewritten,) = merge["tables"]["order_history"]["added"]
-    assert rewritten.startswith("month=2024-02-01/")
+    store = TableStore(spark, output)
+    lines = read_table(spark, warehouse(order_lines=LINES), ORDER_LINES)
+    for half in ("order_id < 2", "order_id >= 2"):
+        store.commit(half, append(ORDER_LINES, lines.where(half)))
+    merge_files(store, ORDER_LINES)
+    retired = store.retired_folders(ORDER_LINES)
+    assert len(retired) == 2 and all("month=2024-02-01/" in path for path in retired)
 
 
-def test_after_a_stop_the_folders_of_the_earlier_run_are_named(spark, warehouse, output):
+@pytest.mark.parametrize("commit", [2, 4, 5])
+def test_a_stop_leaves_no_stray_file_in_the_compacted_table(spark, warehouse, output, commit):
     folder = warehouse(order_lines=LINES)
-    with stopped_at_commit(4):
+    with stopped_at_commit(commit):
         compact_tables(spark, folder, output)
-    with pytest.warns(UserWarning, match="month=2024-02-01/write="):
-        assert collected(compact_tables(spark, folder, output)) == MONTHS
+    assert collected(compact_tables(spark, folder, output)) == MONTHS
+    files = files_below(output)
+    assert sum(path.suffix == ".parquet" for path in files) == 2
+    assert collected(compact_tables(spark, folder, output)) == MONTHS
+    assert files_below(output) == files
+
+
+def test_the_files_of_an_earlier_history_are_named_and_counted(spark, warehouse, output):
+    compact_tables(spark, warehouse(order_lines=LINES[:1]), output)
+    with pytest.warns(UserWarning, match="month=2024-01-01/write="):
+        months = compact_tables(spark, warehouse(order_lines=LINES), output)
+    assert collected(months, "n_rows", "n_files") == [(2, 2), (3, 1)]
 
 
 def test_merging_keeps_the_columns_that_other_jobs_added(spark, warehouse, output):
@@ -70,24 +87,41 @@ def test_late_rows_reach_the_opening_balances_after_a_stop(spark, warehouse, out
     assert store.partitions(OPEN_LEDGER) == ["2024-01-01", "2024-02-01"]
 
 
-def test_erased_details_are_in_no_file(spark, warehouse, output):
+@pytest.mark.parametrize("commit", [2, 3])
+def test_erased_details_are_in_no_file_even_after_a_stop(spark, warehouse, output, commit):
     # Made-up people: 1 is dormant, 2 sent an order on the first day, 3 has no known time.
     dormant = (1, "Gone", "gone@post.example", "1", "2020-01-01")
     persons = [dormant, (2, "B", None, "2", "2020-01-01"), (3, "C")]
     folder = warehouse(persons=persons, order_requests=[(None, 2, "01-01")])
+    with stopped_at_commit(commit):
+        erase_dormant_clients(spark, folder, output)
     assert collected(erase_dormant_clients(spark, folder, output)) == [
         (1, "", None, None, at("2020-01-01"), at("2020-01-01"), True),
         (2, "B", None, "2", at("2020-01-01"), at("01-01"), False),
         (3, "C", None, None, None, None, False),
     ]
-    assert collected(spark.read.parquet(f"{output}/persons"), "name") == [("",), ("B",), ("C",)]
+    files = map(str, Path(output).rglob("persons/*/*.parquet"))
+    assert set(collected(spark.read.parquet(*files), "name")) == {("",), ("B",), ("C",)}
 
-    with pytest.warns(UserWarning, match="persons/write="):
-        again = erase_dormant_clients(spark, folder, output, date(2019, 1, 1))
+    again = erase_dormant_clients(spark, folder, output, date(2019, 1, 1))
     assert collected(again, "name")[0] == ("",)
     assert collected(TableStore(spark, output).read(ERASED_CLIENTS)) == [(1,)]
 
 
+def test_an_erasure_fails_while_an_earlier_run_has_left_the_details(spark, warehouse, output):
+    # A made-up request that comes in years late.
+    folder = warehouse(persons=[(1, "A")], client_requests=[(1, "2022-01-01", "Late Old")])
+    erase_dormant_clients(spark, folder, output)
+    add_clients(spark, folder, output)
+    for _ in range(2):
+        with pytest.raises(IncompleteErasure) as failure:
+            erase_dormant_clients(spark, folder, output)
+    (revealing,) = failure.value.folders
+    shutil.rmtree(revealing)
+    register = erase_dormant_clients(spark, folder, output)
+    assert collected(register, "client_id", "name", "erased") == [(1, "A", False), (2, "", True)]
+
+
 def test_invoices_nest_their_lines_and_a_missing_month_is_noticed(spark, warehouse, output):
     folder = warehouse(**EXAMPLE)
     assert collected(export_invoices(spark, folder, output)) == [

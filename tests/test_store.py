@@ -3,14 +3,13 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from stockflow.sources.files import Location
-from stockflow.sources.journals import Journal, latest, netted
+from stockflow.operators.ranking import highest_per_key
+from stockflow.plans.tables.compaction import merge_files
 from stockflow.sources.schemas import GOODS, LONG, STOCK_PROBES, TIME, Table, by_month, schema
 from stockflow.sources.scratch import materialize, scratch_scope, shared_folder, supersede
 from stockflow.sources.store import TableStore, append, replace, replace_partitions
@@ -53,27 +52,16 @@ def test_write_modes(spark, output, rows):
     assert ids(reopened.written_by(MONTHLY, "create")) == [1, 2, 3, 4]
 
 
-def test_a_journal_keeps_the_latest_row_of_each_key_in_few_files(spark, output, rows):
-    journal = Journal(Table("journal", FLAT.schema, sorted_by="id"), latest("id"))
+def test_appended_changes_are_folded_when_read_and_when_merged(spark, output, rows):
+    table = Table("changing", FLAT.schema, fold=highest_per_key("id", "ts"))
     store = TableStore(spark, output)
-    store.commit("create", journal.add(store, rows(n1="01-01", n2="01-02", n3=None, n4="01-04")))
-    for day in range(1, 10):
-        store.commit(f"day {day}", journal.add(store, rows(n2=f"01-0{day}", n4=None)))
-    expected = [(1, at("01-01")), (2, at("01-09")), (3, None), (4, None)]
-    assert collected(journal.read(store)) == expected
-    assert collected(journal.read(store, near=rows(n2=None, n7=None))) == expected[1:2]
-    assert len({Path(file).parent for file in journal.read(store).inputFiles()}) == 3
-
-
-def test_merging_a_journal_keeps_what_cancels_older_rows(spark, output):
-    journal = Journal(Table("signed", schema(id=LONG, sign=LONG), sorted_by="id"), netted("sign"))
-    store = TableStore(spark, output)
-    with patch("stockflow.sources.journals.MERGE_EVERY", 2):
-        for number, change in enumerate([(1, 1), (2, 1), (3, 1), (3, -1), (1, -1), (4, 1)]):
-            changes = spark.createDataFrame([change], journal.table.schema)
-            store.commit(str(number), journal.add(store, changes))
-    assert collected(store.read(journal.table)) == [(1, -1), (1, 1), (2, 1), (4, 1)]
-    assert ids(journal.read(store)) == [2, 4]
+    for day in (1, 2, 3):
+        store.commit(str(day), append(table, rows(n1="01-01", n2=f"01-0{day}")))
+    current = [(1, at("01-01")), (2, at("01-03"))]
+    assert collected(store.read(table)) == current and store.scan(table).count() == 6
+    merge_files(store, table)
+    assert collected(store.scan(table)) == current
+    assert store.batches_until_rewrite(table) == 0
 
 
 def test_a_month_filter_skips_folders(spark, output, rows, capsys):
@@ -95,13 +83,11 @@ def test_only_retired_folders_of_the_same_run_are_removed(spark, output, rows):
     assert ids(store.read(MONTHLY)) == [3, 4]
 
 
-def test_opening_a_store_reads_few_of_its_commit_files(spark, output):
+def test_a_store_that_is_opened_again_has_its_batches_in_order(spark, output):
     store, names = TableStore(spark, output), [str(number) for number in range(100)]
     for name in names:
         store.commit(name)
-    with patch.object(Location, "read_text", autospec=True, side_effect=Location.read_text) as read:
-        assert TableStore(spark, output).batches() == names
-    assert read.call_count == 3
+    assert TableStore(spark, output).batches() == names
 
 
 def test_a_stopped_batch_leaves_no_trace_and_a_repeated_one_is_skipped(spark, output, rows):

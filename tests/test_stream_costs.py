@@ -1,6 +1,8 @@
 """What a stream reads and writes for a small batch follows the batch, not the stored history."""
 
-from datetime import timedelta
+import random
+import re
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,27 +16,22 @@ from stockflow.sources.tables import read_tables
 from stockflow.streaming import clients, cross_dock, load, orders, sessions, stock, top_goods
 from stockflow.streaming.top_goods import COUNTED_ORDERS
 from tests.support.events import finished_tasks
-from tests.support.feeds import Feed
+from tests.support.feeds import Feed, reader
 from tests.support.tables import TABLES, assert_same_rows, at, query, rows_of
 
 BOTH = ["receipts", "order_lines"]
 # For each stream: its feeds, its static tables, how it starts, and how its result is read.
 MOVEMENT_STREAMS = {
     "store_state": (BOTH, [GOODS], load.start_store_state, load.live_state),
-    "stream_stock_levels": (BOTH, [GOODS], stock.start_stock_levels, stock.STOCK_LEVELS.read),
-    "stream_stockout_alerts": (
-        BOTH,
-        [GOODS],
-        stock.start_stockout_alerts,
-        lambda store: store.read(stock.ALERTS),
-    ),
+    "stream_stock_levels": (BOTH, [GOODS], stock.start_stock_levels, reader(stock.STOCK_LEVELS)),
+    "stream_stockout_alerts": (BOTH, [GOODS], stock.start_stockout_alerts, reader(stock.ALERTS)),
     "stream_order_sessions": (
         ["order_lines"],
         [],
         sessions.start_order_sessions,
         sessions.stored_sessions,
     ),
-    "stream_cross_dock": (BOTH, [], cross_dock.start_cross_dock, cross_dock.DOCK_MATCHES.read),
+    "stream_cross_dock": (BOTH, [], cross_dock.start_cross_dock, reader(cross_dock.DOCK_MATCHES)),
 }
 
 
@@ -68,12 +65,23 @@ def test_a_small_batch_with_a_late_row_writes_little(spark, medium, warehouse, t
     assert_same_rows(read(store), query(everything, definition(name)))
 
 
+def test_reading_the_live_state_from_a_day_on_skips_folders(spark, output, capsys):
+    store = TableStore(spark, output)
+    columns = "ts timestamp_ntz, units_delta long, volume_delta long"
+    changes = spark.createDataFrame([(at("01-30"), 1, 2), (at("02-02"), 3, 4)], columns)
+    store.commit("both days", *load.live_state_update(store, changes))
+    february = load.live_state(store, since=date(2024, 2, 1))
+    february.explain("formatted")
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2024-02-01", capsys.readouterr().out)
+    assert_same_rows(february, [(at("02-02"), 3, 4, 4, 6)])
+
+
 def client_requests(numbers):
     return [(n, "01-01", None if n % 7 == 0 else f"Client {n}") for n in numbers]
 
 
 def order_messages(numbers):
-    return [(n, n, 1, at("01-01") + timedelta(hours=n), [(n % 2, 1)]) for n in numbers]
+    return [(n, n, 1, at("01-01") + timedelta(seconds=10 * n), [(n % 2, 1)]) for n in numbers]
 
 
 @pytest.mark.parametrize("name", ["clients", "orders", "top_goods"])
@@ -82,20 +90,24 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, warehouse, tmp
     static = read_tables(spark, folder, PERSONS, GOODS, ORDER_LINES)
     make_rows, start, tables, stored = {
         "clients": (client_requests, clients.start_client_intake, [], REGISTER),
-        "orders": (order_messages, orders.start_order_intake, static, orders.BOOKED_IDS.table),
-        "top_goods": (order_messages, top_goods.start_top_goods, [], COUNTED_ORDERS.table),
+        "orders": (order_messages, orders.start_order_intake, static, ORDER_LINES),
+        "top_goods": (order_messages, top_goods.start_top_goods, [], COUNTED_ORDERS),
     }[name]
     read = []
-    for size in (2_000, 20_000):
+    for size in (5_000, 50_000):
         (root := tmp_path / str(size)).mkdir()
         feed = Feed(spark, root, TABLES[make_rows.__name__])
         store = TableStore(spark, str(root / "stored"))
         feed.deliver(make_rows(range(size)))
         start(feed.stream, store, *tables).awaitTermination()
         before = store.read(stored).count()
-        feed.deliver(make_rows([500, 1_000, size + 3, size + 4, size + 5]))
+        # The history reaches Spark's state when the query next starts.
+        start(feed.stream, store, *tables).awaitTermination()
+        known, new = (random.Random(0).sample(range(low, low + size), 5_000) for low in (0, 10**6))
+        feed.deliver(make_rows(known + new))
         with finished_tasks(spark, root / "log") as tasks:
             start(feed.stream, store, *tables).awaitTermination()
         read.append(sum(task["Input Metrics"]["Records Read"] for task in tasks))
-        assert store.read(stored).count() == before + 3
-    assert 0 < read[1] < 1.5 * read[0]
+        accepted = [n for n in new if name != "clients" or n % 7]
+        assert store.read(stored).count() == before + len(accepted)
+    assert 0 < read[1] < 1.1 * read[0]

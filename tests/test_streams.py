@@ -6,6 +6,7 @@ import pytest
 
 from stockflow.definitions import definition
 from stockflow.jobs import JOBS
+from stockflow.plans.clients.erasure import erase_clients
 from stockflow.plans.clients.registration import REGISTER, open_register
 from stockflow.plans.orders.booking import ORDER_HEADERS, PRICED_LINES
 from stockflow.sources.schemas import (
@@ -21,9 +22,10 @@ from stockflow.sources.tables import read_table, read_tables
 from stockflow.streaming import cross_dock, load, orders, sessions, stock
 from stockflow.streaming.clients import start_client_intake
 from stockflow.streaming.sessions import stored_sessions
+from stockflow.streaming.stock import STOCK_LEVELS
 from tests.support.example import EXAMPLE
 from tests.support.failures import stopped_at_commit
-from tests.support.feeds import Feed
+from tests.support.feeds import Feed, reader
 from tests.support.tables import assert_same_rows, at, collected, query, rows_of
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -58,9 +60,9 @@ def test_rows_and_their_copies_may_come_in_any_order(spark, awkward, output, rec
     both = (receipts.stream, sales.stream)
     read, start, inputs = {
         "store_state": (load.live_state, load.start_store_state, (*both, goods)),
-        "stream_stock_levels": (stock.STOCK_LEVELS.read, stock.start_stock_levels, (*both, goods)),
+        "stream_stock_levels": (reader(STOCK_LEVELS), stock.start_stock_levels, (*both, goods)),
         "stream_order_sessions": (stored_sessions, sessions.start_order_sessions, both[1:]),
-        "stream_cross_dock": (cross_dock.DOCK_MATCHES.read, cross_dock.start_cross_dock, both),
+        "stream_cross_dock": (reader(cross_dock.DOCK_MATCHES), cross_dock.start_cross_dock, both),
     }[name]
     tables = rows_of(awkward, "receipts", "order_lines")
     for rows in tables.values():
@@ -141,6 +143,25 @@ def test_streams_know_what_batch_jobs_booked_between_their_batches(spark, wareho
     assert collected(store.read(ORDER_HEADERS), "order_id") == [(203,), (500,)]
 
 
+def test_a_running_stream_knows_its_last_batch_and_forgets_erased_names(spark, tmp_path, output):
+    requests, store = Feed(spark, tmp_path, CLIENT_REQUESTS), TableStore(spark, output)
+    running = start_client_intake(requests.stream, store, every="100 milliseconds")
+
+    def send(*rows):
+        requests.deliver([(request_id, None, name) for request_id, name in rows])
+        running.processAllAvailable()
+
+    try:
+        send((1, "Cy"), (2, "Di"), (3, None))
+        send((3, None), (4, "cy"))
+        erase_clients(store, spark.range(1, 2).toDF("client_id"))
+        send((3, None), (5, "CY"), (6, "DI"))
+    finally:
+        running.stop()
+    assert collected(store.read(REGISTER), "client_id", "name") == [(1, ""), (2, "Di"), (3, "CY")]
+    assert store.read(CLIENT_REQUESTS.quarantine).count() == 1
+
+
 def test_a_second_replay_of_other_files_is_refused(spark, empty, awkward, output):
     sessions.stream_order_sessions(spark, empty, output)
     with pytest.raises(ValueError, match="replay of other files"):
