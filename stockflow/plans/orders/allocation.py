@@ -21,8 +21,10 @@ from stockflow.sources.scratch import materialize, release, supersede
 from stockflow.sources.tables import read_tables
 
 QUEUE = ["ts", "order_id"]
-# Parallel passes go on as long as each settles this share of the lines that were open at first.
+# A parallel pass has stalled if it settles less than this share of the lines first open.
 MIN_PROGRESS = 0.02
+# The most lines of one circle that are served in turn before the parallel passes go on.
+MAX_IN_TURN = 50_000
 
 
 def demand_lines(requests: DataFrame) -> DataFrame:
@@ -58,7 +60,9 @@ def _rivals(lines: DataFrame) -> DataFrame:
     lowest = lines.groupBy("order_id").agg(*named(a=F.min("goods_id")))
     links = lookup(lines, lowest, "order_id").select("a", *named(b="goods_id"))
     circles = connected_components(links)
-    return relabel(lines.withColumn("circle", F.col("goods_id")), "circle", circles)
+    rivals = materialize(relabel(lines.withColumn("circle", F.col("goods_id")), "circle", circles))
+    release(lines, circles)
+    return rivals
 
 
 def _refused_in_turn(lines: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def _refused_in_turn(lines: DataFrame) -> DataFrame:
                     refused.append(order_id)
         yield pa.record_batch({"order_id": pa.array(refused, pa.int64())})
 
-    queues = _rivals(lines).repartition("circle").sortWithinPartitions("circle", *QUEUE)
+    queues = lines.repartition("circle").sortWithinPartitions("circle", *QUEUE)
     needs = queues.select("circle", "order_id", "goods_id", "qty", "left")
     return needs.mapInArrow(serve, "order_id bigint")
 
@@ -90,32 +94,58 @@ def _deduct(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     return queued.withColumn("left", F.col("left") - F.col("taken") + takes).drop("taken")
 
 
-def _accepted_orders(needs: DataFrame, progress: float) -> DataFrame:
+def _serve_heads(lines: DataFrame, max_in_turn: int) -> tuple[DataFrame, DataFrame]:
+    """Serve each circle's first orders in turn; return the accepted ids and the lines still open.
+
+    The first orders depend on no later one, so cutting a circle after ``max_in_turn`` lines is
+    exact. An order that is larger than that by itself is settled by the next parallel pass.
+    """
+    rivals = _rivals(lines)
+    sizes = rivals.groupBy("circle", *QUEUE).count()
+    queued = Sequences.of(sizes, ["circle"], QUEUE).scan(n_lines=running_sum("count")).rows
+    deferred = materialize(queued.where(F.col("n_lines") > max_in_turn).select("order_id"))
+    refused = _refused_in_turn(missing_from(rivals, deferred, "order_id"))
+    orders = lines.select("order_id").distinct()
+    accepted = supersede(rivals, missing_from(orders, deferred.union(refused), "order_id"))
+    if deferred.isEmpty():
+        release(deferred)
+        return accepted, lines.limit(0)
+    later = found_in(_deduct(lines, accepted), deferred, "order_id").drop("accepted")
+    return accepted, supersede(deferred, _still_possible(later))
+
+
+def _accepted_orders(needs: DataFrame, progress: float, max_in_turn: int) -> DataFrame:
     """The ids of all accepted orders.
 
     Each verdict depends on the earlier ones, but most are clear from bounds alone. So every pass
     refuses and accepts, in parallel, all orders whose fate the open ones cannot change, which
-    tightens the bounds for the rest. What is left when that stops paying, such as a chain of orders
-    that each depend on the last, falls into independent circles that are served order by order.
+    tightens the bounds for the rest. Whenever that stalls, as on a chain of orders that each depend
+    on the last, a bounded head of each independent circle of orders is served one by one.
     """
     accepted, lines = [], materialize(_still_possible(needs))
-    n_open, is_paying = lines.count(), True
+    n_open = lines.count()
     worthwhile = progress * n_open
-    while n_open and is_paying:
+    while n_open:
         accepted.append(materialize(_all_fit(lines, "order_id").where("fits").drop("fits")))
         others = _deduct(lines, accepted[-1]).where(~F.col("accepted")).drop("accepted")
         lines = supersede(lines, _still_possible(others))
         before, n_open = n_open, lines.count()
-        is_paying = before - n_open >= worthwhile
-    rest = lines.select("order_id").distinct()
-    if n_open:
-        rest = missing_from(rest, _refused_in_turn(lines), "order_id")
-    everything = supersede(lines, stack(*accepted, rest))
+        if n_open and before - n_open < worthwhile:
+            served, rest = _serve_heads(lines, max_in_turn)
+            accepted.append(served)
+            release(lines)
+            lines, n_open = rest, rest.count()
+    everything = supersede(lines, stack(lines.select("order_id"), *accepted))
     release(*accepted)
     return everything
 
 
-def gate_orders(lines: DataFrame, stock: DataFrame, progress: float = MIN_PROGRESS) -> DataFrame:
+def gate_orders(
+    lines: DataFrame,
+    stock: DataFrame,
+    progress: float = MIN_PROGRESS,
+    max_in_turn: int = MAX_IN_TURN,
+) -> DataFrame:
     """Accept each order whole or not at all, as if they were served one by one.
 
     A refused order leaves its goods to later ones, and names the lowest item that it fell short of.
@@ -128,7 +158,7 @@ def gate_orders(lines: DataFrame, stock: DataFrame, progress: float = MIN_PROGRE
     )
     short = F.min(F.when(F.col("qty") > F.col("left"), F.col("goods_id")))
     return (
-        _deduct(needs, _accepted_orders(needs, progress))
+        _deduct(needs, _accepted_orders(needs, progress, max_in_turn))
         .groupBy("order_id")
         .agg(*named(units=F.sum("qty"), accepted=F.every("accepted"), short_goods_id=short))
     )

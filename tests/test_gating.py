@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from stockflow.plans.orders import allocation
 from stockflow.plans.orders.allocation import MIN_PROGRESS, demand_lines, gate_orders
 from stockflow.plans.stock.counts import counted_stock
 from stockflow.plans.stock.ledger import read_movements
@@ -17,9 +18,9 @@ from tests.support.marks import slow
 from tests.support.tables import assert_same_rows, at, collected
 
 
-def assert_gated_like_brute_force(spark, folder, progress=MIN_PROGRESS):
+def assert_gated_like_brute_force(spark, folder, *settings):
     requests, counts = read_tables(spark, folder, ORDER_REQUESTS, STOCK_COUNTS)
-    verdicts = gate_orders(demand_lines(requests), counted_stock(counts), progress)
+    verdicts = gate_orders(demand_lines(requests), counted_stock(counts), *settings)
     assert_same_rows(verdicts, brute_force.gate_orders_on_stock(folder))
 
 
@@ -35,6 +36,19 @@ def test_a_chain_of_orders_that_each_depend_on_the_last(spark, warehouse):
     assert_gated_like_brute_force(spark, folder)
 
 
+def test_no_task_serves_more_of_a_hot_item_than_the_bound(spark, warehouse, monkeypatch):
+    def measured(lines, serve=allocation._refused_in_turn):
+        served.extend(size for _, size in lines.groupBy("circle").count().collect())
+        return serve(lines)
+
+    served = []
+    monkeypatch.setattr(allocation, "_refused_in_turn", measured)
+    requests = [(n, 1, "01-01", 1, 1 if n % 100 else 500) for n in range(1, 20_000)]
+    folder = warehouse(order_requests=requests, stock_counts=[(1, 1, "01-01", 1_000)])
+    assert_gated_like_brute_force(spark, folder, 0.05, 300)
+    assert max(served) == 300
+
+
 def test_only_what_follows_a_shortage_is_taken_in_turn(spark, warehouse):
     tails = from_first_shortage(read_movements(spark, warehouse(**EXAMPLE)))
     assert collected(tails, "goods_id", "units_delta") == [(1, -8), (1, 6)]
