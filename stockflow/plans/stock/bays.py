@@ -59,23 +59,28 @@ def _place_more(items: DataFrame, bays: DataFrame, seed: int, zone_rows: int) ->
         return None
     items = items.where(F.col("unit_volume") <= roomiest.room)
     bays = bays.where(F.col("room") >= smallest.unit_volume)
-    rows, room = stack(items, bays).agg(F.count("*"), F.sum(F.col("room").cast("double"))).first()
+    all_room, median = F.sum(F.col("room").cast("double")), F.percentile_approx("unit_volume", 0.5)
+    rows, room, usual_volume = stack(items, bays).agg(F.count("*"), all_room, median).first()
     zones = ceil(rows / zone_rows)
 
-    def zone(key: str, first: int) -> Column:
-        """The smallest item and the roomiest bay always meet, so that every round places a unit."""
-        return F.when(F.col(key) == first, 0).otherwise(F.pmod(F.xxhash64(key, F.lit(seed)), zones))
-
-    # An item that needs more room than a zone has is shared among several.
-    zones_needed = F.col("waiting") / (room / zones) * F.col("unit_volume")
-    shares = F.ceil(F.least(zones_needed, "waiting", F.lit(zones)))
-    shared = items.select("*", *named(shares=shares, n=F.explode(F.sequence(F.lit(1), shares))))
-    share = named(
-        zone=(zone("goods_id", smallest.goods_id) + F.col("n") - 1) % zones,
-        waiting=F.expr("(waiting + shares - n) DIV shares"),
-    )
-    bays = bays.withColumn("zone", zone("bay_id", roomiest.bay_id))
-    return _fill_zones(shared.select("goods_id", "unit_volume", *share), bays)
+    def dealt(rows: DataFrame, key: str, first: int, amount: str, wanted: Column) -> DataFrame:
+        """Divide each row's amount evenly among the ``wanted`` number of zones, at least one.
+
+        The smallest item and the roomiest bay always meet, so that every round places a unit.
+        """
+        home = F.when(F.col(key) == first, 0).otherwise(F.pmod(F.xxhash64(key, F.lit(seed)), zones))
+        shares = F.ceil(F.greatest(F.least(wanted, F.lit(zones)), F.lit(1)))
+        shared = rows.select("*", *named(shares=shares, n=F.explode(F.sequence(F.lit(1), shares))))
+        part = F.expr(f"{amount} DIV shares + int(n <= {amount} % shares)")
+        return shared.withColumns({"zone": (home + F.col("n") - 1) % zones, amount: part})
+
+    # An item or a bay that outweighs a zone is shared among several. Each part of a bay still
+    # takes a unit of at least half of the goods.
+    needed = F.least(F.col("waiting") / (room / zones) * F.col("unit_volume"), "waiting")
+    offered = F.least(F.col("room") / (room / zones), F.expr(f"room DIV {usual_volume}"))
+    items = dealt(items, "goods_id", smallest.goods_id, "waiting", needed)
+    bays = dealt(bays, "bay_id", roomiest.bay_id, "room", offered)
+    return _fill_zones(items.select("zone", "goods_id", "unit_volume", "waiting"), bays)
 
 
 def place_stock(stock: DataFrame, bays: DataFrame, zone_rows: int = ZONE_ROWS) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
 from stockflow.plans.orders.carts import plan_picking_carts
+from stockflow.plans.stock import bays as placement
 from stockflow.plans.stock.bays import assign_bays, place_stock
 from tests.support.example import EXAMPLE
 from tests.support.tables import assert_same_rows, collected, query
@@ -37,6 +39,18 @@ def test_units_are_left_over_only_if_no_bay_has_room(spark, largest_bay):
     assert_sound(plan.collect(), capacities)
 
 
+@pytest.mark.parametrize("n_items", [2_000, 50_000])
+def test_one_large_bay_takes_any_number_of_items_in_few_rounds(spark, n_items):
+    columns = "id goods_id", "1 + id % 3 units", "1 + id % 7 unit_volume"
+    stock = spark.range(n_items).selectExpr(*columns)
+    capacities = dict.fromkeys(range(50), 20) | {50: 20 * n_items}
+    bays = spark.createDataFrame(capacities.items(), "bay_id long, capacity long")
+    with patch.object(placement, "_fill_zones", side_effect=placement._fill_zones) as rounds:
+        plan = place_stock(stock, bays.selectExpr("*", "NULL closed_on")).collect()
+    assert_sound(plan, capacities)
+    assert rounds.call_count <= 2
+
+
 def test_only_stock_on_hand_goes_only_into_open_bays(spark, warehouse):
     bays = [(1, 15, "01-01"), (2, 99, "01-01", "02-01"), (3, None, "01-01"), (4, 9, "01-01")]
     folder = warehouse(**EXAMPLE | {"storage_bays": bays})
