@@ -28,3 +28,15 @@ def wide(count: Column | str) -> Column:
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """One number divided by another as a double, null if the divisor is 0."""
     return F.try_divide(column(part).cast("double"), column(whole).cast("double"))
+
+
+def ratio_key(part: Column | str, whole: Column | str) -> Column:
+    """An array that sorts and compares exactly like the fraction of two positive bigints.
+
+    It holds the quotient and 39 decimal places; two such fractions differ within the first 38.
+    """
+    digits, rest = [], wide(part)
+    for _ in range(4):
+        digits.append(F.call_function("div", rest, wide(whole)))
+        rest = rest % wide(whole) * 10**13
+    return F.array(*digits)
