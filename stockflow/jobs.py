@@ -6,14 +6,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stockflow.plans import cycle
-from stockflow.plans.catalogue import prices, updates
+from stockflow.plans.catalogue import change_log, prices, updates
 from stockflow.plans.clients import duplicates, erasure, registration, value
 from stockflow.plans.load import daily, peaks, state, workload
 from stockflow.plans.models import anomalies, forecasts, recommendations, volumes
 from stockflow.plans.models import clients as client_models
-from stockflow.plans.orders import allocation, booking, carts, invoices, review
-from stockflow.plans.sales import affinity, demand, estimates, margins, revenue
+from stockflow.plans.orders import allocation, booking, carts, corrections, invoices, review
+from stockflow.plans.sales import (
+    affinity,
+    demand,
+    estimates,
+    margins,
+    retention,
+    revenue,
+    shifts,
+    standing_orders,
+)
 from stockflow.plans.stock import (
+    assortment,
+    availability,
     average_cost,
     balances,
     bays,
@@ -27,7 +38,7 @@ from stockflow.plans.stock import (
     restocking,
 )
 from stockflow.plans.tables import compaction, integrity, loading, monthly, sql_access
-from stockflow.streaming import cross_dock, sessions, top_goods
+from stockflow.streaming import cross_dock, lulls, repairs, sessions, shelves, top_goods
 from stockflow.streaming import clients as client_stream
 from stockflow.streaming import load as load_streams
 from stockflow.streaming import orders as order_stream
@@ -56,6 +67,7 @@ _ALL: list[Job] = [
     booking.validate_orders,
     booking.price_lines,
     booking.create_orders,
+    corrections.correct_orders,
     carts.plan_picking_carts,
     invoices.export_invoices,
     review.double_submitted_orders,
@@ -63,6 +75,7 @@ _ALL: list[Job] = [
     prices.price_history,
     prices.price_requests_as_of,
     updates.merge_goods_updates,
+    change_log.goods_change_log,
     average_cost.moving_average_cost,
     balances.dead_stock,
     balances.reorder_list,
@@ -75,8 +88,10 @@ _ALL: list[Job] = [
     history.stock_history,
     history.stock_as_of,
     history.stockout_episodes,
+    availability.stockouts_by_price,
     history.monthly_stock_sheet,
     history.stock_turnover,
+    assortment.unbeaten_goods,
     ledger.stock_movements,
     refusals.gate_lines_on_stock,
     closing.close_year,
@@ -99,10 +114,13 @@ _ALL: list[Job] = [
     affinity.frequent_baskets,
     affinity.approx_similar_goods,
     demand.demand_spikes,
+    shifts.demand_shifts,
     demand.price_elasticity,
     estimates.approx_active_clients,
     estimates.approx_order_quantiles,
     estimates.approx_arrival_delays,
+    retention.approx_buyer_overlap,
+    standing_orders.top_client_goods,
     margins.gross_margin,
     revenue.revenue_rollup,
     revenue.abc_xyz_classes,
@@ -122,6 +140,9 @@ _ALL: list[Job] = [
     stock_streams.stream_stock_levels,
     stock_streams.stream_stockout_alerts,
     top_goods.stream_top_goods,
+    repairs.stream_unrepaired_orders,
+    shelves.stream_unfilled_shelves,
+    lulls.stream_delivery_lulls,
 ]
 
 JOBS = {job.__name__: job for job in _ALL}
