@@ -23,7 +23,10 @@ from stockflow.llm.words import Words, window_hashes
 # The items are indexed and broadcast in parts of about this much text, with a scan for each part.
 INDEX_BYTES = 16 << 20
 
-_LEAKS = "doc_id bigint, item_id bigint, distance int, item_words int, end_word bigint"
+_LEAKS = (
+    "doc_id bigint, item_id bigint, distance int, item_words int, end_word bigint, "
+    "is_conclusive boolean"
+)
 _ASCII_FOLDING = bytes(
     code if code > 127 else ord(chr(code).lower() if chr(code).isalnum() else " ")
     for code in range(256)
@@ -70,7 +73,7 @@ class PieceIndex:
         self.item_ids = items["item_id"].to_pylist()
         self.words, self.bounds, self.sizes = words.hashes, words.bounds, words.counts
         self.min_words = min_words
-        self.budgets = (self.sizes * error_rate + 1e-9).astype(np.int64) * (self.sizes >= min_words)
+        self.budgets = (self.sizes * error_rate + 1e-9).astype(np.int64)
 
         pieces = np.minimum(self.budgets + 1, self.sizes)
         item, number = owners(pieces), ranges(0, pieces)
@@ -100,8 +103,7 @@ class PieceIndex:
             start, size, slack = at - self.offsets[piece], self.sizes[item], self.budgets[item]
             low = np.maximum(start - slack, words.bounds[text])
             high = np.minimum(start + size + slack, words.bounds[text + 1])
-            telling = (size >= self.min_words) | (size == words.counts[text])
-            yield from zip(*[values[telling].tolist() for values in (text, item, low, high)])
+            yield from zip(*[values.tolist() for values in (text, item, low, high)])
 
     def search(self, docs: pa.Table) -> Columns:
         """Verify the hits in some documents, once for each stretch in which they overlap."""
@@ -118,8 +120,10 @@ class PieceIndex:
             distance, end = closest_match(pattern, words.hashes[low:high].tolist())
             if distance <= self.budgets[item]:
                 end_word = low + end - words.bounds[text]
-                rows.append((doc_ids[text], self.item_ids[item], distance, len(pattern), end_word))
-        return columns_of(rows, 5)
+                is_conclusive = len(pattern) >= min(self.min_words, words.counts[text])
+                ids = doc_ids[text], self.item_ids[item]
+                rows.append((*ids, distance, len(pattern), end_word, is_conclusive))
+        return columns_of(rows, 6)
 
 
 def find_leaks(
@@ -134,9 +138,12 @@ def find_leaks(
     An item of ``item_words`` words occurs where a stretch of a document's words is at most
     ``error_rate`` times that many edits away, whatever the case, punctuation and white space.
     The row has the least ``distance`` and the first ``end_word`` (exclusive) at that distance.
-    An item of fewer than ``min_words`` words would be found by chance, so it only counts against a
-    document that consists of just those words. Null and wordless texts match nothing. All rows are
-    searched, also if they share an id; a null id is reported as null.
+    Every occurrence is reported. One of fewer than ``min_words`` words may be chance, so it only
+    ``is_conclusive`` if the document has no other words.
+
+    Null and wordless texts match nothing, other columns are ignored, and an empty table on either
+    side gives no rows. A very long text is searched whole, in one task. All rows are searched, also
+    if they share an id; a null id is reported as null.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
@@ -152,5 +159,6 @@ def find_leaks(
         return map_chunks(docs, lambda chunk: shared.value.search(chunk), _LEAKS)
 
     found = reduce(DataFrame.union, map(scan, range(parts))).groupBy("doc_id", "item_id")
-    closest = found.agg(F.min(F.struct("distance", "end_word", "item_words")).alias("closest"))
-    return closest.select("doc_id", "item_id", "closest.*")
+    closest = F.min(F.struct("distance", "end_word", "item_words")).alias("closest")
+    leaks = found.agg(closest, F.some("is_conclusive").alias("is_conclusive"))
+    return leaks.select("doc_id", "item_id", "closest.*", "is_conclusive")

@@ -38,7 +38,7 @@ def test_every_occurrence_within_the_budget_is_found(spark, error_rate, index_by
             quoted[at : at + rng.randrange(2)] = invented(rng.random(), rng.randrange(2), 12)
         docs.append(invented(f"a{n}", n % 9, 12) + quoted + invented(f"z{n}", n % 5, 12))
     expected = [
-        (doc_id, item_id, *closest, len(item))
+        (doc_id, item_id, *closest, len(item), True)
         for doc_id, doc in enumerate(docs)
         for item_id, item in enumerate(items)
         if (closest := closest_stretch(item, doc))[0] <= len(item) * error_rate + 1e-9
@@ -56,7 +56,9 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_match_nothing(spark):
     retyped = "WHICH ÉMIGRÉ painted “the” well known\nblue horse"
     rows = [(1, f"Q: {retyped}."), (2, "pad " * 200_000 + question), (3, "The same."), (4, "Lone")]
     docs = frame(spark, [*rows, (None, question), *ODD_ROWS])
-    leaks = find_leaks(docs, items_of(spark, items))
+    hits = find_leaks(docs, items_of(spark, items))
+    assert collected(hits.where("NOT is_conclusive")) == [(-5, 4, 0, 3, 2, False)]
+    leaks = hits.where("is_conclusive").drop("is_conclusive")
     found = [(None, 1, 0, 8), (1, 1, 0, 9), (2, 1, 0, 200_008), (3, 4, 0, 2), (4, None, 0, 1)]
     assert collected(leaks.drop("item_words")) == found
     assert_same_rows(without(docs, leaks).select("doc_id", "text"), ODD_ROWS[1:])
@@ -72,7 +74,7 @@ def test_the_whole_corpus(spark, production, medium, corpus):
     leaks = decontamination(spark, medium).collect()
     verbatim = {(d, i) for d, text in corpus.items() for i, item in items.items() if item in text}
     assert verbatim and verbatim <= {(leak.doc_id, leak.item_id) for leak in leaks}
-    for doc_id, item_id, distance, end_word, _ in leaks:
+    for doc_id, item_id, distance, end_word, *_ in leaks:
         texts = items[item_id], corpus[doc_id]
         item, doc = (re.findall(r"[^\W_]+", text.lower()) for text in texts)
         assert (distance, end_word) == closest_stretch(item, doc) and distance <= len(item) / 5
