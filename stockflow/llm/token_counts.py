@@ -1,16 +1,16 @@
 """Token totals by source, language and tokenizer version, kept current by signed deltas.
 
 Recounting a corpus after every change would tokenize it all again. Instead a batch tokenizes only
-the documents that it names. For each it takes back what the document counted for so far and adds
-what it counts for now, and these signed rows, summed per group, are added to the totals. Journal
-and totals change together or not at all, and a batch whose name is on record is skipped, so a job
-may simply be run again after a failure.
+the documents whose digest differs from the journal's. For each it takes back what the document
+counted for so far and adds what it counts for now, and these signed rows, summed per group, are
+added to the totals. Journal and totals change together or not at all, and a batch whose name is on
+record is skipped, so a job may simply be run again after a failure.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named, sums
@@ -26,8 +26,9 @@ from stockflow.sources.store import TableStore, append, replace
 GROUP = ["source", "lang", "tokenizer"]
 MEASURES = ["n_docs", "n_tokens", "n_bytes"]
 
+_REVISION = ["doc_id", "digest"]
 _COLUMNS = dict.fromkeys(GROUP, STRING) | dict.fromkeys(MEASURES, LONG)
-JOURNAL = Table("token_journal", schema(doc_id=LONG, **_COLUMNS))
+JOURNAL = Table("token_journal", schema(doc_id=LONG, digest=LONG, **_COLUMNS))
 TOTALS = Table("token_totals", schema(**_COLUMNS))
 
 
@@ -37,14 +38,20 @@ def _net(signed: DataFrame, keys: list[str]) -> DataFrame:
     return summed.where(F.greatest(*map(F.abs, MEASURES)) > 0)
 
 
+def _digest() -> Column:
+    """A hash of all that a document is counted by. Hashing skips nulls, so they are marked."""
+    return F.xxhash64("text", "source", F.isnull("source"), "lang", F.isnull("lang"))
+
+
 def _count(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(chunk: pa.Table) -> Columns:
         _, bounds = vocabulary.encode(chunk["text"])
         sizes = pc.binary_length(chunk["text"]).fill_null(0)
-        return chunk["doc_id"], chunk["source"], chunk["lang"], np.diff(bounds), sizes
+        return *chunk.drop_columns("text").columns, np.diff(bounds), sizes
 
-    columns = "doc_id bigint, source string, lang string, n_tokens bigint, n_bytes bigint"
-    counted = map_chunks(docs.select("doc_id", "source", "lang", "text"), count, columns)
+    keys = "doc_id bigint, digest bigint, source string, lang string"
+    texts = docs.select(*_REVISION, "source", "lang", "text")
+    counted = map_chunks(texts, count, f"{keys}, n_tokens bigint, n_bytes bigint")
     return counted.select("*", *named(tokenizer=F.lit(vocabulary.version), n_docs=F.lit(1)))
 
 
@@ -54,7 +61,6 @@ class TokenLedger:
     def __init__(self, store: TableStore):
         self.store = store
 
-    @scratch_scope()
     def apply(self, batch: str, changes: DataFrame, vocabulary: Vocabulary) -> None:
         """Apply a named batch of changes to the counts of one tokenizer version, at most once.
 
@@ -62,9 +68,13 @@ class TokenLedger:
         If an optional column ``deleted`` is true, it deletes the document, or does nothing if there
         is none. Of several rows for one id a delete wins, and otherwise the greatest text. Rows
         without an id are ignored. A null text is a document of no tokens, and a null source or
-        language is a group of its own. No special tokens are counted.
+        language is a group of its own. No special tokens are counted. Other columns are ignored,
+        an empty batch changes nothing, and a very long text is tokenized whole in one task.
         """
-        name = f"tokens:{vocabulary.version}:{batch}"
+        self._commit(f"tokens:{vocabulary.version}:{batch}", changes, vocabulary)
+
+    @scratch_scope()
+    def _commit(self, name: str, changes: DataFrame, vocabulary: Vocabulary) -> None:
         if self.store.has_batch(name):
             return
         has_deletes = "deleted" in changes.columns
@@ -75,18 +85,28 @@ class TokenLedger:
         # Files of the journal whose ids lie outside the batch's range are skipped unread.
         low, high = changes.agg(F.min("doc_id"), F.max("doc_id")).first()
         journal = self.store.read(JOURNAL).where(F.col("tokenizer") == vocabulary.version)
-        so_far = found_in(journal.where(F.col("doc_id").between(low, high)), changes, "doc_id")
-        taken_back = so_far.withColumns({measure: -F.col(measure) for measure in MEASURES})
-        counted = _count(changes.where(~F.col("deleted")), vocabulary)
-        deltas = materialize(_net(counted.unionByName(taken_back), ["doc_id", *GROUP]))
+        entries = found_in(journal.where(F.col("doc_id").between(low, high)), changes, "doc_id")
+        outdated = materialize(_net(entries, [*_REVISION, *GROUP]))
+        due = changes.where(~F.col("deleted")).withColumn("digest", _digest())
+        if not outdated.isEmpty():
+            revisions = materialize(due.select(_REVISION))
+            due = found_in(due, materialize(missing_from(revisions, outdated, _REVISION)), "doc_id")
+            outdated = missing_from(outdated, revisions, _REVISION)
+        taken_back = outdated.withColumns({measure: -F.col(measure) for measure in MEASURES})
+        signed = _count(due, vocabulary).unionByName(taken_back)
+        deltas = materialize(_net(signed, [*_REVISION, *GROUP]))
         self.store.commit(name, append(JOURNAL, deltas), append(TOTALS, _net(deltas, GROUP)))
 
     def sync(self, batch: str, docs: DataFrame, vocabulary: Vocabulary) -> None:
-        """Apply a whole corpus as a batch: its documents are counted and all others deleted."""
+        """Apply a whole corpus as a batch: its documents are counted and all others deleted.
+
+        It is skipped only if it was the last batch applied, so an earlier corpus can be restored.
+        """
         counted = self.store.read(JOURNAL).where(F.col("tokenizer") == vocabulary.version)
         gone = missing_from(counted.select("doc_id").distinct(), docs, "doc_id")
         present = docs.select("doc_id", "text", "source", "lang")
-        self.apply(batch, stack(present, gone.withColumn("deleted", F.lit(True))), vocabulary)
+        name = self.store.rebuild_name(JOURNAL, f"tokens:{vocabulary.version}:{batch}")
+        self._commit(name, stack(present, gone.withColumn("deleted", F.lit(True))), vocabulary)
 
     def totals(self) -> DataFrame:
         """``n_docs``, ``n_tokens`` and ``n_bytes`` of every group that has documents."""
@@ -94,8 +114,9 @@ class TokenLedger:
 
     def compact(self) -> None:
         """Fold the deltas of all batches into one row per document and group; no total changes."""
+        entries = _net(self.store.read(JOURNAL), [*_REVISION, *GROUP])
         self.store.commit(
             f"tokens:compact:{len(self.store.batches(JOURNAL))}",
-            replace(JOURNAL, _net(self.store.read(JOURNAL), ["doc_id", *GROUP]).orderBy("doc_id")),
+            replace(JOURNAL, entries.orderBy("doc_id")),
             replace(TOTALS, self.totals()),
         )

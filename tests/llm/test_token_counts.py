@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from stockflow.llm import token_counts as counting
 from stockflow.llm.queries import token_counts
 from stockflow.llm.subwords import Vocabulary
 from stockflow.llm.token_counts import JOURNAL, TokenLedger
@@ -76,8 +77,23 @@ def test_odd_rows_and_two_tokenizer_versions(spark, output, vocabulary):
     ]
 
 
+def test_only_changed_documents_are_tokenized(spark, output, vocabulary, monkeypatch):
+    def watched(docs, vocabulary, count=counting._count):
+        tokenized.append([doc_id for (doc_id,) in collected(docs, "doc_id")])
+        return count(docs, vocabulary)
+
+    ledger, tokenized = TokenLedger(TableStore(spark, output)), []
+    monkeypatch.setattr(counting, "_count", watched)
+    first = [(n, "one", "en", None, False) for n in (1, 2, 3)]
+    second = [first[0], (2, "one two", "en", None, False), (3, "one", None, "en", False)]
+    for name, rows in [("first", first), ("second", second), ("second", second)]:
+        ledger.sync(name, changes(spark, *rows), vocabulary)
+    assert tokenized == [[1, 2, 3], [2, 3]]
+    assert collected(ledger.totals(), "source", "n_tokens") == [(None, 1), ("en", 3)]
+
+
 def test_one_whole_corpus_after_another(spark, medium, small, output, vocabulary, ids_of):
-    for folder in (medium, small):
+    for folder in (small, medium, small):
         docs = spark.read.parquet(f"{folder}/documents.parquet").select("text", "source", "lang")
         expected = recount(docs.collect(), vocabulary, ids_of)
         assert_same_rows(token_counts(spark, folder, output), expected)
