@@ -5,7 +5,8 @@ reverse neighbours of a vector are compared with each other, because a neighbour
 likely a neighbour. The leaves of fresh random projection trees start the graph and keep it from
 getting stuck. Outside crowds, every pair met at or above the threshold is kept as a link, and a
 list that is saturated with links is doubled. Rounds go on until they find hardly any new links and
-the recall, audited against brute force, is high enough.
+the recall, audited against brute force, is high enough. A label that the audit does not vouch for
+after the last round is finished exactly, in tiles.
 
 A vector that saturates even the longest list is in a crowd, whose pairs are too many to list. The
 links of its component are counted instead: those among its core follow from the triangle
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import named, or_zero
 from stockflow.llm.arrays import bounds_of, portions, whole
 from stockflow.llm.corpus import one_per_id
-from stockflow.llm.tasks import Columns, map_chunks, map_partitions, sum_partitions
+from stockflow.llm.tasks import Columns, map_chunks, map_partitions
 from stockflow.llm.words import mix
 from stockflow.operators.components import connected_components, relabel
 from stockflow.operators.joins import lookup, mark_found
@@ -50,7 +51,7 @@ class Descent:
     max_neighbours: int = 24
     trees: int = 8  # per round
     leaf: int = 128
-    audit_size: int = 1024  # the most vectors that are compared with all others, and broadcast
+    audit_every: int = 100  # vectors whose id is divisible by this are compared with all others
     recall: float = 0.98
     tolerance: float = 0.005  # the share of links that a last round may still add
     max_rounds: int = 30
@@ -65,6 +66,7 @@ class Duplicates(NamedTuple):
     # vectors with ``max_neighbours`` true links or more and with fewer; None if none was audited.
     crowd_recall: float | None
     other_recall: float | None
+    audited_links: int  # how many true links those figures rest on
 
     @property
     def recall(self) -> float | None:
@@ -121,26 +123,19 @@ def _points(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select("vec_id", "embedding", space.alias("space"))
 
 
-def _audit(points: DataFrame, threshold: float, size: int) -> DataFrame:
-    """The number of ``true_links`` of those vectors of a sample that have any, by brute force."""
-    sample = points.orderBy(F.xxhash64("vec_id")).limit(size).toArrow()
-    numbered = sample.append_column("number", pa.array(np.arange(sample.num_rows)))
-    shared = points.sparkSession.sparkContext.broadcast(numbered)
+def _audit(points: DataFrame, threshold: float, every: int) -> DataFrame:
+    """The number of ``true_links`` of those audited vectors that have any, by brute force."""
 
-    def count(tables: Iterator[pa.Table]) -> np.ndarray:
-        audited, counts = list(_blocks(shared.value)), np.zeros(size, np.int64)
-        for block, vectors in (block for table in tables for block in _blocks(table)):
-            for queries, probes in audited:
-                if probes.shape[1] == vectors.shape[1]:
-                    same_space = np.equal.outer(queries["space"], block["space"])
-                    other = np.not_equal.outer(queries["vec_id"], block["vec_id"])
-                    linked = (probes @ vectors.T >= threshold) & same_space & other
-                    counts[queries["number"].to_numpy()] += linked.sum(axis=1)
-        return counts
+    def count(table: pa.Table) -> Columns:
+        counts = []
+        for vectors, ids, is_row in _pools(table, "vec_id", "is_row"):
+            linked = vectors[is_row] @ vectors[~is_row].T >= threshold
+            counts.append((ids[is_row], (linked & (ids[is_row, None] != ids[~is_row])).sum(axis=1)))
+        return list(map(np.concatenate, zip(*counts)))
 
-    counts = sum_partitions(points, count, size)[: sample.num_rows]
-    truth = pa.table({"vec_id": sample["vec_id"], "true_links": counts}).filter(counts > 0)
-    return points.sparkSession.createDataFrame(truth)
+    tiles = _tiles(points.where(F.col("vec_id") % every == 0), points, "space", "vec_id")
+    counts = map_chunks(tiles, count, "vec_id bigint, links bigint").where(F.col("links") > 0)
+    return counts.groupBy("vec_id").agg(*named(true_links=F.sum("links")))
 
 
 def _recalls(found: Column, descent: Descent) -> list[Column]:
@@ -152,9 +147,10 @@ def _recalls(found: Column, descent: Descent) -> list[Column]:
 def _audit_groups(nodes: DataFrame, threshold: float, descent: Descent) -> Row:
     """The recalls of the result, in which a link must be counted and have its ends in one group."""
     grouped = nodes.select("vec_id", "embedding", *named(space="component_id"))
-    together = _audit(grouped, threshold, descent.audit_size).toDF("vec_id", "together")
+    together = _audit(grouped, threshold, descent.audit_every).toDF("vec_id", "together")
     audited = lookup(nodes.where(F.isnotnull("true_links")), together, "vec_id")
-    return audited.agg(*_recalls(F.least("n_links", or_zero("together")), descent)).first()
+    recalls = _recalls(F.least("n_links", or_zero("together")), descent)
+    return audited.agg(*recalls, or_zero(F.sum("true_links"))).first()
 
 
 def _leaves(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
@@ -179,6 +175,22 @@ def _leaves(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
     return in_order.select("vec_id", "tree", leaf.alias("pool"))
 
 
+def _sought(descent: Descent) -> Column:
+    """The links found so far. A crowded vector gets all of its own later, so it has no say."""
+    return F.when(F.col("links") < descent.max_neighbours, F.col("links"))
+
+
+def _exhaustive_pools(nodes: DataFrame, descent: Descent) -> DataFrame:
+    """A pool for every two blocks of each space whose recall is too low or unknown."""
+    recall = or_zero(F.least(*_recalls(_sought(descent), descent)))
+    spaces = nodes.groupBy("space").agg(*named(recall=recall, blocks=F.ceil(F.count("*") / TILE)))
+    failed = lookup(nodes, spaces.where(F.col("recall") < descent.recall), "space", "inner")
+    own = F.pmod(F.xxhash64("vec_id"), "blocks")
+    paired = failed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pool = F.least(own, "other") * F.col("blocks") + F.greatest(own, "other")
+    return paired.select("vec_id", *named(tree=F.lit(0), pool=pool))
+
+
 def _neighbourhoods(nodes: DataFrame, descent: Descent) -> DataFrame:
     """A pool for each vector whose list has changed: its neighbours and some reverse neighbours."""
     lists = nodes.where("is_new").select("vec_id", F.explode("neighbours").alias("other"))
@@ -263,10 +275,11 @@ def _descend(points: DataFrame, threshold: float, descent: Descent) -> tuple[Dat
         floor=F.lit(-2.0),
         neighbours=F.array().cast("array<bigint>"),
     )
-    truth = F.broadcast(_audit(points, threshold, descent.audit_size))
-    nodes, pairs, before = points.join(truth, "vec_id", "left").select("*", *empty_lists), None, 0
-    for seed in range(descent.max_rounds):
-        pools = _leaves(nodes, descent, seed)
+    truth = materialize(_audit(points, threshold, descent.audit_every))
+    nodes, pairs, before = lookup(points, truth, "vec_id").select("*", *empty_lists), None, 0
+    for seed in range(descent.max_rounds + 1):
+        is_extra = seed == descent.max_rounds
+        pools = _exhaustive_pools(nodes, descent) if is_extra else _leaves(nodes, descent, seed)
         if pairs is None:
             found = _compare(pools, nodes, threshold, descent, seed)
         else:
@@ -281,15 +294,15 @@ def _descend(points: DataFrame, threshold: float, descent: Descent) -> tuple[Dat
         pairs = materialize(distinct) if pairs is None else supersede(pairs, distinct)
         nodes = supersede(nodes, _refine(nodes, pairs, threshold, descent))
 
-        # A crowded vector gets all its links later, so it has no say in when the search ends.
-        sought = F.when(F.col("links") < descent.max_neighbours, F.col("links"))
-        progress = or_zero(F.sum("links")), F.count_if("is_saturated"), *_recalls(sought, descent)
+        audit = _recalls(_sought(descent), descent)
+        progress = or_zero(F.sum("links")), F.count_if("is_saturated"), *audit
         links, saturated, *recalls = nodes.agg(*progress).first()
         recall = _lowest(*recalls)
         is_settled = links - before + saturated * descent.neighbours <= descent.tolerance * links
         if seed and is_settled and (recall is None or recall >= descent.recall):
             break
         before = links
+    release(truth)
     return nodes, pairs
 
 
@@ -436,7 +449,8 @@ def near_duplicates(
     ``vec_id`` gets its number of links, the smallest id that links lead to, and whether it is that
     one and so to be kept. A vector is linked with nothing if its label is null, if it is null,
     empty or zero, or has a null or non-finite component; nor are vectors of different lengths.
-    Rows without an id are left out, and of rows with the same id the greatest counts.
+    Rows without an id are left out, and of rows with the same id the greatest counts. Other columns
+    are ignored, and no vectors give no rows.
     """
     if not 0 < threshold <= 1 or descent.max_rounds < 1:
         raise ValueError("threshold must be above 0 and at most 1, and max_rounds positive")
@@ -453,7 +467,7 @@ def near_duplicates(
         component_id=component_id,
         kept=component_id == F.col("vec_id"),
     )
-    recalls = _audit_groups(nodes, threshold, descent)
+    *recalls, audited_links = _audit_groups(nodes, threshold, descent)
     if (recall := _lowest(*recalls)) is not None and recall < descent.recall:
         warn(f"the audited recall is only {recall:.3f}; allow more trees or rounds", stacklevel=2)
-    return Duplicates(joined.select("vec_id", *result), links, *recalls)
+    return Duplicates(joined.select("vec_id", *result), links, *recalls, audited_links)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.llm import embedding_dedup as dedup
+from stockflow.llm.corpus import EMBEDDINGS
 from stockflow.llm.queries import embedding_dedup
 from tests.llm.support import smallest_reachable
 from tests.support.tables import assert_same_rows, collected
@@ -82,15 +83,24 @@ def test_no_link_is_lost_because_a_list_is_full(spark):
     assert_same_rows(found.groups, true_groups(rows))
 
 
-def test_a_weak_start_is_refined_until_the_audit_passes(spark):
-    rng = np.random.default_rng(1)
-    rows = [(n, vector, "x") for n, vector in enumerate(rng.normal(size=(900, 5)))]
-    truth, weak = true_links(rows), {"trees": 1, "leaf": 6}
-    with pytest.warns(UserWarning, match="recall"):
-        start = dedup.near_duplicates(frame(spark, rows), 0.93, dedup.Descent(**weak, max_rounds=1))
-    assert start.recall == pytest.approx(start.links.count() / len(truth), abs=0.05)
-    assert start.recall < 0.5
-    found = dedup.near_duplicates(frame(spark, rows), 0.93, dedup.Descent(**weak, tolerance=0.2))
+def scattered():
+    vectors = np.random.default_rng(1).normal(size=(900, 5))
+    return [(n, vector, "x") for n, vector in enumerate(vectors)]
+
+
+def test_a_label_that_fails_the_audit_at_the_last_round_is_finished_exactly(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "TILE", 200)
+    weak = dedup.Descent(trees=1, leaf=6, max_rounds=1)
+    found = dedup.near_duplicates(frame(spark, scattered()), 0.93, weak)
+    assert_same_rows(found.groups, true_groups(scattered()))
+    assert found.recall == 1
+
+
+def test_a_weak_start_is_refined_until_the_audit_passes(spark, monkeypatch):
+    monkeypatch.delattr(dedup, "_exhaustive_pools")
+    truth = true_links(scattered())
+    weak = dedup.Descent(trees=1, leaf=6, audit_every=1, tolerance=0.2)
+    found = dedup.near_duplicates(frame(spark, scattered()), 0.93, weak)
     links = set(collected(found.links, "a", "b"))
     assert links <= truth and len(links) > 0.95 * len(truth)
 
@@ -103,8 +113,9 @@ def test_the_audit_sees_a_split_crowd(spark, monkeypatch):
 
     monkeypatch.setattr(dedup, "_complete", split)
     vectors = clusters(np.random.default_rng(4), [100, 2, 2], 0.1)
+    rows = frame(spark, [(n, vector, "x") for n, vector in enumerate(vectors)])
     with pytest.warns(UserWarning, match="recall"):
-        found = dedup.near_duplicates(frame(spark, [(n, v, "x") for n, v in enumerate(vectors)]))
+        found = dedup.near_duplicates(rows, descent=dedup.Descent(audit_every=1))
     assert found.recall == found.crowd_recall == pytest.approx(49 / 99)
     assert found.other_recall == 1
 
@@ -123,10 +134,19 @@ def test_no_vectors(spark):
     assert dedup.near_duplicates(frame(spark, [])).groups.collect() == []
 
 
-def test_the_whole_table(spark, production, medium):
-    rows = spark.read.parquet(f"{medium}/embeddings.parquet").collect()
-    groups = embedding_dedup(spark, medium)
-    assert_same_rows(groups.drop("audited_recall"), true_groups(rows))
-    # Without a link there is no recall to measure.
-    assert not true_links(rows)
-    assert groups.select("audited_recall").distinct().collect() == [(None,)]
+def test_a_cosine_equal_to_the_threshold_links(spark):
+    rows = [(1, [1, 0, 0, 0], "x"), (2, [1, 1, 1, 1], "x"), (3, [0, 1, 0, -0.01], "x")]
+    assert collected(dedup.near_duplicates(frame(spark, rows), 0.5).links) == [(1, 2, 0.5)]
+
+
+def test_the_whole_table_with_added_near_copies(spark, production, medium, tmp_path):
+    table, rng = spark.read.parquet(f"{medium}/embeddings.parquet"), np.random.default_rng(5)
+    rows = collected(table, "vec_id", "embedding", "label")
+    for vec_id, vector, label in rows[::2]:
+        noise = rng.normal(0, 0.25 * np.std(vector), len(vector))
+        rows.append((-1 - vec_id, np.float32(vector + noise).tolist(), label))
+    spark.createDataFrame(rows, EMBEDDINGS.schema).write.parquet(f"{tmp_path}/embeddings.parquet")
+    truth = true_groups(rows)
+    audited = sum(n_links for vec_id, n_links, *_ in truth if vec_id % 100 == 0)
+    assert audited > 0
+    assert_same_rows(embedding_dedup(spark, str(tmp_path)), [(*row, 1.0, audited) for row in truth])
