@@ -4,6 +4,10 @@ A document is identified by ``doc_id``. A row without one cannot be referred to
 Rows that share an id are one document: the greatest of them, compared column by column with
 ``text`` first, stands for all, so that no result depends on the order of rows. A null text counts
 as empty. Operators select the columns they need first, so other columns may have any names.
+An empty table gives an empty result.
+
+A very long text is never cut short. One task holds it whole, at some tens of times its size, so an
+executor's memory per core sets the longest text that can be processed.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -5,6 +5,9 @@ runs of that length are guaranteed to share one at the same place. The positions
 that occur twice are extended both ways into the runs that chose them, and every such run but the
 first of its kind is deleted. Longer repeats go as the union of the runs within them.
 
+A line that repeats on its own, such as a notice at the foot of every page, is shorter than any
+window. A second step looks for those among the lines that the runs have left.
+
 Positions are joined with a count or a first position per key, never with each other, so a line
 that is on every page costs no more than any other.
 """
@@ -17,8 +20,9 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named, or_zero
 from stockflow.llm.corpus import documents
-from stockflow.operators.joins import found_in, lookup
-from stockflow.sources.scratch import materialize, release
+from stockflow.operators.joins import found_in, lookup, missing_from
+from stockflow.operators.unions import stack
+from stockflow.sources.scratch import materialize, release, supersede
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -37,7 +41,7 @@ def _leading(conditions: list[Column]) -> Column:
 
 
 def _fingerprints(lines: DataFrame, min_lines: int) -> DataFrame:
-    """The long lines and the window minima, with the ``lines`` and ``hashes`` around them.
+    """The window minima, with the ``lines`` and ``hashes`` around them.
 
     A line is the last minimum of the windows that reach at most ``up`` lines before it and
     ``down`` lines after it.
@@ -59,37 +63,56 @@ def _fingerprints(lines: DataFrame, min_lines: int) -> DataFrame:
         lines=around("line"),
     )
     placed = lines.select("*", *surroundings)
-    return placed.where(F.col("is_long") | (F.col("up") + F.col("down") >= reach))
+    return placed.where(F.col("up") + F.col("down") >= reach)
 
 
 def _extend(matches: DataFrame, min_lines: int) -> DataFrame:
-    """The runs that chose each fingerprint; a long line is also a run by itself."""
+    """The runs that chose each fingerprint, grown from it upwards and downwards."""
 
-    def run(above: int, length: int) -> Column:
-        hashes, lines = (F.slice(name, min_lines - above, length) for name in ("hashes", "lines"))
+    def run(above: int) -> Column:
+        hashes, lines = (F.slice(n, min_lines - above, min_lines) for n in ("hashes", "lines"))
         return F.struct(*named(run=F.xxhash64(hashes), lines=lines))
 
     def reaches(above: int) -> Column:
         return (F.col("up") >= above) & (F.col("down") >= min_lines - 1 - above)
 
-    runs = [F.when(reaches(above), run(above, min_lines)) for above in range(min_lines)]
-    runs.append(F.when(F.col("is_long"), run(0, 1)))
+    runs = [F.when(reaches(above), run(above)) for above in range(min_lines)]
     return matches.select("doc_id", F.inline(F.array_compact(F.array(*runs))))
 
 
+def _later(rows: DataFrame, key: str, line: Column) -> DataFrame:
+    """The rows whose key also occurs at an earlier place."""
+    place = F.struct("doc_id", line.alias("line"))
+    keys = rows.groupBy(key).agg(*named(first=F.min(place), n=F.count("*")))
+    repeated = keys.where(F.col("n") > 1).hint("shuffle_hash")
+    return lookup(rows, repeated, key, "inner").where(place > F.col("first"))
+
+
+def _in_repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
+    """The distinct ``doc_id`` and ``line`` of the runs that also start earlier, materialized."""
+    fingerprints = materialize(_fingerprints(lines, min_lines))
+    matched = fingerprints.groupBy("hash").count().where(F.col("count") > 1).hint("shuffle_hash")
+    runs = supersede(fingerprints, _extend(found_in(fingerprints, matched, "hash"), min_lines))
+    later = _later(runs, "run", F.col("lines")[0])
+    return supersede(runs, later.select("doc_id", F.explode("lines").alias("line")).distinct())
+
+
+def _repeated_alone(lines: DataFrame, in_runs: DataFrame) -> DataFrame:
+    """The long lines outside those runs that occur earlier. No first occurrence is in a run."""
+    left = missing_from(lines.where("is_long"), in_runs.hint("shuffle_hash"), ["doc_id", "line"])
+    return _later(left, "hash", F.col("line")).select("doc_id", "line")
+
+
 def _repeated_lines(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
-    """The sorted ``removed_lines`` of each document that has any."""
+    """The sorted ``removed_lines`` and ``n_in_runs`` of each document that loses any."""
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
-    fingerprints = materialize(_fingerprints(_lines(docs, long_line), min_lines))
-    matched = fingerprints.groupBy("hash").count().where(F.col("count") > 1)
-    runs = materialize(_extend(found_in(fingerprints, matched, "hash"), min_lines))
-    place = F.struct("doc_id", F.col("lines")[0].alias("line"))
-    firsts = runs.groupBy("run").agg(*named(first=F.min(place)))
-    later = lookup(runs, firsts, "run", "inner").where(place > F.col("first"))
-    lines = later.select("doc_id", F.explode("lines").alias("line")).groupBy("doc_id")
-    removed = materialize(lines.agg(*named(removed_lines=F.sort_array(F.collect_set("line")))))
-    release(fingerprints, runs)
+    lines = materialize(_lines(docs, long_line))
+    in_runs = _in_repeated_runs(lines, min_lines)
+    both = stack(in_runs.withColumn("in_run", F.lit(True)), _repeated_alone(lines, in_runs))
+    lists = named(removed_lines=F.sort_array(F.collect_list("line")), n_in_runs=F.count("in_run"))
+    removed = materialize(both.groupBy("doc_id").agg(*lists))
+    release(lines, in_runs)
     return removed
 
 
@@ -107,13 +130,15 @@ def remove_repeated_lines(
     """Each document's ``text`` without the runs of lines that also start earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one. A run is
-    ``min_lines`` consecutive lines, or one line of at least ``long_line`` characters; shorter
-    repeats, such as a heading or a closing brace, stay. Lines end at line feeds and are compared by
-    the 64-bit hash of their trimmed text. Blank lines stay, and neither count in a run nor end it.
-
-    Also returns ``n_lines``, ``n_removed``, the ``removed_lines`` numbered from 0, and the columns
-    named in ``carry``. A text without repeats comes back as it is, also if it is null (no lines)
-    or empty (one blank line). For null and repeated ids see ``corpus``.
+    ``min_lines`` consecutive lines. A line that repeats outside such runs goes too if it has at
+    least ``long_line`` characters. Lines end at line feeds and are compared by the 64-bit hash of
+    their trimmed text. Blank lines stay, and neither count in a run nor end it.
+
+    Also returns ``n_lines``, ``n_removed``, how many of those went in runs (``n_in_runs``), the
+    ``removed_lines`` numbered from 0, and the columns named in ``carry``. A text without repeats
+    comes back as it is, also if it is null (no lines) or empty (one blank line). A very long text
+    costs one task time and memory in proportion to its size, and no rows give no rows. For null
+    and repeated ids see ``corpus``.
     """
     carried = [F.struct(*carry).alias("carried")] if carry else []
     docs = documents(docs, *carried)
@@ -126,6 +151,7 @@ def remove_repeated_lines(
         text=F.when(F.isnull("flags"), F.col("text")).otherwise(F.array_join(kept, "\n")),
         n_lines=or_zero(F.array_size(lines)).cast("bigint"),
         n_removed=or_zero(F.array_size("removed_lines")).cast("bigint"),
+        n_in_runs=or_zero("n_in_runs"),
         removed_lines=F.coalesce("removed_lines", F.array()),
     )
     return lookup(docs, removed, "doc_id").select("doc_id", *result, *["carried.*"] * bool(carry))

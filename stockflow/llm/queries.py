@@ -1,11 +1,14 @@
-"""Each corpus operator applied to a folder of tables, with the settings used in production."""
+"""Each corpus operator applied to a folder of tables, with the settings used in production.
+
+What null texts, null and repeated ids and very long texts give is stated in ``corpus``.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named, or_zero
 from stockflow.llm.collocations import collocations
-from stockflow.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, fold
+from stockflow.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, documents, fold
 from stockflow.llm.decontamination import find_leaks
 from stockflow.llm.embedding_dedup import near_duplicates
 from stockflow.llm.jaccard_join import similar_documents
@@ -25,15 +28,15 @@ from stockflow.sources.tables import batch_name, read_table
 
 # Documents with a lower quality score are rejected.
 MIN_QUALITY = 0.3
-# The shortest run of lines that is deleted where it repeats: no later copy of any line stays.
-MIN_LINES = 1
+# Winnowing finds repeated runs from two lines on, and single lines of any length go after those.
+LINE_RULES = {"min_lines": 2, "long_line": 1}
 # The id that closes every document in a packed sequence.
 END_ID = 2
 
 
 def line_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document without the lines that occur earlier in the corpus."""
-    return remove_repeated_lines(read_table(spark, input_dir, DOCUMENTS), MIN_LINES)
+    return remove_repeated_lines(read_table(spark, input_dir, DOCUMENTS), **LINE_RULES)
 
 
 def lm_scoring(spark: SparkSession, input_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -47,9 +50,10 @@ def lm_scoring(spark: SparkSession, input_dir: str, tokenizer: str | None = None
 
 def secret_scan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scan the documents that the ledger in ``output_dir`` has not seen, and report on them all."""
-    store = TableStore(spark, output_dir)
-    ledger, version = SecretLedger(store), len(store.batches())
-    docs = read_table(spark, input_dir, DOCUMENTS)
+    ledger = SecretLedger(TableStore(spark, output_dir))
+    # The version follows from the input files, so that a rerun records nothing new.
+    version = int(batch_name(spark, "secrets", input_dir, DOCUMENTS)[-15:], 16)
+    docs = documents(read_table(spark, input_dir, DOCUMENTS))
     ledger.scan(docs.select("text", *named(path="doc_id", version=F.lit(version))))
 
     def of_kind(*kinds: str) -> Column:
@@ -76,9 +80,9 @@ def quality_rules(spark: SparkSession, input_dir: str) -> RuleEnsemble:
 
 
 def quality_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score the text of every row for quality, and say whether it passes."""
+    """Score the text of every document for quality, and say whether it passes."""
     score = quality_score(quality_rules(spark, input_dir), F.col("text"))
-    docs = read_table(spark, input_dir, DOCUMENTS)
+    docs = documents(read_table(spark, input_dir, DOCUMENTS))
     scored = docs.select("doc_id", *named(held_out=fold(5) == 0, score=score))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
@@ -122,7 +126,11 @@ def decontamination(spark: SparkSession, input_dir: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """The group of near copies that every vector belongs to, and the audited recall, if any."""
     found = near_duplicates(read_table(spark, input_dir, EMBEDDINGS))
-    return found.groups.withColumn("audited_recall", F.lit(found.recall).cast("double"))
+    audit = named(
+        audited_recall=F.lit(found.recall).cast("double"),
+        audited_links=F.lit(found.audited_links).cast("bigint"),
+    )
+    return found.groups.select("*", *audit)
 
 
 def source_mixing(spark: SparkSession, input_dir: str) -> DataFrame:

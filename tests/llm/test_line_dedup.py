@@ -4,8 +4,9 @@ import random
 
 import pytest
 
+from stockflow.llm import line_dedup as winnowing
 from stockflow.llm.line_dedup import WHITE_SPACE, remove_repeated_lines
-from stockflow.llm.queries import line_dedup
+from stockflow.llm.queries import LINE_RULES, line_dedup
 from tests.llm.support import ODD_ROWS, by_id, frame, later_windows
 from tests.support.tables import assert_same_rows, collected
 
@@ -19,16 +20,16 @@ def expected(texts, min_lines, long_line):
         long = {at for at in alone[i] if len(filled[i][at]) >= long_line}
         gone = {numbers[i][at] for at in in_runs[i] | long}
         kept = text and "\n".join(line for n, line in enumerate(lines[i]) if n not in gone)
-        yield i, kept, len(lines[i]), len(gone), sorted(gone)
+        yield i, kept, len(lines[i]), len(gone), len(in_runs[i]), sorted(gone)
 
 
 def test_later_runs_go_and_shorter_repeats_stay(spark):
     rows = [(2, "x\n a\n\nb \r\nc\nd\ny"), (1, "a\nb\nc\nd"), (3, "a\nb\nz"), (4, "b\nc\nd")]
     assert collected(remove_repeated_lines(frame(spark, rows), carry=("label",))) == [
-        (1, "a\nb\nc\nd", 4, 0, [], "extra"),
-        (2, "x\n\ny", 7, 4, [1, 3, 4, 5], "extra"),
-        (3, "a\nb\nz", 3, 0, [], "extra"),
-        (4, "", 3, 3, [0, 1, 2], "extra"),
+        (1, "a\nb\nc\nd", 4, 0, 0, [], "extra"),
+        (2, "x\n\ny", 7, 4, 4, [1, 3, 4, 5], "extra"),
+        (3, "a\nb\nz", 3, 0, 0, [], "extra"),
+        (4, "", 3, 3, 3, [0, 1, 2], "extra"),
     ]
 
 
@@ -47,7 +48,16 @@ def test_no_documents(spark):
 
 
 def test_the_whole_corpus(spark, production, medium, corpus):
-    assert_same_rows(line_dedup(spark, medium), expected(corpus, 1, 200))
+    rows = collected(line_dedup(spark, medium))
+    assert rows == list(expected(corpus, 2, 1))
+    # The two steps share the work, and together leave no later copy of any line.
+    assert 0 < sum(row[4] for row in rows) < sum(row[3] for row in rows)
+    assert [row[1] for row in rows] == [row[1] for row in expected(corpus, 1, 1)]
+
+
+def test_there_are_fewer_fingerprints_than_lines(spark, corpus):
+    lines = winnowing._lines(frame(spark, list(corpus.items())), 1)
+    assert winnowing._fingerprints(lines, LINE_RULES["min_lines"]).count() < 0.7 * lines.count()
 
 
 def test_longer_runs_in_the_whole_corpus(spark, production, corpus):
