@@ -45,7 +45,8 @@ def plain_collocations(rows, min_count, top, max_words):
 
 def chatter(count):
     rng = random.Random(6)
-    words = ["a", "A", "b", "É", "é", "😀", "￿", "x\x00", "new york city", "ad hoc", "so so so"]
+    words = ["a", "A", "b", "É", "é", "😀", "\uffff", "x\x00"]
+    words += ["new york city", "ad hoc", "so so so"]
     gaps = [" "] * 12 + ["  ", "\t", ". ", ",", " ;", "\r\n", "\x0b", "?!", ":"]
 
     def text():

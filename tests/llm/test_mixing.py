@@ -28,7 +28,7 @@ def reshared(sizes, weights, budget, epochs):
 @pytest.mark.parametrize("share", [0.25, 2.5, 4])
 def test_the_excess_of_capped_sources_is_reshared(spark, share):
     rng = random.Random(1)
-    names = [*sorted([*(f"host{n}" for n in range(300)), "", "Z", "￿", "😀"]), None]
+    names = [*sorted([*(f"host{n}" for n in range(300)), "", "Z", "\uffff", "😀"]), None]
     sizes = {name: int(rng.paretovariate(1)) * rng.randrange(4) for name in names}
     docs = tagged(spark, [(n, "w " * sizes[name], name) for n, name in enumerate(names)], "source")
     targets = reshared(sizes, dict(zip(names, cycle([5, 2, 1]))), share * sum(sizes.values()), 3)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from stockflow.llm.corpus import DOCUMENTS
+from stockflow.llm.quality import quality_score
+from stockflow.llm.queries import MIN_QUALITY, quality_rules
 from stockflow.sources.scratch import materialize
-from tests.llm.support import ODD_ROWS, by_id, frame, unpacked
+from tests.llm.support import ODD_ROWS, by_id, frame, invented, jaccard_groups, unpacked
 from tests.support.tables import collected
 
 
@@ -34,6 +36,19 @@ def test_planted_cases_leave_at_their_stage(spark, medium, corpus, ids_of):
     assert unpacked(docs.collect()) == {1: ids_of(a) + [2], 3: ids_of(b) + [2], 5: ids_of(c) + [2]}
 
 
+def test_a_near_copy_goes_although_it_has_lost_the_lines_that_it_shared(spark, tmp_path):
+    lines = [" ".join(invented(n, 30)) for n in range(12)]
+    edited = [*lines[:10], f"{lines[10]} again", f"{lines[11]} too"]
+    rows = [(n, "\n".join(text)) for n, text in enumerate([lines, lines, edited, lines])]
+    as_documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    # The first document has left at an earlier stage, and the last has another text by now.
+    docs = as_documents(spark, [*rows[1:3], (3, "something else")])
+    for name in ("line_dedup", "jaccard_join"):
+        assert docs.count() == 3
+        docs = materialize(dict(STAGES)[name](spark, docs, str(tmp_path)))
+    assert collected(docs, "doc_id") == [(1,), (3,)]
+
+
 def test_short_repeats_and_copies_of_short_documents_go(spark, small):
     rows = [(1, "a\nb"), (2, "a\nb"), (3, "c\na\nb"), (4, "d\n b\nd")]
     cleaned = dict(STAGES)["line_dedup"](spark, as_documents(spark, rows), small)
@@ -41,11 +56,15 @@ def test_short_repeats_and_copies_of_short_documents_go(spark, small):
 
 
 @pytest.mark.parametrize("name", dict(STAGES))
-def test_every_stage_takes_odd_rows_and_no_rows(spark, small, name):
-    stage = dict(STAGES)[name]
-    kept = {row.doc_id for row in stage(spark, as_documents(spark, ODD_ROWS), small).collect()}
-    assert kept <= set(by_id(ODD_ROWS))
-    assert name == "quality_classifier" or kept == set(by_id(ODD_ROWS))
+def test_every_stage_takes_odd_rows_long_texts_and_no_rows(spark, small, name):
+    rows, stage = [*ODD_ROWS, (1, " ".join(invented(1, 150_000)))], dict(STAGES)[name]
+    kept = {row.doc_id: row for row in stage(spark, as_documents(spark, rows), small).collect()}
+    expected = by_id(rows)
+    if name == "quality_classifier":
+        passes = quality_score(quality_rules(spark, small), F.col("text")) >= MIN_QUALITY
+        expected = dict(collected(frame(spark, expected.items()).where(passes), "doc_id", "text"))
+    assert kept and set(kept) == set(expected)
+    assert name == "packing" or {doc_id: row.text for doc_id, row in kept.items()} == expected
     assert stage(spark, as_documents(spark, []), small).collect() == []
 
 
@@ -55,6 +74,8 @@ def test_the_whole_corpus(spark, production, medium, corpus):
     items = [text for _, text in collected(spark.read.parquet(f"{medium}/benchmark.parquet"))]
     assert len(set(map(tuple, packed.values()))) == len(packed)
     assert sum(labels.get(doc_id) == 0 for doc_id in packed) <= 2
+    group = {doc_id: first for doc_id, _, first in jaccard_groups(corpus)}
+    assert len({group[doc_id] for doc_id in packed}) == len(packed)
     firsts = {text[:150]: doc_id for doc_id, text in reversed(corpus.items())}.values()
     clean = [n for n in firsts if labels.get(n) and not any(item in corpus[n] for item in items)]
     assert sum(doc_id in packed for doc_id in clean) >= 0.97 * len(clean)
