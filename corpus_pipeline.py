@@ -4,6 +4,7 @@ A stage takes the session, all documents that the stage before it kept, and the
 tables, from which labels and benchmark items are read. All but the last return the columns of
 ``documents``; any others are dropped. In every stage a row without ``doc_id`` is left out, of rows
 that share one the greatest stands for all, a null text counts as empty, and no rows give no rows.
+A very long text is processed whole, in the memory of one task.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_DIR OUTPUT_PATH
 """
@@ -13,13 +14,13 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.copies import later_copies
 from stockflow.llm.corpus import BENCHMARK, DOCUMENTS, documents, without
 from stockflow.llm.decontamination import find_leaks
-from stockflow.llm.jaccard_join import similar_documents
 from stockflow.llm.line_dedup import WHITE_SPACE, remove_repeated_lines
 from stockflow.llm.packing import pack
 from stockflow.llm.quality import quality_score
-from stockflow.llm.queries import END_ID, MIN_LINES, MIN_QUALITY, quality_rules
+from stockflow.llm.queries import END_ID, LINE_RULES, MIN_QUALITY, quality_rules
 from stockflow.llm.subwords import Vocabulary
 from stockflow.session import build_session
 from stockflow.sources.scratch import supersede
@@ -36,7 +37,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the lines that occur earlier, and the documents of which that leaves nothing."""
-    cleaned = remove_repeated_lines(docs, MIN_LINES, carry=METADATA)
+    cleaned = remove_repeated_lines(docs, **LINE_RULES, carry=METADATA)
     is_changed = F.col("n_removed") > 0
     left = cleaned.where(~is_changed | (F.btrim("text", F.lit(WHITE_SPACE)) != ""))
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
@@ -44,15 +45,19 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id."""
-    copies = similar_documents(docs).where(F.col("doc_id") != F.col("component_id"))
+    """Of each group of copies and near copies, keep the document with the smallest id.
+
+    Documents that were near copies in the folder, before they lost lines, are still one group.
+    """
+    copies = later_copies(docs, read_table(spark, sf_dir, DOCUMENTS))
     return without(documents(docs, *METADATA), copies)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which an item of the folder's benchmark occurs."""
+    """Drop the documents in which an item of the folder's benchmark occurs, unless by chance."""
     docs = documents(docs, *METADATA)
-    return without(docs, find_leaks(docs, read_table(spark, sf_dir, BENCHMARK)))
+    leaks = find_leaks(docs, read_table(spark, sf_dir, BENCHMARK))
+    return without(docs, leaks.where("is_conclusive"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
