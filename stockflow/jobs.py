@@ -11,7 +11,7 @@ from stockflow.plans.clients import duplicates, erasure, registration, value
 from stockflow.plans.load import daily, peaks, state, workload
 from stockflow.plans.models import anomalies, forecasts, recommendations, volumes
 from stockflow.plans.models import clients as client_models
-from stockflow.plans.orders import allocation, booking, carts, corrections, invoices, review
+from stockflow.plans.orders import allocation, booking, carts, corrections, invoices, review, zones
 from stockflow.plans.sales import (
     affinity,
     demand,
@@ -69,6 +69,7 @@ _ALL: list[Job] = [
     booking.create_orders,
     corrections.correct_orders,
     carts.plan_picking_carts,
+    zones.zone_goods,
     invoices.export_invoices,
     review.double_submitted_orders,
     review.resubmitted_order_changes,
