@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stockflow.llm.arrays import ArrowColumn, from_binary, owners, ranges, to_binary
 from stockflow.llm.tasks import Columns, columns_of, map_chunks
 from stockflow.llm.words import Words, window_hashes
+from stockflow.sources.scratch import materialize
 
 # The items are indexed and broadcast in parts of about this much text, with a scan for each part.
 INDEX_BYTES = 16 << 20
@@ -156,7 +157,10 @@ def find_leaks(
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         index = PieceIndex(chosen.toArrow(), error_rate, min_words)
         shared = docs.sparkSession.sparkContext.broadcast(index)
-        return map_chunks(docs, lambda chunk: shared.value.search(chunk), _LEAKS)
+        # The hits are set aside, so that executors hold one part of the benchmark at a time.
+        hits = materialize(map_chunks(docs, lambda chunk: shared.value.search(chunk), _LEAKS))
+        shared.destroy()
+        return hits
 
     found = reduce(DataFrame.union, map(scan, range(parts))).groupBy("doc_id", "item_id")
     closest = F.min(F.struct("distance", "end_word", "item_words")).alias("closest")
