@@ -182,7 +182,8 @@ def _candidates(members: DataFrame, measure: _Measure, quota: int) -> DataFrame:
     """Set the holders of a key that lack its main label against all of its holders, in tiles."""
     held = members.select("doc_id", "label", "shared", F.posexplode("keys").alias("rank", "key"))
     held = held.select("doc_id", "label", "key", (F.col("shared") - F.col("rank")).alias("rest"))
-    held = lookup(held, materialize(_open_keys(held)), "key", "inner")
+    keys = materialize(_open_keys(held))
+    held = lookup(held, keys, "key", "inner")
     held = lookup(held, members.select("doc_id", "size", "bitmap"), "doc_id", "inner")
 
     def places(own: str, other: str) -> Column:
@@ -201,7 +202,8 @@ def _candidates(members: DataFrame, measure: _Measure, quota: int) -> DataFrame:
     member = F.struct("doc_id", "label", "size", "rest", "is_row", "bitmap")
     tile = ["key", "band", "row", "column"]
     tiles = placed.repartition(*tile).groupBy(*tile).agg(F.collect_list(member).alias("members"))
-    return map_chunks(tiles.withColumn("quota", F.lit(quota)), measure.candidates, _CANDIDATES)
+    pairs = map_chunks(tiles.withColumn("quota", F.lit(quota)), measure.candidates, _CANDIDATES)
+    return supersede(keys, pairs.distinct())
 
 
 def _components(suspects: DataFrame, measure: _Measure) -> DataFrame:
@@ -210,13 +212,16 @@ def _components(suspects: DataFrame, measure: _Measure) -> DataFrame:
     labels, quota, is_complete = _crowd_labels(suspects, measure), CROWD, False
     while not is_complete:
         members = supersede(members, relabel(members, "label", labels))
-        candidates = materialize(_candidates(members, measure, quota).distinct())
+        release(labels)
+        candidates = _candidates(members, measure, quota)
         labels = connected_components(_verified(candidates, suspects, measure))
         quota, is_complete = 4 * quota, not candidates.where("over_quota").count()
         release(candidates)
     labelled = relabel(members.select(*named(node="doc_id"), "label"), "label", labels)
     smallest = labelled.groupBy("label").agg(F.min("node").alias("component"))
-    return lookup(labelled, smallest, "label")
+    components = materialize(lookup(labelled, smallest, "label"))
+    release(members, labels)
+    return components
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -225,7 +230,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5) -
     A document's set is its distinct runs of ``width`` words, with A to Z in lower case; if it has
     fewer words, they are one shingle. Two documents are linked if the size of the intersection is
     at least ``threshold`` times that of the union, ties included. A null or wordless text is linked
-    with nothing. For null and repeated ids see ``corpus``.
+    with nothing. A very long text is shingled whole in one task, and sent again for each of its
+    candidates. Other columns are ignored, and no rows give no rows. For null and repeated ids see
+    ``corpus``.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be above 0 and at most 1, and width positive")
@@ -238,9 +245,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5) -
     with_keys = sketches.where(F.isnotnull("typicality"))
     originals = with_keys.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     suspects = materialize(found_in(with_keys, originals, "doc_id"))
-    classes = suspects.select("digest", *named(first="doc_id"))
-    classes = relabel(classes, "first", _components(suspects, measure))
+    components = _components(suspects, measure)
+    classes = relabel(suspects.select("digest", *named(first="doc_id")), "first", components)
     result = named(n_shingles="size", component_id=F.coalesce("first", "doc_id"))
     groups = materialize(lookup(sketches, classes, "digest").select("doc_id", *result))
-    release(sketches, suspects)
+    release(sketches, suspects, components)
     return groups
