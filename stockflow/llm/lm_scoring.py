@@ -189,7 +189,9 @@ def attention_scores(
 
     The model learns only from documents for which ``is_training`` is true; without any it is
     uniform. A null or empty text is the end alone. The weights, and so the scores, depend a little
-    on how the input is partitioned. For null and repeated ids see ``corpus``.
+    on how the input is partitioned. A very long text is tokenized in one task and scored there a
+    batch of windows at a time. Other columns are ignored, and no rows give no rows. For null and
+    repeated ids see ``corpus``.
     """
     if not 0 <= training.overlap < training.context:
         raise ValueError("the overlap must be at least 0 and less than the context")

@@ -124,7 +124,9 @@ def pack(
     and ``offset`` ids of its sequence before it. The sequence has room for ``tier`` ids and is
     trained on by one ``rank`` in the step ``step_id``. Ids of sequences and steps are unique but
     not consecutive, and a shard's last step in each tier may be short of sequences. Equal lengths
-    are taken in the order of ``doc_id``. For null and repeated ids see ``corpus``.
+    are taken in the order of ``doc_id``. A very long text is tokenized whole in one task and fills
+    as many sequences as it needs. Other columns are ignored, and no rows give no rows. For null and
+    repeated ids see ``corpus``.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or ranks < 1:

@@ -127,5 +127,8 @@ def train_classifier(
 
 
 def quality_score(classifier: RuleEnsemble, text: Column) -> Column:
-    """The chance, from 0 to 1 and never null, that a text is good. Equal texts score the same."""
+    """The chance, from 0 to 1 and never null, that a text is good. Equal texts score the same.
+
+    A null text scores as an empty one. A very long text is measured whole, in one task.
+    """
     return classifier.probability(text_statistics(text))

@@ -126,7 +126,8 @@ class SecretLedger:
 
         A null text is the empty blob, and a null path or version is a value like any other.
         Repeated rows are recorded once; different texts under one path and version are all kept.
-        Passing the same rows again changes nothing.
+        Passing the same rows again, or none, changes nothing, and other columns are ignored. A very
+        long text is searched whole in one task, once per rule.
         """
         text = F.coalesce(F.col("text").cast("string"), F.lit(""))
         address = [F.col("path").cast("string"), F.col("version").cast("bigint")]

@@ -204,7 +204,9 @@ def remove_repeated_passages(
     Words are compared as they are. Windows are judged on the input, not on what is left, and may
     overlap their earlier occurrence. A span is cut out with the white space after it; all other
     white space stays. A null text comes back empty, and one shorter than a window unchanged.
-    ``block_words`` has no effect on the result. For null and repeated ids see ``corpus``.
+    A very long text is split into words in one task and compared in blocks of ``block_words``,
+    which has no effect on the result. Other columns are ignored, and no rows give no rows. For null
+    and repeated ids see ``corpus``.
     """
     shards = Shards.of(documents(docs))
     factors = _factors(shards, window, block_words).select("doc_id", "start", "length")

@@ -46,6 +46,18 @@ def tagged(spark, rows, tag):
     return docs.withColumns({name: F.lit("extra") for name in [*CLASHING, "weight", "rank"]})
 
 
+def as_documents(spark, rows):
+    """Like ``frame``, with all the columns of the table of documents."""
+    unknown = F.lit(None).cast("string")
+    metadata = {"lang": unknown, "source": unknown, "n_chars": F.length("text").cast("long")}
+    return frame(spark, rows).withColumns(metadata)
+
+
+def write_documents(spark, rows, folder):
+    as_documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
 def defined(folder, name):
     """The rows that a definition in SQL gives for a folder's documents."""
     with duckdb.connect() as connection:

@@ -4,12 +4,13 @@ import random
 import zlib
 from collections import Counter
 from dataclasses import replace
-from math import log10
+from math import log, log10
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stockflow.llm import lm_scoring as scoring
 from stockflow.llm.attention import AttentionModel, windows
 from stockflow.llm.lm_scoring import Training, attention_scores, unigram_scores
 from stockflow.llm.queries import lm_scoring
@@ -44,6 +45,29 @@ def word_tokens(texts):
     return {doc_id: [*lower_words(text), None] for doc_id, text in texts.items()}
 
 
+def normalised(scores, factors=1):
+    """A softmax whose exponential is linear between powers of two, as in single precision."""
+    whole, fraction = np.divmod(np.clip(scores, -30, 30) / log(2), 1)
+    weights = 2**whole * (1 + fraction) * factors
+    return weights / weights.sum()
+
+
+def token_by_token(ids, trained, overlap):
+    """The log10 probability of ids that close with the end id, without batches or masks."""
+    (model, groups, log_lifts), inputs, total = trained, np.roll(ids, 1), 0
+    layers = replace(model, weights=model.weights.astype(float)).layers
+    for place, target in enumerate(ids):
+        stride = model.context - overlap
+        keys = np.array(range(max(place - overlap, 0) // stride * stride, place) or [place])
+        own, earlier = layers.embedding[inputs[place]], layers.embedding[inputs[keys]]
+        heeded = normalised(earlier @ (own @ layers.query), np.exp(layers.nearness[place - keys]))
+        logits = layers.from_token @ own + layers.from_context @ (heeded @ earlier)
+        total += log(normalised(logits + layers.bias[:, 0])[model.classes[target]])
+        pair = groups.of_token[inputs[place]] * groups.shares.size + groups.of_token[target]
+        total += model.log_shares[target] + log_lifts[pair]
+    return total / log(10)
+
+
 @pytest.mark.parametrize("overlap", [0, 2, 4])
 def test_windows_score_each_token_once(overlap):
     bounds = np.cumsum([0, 1, 2, 4, 5, 6, 8, 9, 3_000])
@@ -56,7 +80,9 @@ def test_windows_score_each_token_once(overlap):
     assert (before >= np.minimum(overlap, targets - bounds[documents, None]))[scored].all()
 
 
-def test_the_chances_of_all_tokens_add_up_to_one(model, batch):
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_the_chances_of_all_tokens_add_up_to_one(model, batch, precision):
+    model = replace(model, weights=model.weights.astype(precision))
     guesses = [batch._replace(targets=np.full_like(batch.targets, n)) for n in range(TOKENS)]
     total = sum(np.exp(model.log_probabilities(guess)) for guess in guesses)
     assert total[batch.scored] == pytest.approx(1)
@@ -142,6 +168,19 @@ def test_word_counts_over_many_shards(spark, many_shards):
     assert_same_rows(unigram_scores(frame(spark, rows), F.col("doc_id") < 100), expected)
 
 
+def test_scores_equal_those_taken_token_by_token(spark, small, vocabulary, ids_of, monkeypatch):
+    def train(*arguments, original=scoring._train):
+        trained.append(original(*arguments))
+        return trained[0]
+
+    trained = []
+    monkeypatch.setattr(scoring, "_train", train)
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    for text, score in collected(docs.join(lm_scoring(spark, small), "doc_id"), "text", "score"):
+        plain = token_by_token([*ids_of(text), vocabulary.size], trained[0], Training().overlap)
+        assert score == pytest.approx(plain, rel=1e-5)
+
+
 def test_the_whole_corpus(spark, production, medium, corpus, ids_of):
     result = lm_scoring(spark, medium)
     training = {doc_id for doc_id in corpus if zlib.crc32(str(doc_id).encode()) % 7 != 2}

@@ -25,6 +25,23 @@ def filled(pieces):
         yield own[0].tier, total
 
 
+def plain_packing(lengths, tiers):
+    """Each sequence's tier and its pieces, chosen by searching one list of all that wait."""
+    starts = [(n, start) for n, length in lengths.items() for start in range(0, length, max(tiers))]
+    waiting = [(min(lengths[n] - start, max(tiers)), n, start) for n, start in starts]
+    while waiting:
+        tier = room = min(tier for tier in tiers if tier >= max(waiting)[0])
+        pieces = []
+        while room and waiting:
+            chosen = max((piece for piece in waiting if piece[0] <= room), default=min(waiting))
+            length, doc_id, start = waiting.pop(waiting.index(chosen))
+            if length > room:
+                waiting.append((length - room, doc_id, start + room))
+            pieces.append((doc_id, start, min(length, room)))
+            room -= min(length, room)
+        yield tier, pieces
+
+
 def test_gaps_are_filled_from_shorter_tiers():
     packed = fill_sequences([11, 6, 2, 3, 4], (4, 8))
     assert packed[8] == [[(8, 0, 0)], [(6, 1, 0), (2, 2, 0)]]
@@ -72,3 +89,12 @@ def test_the_whole_corpus(spark, production, medium, corpus, ids_of):
     assert sum(total < tier for tier, total in sequences) <= 1
     waited = sum(max(ranks.values()) * len(ranks) for ranks in costs.values())
     assert waited < 1.1 * sum(ranks.total() for ranks in costs.values())
+
+
+def test_sequences_equal_those_of_a_plain_packer(spark, production, medium, corpus, ids_of):
+    sequences = defaultdict(list)
+    for piece in packing(spark, medium).orderBy("offset").collect():
+        sequences[piece.tier, piece.sequence_id].append((piece.doc_id, piece.start, piece.length))
+    lengths = {doc_id: len(ids_of(text)) + 1 for doc_id, text in corpus.items()}
+    expected = plain_packing(lengths, (512, 1024, 2048, 4096))
+    assert sorted((tier, pieces) for (tier, _), pieces in sequences.items()) == sorted(expected)

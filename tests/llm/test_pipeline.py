@@ -8,16 +8,19 @@ from stockflow.llm.corpus import DOCUMENTS
 from stockflow.llm.quality import quality_score
 from stockflow.llm.queries import MIN_QUALITY, quality_rules
 from stockflow.sources.scratch import materialize
-from tests.llm.support import ODD_ROWS, by_id, frame, invented, jaccard_groups, unpacked
+from tests.llm.support import (
+    ODD_ROWS,
+    as_documents,
+    by_id,
+    frame,
+    invented,
+    jaccard_groups,
+    unpacked,
+    write_documents,
+)
 from tests.support.tables import collected
 
 
-def as_documents(spark, rows):
-    unknown = F.lit(None).cast("string")
-    metadata = {"lang": unknown, "source": unknown, "n_chars": F.length("text").cast("long")}
-    return frame(spark, rows).withColumns(metadata)
-
-
 def test_planted_cases_leave_at_their_stage(spark, medium, corpus, ids_of):
     labels = spark.read.parquet(f"{medium}/labels.parquet")
     good = [corpus[doc_id] for (doc_id,) in collected(labels.where("quality = 1"), "doc_id")]
@@ -40,12 +43,12 @@ def test_a_near_copy_goes_although_it_has_lost_the_lines_that_it_shared(spark, t
     lines = [" ".join(invented(n, 30)) for n in range(12)]
     edited = [*lines[:10], f"{lines[10]} again", f"{lines[11]} too"]
     rows = [(n, "\n".join(text)) for n, text in enumerate([lines, lines, edited, lines])]
-    as_documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    folder = write_documents(spark, rows, tmp_path)
     # The first document has left at an earlier stage, and the last has another text by now.
     docs = as_documents(spark, [*rows[1:3], (3, "something else")])
     for name in ("line_dedup", "jaccard_join"):
         assert docs.count() == 3
-        docs = materialize(dict(STAGES)[name](spark, docs, str(tmp_path)))
+        docs = materialize(dict(STAGES)[name](spark, docs, folder))
     assert collected(docs, "doc_id") == [(1,), (3,)]
 
 

@@ -1,5 +1,9 @@
 """The rule ensemble is sparse, means the same in Spark, and is right on held-out labels."""
 
+import re
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,10 +13,29 @@ from stockflow.llm.corpus import fold
 from stockflow.llm.quality import quality_score, text_statistics, train_classifier
 from stockflow.llm.queries import quality_classifier, quality_rules
 from stockflow.llm.rule_ensemble import fit_rules, lasso_logistic, tree_paths
-from tests.llm.support import ODD_ROWS, frame, invented
+from tests.llm.support import ODD_ROWS, by_id, frame, invented, write_documents
 from tests.support.tables import collected
 
 
+def plain_statistics(text):
+    data, symbol = (text or "").encode(), rb"[^A-Za-z0-9 \t\r\n.,;:'\x80-\xff]"
+    words = data.split()
+    n_words, n_bytes = len(words) or 1, sum(map(len, words))
+    trigrams = list(zip(words, words[1:], words[2:]))
+    kinds = dict(capitals=b"[A-Z]", digits=b"[0-9]", punctuation=b"[.,;:']", symbols=symbol)
+    return {name: len(re.findall(kind, data)) / (n_bytes or 1) for name, kind in kinds.items()} | {
+        "words": len(words),
+        "word_bytes": n_bytes / n_words,
+        "words_per_line": len(words) / (data.count(b"\n") + 1),
+        "short_words": sum(len(word) <= 3 for word in words) / n_words,
+        "symbol_words": sum(bool(re.match(symbol, word[-1:])) for word in words) / n_words,
+        "stutters": sum(a == b for a, b in pairwise(words)) / n_words,
+        "top_word": max(Counter(words).values(), default=0) / n_words,
+        "distinct_words": len(set(words)) / n_words,
+        "distinct_trigrams": (len(set(trigrams)) + 1) / (len(trigrams) + 1),
+    }
+
+
 def test_the_lasso_meets_its_optimality_conditions():
     rng = np.random.default_rng(0)
     flags = rng.random((12, 3_000)) < 0.4
@@ -98,3 +121,17 @@ def test_held_out_labels_are_not_learned(spark, medium, tmp_path):
     labels = spark.read.parquet(f"{medium}/labels.parquet").withColumn("quality", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     assert quality_rules(spark, str(tmp_path)) == quality_rules(spark, medium)
+
+
+def test_each_document_gets_the_score_of_its_plain_statistics(spark, medium, corpus, tmp_path):
+    rows = [*corpus.items(), *ODD_ROWS]
+    folder = write_documents(spark, rows, tmp_path)
+    (tmp_path / "labels.parquet").symlink_to(f"{medium}/labels.parquet")
+    rules, expected = quality_rules(spark, folder), []
+    for doc_id, text in by_id(rows).items():
+        measured, odds = plain_statistics(text), rules.intercept
+        for rule, weight in rules.weights.items():
+            odds += weight * all((measured[name] > limit) == above for name, above, limit in rule)
+        score = 1 / (1 + np.exp(-odds))
+        expected.append((doc_id, pytest.approx(score), score >= 0.3))
+    assert collected(quality_classifier(spark, folder), "doc_id", "score", "predicted") == expected

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockflow.llm.queries import secret_scan
 from stockflow.llm.secret_scan import BASE_RULES, FINDINGS, SCANS, Rule, SecretLedger
 from stockflow.sources.store import TableStore
-from tests.llm.support import ODD_ROWS, frame
+from tests.llm.support import ODD_ROWS, by_id, frame, write_documents
 from tests.support.failures import stopped_at_commit
 from tests.support.tables import assert_same_rows, collected
 
@@ -104,3 +104,9 @@ def test_the_whole_corpus_twice(spark, production, medium, corpus, output):
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
     for _ in ("first scan", "nothing new"):
         assert_same_rows(secret_scan(spark, medium, output), expected)
+
+
+def test_each_id_is_reported_once_and_a_null_id_never(spark, tmp_path):
+    rows = [*ODD_ROWS, (None, LEAK), (1, LEAK), (1, LEAK), (1, "a lesser text")]
+    report = secret_scan(spark, write_documents(spark, rows, tmp_path))
+    assert collected(report, "doc_id", "n_assign") == [(n, n == 1) for n in by_id(rows)]
