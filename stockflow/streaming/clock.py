@@ -28,4 +28,8 @@ def paced(rows: DataFrame, pacer: DataFrame, micros: Column | str) -> DataFrame:
     """
     ticks = pacer.select(stretched(micros).alias("clock")).withWatermark("clock", "0 seconds")
     # No tick passes this filter, which Spark applies after the watermark as it reads the clock.
-    return stack(ticks.where(F.unix_micros("clock") < 0), rows)
+    ticks = ticks.where(F.unix_micros("clock") < 0)
+    # The ticks' other columns must not be constant nulls. In a batch without ``rows``, Spark would
+    # fold those into the condition of a later join, and drop what the join's other side brings.
+    filler = F.from_json(F.col("clock").cast("string"), rows.drop("clock").schema)
+    return stack(ticks.withColumn("filler", filler).select("clock", "filler.*"), rows)
