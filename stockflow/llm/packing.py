@@ -11,6 +11,8 @@ mix of its sources, is tokenized once and packed in four steps:
    with the head of the shortest one left, so that only a shard's last sequence is padded.
 4. **Balance.** The sequences of a tier are grouped into steps with the same number of tokens in
    every tier, and dealt to the ranks of a step so that all have about the same attention cost.
+
+The few sequences that make no whole step in their shard are then grouped with those of all others.
 """
 
 from bisect import bisect_left, bisect_right, insort
@@ -20,15 +22,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stockflow.functions.columns import named
 from stockflow.llm.arrays import bounds_of, to_binary
 from stockflow.llm.corpus import documents
 from stockflow.llm.shards import Shards
 from stockflow.llm.subwords import Vocabulary
 from stockflow.llm.tasks import Columns, chunks
+from stockflow.operators.joins import lookup
+from stockflow.operators.sequences import Sequences, running_count
+from stockflow.sources.scratch import materialize
 
 TIERS = (512, 1024, 2048, 4096)
 
+# The rank of a sequence for which its shard has no whole step.
+_LEFT_OVER = -1
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, tier int, step_id bigint, rank int"
@@ -100,9 +109,10 @@ def balance_steps(
 def _placements(lengths: list[int], tiers: Sequence[int], ranks: int) -> Iterator[tuple]:
     sequence_no = step_no = 0
     for tier, sequences in fill_sequences(lengths, tiers).items():
-        for step in balance_steps(sequences, ranks, tiers[-1] // tier):
-            for rank, sequence in step:
-                offset = 0
+        per_rank = tiers[-1] // tier
+        for step in balance_steps(sequences, ranks, per_rank):
+            for turn, sequence in step:
+                offset, rank = 0, turn if len(step) == ranks * per_rank else _LEFT_OVER
                 for length, document, start in sequence:
                     yield document, start, length, sequence_no, offset, tier, step_no, rank
                     offset += length
@@ -110,6 +120,22 @@ def _placements(lengths: list[int], tiers: Sequence[int], ranks: int) -> Iterato
             step_no += 1
 
 
+def _regroup(left_over: DataFrame, tiers: list[int], ranks: int, first_id: int) -> DataFrame:
+    """Balance the sequences that all shards left over into steps numbered from ``first_id``."""
+    less_cost = named(less_cost=-F.sum(F.col("length") * F.col("length")))
+    sequences = materialize(left_over.groupBy("tier", "sequence_id").agg(*less_cost))
+    by_cost = Sequences.of(sequences, ["tier"], ["less_cost", "sequence_id"])
+    before, per_step = F.col("place") - 1, ranks * F.floor(tiers[-1] / F.col("tier"))
+    turn = before % per_step % (2 * ranks)
+    tier_no = F.array_position(F.lit(tiers), F.col("tier"))
+    place = named(
+        step_id=first_id + F.call_function("div", before, per_step) * len(tiers) + tier_no,
+        rank=F.least(turn, 2 * ranks - 1 - turn).cast("int"),
+    )
+    places = by_cost.scan(place=running_count()).rows.select("sequence_id", *place)
+    return lookup(left_over.drop("step_id", "rank"), places.hint("shuffle_hash"), "sequence_id")
+
+
 def pack(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -123,7 +149,7 @@ def pack(
     is ``end_id`` alone. Each id lies in exactly one piece, which has ``start`` ids of its document
     and ``offset`` ids of its sequence before it. The sequence has room for ``tier`` ids and is
     trained on by one ``rank`` in the step ``step_id``. Ids of sequences and steps are unique but
-    not consecutive, and a shard's last step in each tier may be short of sequences. Equal lengths
+    not consecutive, and at most one step in each tier is short of sequences. Equal lengths
     are taken in the order of ``doc_id``. A very long text is tokenized whole in one task and fills
     as many sequences as it needs. Other columns are ignored, and no rows give no rows. For null and
     repeated ids see ``corpus``.
@@ -145,4 +171,7 @@ def pack(
         place = first_id + sequence_no, offset, tier, first_id + step_no, rank
         return *piece, lengths[document], *place
 
-    return Shards.of(documents(docs)).apply(pack_shard, _PIECES)
+    shards = Shards.of(documents(docs))
+    pieces, is_left = materialize(shards.apply(pack_shard, _PIECES)), F.col("rank") == _LEFT_OVER
+    regrouped = _regroup(pieces.where(is_left), tiers, ranks, shards.count << 32)
+    return pieces.where(~is_left).unionByName(regrouped)

@@ -69,6 +69,19 @@ def test_round_trip_of_odd_rows_over_many_shards(spark, many_shards, vocabulary,
     assert sorted(again) == sorted(pieces)
 
 
+def test_steps_are_whole_however_many_shards_there_are(spark, many_shards, vocabulary):
+    rows = [(n, " ".join(invented(n, n % 40))) for n in range(600)]
+    pieces = pack(frame(spark, rows), vocabulary, 7, tiers=(32, 128), ranks=3).collect()
+    assert len({piece.sequence_id >> 32 for piece in pieces}) > 15
+    steps = defaultdict(Counter)
+    for piece in pieces:
+        steps[piece.tier, piece.step_id][piece.rank] += piece.offset == 0
+    assert len({step_id for _, step_id in steps}) == len(steps)
+    whole = {tier: dict.fromkeys(range(3), 128 // tier) for tier in (32, 128)}
+    short = [tier for (tier, _), sequences in steps.items() if sequences != whole[tier]]
+    assert len(short) == len(set(short))
+
+
 def test_no_documents(spark, vocabulary):
     assert pack(frame(spark, []), vocabulary, 2).collect() == []
 
