@@ -12,58 +12,75 @@ Positions are joined with a count or a first position per key, never with each o
 that is on every page costs no more than any other.
 """
 
-from itertools import accumulate
-from operator import and_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from stockflow.functions.columns import named, or_zero
+from stockflow.llm.arrays import owners, ranges, to_lists, whole
 from stockflow.llm.corpus import documents
-from stockflow.operators.joins import found_in, lookup, missing_from
+from stockflow.llm.tasks import Columns, map_chunks
+from stockflow.operators.joins import lookup, missing_from
 from stockflow.operators.unions import stack
 from stockflow.sources.scratch import materialize, release, supersede
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+_LINES = (
+    "doc_id bigint, line int, hash bigint, is_long boolean, is_fingerprint boolean, "
+    "up int, down int, hashes array<bigint>, lines array<int>"
+)
 
-def _lines(docs: DataFrame, long_line: int) -> DataFrame:
-    """The number and hash of each line that is not blank."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    trimmed = lines.withColumn("content", F.btrim("content", F.lit(WHITE_SPACE)))
-    facts = named(hash=F.xxhash64("content"), is_long=F.length("content") >= long_line)
-    return trimmed.where(F.col("content") != "").select("doc_id", "line", *facts)
 
+def _leading(conditions: np.ndarray) -> np.ndarray:
+    """How many conditions of each row hold before the first that does not."""
+    return np.logical_and.accumulate(conditions, axis=1).sum(axis=1)
 
-def _leading(conditions: list[Column]) -> Column:
-    """How many of the conditions hold before the first that does not."""
-    return sum((or_zero(held.cast("int")) for held in accumulate(conditions, and_)), F.lit(0))
 
-
-def _fingerprints(lines: DataFrame, min_lines: int) -> DataFrame:
-    """The window minima, with the ``lines`` and ``hashes`` around them.
+def _winnow(docs: pa.Table, min_lines: int, long_line: int) -> Columns:
+    """The number and hash of each line that is not blank, and whether it is a window's minimum.
 
     A line is the last minimum of the windows that reach at most ``up`` lines before it and
-    ``down`` lines after it.
+    ``down`` lines after it. Only fingerprints carry the ``hashes`` and ``lines`` around them.
     """
+    split = pc.split_pattern(whole(docs["text"]).fill_null(""), "\n")
+    counts, trimmed = split.value_lengths().to_numpy(), pc.ascii_trim(split.flatten(), WHITE_SPACE)
+    filled = np.flatnonzero(pc.binary_length(trimmed))
+    doc, line = owners(counts)[filled], ranges(0, counts)[filled]
+    contents = trimmed.cast(pa.large_binary()).to_numpy(zero_copy_only=False)[filled]
+    hashes = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64).view(np.int64)
+    is_long = pc.utf8_length(trimmed).to_numpy()[filled] >= long_line
+
     reach = min_lines - 1
-    in_order = Window.partitionBy("doc_id").orderBy("line")
+    wanted = np.arange(len(doc))[:, None] + np.arange(-reach, reach + 1)
+    near = wanted.clip(0, len(doc) - 1)
+    exists, around = (near == wanted) & (doc[near] == doc[:, None]), hashes[near]
+    up = _leading(np.fliplr((exists & (around >= hashes[:, None]))[:, :reach]))
+    down = _leading((exists & (around > hashes[:, None]))[:, reach + 1 :])
+    chosen = up + down >= reach
+    sizes = chosen * near.shape[1]
+    context = [to_lists(values[chosen].ravel(), sizes) for values in (around, line[near])]
+    return docs["doc_id"].take(doc), line, hashes, is_long, chosen, up, down, *context
 
-    def near(name: str, distance: int) -> Column:
-        return F.lead(name, distance).over(in_order) if distance else F.col(name)
 
-    def around(name: str) -> Column:
-        return F.array(*[near(name, distance) for distance in range(-reach, reach + 1)])
+def _lines(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
+    """Winnow every document in the task that reads it."""
+    winnow = partial(_winnow, min_lines=min_lines, long_line=long_line)
+    return map_chunks(docs.select("doc_id", "text"), winnow, _LINES)
 
-    steps = range(1, min_lines)
-    surroundings = named(
-        up=_leading([near("hash", -step) >= F.col("hash") for step in steps]),
-        down=_leading([near("hash", step) > F.col("hash") for step in steps]),
-        hashes=around("hash"),
-        lines=around("line"),
-    )
-    placed = lines.select("*", *surroundings)
-    return placed.where(F.col("up") + F.col("down") >= reach)
+
+def _recurring(lines: DataFrame) -> DataFrame:
+    """The lines whose hash occurs twice; a fingerprint ``is_matched`` if another has its hash."""
+    counts = named(n=F.count("*"), n_fingerprints=F.count_if("is_fingerprint"))
+    shared = lines.groupBy("hash").agg(*counts).where(F.col("n") > 1).hint("shuffle_hash")
+    is_matched = F.col("is_fingerprint") & (F.col("n_fingerprints") > 1)
+    recurring = lookup(lines, shared, "hash", "inner").withColumn("is_matched", is_matched)
+    return recurring.drop("n", "n_fingerprints", "is_fingerprint")
 
 
 def _extend(matches: DataFrame, min_lines: int) -> DataFrame:
@@ -89,12 +106,9 @@ def _later(rows: DataFrame, key: str, line: Column) -> DataFrame:
 
 
 def _in_repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
-    """The distinct ``doc_id`` and ``line`` of the runs that also start earlier, materialized."""
-    fingerprints = materialize(_fingerprints(lines, min_lines))
-    matched = fingerprints.groupBy("hash").count().where(F.col("count") > 1).hint("shuffle_hash")
-    runs = supersede(fingerprints, _extend(found_in(fingerprints, matched, "hash"), min_lines))
-    later = _later(runs, "run", F.col("lines")[0])
-    return supersede(runs, later.select("doc_id", F.explode("lines").alias("line")).distinct())
+    """The distinct ``doc_id`` and ``line`` of the runs that also start earlier."""
+    later = _later(_extend(lines.where("is_matched"), min_lines), "run", F.col("lines")[0])
+    return later.select("doc_id", F.explode("lines").alias("line")).distinct()
 
 
 def _repeated_alone(lines: DataFrame, in_runs: DataFrame) -> DataFrame:
@@ -107,8 +121,9 @@ def _repeated_lines(docs: DataFrame, min_lines: int, long_line: int) -> DataFram
     """The sorted ``removed_lines`` and ``n_in_runs`` of each document that loses any."""
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
-    lines = materialize(_lines(docs, long_line))
-    in_runs = _in_repeated_runs(lines, min_lines)
+    lines = materialize(_lines(docs, min_lines, long_line).where("is_fingerprint OR is_long"))
+    lines = supersede(lines, _recurring(lines))
+    in_runs = materialize(_in_repeated_runs(lines, min_lines))
     both = stack(in_runs.withColumn("in_run", F.lit(True)), _repeated_alone(lines, in_runs))
     lists = named(removed_lines=F.sort_array(F.collect_list("line")), n_in_runs=F.count("in_run"))
     removed = materialize(both.groupBy("doc_id").agg(*lists))

@@ -56,8 +56,24 @@ def test_the_whole_corpus(spark, production, medium, corpus):
 
 
 def test_there_are_fewer_fingerprints_than_lines(spark, corpus):
-    lines = winnowing._lines(frame(spark, list(corpus.items())), 1)
-    assert winnowing._fingerprints(lines, LINE_RULES["min_lines"]).count() < 0.7 * lines.count()
+    lines = winnowing._lines(frame(spark, list(corpus.items())), **LINE_RULES)
+    assert lines.where("is_fingerprint").count() < 0.7 * lines.count()
+
+
+@pytest.mark.parametrize("width", [1, 2, 4])
+def test_fingerprints_are_the_last_minima_of_all_windows(spark, width):
+    rng = random.Random(width)
+    rows = [(n, "\n".join(rng.choices(["a", "b", "c", "d", ""], k=n % 12))) for n in range(80)]
+    lines = sorted(winnowing._lines(frame(spark, rows), width, 1).collect())
+    windows = (lines[first : first + width] for first in range(len(lines) - width + 1))
+    whole = (window for window in windows if window[0].doc_id == window[-1].doc_id)
+    minima = {min(reversed(window), key=lambda line: line.hash)[:2] for window in whole}
+    assert {line[:2] for line in lines if line.is_fingerprint} == minima
+
+
+def test_documents_without_any_filled_line(spark):
+    cleaned = remove_repeated_lines(frame(spark, [(1, None), (2, ""), (3, " \n\n")]))
+    assert collected(cleaned, "doc_id", "text") == [(1, None), (2, ""), (3, " \n\n")]
 
 
 def test_longer_runs_in_the_whole_corpus(spark, production, corpus):
