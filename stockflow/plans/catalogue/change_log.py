@@ -6,6 +6,7 @@ catalogue would need no new layout. When the log itself gains a column, earlier
 are and read as null there.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import MapType, VariantType
 
 from stockflow.functions.columns import named
 from stockflow.functions.dates import day_of
-from stockflow.operators.joins import missing_from
+from stockflow.operators.joins import found_in, lookup, missing_from
 from stockflow.operators.sequences import Sequences, previous
 from stockflow.operators.unions import stack
 from stockflow.plans.catalogue.updates import ATTRIBUTES, check_updates
@@ -39,6 +40,8 @@ FIRST_LAYOUT = Table(
     by_month("ts"),
 )
 CHANGE_LOG = FIRST_LAYOUT.extended(arrived_at=TIME)
+# An update that changed nothing becomes a change if another is later dated before it.
+SEEN_UPDATES = replace(GOODS_UPDATES, name="change_log_updates")
 
 _TURN = ["ts", "update_id"]
 
@@ -53,38 +56,41 @@ def _assignment(happens: Column, value: Column) -> Column:
     return F.when(happens, F.struct(value.alias("value")))
 
 
+def _opening_assignments(goods: DataFrame) -> DataFrame:
+    opening = {name: _assignment(F.lit(True), F.col(name)) for name in ATTRIBUTES}
+    return goods.select("goods_id", *named(**opening))
+
+
 def _logged_assignments(goods: DataFrame, log: DataFrame) -> DataFrame:
     """What the opening catalogue, which has no time, and the logged updates put in each field."""
-    opening = {name: _assignment(F.lit(True), F.col(name)) for name in ATTRIBUTES}
     entries = {name: F.col("changes")[name] for name in ATTRIBUTES}
     logged = {n: _assignment(F.isnotnull(e), typed(e["new"], n)) for n, e in entries.items()}
-    return stack(
-        goods.select("goods_id", *named(**opening)),
-        log.select("goods_id", *_TURN, *named(**logged)),
-    )
+    return stack(_opening_assignments(goods), log.select("goods_id", *_TURN, *named(**logged)))
 
 
 def field_changes(goods: DataFrame, log: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows that valid updates add to the log of a catalogue that began as ``goods``.
+    """The rows that the log of a catalogue that began as ``goods`` still lacks.
 
-    Updates apply once each, in ``(ts, update_id)`` order; one that changes nothing adds no row. An
-    old value is just the field's previous assignment, so an item that is updated all the time is
-    not replayed in one task.
+    ``updates`` are all the distinct valid ones of some items. They apply in ``(ts, update_id)``
+    order; one that changes nothing adds no row. An old value is just the field's previous
+    assignment, so an item that is updated all the time is not replayed in one task.
     """
-    valid = check_updates(updates).where(F.isnull("reject_reason")).distinct()
     is_set = F.col("kind") == "set"
     assigned = {
         name: _assignment(~is_set | F.isnotnull(name), F.when(is_set, F.col(name)))
         for name in ATTRIBUTES
     }
-    fresh = missing_from(valid, log, "update_id").withColumns(assigned)
-    history = Sequences.of(stack(_logged_assignments(goods, log), fresh), ["goods_id"], _TURN)
+    fields = F.flatten(F.collect_list(F.map_keys("changes")))
+    marked = lookup(updates, log.groupBy("update_id").agg(*named(logged=fields)), "update_id")
+    assignments = stack(_opening_assignments(goods), marked.withColumns(assigned))
+    history = Sequences.of(assignments, ["goods_id"], _TURN)
     compared = history.scan(**{f"old_{name}": previous(name) for name in ATTRIBUTES}).rows
 
     def entry(name: str) -> Column:
         old, new = F.col(f"old_{name}.value"), F.col(f"{name}.value")
         values = F.struct(*named(old=old.cast("variant"), new=new.cast("variant")))
-        return F.when(F.isnotnull(name) & ~old.eqNullSafe(new), F.struct(F.lit(name), values))
+        is_unlogged = F.isnotnull(name) & ~F.array_contains("logged", name).eqNullSafe(True)
+        return F.when(is_unlogged & ~old.eqNullSafe(new), F.struct(F.lit(name), values))
 
     changes = F.map_from_entries(F.array_compact(F.array(*map(entry, ATTRIBUTES))))
     rows = compared.where(F.isnotnull("kind")).withColumn("changes", changes)
@@ -120,13 +126,19 @@ def goods_change_log(
     """Log every change to a field of the catalogue, and return the whole log.
 
     Changes before ``widened_on`` are stored in the first layout, which lacks ``arrived_at``. A
-    later feed adds to the log and never revises it.
+    later feed adds to the log and never revises it: an entry keeps the old value that was known
+    when it was written. Even after back-dated updates, the log replays to the merged catalogue.
     """
     goods, updates = read_tables(spark, input_dir, GOODS, GOODS_UPDATES)
     store, run = TableStore(spark, output_dir), batch_name(spark, "log", input_dir, GOODS_UPDATES)
     if not store.has_batch(f"{run}/wide"):
-        rows = materialize(field_changes(goods, store.read(CHANGE_LOG), updates))
+        valid = check_updates(updates).where(F.isnull("reject_reason")).drop("reject_reason")
+        seen = store.read(SEEN_UPDATES)
+        fresh = materialize(missing_from(valid.distinct(), seen, "update_id"))
+        history = stack(fresh, found_in(seen, fresh.select("goods_id").distinct(), "goods_id"))
+        rows = materialize(field_changes(goods, store.read(CHANGE_LOG), history))
         is_early = day_of("ts") < widened_on
         store.commit(f"{run}/first", append(FIRST_LAYOUT, rows.where(is_early)))
-        store.commit(f"{run}/wide", append(CHANGE_LOG, rows.where(~is_early)))
+        later = append(CHANGE_LOG, rows.where(~is_early))
+        store.commit(f"{run}/wide", later, append(SEEN_UPDATES, fresh))
     return log_entries(store.read(CHANGE_LOG))

@@ -43,3 +43,19 @@ def test_replaying_the_log_gives_the_merged_catalogue(spark, awkward, output):
     replayed = values_as_of(goods, log, instant("2030-01-01"))
     merged = [row[:5] for row in query(awkward, definition("merge_goods_updates"))]
     assert_same_rows(replayed.dropna(thresh=2), [row for row in merged if row.count(None) < 4])
+
+
+def test_a_back_dated_update_turns_a_later_one_into_a_change(spark, warehouse, output):
+    goods, renamed = [(1, "bolt", None, 7, 5)], (2, 1, "2025-05-02", "set", "nut", None, None, 5)
+    goods_change_log(spark, warehouse(goods=goods, goods_updates=[renamed]), output)
+    back_dated = (1, 1, "2025-05-01", "set", None, None, None, 9)
+    late = warehouse(goods=goods, goods_updates=[back_dated])
+    entries = goods_change_log(spark, late, output)
+    assert collected(entries, "update_id", "old_value", "new_value") == [
+        (1, "5.00", "9.00"),
+        (2, "9.00", "5.00"),
+        (2, "bolt", "nut"),
+    ]
+    log = TableStore(spark, output).read(CHANGE_LOG)
+    replayed = values_as_of(read_table(spark, late, GOODS), log, instant("2030-01-01"))
+    assert collected(replayed) == [(1, "nut", None, 7, 5)]
