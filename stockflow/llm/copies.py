@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named
 from stockflow.llm.corpus import documents
-from stockflow.llm.jaccard_join import similar_documents
+from stockflow.llm.jaccard_join import similar_within
 from stockflow.operators.components import connected_components
 from stockflow.operators.joins import lookup
 from stockflow.sources.scratch import materialize, release
@@ -37,11 +37,12 @@ def later_copies(docs: DataFrame, originals: DataFrame) -> DataFrame:
     original only speaks for a document that deleting lines could have made of it. Others may be
     links in a chain, but never stand for a group, so one of ``docs`` always stays.
     """
-    now, before = similar_documents(docs), similar_documents(originals)
+    both = similar_within([docs, originals])
+    now, before = (both.where(F.col("corpus") == corpus) for corpus in (0, 1))
     traced = materialize(before.join(_derived_ids(docs, originals).hint("shuffle_hash"), "doc_id"))
     links = now.select(*named(a="component_id", b="doc_id"))
     groups = connected_components(links.union(_with_smallest(traced, "doc_id", "component_id")))
     later = _with_smallest(groups, "node", "component").where(F.col("a") < F.col("b"))
     copies = materialize(later.select(*named(doc_id="b")))
-    release(now, before, traced, groups)
+    release(both, traced, groups)
     return copies

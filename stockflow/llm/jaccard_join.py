@@ -13,9 +13,12 @@ Only components are wanted, so documents that are known to be connected are not
 crowd of near copies is first connected through its most typical member. If a tile still has more
 candidates for a document than its quota, the best go first and the others are looked at in a
 further round, unless they are connected by then. No link between components is ever lost.
+
+Several corpora can each be joined with itself at once. They are sketched one after the other, and
+share the many short jobs of the later steps.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -37,6 +40,7 @@ from stockflow.llm.tasks import Columns, chunks, columns_of, map_chunks
 from stockflow.llm.words import Words, window_hashes
 from stockflow.operators.components import connected_components, relabel
 from stockflow.operators.joins import found_in, lookup
+from stockflow.operators.unions import stack
 from stockflow.sources.scratch import materialize, release, supersede
 
 BITMAP_BITS = 1024
@@ -92,17 +96,18 @@ class _Measure:
         hashes = np.concatenate(sets)
         return Entries(hashes & mask, ones(hashes), np.array([len(own) for own in sets]), hashes)
 
-    def sketch(self, shard: pa.Table, entries: Entries, totals: np.ndarray) -> Columns:
+    def sketch(self, corpus: int, shard: pa.Table, entries: Entries, totals: np.ndarray) -> Columns:
+        """Digests and keys depend on ``corpus``, so that sets of different corpora never meet."""
         rows = []
         for text, (first, stop) in zip(shard["text"], pairwise(bounds_of(entries.counts).tolist())):
             own, frequencies, size = entries.extra[first:stop], totals[first:stop, 0], stop - first
-            digest = xxh3_128_digest(own) if size else None
+            digest = xxh3_128_digest(own, seed=corpus) if size else None
             shared, needed = np.count_nonzero(frequencies > 1), ceil(size * self.threshold)
             if not size or shared < needed:
                 rows.append((size, digest, shared, None, None, None, None))
                 continue
             prefix = np.argsort(frequencies, kind="stable")[: size - needed + 1]
-            keys = own[prefix[size - shared :]].view(np.int64)
+            keys = own[prefix[size - shared :]].view(np.int64) ^ corpus
             tie_break = int.from_bytes(digest) / 2**148
             typicality = np.log(frequencies[prefix]).mean() + tie_break
             rows.append((size, digest, shared, keys, typicality, bitmap_of(own), text.as_py()))
@@ -111,9 +116,9 @@ class _Measure:
     def candidates(self, tiles: pa.Table) -> Columns:
         lists = whole(tiles["members"])
         members = lists.flatten()
-        doc_id, label, size, rest, is_row = (
+        set_id, label, size, rest, is_row = (
             members.field(name).to_numpy(zero_copy_only=False)
-            for name in ("doc_id", "label", "size", "rest", "is_row")
+            for name in ("set_id", "label", "size", "rest", "is_row")
         )
         bitmaps = from_binary(members.field("bitmap"), np.uint64)[0].reshape(len(members), -1)
         quota, found = tiles["quota"][0].as_py(), []
@@ -131,8 +136,8 @@ class _Measure:
             best = ranked[ranges(0, np.bincount(row[ranked])) < quota]
             found.append((x[best], y[best], np.full(len(best), len(best) < len(ranked))))
         x, y, over_quota = map(np.concatenate, zip(*found))
-        x, y = np.where(doc_id[x] < doc_id[y], [x, y], [y, x])
-        return doc_id[x], doc_id[y], label[x], label[y], over_quota
+        x, y = np.where(set_id[x] < set_id[y], [x, y], [y, x])
+        return set_id[x], set_id[y], label[x], label[y], over_quota
 
     def verify(self, pairs: pa.Table) -> Columns:
         sets = zip(*[shingle_sets(pairs[side], self.width) for side in ("x_text", "y_text")])
@@ -143,17 +148,17 @@ class _Measure:
 def _verified(pairs: DataFrame, suspects: DataFrame, measure: _Measure) -> DataFrame:
     """The labels ``a`` and ``b`` of those pairs of documents ``x`` and ``y`` that are similar."""
     for side in ("x", "y"):
-        texts = suspects.select("doc_id", "text").toDF(side, f"{side}_text")
+        texts = suspects.select("set_id", "text").toDF(side, f"{side}_text")
         pairs = lookup(pairs, texts, side, "inner")
     return map_chunks(pairs, measure.verify, "a bigint, b bigint")
 
 
 def _crowd_labels(suspects: DataFrame, measure: _Measure) -> DataFrame:
     """Label the documents that are similar to the most typical holder of their crowded keys."""
-    held = suspects.select("doc_id", "typicality", F.explode("keys").alias("key"))
-    keys = held.groupBy("key").agg(*named(holders=F.count("*"), y=F.max_by("doc_id", "typicality")))
+    held = suspects.select("set_id", "typicality", F.explode("keys").alias("key"))
+    keys = held.groupBy("key").agg(*named(holders=F.count("*"), y=F.max_by("set_id", "typicality")))
     led = lookup(held, keys.where(F.col("holders") > CROWD), "key", "inner")
-    pairs = led.groupBy(F.col("doc_id").alias("x")).agg(F.mode("y", deterministic=True).alias("y"))
+    pairs = led.groupBy(F.col("set_id").alias("x")).agg(F.mode("y", deterministic=True).alias("y"))
     pairs = pairs.select("x", "y", *named(a="x", b="y"))
     return _verified(pairs, suspects, measure).toDF("node", "component")
 
@@ -163,7 +168,7 @@ def _open_keys(held: DataFrame) -> DataFrame:
 
     Of keys with the very same holders only the rarest is kept.
     """
-    sums = named(holders=F.count("*"), roll=F.bit_xor(F.xxhash64("doc_id")), rest=F.sum("rest"))
+    sums = named(holders=F.count("*"), roll=F.bit_xor(F.xxhash64("set_id")), rest=F.sum("rest"))
     keys = held.groupBy("key", "label").agg(*sums).groupBy("key")
     keys = keys.agg(
         *named(
@@ -180,15 +185,15 @@ def _open_keys(held: DataFrame) -> DataFrame:
 
 def _candidates(members: DataFrame, measure: _Measure, quota: int) -> DataFrame:
     """Set the holders of a key that lack its main label against all of its holders, in tiles."""
-    held = members.select("doc_id", "label", "shared", F.posexplode("keys").alias("rank", "key"))
-    held = held.select("doc_id", "label", "key", (F.col("shared") - F.col("rank")).alias("rest"))
+    held = members.select("set_id", "label", "shared", F.posexplode("keys").alias("rank", "key"))
+    held = held.select("set_id", "label", "key", (F.col("shared") - F.col("rank")).alias("rest"))
     keys = materialize(_open_keys(held))
     held = lookup(held, keys, "key", "inner")
-    held = lookup(held, members.select("doc_id", "size", "bitmap"), "doc_id", "inner")
+    held = lookup(held, members.select("set_id", "size", "bitmap"), "set_id", "inner")
 
     def places(own: str, other: str) -> Column:
         def place(number: Column) -> Column:
-            at = {own: F.pmod(F.xxhash64("doc_id"), own), other: number}
+            at = {own: F.pmod(F.xxhash64("set_id"), own), other: number}
             is_row = F.lit(own == "rows")
             return F.struct(*named(row=at["rows"], column=at["columns"], is_row=is_row))
 
@@ -199,7 +204,7 @@ def _candidates(members: DataFrame, measure: _Measure, quota: int) -> DataFrame:
     as_row = F.when(F.col("label") != F.col("main"), places("rows", "columns")).otherwise(F.array())
     placed = held.select("*", F.inline(F.concat(as_row, places("columns", "rows"))))
     placed = placed.withColumn("band", F.explode(F.array(band, band + 1)))
-    member = F.struct("doc_id", "label", "size", "rest", "is_row", "bitmap")
+    member = F.struct("set_id", "label", "size", "rest", "is_row", "bitmap")
     tile = ["key", "band", "row", "column"]
     tiles = placed.repartition(*tile).groupBy(*tile).agg(F.collect_list(member).alias("members"))
     pairs = map_chunks(tiles.withColumn("quota", F.lit(quota)), measure.candidates, _CANDIDATES)
@@ -207,8 +212,8 @@ def _candidates(members: DataFrame, measure: _Measure, quota: int) -> DataFrame:
 
 
 def _components(suspects: DataFrame, measure: _Measure) -> DataFrame:
-    """The smallest ``component`` member of each suspect ``node``."""
-    members = suspects.drop("text").withColumn("label", F.col("doc_id"))
+    """For the ``digest`` of each suspect, the ``first`` document id of its component."""
+    members = suspects.drop("text").withColumn("label", F.col("set_id"))
     labels, quota, is_complete = _crowd_labels(suspects, measure), CROWD, False
     while not is_complete:
         members = supersede(members, relabel(members, "label", labels))
@@ -217,13 +222,46 @@ def _components(suspects: DataFrame, measure: _Measure) -> DataFrame:
         labels = connected_components(_verified(candidates, suspects, measure))
         quota, is_complete = 4 * quota, not candidates.where("over_quota").count()
         release(candidates)
-    labelled = relabel(members.select(*named(node="doc_id"), "label"), "label", labels)
-    smallest = labelled.groupBy("label").agg(F.min("node").alias("component"))
-    components = materialize(lookup(labelled, smallest, "label"))
+    labelled = relabel(members.select("doc_id", "digest", "label"), "label", labels)
+    smallest = labelled.groupBy("label").agg(*named(first=F.min("doc_id")))
+    components = materialize(lookup(labelled, smallest, "label").select("digest", "first"))
     release(members, labels)
     return components
 
 
+def _sketches(docs: DataFrame, corpus: int, n_corpora: int, measure: _Measure) -> DataFrame:
+    """The stored sketches of one corpus, each with a ``set_id`` that no other corpus uses."""
+    shards = Shards.of(documents(docs))
+    entries_of = partial(measure.entries, mask=shards.key_mask(_SPARE_BITS))
+    sketches = shards.tally(entries_of, summed, partial(measure.sketch, corpus), _SKETCHES)
+    set_id = F.monotonically_increasing_id() * n_corpora + corpus
+    return materialize(sketches.select("*", *named(corpus=F.lit(corpus), set_id=set_id)))
+
+
+def similar_within(
+    corpora: Sequence[DataFrame], threshold: float = 0.8, width: int = 5
+) -> DataFrame:
+    """The rows that ``similar_documents`` gives for each corpus, with its place as ``corpus``.
+
+    Documents of different corpora are never linked, and may have the same ids.
+    """
+    if not corpora or not 0 < threshold <= 1 or width < 1:
+        raise ValueError("give a corpus, a threshold above 0 and at most 1, and a positive width")
+    measure = _Measure(width, Fraction(threshold).limit_denominator())
+    parts = [_sketches(docs, corpus, len(corpora), measure) for corpus, docs in enumerate(corpora)]
+    sketches = stack(*parts)
+
+    # A document with a copy shares all of its shingles, so it has keys.
+    with_keys = sketches.where(F.isnotnull("typicality"))
+    originals = with_keys.groupBy("digest").agg(*named(set_id=F.min_by("set_id", "doc_id")))
+    suspects = materialize(found_in(with_keys, originals, "set_id"))
+    components = _components(suspects, measure)
+    result = named(n_shingles="size", component_id=F.coalesce("first", "doc_id"))
+    groups = materialize(lookup(sketches, components, "digest").select("corpus", "doc_id", *result))
+    release(*parts, suspects, components)
+    return groups
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """Each document's ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -234,20 +272,4 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5) -
     candidates. Other columns are ignored, and no rows give no rows. For null and repeated ids see
     ``corpus``.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and width positive")
-    measure = _Measure(width, Fraction(threshold).limit_denominator())
-    shards = Shards.of(documents(docs))
-    entries_of = partial(measure.entries, mask=shards.key_mask(_SPARE_BITS))
-    sketches = materialize(shards.tally(entries_of, summed, measure.sketch, _SKETCHES))
-
-    # A document with a copy shares all of its shingles, so it has keys.
-    with_keys = sketches.where(F.isnotnull("typicality"))
-    originals = with_keys.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    suspects = materialize(found_in(with_keys, originals, "doc_id"))
-    components = _components(suspects, measure)
-    classes = relabel(suspects.select("digest", *named(first="doc_id")), "first", components)
-    result = named(n_shingles="size", component_id=F.coalesce("first", "doc_id"))
-    groups = materialize(lookup(sketches, classes, "digest").select("doc_id", *result))
-    release(sketches, suspects, components)
-    return groups
+    return similar_within([docs], threshold, width).drop("corpus")

@@ -60,5 +60,16 @@ def test_very_long_near_copies_and_no_documents(spark):
     assert join.similar_documents(frame(spark, [])).collect() == []
 
 
+def test_corpora_joined_at_once_stay_apart(spark, many_shards):
+    chain = invented("chain", 100)
+    steps = [" ".join(chain[start : start + 40]) for start in range(0, 60, 3)]
+    # The second corpus has every other step, under ids of the first, and so no chain of its own.
+    corpora = [dict(enumerate(steps)), dict(enumerate([*steps[::-2], steps[1]], 5)), {}]
+    groups = join.similar_within([frame(spark, texts.items()) for texts in corpora])
+    expected = [(n, *row) for n, texts in enumerate(corpora) for row in jaccard_groups(texts)]
+    assert len({(corpus, first) for corpus, _, _, first in expected}) == 1 + 10
+    assert_same_rows(groups, expected)
+
+
 def test_the_whole_corpus(spark, production, medium, corpus):
     assert_same_rows(jaccard_join(spark, medium), jaccard_groups(corpus))
