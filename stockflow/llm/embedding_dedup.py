@@ -11,13 +11,12 @@ after the last round is finished exactly, in tiles.
 A vector that saturates even the longest list is in a crowd, whose pairs are too many to list. The
 links of its component are counted instead: those among its core follow from the triangle
 inequality, and the others are computed in tiles. So are those with every outside vector that the
-triangle inequality does not rule out, and the components that they join are merged. No link with
-an end in such a component is missed.
+triangle inequality does not rule out (see ``balls``), and the components that they join are merged.
+No link with an end in such a component is missed.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from math import acos
 from typing import NamedTuple
 from warnings import warn
@@ -29,19 +28,25 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named, or_zero
-from stockflow.llm.arrays import bounds_of, portions, whole
+from stockflow.llm.balls import within_reach
 from stockflow.llm.corpus import one_per_id
 from stockflow.llm.tasks import Columns, map_chunks, map_partitions
+from stockflow.llm.vectors import (
+    SLACK,
+    TILE,
+    angles_of,
+    gather,
+    in_tiles,
+    unit_blocks,
+    unit_pools,
+    unit_rows,
+)
 from stockflow.llm.words import mix
 from stockflow.operators.components import connected_components, relabel
 from stockflow.operators.joins import lookup, mark_found
 from stockflow.operators.ranking import top_per_key
 from stockflow.sources.scratch import materialize, release, supersede
 
-TILE = 512
-# Bounds on angles leave this much room, in radians, for rounding.
-SLACK = 1e-6
-
 
 @dataclass(frozen=True)
 class Descent:
@@ -78,43 +83,6 @@ def _lowest(*recalls: float | None) -> float | None:
     return min((recall for recall in recalls if recall is not None), default=None)
 
 
-def _unit_rows(values: np.ndarray, rows: int) -> np.ndarray:
-    vectors = values.reshape(rows, -1).astype(np.float64)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
-
-
-def _angles(cosines: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(cosines, -1, 1))
-
-
-def _blocks(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """At most ``TILE`` rows of one dimension at a time, with their unit vectors."""
-    sizes = pc.list_value_length(table["embedding"])
-    for size in pc.unique(sizes):
-        alike = table.filter(pc.equal(sizes, size))
-        for block in (alike[rows] for rows in portions(np.ones(alike.num_rows, int), TILE)):
-            yield block, _unit_rows(pc.list_flatten(block["embedding"]).to_numpy(), block.num_rows)
-
-
-def _pools(table: pa.Table, *fields: str) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each list of ``members``: their unit vectors, followed by the named fields."""
-    lists = whole(table["members"])
-    members = lists.flatten()
-    columns = [members.field(name).to_numpy(zero_copy_only=False) for name in fields]
-    values = members.field("embedding").flatten().to_numpy()
-    at = bounds_of(members.field("embedding").value_lengths().to_numpy())
-    for first, stop in pairwise(bounds_of(lists.value_lengths().to_numpy()).tolist()):
-        vectors = _unit_rows(values[at[first] : at[stop]], stop - first)
-        yield vectors, *[column[first:stop] for column in columns]
-
-
-def _gather(rows: DataFrame, keys: list[str], *fields: str) -> DataFrame:
-    """The ``members`` of groups that are bounded by construction."""
-    members = F.collect_list(F.struct("embedding", *fields)).alias("members")
-    return rows.repartition(*keys).groupBy(*keys).agg(members).select("members")
-
-
 def _points(vectors: DataFrame) -> DataFrame:
     """The vectors that can have links. Only those of one ``space`` are compared."""
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
@@ -128,12 +96,12 @@ def _audit(points: DataFrame, threshold: float, every: int) -> DataFrame:
 
     def count(table: pa.Table) -> Columns:
         counts = []
-        for vectors, ids, is_row in _pools(table, "vec_id", "is_row"):
+        for vectors, ids, is_row in unit_pools(table, "vec_id", "is_row"):
             linked = vectors[is_row] @ vectors[~is_row].T >= threshold
             counts.append((ids[is_row], (linked & (ids[is_row, None] != ids[~is_row])).sum(axis=1)))
         return list(map(np.concatenate, zip(*counts)))
 
-    tiles = _tiles(points.where(F.col("vec_id") % every == 0), points, "space", "vec_id")
+    tiles = in_tiles(points.where(F.col("vec_id") % every == 0), points, "space", "vec_id")
     counts = map_chunks(tiles, count, "vec_id bigint, links bigint").where(F.col("links") > 0)
     return counts.groupBy("vec_id").agg(*named(true_links=F.sum("links")))
 
@@ -161,7 +129,7 @@ def _leaves(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
 
     def project(tables: Iterator[pa.Table]) -> Iterator[Columns]:
         planes = {}
-        for block, vectors in (block for table in tables for block in _blocks(table)):
+        for block, vectors in (block for table in tables for block in unit_blocks(table)):
             if (size := vectors.shape[1]) not in planes:
                 planes[size] = np.random.default_rng(seed).normal(size=(size, descent.trees * 64))
             sides = np.packbits(vectors @ planes[size] > 0).view(">i8").astype(np.int64)
@@ -211,7 +179,7 @@ def _compare(
 
     def local_join(table: pa.Table) -> Columns:
         found = []
-        for vectors, ids, capacity, floor, links in _pools(table, *fields):
+        for vectors, ids, capacity, floor, links in unit_pools(table, *fields):
             cosines = vectors @ vectors.T
             cosines[ids[:, None] == ids] = -np.inf
             # Links rank first and at random, so that tight clusters also link to each other.
@@ -230,7 +198,7 @@ def _compare(
         return np.minimum(own, other), np.maximum(own, other), cosines, in_crowd
 
     fields = "vec_id", "capacity", "floor", "links"
-    gathered = _gather(lookup(pools, nodes, "vec_id", "inner"), ["space", "tree", "pool"], *fields)
+    gathered = gather(lookup(pools, nodes, "vec_id", "inner"), ["space", "tree", "pool"], *fields)
     return map_chunks(gathered, local_join, "a bigint, b bigint, cosine double, in_crowd boolean")
 
 
@@ -319,30 +287,13 @@ def _components(nodes: DataFrame, links: DataFrame, descent: Descent) -> DataFra
     return lookup(labelled, summary, "component").drop("component")
 
 
-def _tiles(rows: DataFrame, columns: DataFrame, key: str, *fields: str) -> DataFrame:
-    """Pools in which every row meets every column of its key once; ``is_row`` tells them apart."""
-
-    def tiles(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(key).agg(F.ceil(F.count("*") / TILE).alias(name))
-
-    def places(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = lookup(side.select(key, "embedding", *fields), grid, key, "inner")
-        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        place = {own: F.pmod(F.xxhash64("vec_id"), own), "is_row": F.lit(own == "rows")}
-        return sized.withColumns(place).withColumn(other, every)
-
-    grid = tiles(rows, "rows").join(tiles(columns, "columns"), key)
-    placed = places(rows, "rows", "columns").unionByName(places(columns, "columns", "rows"))
-    return _gather(placed, [key, "rows", "columns"], *fields, "is_row")
-
-
 def _locate(members: DataFrame) -> DataFrame:
     """The ``angle`` between each member and its ``centre``."""
 
     def locate(tables: Iterator[pa.Table]) -> Iterator[Columns]:
-        for block, vectors in (block for table in tables for block in _blocks(table)):
-            centres = _unit_rows(pc.list_flatten(block["centre"]).to_numpy(), block.num_rows)
-            angles = _angles(np.einsum("ij,ij->i", vectors, centres))
+        for block, vectors in (block for table in tables for block in unit_blocks(table)):
+            centres = unit_rows(pc.list_flatten(block["centre"]).to_numpy(), block.num_rows)
+            angles = angles_of(np.einsum("ij,ij->i", vectors, centres))
             yield block["vec_id"], block["component_id"], block["embedding"], angles
 
     columns = "vec_id bigint, component_id bigint, embedding array<double>, angle double"
@@ -354,7 +305,7 @@ def _count_crowds(located: DataFrame, threshold: float) -> DataFrame:
 
     def count(table: pa.Table) -> Columns:
         counts = []
-        for vectors, ids, in_core, is_row in _pools(table, "vec_id", "in_core", "is_row"):
+        for vectors, ids, in_core, is_row in unit_pools(table, "vec_id", "in_core", "is_row"):
             linked = vectors[is_row] @ vectors[~is_row].T >= threshold
             linked &= ids[is_row, None] != ids[~is_row]
             counts.append((ids[is_row], linked.sum(axis=1)))
@@ -364,10 +315,10 @@ def _count_crowds(located: DataFrame, threshold: float) -> DataFrame:
     # Two vectors within half the threshold's angle of the centre are within that angle.
     members = located.withColumn("in_core", F.col("angle") <= acos(threshold) / 2 - SLACK)
     core, fringe = members.where("in_core"), members.where(~F.col("in_core"))
-    tiles = _tiles(fringe, members, "component_id", "vec_id", "in_core")
-    in_tiles = map_chunks(tiles, count, "vec_id bigint, links bigint")
+    tiles = in_tiles(fringe, members, "component_id", "vec_id", "in_core")
+    counted = map_chunks(tiles, count, "vec_id bigint, links bigint")
     sized = lookup(core, core.groupBy("component_id").count(), "component_id", "inner")
-    counts = in_tiles.union(sized.select("vec_id", F.col("count") - 1))
+    counts = counted.union(sized.select("vec_id", F.col("count") - 1))
     return counts.groupBy("vec_id").agg(F.sum("links").alias("crowd_links"))
 
 
@@ -376,23 +327,14 @@ def _outsiders(nodes: DataFrame, located: DataFrame, threshold: float) -> DataFr
 
     Of two crowds only the one with the smaller id looks at the other, so no pair comes up twice.
     """
-
-    def approach(table: pa.Table) -> Columns:
-        found = []
-        for vectors, ids, home, in_crowd, reach, is_row in _pools(table, *fields, "is_row"):
-            angles = _angles(vectors[is_row] @ vectors[~is_row].T)
-            is_outside = ~in_crowd[~is_row] | (home[is_row, None] < home[~is_row])
-            row, column = np.nonzero(is_outside & (angles <= reach[is_row, None]))
-            found.append((ids[~is_row][column], home[is_row][row], angles[row, column]))
-        return list(map(np.concatenate, zip(*found)))
-
-    fields = "vec_id", "component_id", "in_crowd", "reach"
-    nodes = nodes.withColumn("in_crowd", F.isnotnull("centre"))
     farthest = named(reach=F.max("angle") + acos(threshold) + SLACK)
     reaches = located.groupBy(*named(vec_id="component_id")).agg(*farthest)
     centres = lookup(nodes, reaches, "vec_id", "inner").withColumn("embedding", F.col("centre"))
-    tiles = _tiles(centres, nodes.withColumn("reach", F.lit(0.0)), "space", *fields)
-    return map_chunks(tiles, approach, "vec_id bigint, component_id bigint, angle double")
+    near = within_reach(centres, nodes)
+    homes = nodes.where(F.isnotnull("centre")).select("vec_id", *named(home="component_id"))
+    is_outside = F.isnull("home") | (F.col("ball") < F.col("home"))
+    outside = lookup(near, homes, "vec_id").where(is_outside)
+    return supersede(near, outside.select("vec_id", *named(component_id="ball"), "angle"))
 
 
 def _bridges(nodes: DataFrame, located: DataFrame, threshold: float) -> DataFrame:
@@ -400,7 +342,7 @@ def _bridges(nodes: DataFrame, located: DataFrame, threshold: float) -> DataFram
 
     def cross(table: pa.Table) -> Columns:
         found = []
-        for vectors, ids, is_row in _pools(table, "vec_id", "is_row"):
+        for vectors, ids, is_row in unit_pools(table, "vec_id", "is_row"):
             across = vectors[is_row] @ vectors[~is_row].T
             for side, cosines in ((is_row, across), (~is_row, across.T)):
                 links = (cosines >= threshold).sum(axis=1)
@@ -410,12 +352,12 @@ def _bridges(nodes: DataFrame, located: DataFrame, threshold: float) -> DataFram
         own, other, cosines, links = map(np.concatenate, zip(*found))
         return own, links, np.minimum(own, other), np.maximum(own, other), cosines
 
-    outsiders = materialize(_outsiders(nodes, located, threshold))
+    outsiders = _outsiders(nodes, located, threshold)
     nearest = outsiders.groupBy("component_id").agg(*named(nearest=F.min("angle")))
     is_exposed = F.col("angle") >= F.col("nearest") - acos(threshold) - SLACK
     exposed = lookup(located, nearest, "component_id", "inner").where(is_exposed)
     others = lookup(outsiders, nodes.select("vec_id", "embedding"), "vec_id", "inner")
-    tiles = _tiles(others, exposed, "component_id", "vec_id")
+    tiles = in_tiles(others, exposed, "component_id", "vec_id")
     columns = "vec_id bigint, links bigint, a bigint, b bigint, cosine double"
     return supersede(outsiders, map_chunks(tiles, cross, columns))
 

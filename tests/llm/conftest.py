@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from stockflow.llm import balls, embedding_dedup, vectors
 from stockflow.llm.shards import FAN_IN_SETTING, SHARD_BYTES_SETTING
 from stockflow.llm.subwords import DEFAULT_FILE, Vocabulary
 from tests.support.settings import AS_IN_PRODUCTION, session_settings
@@ -35,6 +36,17 @@ def many_shards(spark):
         yield
 
 
+@pytest.fixture
+def tiles_of(monkeypatch):
+    """Sets how many vectors fit a tile, so that even a few hundred take many."""
+
+    def shrink(size):
+        for module in (balls, embedding_dedup, vectors):
+            monkeypatch.setattr(module, "TILE", size)
+
+    return shrink
+
+
 @pytest.fixture
 def production(spark):
     with session_settings(spark, AS_IN_PRODUCTION):

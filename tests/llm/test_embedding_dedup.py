@@ -50,8 +50,8 @@ def bridged_crowds():
     return [(int(n), vector, "x") for n, vector in zip(rng.permutation(len(vectors)), vectors)]
 
 
-def test_pairs_cliques_and_crowds_are_counted_exactly(spark, monkeypatch):
-    monkeypatch.setattr(dedup, "TILE", 40)
+def test_pairs_cliques_and_crowds_are_counted_exactly(spark, tiles_of):
+    tiles_of(40)
     rng = np.random.default_rng(0)
     vectors = clusters(rng, [1] * 200 + [2] * 40 + [9, 20, 150], 0.1)
     vectors += clusters(rng, [200], 0) + clusters(rng, [120], 0.25)
@@ -64,8 +64,8 @@ def test_pairs_cliques_and_crowds_are_counted_exactly(spark, monkeypatch):
     assert found.recall > 0.99
 
 
-def test_crowds_joined_by_single_links_are_one_group(spark, monkeypatch):
-    monkeypatch.setattr(dedup, "TILE", 150)
+def test_crowds_joined_by_single_links_are_one_group(spark, tiles_of):
+    tiles_of(150)
     rows = bridged_crowds()
     rows += [(-1 - n, vector, "y") for n, vector, _ in rows[370:430]]
     found, truth = dedup.near_duplicates(frame(spark, rows)), true_groups(rows)
@@ -76,6 +76,12 @@ def test_crowds_joined_by_single_links_are_one_group(spark, monkeypatch):
     assert len(set(smallest_reachable([row[0] for row in rows], links).values())) == 3
 
 
+def test_links_between_crowds_under_different_pivots_are_found(spark, monkeypatch):
+    monkeypatch.setattr("stockflow.llm.balls.TILE", 2)
+    found = dedup.near_duplicates(frame(spark, bridged_crowds()))
+    assert_same_rows(found.groups, true_groups(bridged_crowds()))
+
+
 def test_no_link_is_lost_because_a_list_is_full(spark):
     vectors = clusters(np.random.default_rng(3), [20, 30], 0.1)
     rows = [(n, vector, "x") for n, vector in enumerate(vectors)]
@@ -88,8 +94,8 @@ def scattered():
     return [(n, vector, "x") for n, vector in enumerate(vectors)]
 
 
-def test_a_label_that_fails_the_audit_at_the_last_round_is_finished_exactly(spark, monkeypatch):
-    monkeypatch.setattr(dedup, "TILE", 200)
+def test_a_label_that_fails_the_audit_at_the_last_round_is_finished_exactly(spark, tiles_of):
+    tiles_of(200)
     weak = dedup.Descent(trees=1, leaf=6, max_rounds=1)
     found = dedup.near_duplicates(frame(spark, scattered()), 0.93, weak)
     assert_same_rows(found.groups, true_groups(scattered()))
