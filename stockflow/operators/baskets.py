@@ -21,6 +21,7 @@ from stockflow.operators.pairs import (
     with_sizes,
 )
 from stockflow.operators.ranking import top_per_key
+from stockflow.operators.sizing import tasks_for
 from stockflow.operators.unions import stack
 from stockflow.sources.scratch import materialize, supersede
 
@@ -67,20 +68,38 @@ class Baskets:
         With ``best``, a pair may be left out if each of its items has that many better partners,
         by higher count and then by lower id.
         """
-        counts = pairs_in_array(self.ordinary, "items").groupBy("a", "b").count()
-        if self.bulk is not None:
-            items = materialize(
-                self.bulk.groupBy("item").agg(
-                    *named(size=F.count("*"), baskets=set_fingerprint("group"))
-                )
-            )
-            unseen = self._bulk_candidates(items, min_count, best).withColumn("count", F.lit(0))
-            known = materialize(counts.unionByName(unseen).groupBy("a", "b").agg(*sums("count")))
-            in_bulk = count_shared_groups(with_sizes(known.select("a", "b"), items), self.bulk)
-            counts = known.join(in_bulk, ["a", "b"], "left").select(
-                "a", "b", *named(count=F.col("count") + or_zero("shared"))
+        is_frequent = F.col("count") >= min_count
+        if self.bulk is None:
+            return self._ordinary_counts().where(is_frequent)
+        items = materialize(
+            self.bulk.groupBy("item").agg(
+                *named(size=F.count("*"), baskets=set_fingerprint("group"))
             )
-        return counts.where(F.col("count") >= min_count)
+        )
+        unseen = materialize(self._bulk_candidates(items, min_count, best))
+        known = supersede(unseen, self._ordinary_counts(unseen))
+        within_reach = F.col("count") + F.least("size_a", "size_b") >= min_count
+        in_bulk = count_shared_groups(with_sizes(known, items).where(within_reach), self.bulk)
+        raised = in_bulk.select("a", "b", *named(count=F.col("count") + F.col("shared")))
+        frequent = known.unionByName(raised).where(is_frequent)
+        return frequent.groupBy("a", "b").agg(*named(count=F.max("count")))
+
+    def _ordinary_counts(self, candidates: DataFrame | None = None) -> DataFrame:
+        """The ``count`` of ordinary baskets for each pair in one, and for all ``candidates``.
+
+        Most pairs occur once, so both sums take as many tasks as the number of pairs calls for.
+        The first is within a lot of baskets, which leaves a hot pair one row per lot.
+        """
+        size = F.size("items").cast("long")
+        n_pairs = self.ordinary.agg(or_zero(F.sum(size * (size - 1)))).first()[0] // 2
+        n_candidates = 0 if candidates is None else candidates.count()
+        tasks = tasks_for(self.ordinary.sparkSession, n_pairs + n_candidates)
+        lot = F.pmod(F.xxhash64("group"), F.lit(tasks)).cast("int")
+        lots = self.ordinary.select("items", lot.alias("lot")).repartitionById(tasks, "lot")
+        counts = pairs_in_array(lots, "items").groupBy("lot", "a", "b").count().drop("lot")
+        if candidates is not None:
+            counts = counts.unionByName(candidates.withColumn("count", F.lit(0)))
+        return counts.repartition(tasks, "a", "b").groupBy("a", "b").agg(*sums("count"))
 
     def _bulk_candidates(self, items: DataFrame, min_count: int, best: int | None) -> DataFrame:
         """The pairs that could reach ``min_count`` through bulk baskets alone.

@@ -4,16 +4,19 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockflow.definitions import definition
 from stockflow.operators.baskets import Baskets
 from stockflow.operators.pairs import TILE, pairs_across
 from stockflow.operators.similarity import similar_items
+from stockflow.operators.sizing import ROWS_PER_TASK
 from stockflow.plans.sales import affinity
 from stockflow.sources.schemas import ORDER_LINES
 from stockflow.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.marks import slow
+from tests.support.settings import AS_IN_PRODUCTION, session_settings
 from tests.support.tables import assert_same_rows, collected, query
 
 
@@ -54,6 +57,16 @@ def test_giant_baskets_are_not_expanded_into_their_billions_of_pairs(spark, ware
     ]
 
 
+def test_no_task_counts_all_pairs_however_few_partitions_the_session_has(spark):
+    n_baskets, size = 24, 250
+    rows = spark.range(n_baskets * size).selectExpr(f"id DIV {size} AS basket", "id AS item")
+    with session_settings(spark, AS_IN_PRODUCTION | {"spark.sql.shuffle.partitions": "1"}):
+        pairs = Baskets.of(rows, "basket", "item").pair_counts(1)
+        _, per_task = zip(*pairs.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task) == n_baskets * size * (size - 1) // 2
+    assert max(per_task) <= ROWS_PER_TASK < sum(per_task)
+
+
 def test_tiles_cover_every_pair_of_a_large_group(spark):
     size = 2 * TILE + 3
     members = spark.range(size).selectExpr("7 AS `group`", "id AS item")
