@@ -15,7 +15,8 @@ from stockflow.functions.columns import named
 from stockflow.operators.joins import found_in, lookup
 from stockflow.operators.pairs import count_shared_groups, pairs_across, pairs_in_array, with_sizes
 from stockflow.operators.sequences import Sequences, running_count
-from stockflow.sources.scratch import materialize
+from stockflow.operators.sizing import tasks_for
+from stockflow.sources.scratch import materialize, supersede
 
 HASHES_PER_BAND = 3
 # The bands are aggregated a few at a time, as Spark cannot compile hundreds of aggregates well.
@@ -29,15 +30,21 @@ def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
 
 
 def _buckets(members: DataFrame, bands: int) -> DataFrame:
-    """Each ``item`` with its ``size``, once per ``part`` of the bands, and those ``buckets``."""
+    """Each ``item`` with its ``size``, once per ``part`` of the bands, and those ``buckets``.
+
+    A task keeps the hashes of every item that it meets, so it gets a short range of the items.
+    Ranges also run within an item, which spreads a hot one over many tasks.
+    """
 
     def band(number: int) -> Column:
         seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
         return F.xxhash64(*[F.min(F.xxhash64(F.lit(seed), "draw")) for seed in seeds])
 
     parts = list(range(math.ceil(bands / BANDS_PER_PART)))
+    tasks = tasks_for(members.sparkSession, members.count() * len(parts))
     return (
-        members.withColumn("part", F.explode(F.lit(parts)))
+        members.repartitionByRange(tasks, "item", "group")
+        .withColumn("part", F.explode(F.lit(parts)))
         .withColumn("draw", F.xxhash64("part", "group"))
         .groupBy("item", "part")
         .agg(*named(size=F.count("*"), buckets=F.array(*map(band, range(BANDS_PER_PART)))))
@@ -76,8 +83,11 @@ def similar_items(
     items = materialize(_buckets(members, bands).where(F.col("size") >= min_size))
     sizes = items.where(F.col("part") == 0).select("item", "size")
     placed = items.select("item", F.explode("buckets").alias("bucket"))
-    buckets = placed.groupBy("bucket").count().where(F.col("count") > 1)
-    collisions = materialize(lookup(placed, buckets, "bucket", "inner"))
+    # Most buckets hold one item, so counting before the shuffle would only fill the task's memory.
+    tasks = tasks_for(rows.sparkSession, items.count() * BANDS_PER_PART)
+    buckets = placed.repartition(tasks, "bucket").groupBy("bucket").count()
+    buckets = materialize(buckets.where(F.col("count") > 1))
+    collisions = supersede(buckets, lookup(placed, buckets, "bucket", "inner"))
 
     is_crowded = F.col("count") > bucket_items
     small = collisions.where(~is_crowded).groupBy("bucket")
