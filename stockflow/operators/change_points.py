@@ -1,12 +1,15 @@
 """Splitting series where their level shifts, by PELT (Killick, Fearnhead and Eckley, JASA 2012).
 
-``LevelShifts`` is a table function that takes one series per partition of its table argument::
+``LevelShifts`` is a table function that takes whole series in each partition of its argument::
 
     spark.udtf.register("level_shifts", LevelShifts)
     spark.sql("SELECT * FROM level_shifts(TABLE(readings) PARTITION BY (series), 729, 28, 3)")
+
+It is much faster with some hundred series per partition, as those are searched side by side.
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from math import log
 
@@ -15,26 +18,88 @@ from pyspark import cloudpickle
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+# Series are searched side by side as long as one step compares at most this many starts and ends.
+BATCH_CELLS = 1 << 22
+
 
 def change_points(values: np.ndarray, min_length: int, penalty: float) -> list[int]:
-    """Where the later segments start in the split of least squared error plus penalties.
+    """Where the later segments start in the split of least squared error plus penalties."""
+    return change_points_of_each([values], min_length, [penalty])[0]
+
 
-    The best split up to a place depends only on places at least ``min_length`` before it, so that
-    many are solved at once. A start that does worse than cutting anew never recovers, and goes.
+def change_points_of_each(
+    series: list[np.ndarray], min_length: int, penalties: list[float]
+) -> list[list[int]]:
+    """The ``change_points`` of several series of any lengths, each with its own penalty.
+
+    The best split up to a place depends only on places at least ``min_length`` before it, so a
+    block of that many is solved at once. Starts are judged by the block too, through a floor under
+    their costs. A block is passed over while its floor is above a split that is already known. If
+    it does worse than cutting anew it never recovers, and goes. Neither loses the best split.
     """
+    sizes, within = np.array([len(values) for values in series]), np.arange(min_length)
+    shape = len(series), sizes.max() // min_length + 1, min_length
+    sums, best, last_start = np.zeros(shape), np.zeros(shape), np.zeros(shape, int)
     # The sum of all squares is the same for every split, so a segment costs just -sum**2 / length.
-    sums = np.append(0, np.cumsum(values - values.mean()))
-    best, last_start = np.zeros(len(sums)), np.zeros(len(sums), int)
-    starts = np.array([0])
-    for first in range(min_length, len(sums), min_length):
-        ends = np.arange(first, min(first + min_length, len(sums)))
-        lengths = ends[:, None] - starts
-        costs = best[starts] - (sums[ends, None] - sums[starts]) ** 2 / lengths
-        allowed = np.where(lengths >= min_length, costs, np.inf)
-        best[ends], last_start[ends] = allowed.min(axis=1) + penalty, starts[allowed.argmin(axis=1)]
-        starts = np.append(starts[costs[0] <= best[first]], ends)
-
-    cuts = [len(values)]
+    for row, values in zip(sums.reshape(len(series), -1), series):
+        row[1 : len(values) + 1] = np.cumsum(values - values.mean()) if np.ptp(values) else 0
+    low, high = sums.min(axis=2, keepdims=True), sums.max(axis=2, keepdims=True)
+    least, alive = np.zeros(low.shape), np.zeros(shape[:2], bool)
+
+    for now in range(1, shape[1]):
+        ends, reached = now * min_length + within, sums[:, now]
+        uncut = -(reached**2) / ends
+        latest = last_start[:, now - 1, -1:]
+        at_latest = np.arange(len(series))[:, None], *np.divmod(latest, min_length)
+        known = best[at_latest] - (reached - sums[at_latest]) ** 2 / (ends - latest)
+
+        alive[sizes < ends[0]] = False
+        owner, block = pairs = np.nonzero(alive)
+        widest = np.maximum(reached[owner] - low[pairs], high[pairs] - reached[owner])
+        shortest = np.maximum(ends + 1 - (block[:, None] + 1) * min_length, min_length)
+        floor = least[pairs] - widest**2 / shortest
+        close = (floor <= np.minimum(uncut, known)[owner]).any(axis=1)
+
+        costs, starts = _best_starts(sums, best, owner[close], block[close], now)
+        lowest, last_start[:, now] = _cheapest(uncut, owner[close], costs, starts)
+        best[:, now] = lowest + np.array(penalties)[:, None]
+        # The floor of the block just before leaves out its starts that are still too near.
+        alive[pairs] = (floor[:, 0] <= best[owner, now, 0]) | (block == now - 1)
+        alive[:, now], least[:, now, 0] = True, best[:, now].min(axis=1)
+    return [_traced(starts.ravel(), size) for starts, size in zip(last_start, sizes)]
+
+
+def _best_starts(
+    sums: np.ndarray, best: np.ndarray, owner: np.ndarray, block: np.ndarray, now: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The least cost and its start, per given block of a series and per end in block ``now``."""
+    min_length = sums.shape[2]
+    within = np.arange(min_length, dtype=float)
+    lengths = (now - block[:, None, None]) * min_length + within[:, None] - within
+    costs = sums[owner, now, :, None] - sums[owner, block, None, :]
+    costs *= costs
+    costs /= lengths
+    np.subtract(best[owner, block, None, :], costs, out=costs)
+    costs[lengths < min_length] = np.inf
+    chosen = costs.argmin(axis=2)
+    lowest = np.take_along_axis(costs, chosen[:, :, None], axis=2)[:, :, 0]
+    return lowest, block[:, None] * min_length + chosen
+
+
+def _cheapest(
+    uncut: np.ndarray, owner: np.ndarray, costs: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The least cost per series and end, and the earliest start that has it; 0 for no cut."""
+    places = np.arange(uncut.size).reshape(uncut.shape)[owner]
+    lowest = uncut.flatten()
+    np.minimum.at(lowest, places.ravel(), costs.ravel())
+    earliest, wins = np.where(lowest < uncut.ravel(), sys.maxsize, 0), costs == lowest[places]
+    np.minimum.at(earliest, places[wins], starts[wins])
+    return lowest.reshape(uncut.shape), earliest.reshape(uncut.shape)
+
+
+def _traced(last_start: np.ndarray, size: int) -> list[int]:
+    cuts = [size]
     while start := int(last_start[cuts[-1]]):
         cuts.append(start)
     return cuts[:0:-1]
@@ -51,30 +116,47 @@ class LevelShifts:
     A series runs from its first step to ``last_step``, and is 0 where it has no row. Segments have
     at least ``min_length`` steps. The ``cost`` is the squared error around the segments' ``means``,
     plus ``strictness`` times the variance times the log of the length for each of the ``shifts``.
-    A task holds one series at a time, as one number per step.
+
+    ``step`` and ``value`` may also be arrays of equal length, which spares Python a call per step.
+    A task holds the rows of one partition, and one number per step for a batch of its series.
     """
 
     def __init__(self) -> None:
-        self.values: dict[int, float] = {}
+        self.readings: dict[int, dict[int, float]] = defaultdict(dict)
 
     def eval(self, row: Row, last_step: int, min_length: int, strictness: float) -> None:
-        self.series, self.settings = row["series"], (last_step, min_length, float(strictness))
-        if row["step"] <= last_step:
-            self.values[row["step"]] = self.values.get(row["step"], 0) + row["value"]
+        self.settings = last_step, min_length, float(strictness)
+        series, steps, values = row["series"], row["step"], row["value"]
+        readings = zip(steps, values, strict=True) if isinstance(steps, list) else [(steps, values)]
+        for step, value in readings:
+            if step <= last_step:
+                own = self.readings[series]
+                own[step] = own.get(step, 0) + value
 
     def terminate(self) -> Iterator[tuple]:
-        if not self.values:
+        if not self.readings:
             return
-        (last_step, min_length, strictness), first_step = self.settings, min(self.values)
-        values = np.zeros(last_step - first_step + 1)
-        values[np.array(list(self.values)) - first_step] = list(self.values.values())
-
-        penalty = strictness * values.var() * log(len(values))
-        cuts = change_points(values, min_length, penalty) if np.ptp(values) else []
-        segments = np.split(values, cuts)
-        cost = sum(len(segment) * segment.var() for segment in segments) + penalty * len(cuts)
-        shifts, means = [first_step + cut for cut in cuts], [float(s.mean()) for s in segments]
-        yield self.series, first_step, len(values), float(cost), shifts, means
+        last_step, min_length, _ = self.settings
+        waiting = sorted(self.readings, key=lambda series: min(self.readings[series]), reverse=True)
+        while waiting:
+            longest = last_step - min(self.readings[waiting[-1]]) + 1
+            size = min(max(BATCH_CELLS // (longest * min_length), 1), len(waiting))
+            yield from self._splits([waiting.pop() for _ in range(size)])
+
+    def _splits(self, batch: list[int]) -> Iterator[tuple]:
+        (last_step, min_length, strictness), filled = self.settings, []
+        for own in map(self.readings.pop, batch):
+            steps = np.array(list(own))
+            filled.append(np.zeros(last_step - steps.min() + 1))
+            filled[-1][steps - last_step - 1] = list(own.values())
+
+        penalties = [strictness * values.var() * log(len(values)) for values in filled]
+        found = change_points_of_each(filled, min_length, penalties)
+        for series, values, penalty, cuts in zip(batch, filled, penalties, found):
+            first_step, segments = last_step - len(values) + 1, np.split(values, cuts)
+            cost = sum(len(segment) * segment.var() for segment in segments) + penalty * len(cuts)
+            shifts, means = [first_step + cut for cut in cuts], [float(s.mean()) for s in segments]
+            yield series, first_step, len(values), float(cost), shifts, means
 
 
 # Tasks get this module's code along with the function, so executors need not have the package.

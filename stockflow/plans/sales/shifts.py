@@ -9,19 +9,25 @@ from stockflow.operators.change_points import LevelShifts
 from stockflow.sources.schemas import ORDER_LINES
 from stockflow.sources.tables import read_table
 
+# Items are searched together in lots that have about this many order lines on average.
+LOT_LINES = 1 << 15
+
 
 def lasting_shifts(order_lines: DataFrame, min_days: int, strictness: float) -> DataFrame:
     """Split each item's daily units, from its first sale to the last of all, into steady stretches.
 
-    Lines are added up per day first, so even the best seller's task gets one row per day. The
+    Lines are added up per day first, so even the best seller has just one number per day. The
     higher the ``strictness``, the larger a shift must be; see ``LevelShifts`` for the ``cost``.
     """
     if min_days < 1:
         raise ValueError("min_days must be positive")
     sold = order_lines.where(F.col("qty") > 0).withColumn("step", F.unix_date(day_of("ts")))
-    last_day = sold.agg(F.max("step")).first()[0] or 0
+    last_day, n_lines = sold.agg(F.max("step"), F.count("*")).first()
     daily = sold.groupBy(*named(series="goods_id"), "step").agg(*named(value=F.sum("qty")))
-    settings = map(F.lit, (last_day, min_days, strictness))
+    by_item = daily.groupBy("series").agg(*named(days=F.collect_list(F.struct("step", "value"))))
+    lot = F.pmod(F.xxhash64("series"), F.lit(n_lines // LOT_LINES + 1))
+    series = by_item.select("series", *named(step="days.step", value="days.value", lot=lot))
+    settings = map(F.lit, (last_day or 0, min_days, strictness))
     result = named(
         goods_id="series",
         first_day=F.date_from_unix_date("first_step"),
@@ -30,7 +36,7 @@ def lasting_shifts(order_lines: DataFrame, min_days: int, strictness: float) ->
         shift_days=F.transform("shifts", lambda step: F.date_from_unix_date(step)),
         mean_units="means",
     )
-    return LevelShifts(daily.asTable().partitionBy("series"), *settings).select(*result)
+    return LevelShifts(series.asTable().partitionBy("lot"), *settings).select(*result)
 
 
 def demand_shifts(

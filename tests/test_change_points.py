@@ -5,8 +5,9 @@ from math import log
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from stockflow.operators.change_points import LevelShifts, change_points
+from stockflow.operators.change_points import LevelShifts, change_points, change_points_of_each
 from stockflow.plans.sales.shifts import demand_shifts
 from tests.support.tables import collected, query
 
@@ -38,6 +39,18 @@ def test_pruning_loses_no_better_split():
         assert_best_split(values, change_points(values, min_length, penalty), min_length, penalty)
 
 
+@pytest.mark.parametrize("min_length", [1, 7, 28])
+def test_series_searched_side_by_side_each_get_their_best_split(min_length):
+    rng, series = np.random.default_rng(min_length), [np.full(90, 3.0), np.ones(1)]
+    for _ in range(60):
+        levels = np.repeat(rng.random(5) * rng.choice([0.05, 1, 50]), rng.integers(1, 120, 5))
+        series.append(rng.poisson(levels).astype(float))
+    penalties = [rng.choice([0, 1, 3]) * values.var() * log(len(values)) for values in series]
+    found = change_points_of_each(series, min_length, penalties)
+    for values, penalty, cuts in zip(series, penalties, found, strict=True):
+        assert_best_split(values, cuts, min_length, penalty)
+
+
 def test_every_item_of_a_warehouse(spark, small):
     sales = query(small, "SELECT goods_id, ts::DATE, qty FROM order_lines WHERE qty > 0")
     last_day, found = max(day for _, day, _ in sales), demand_shifts(spark, small).collect()
@@ -60,3 +73,20 @@ def test_the_table_function_in_sql(spark):
     """
     splits = spark.sql(f"FROM level_shifts(TABLE({readings}) PARTITION BY (series), 9, 2, 1)")
     assert collected(splits.drop("cost")) == [(0, 0, 10, [6], [4, 0]), (1, 0, 10, [], [4])]
+
+
+def test_a_partition_may_hold_many_series_given_as_arrays(spark):
+    rows = [
+        (0, [2, 0, 1], [4, 4, 4]),
+        (1, [7, 8, 9, 10], [2, 2, 2, 50]),
+        (0, [3, 4, 5, 5], [4, 4, 3, 1]),
+        (2, [11], [1]),
+        (None, [9], [5]),
+    ]
+    readings = spark.createDataFrame(rows, "series long, step array<int>, value array<long>")
+    splits = LevelShifts(readings.asTable().withSinglePartition(), *map(F.lit, (9, 2, 1)))
+    assert collected(splits.drop("cost")) == [
+        (None, 9, 1, [], [5]),
+        (0, 0, 10, [6], [4, 0]),
+        (1, 7, 3, [], [2]),
+    ]
