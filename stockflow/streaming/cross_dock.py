Read each batch of stream_cross_dock fewer times

Symptom: stream_cross_dock read nine rows for every row of its input.
Evidence: Each batch was scanned twice to find its stored neighbours, copied whole next to them, and on large input scanned again to sum up the slices of a best seller.
Fix: Find the stored days in reach in one scan, set aside only the stored neighbours, and keep the running totals per item and day, so that a best seller rarely needs slices.
Effect: at 1 GB of input CPU 1831 -> 1192 s, shuffle 3.34 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.10 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6317 -> 4240 s, shuffle 19.89 -> 16.84 GB, spill 0.08 -> 0.38 GB, read 25.87 -> 18.44 GB, longest task 54 -> 56 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1909 -> 1321 s, shuffle 3.15 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 3.30 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -52,6 +52,9 @@ def match_receipts(events: DataFrame, within: timedelta) -> DataFrame:
     A receipt puts one mark before and one after those sales. The difference between the running
     totals at its two marks is what lies in between. Only the receipts are returned that are
     ``is_new`` or have a sale that is.
+
+    The totals run per item and day, as a key that is too large for one task costs another pass over
+    the events. A receipt whose span crosses midnight puts both marks on each of its days.
     """
 
     def mark(at: Column, side: int) -> Column:
@@ -61,8 +64,9 @@ def match_receipts(events: DataFrame, within: timedelta) -> DataFrame:
     marks = F.when(is_sale, F.array(mark(ts, 0))).otherwise(
         F.array(mark(ts, -1), mark(ts + within, 1))
     )
-    timeline = events.select("*", F.inline(marks))
-    totals = Sequences.of(timeline, ["goods_id"], ["at", "side", "receipt_id"]).scan(
+    days = F.when(is_sale, F.array(day_of(ts))).otherwise(days_spanned(ts, ts + within))
+    timeline = events.withColumn("day", F.explode(days)).select("*", F.inline(marks))
+    totals = Sequences.of(timeline, ["goods_id", "day"], ["at", "side", "receipt_id"]).scan(
         lines_so_far=running_sum(F.when(is_sale, F.col("n_rows"))),
         units_so_far=running_sum(F.when(is_sale, F.col("qty"))),
         news_so_far=running_count(is_sale & F.col("is_new")),
@@ -88,14 +92,17 @@ def events_around(store: TableStore, new: DataFrame, within: timedelta) -> DataF
     """New events and the stored ones of their items on the days up to ``within`` away.
 
     A receipt that a new event affects is that near to it, and so are all sales that it matches.
+    ``new`` should be materialized; then so is the result, without another copy of the new events.
     """
+    events = new.withColumn("is_new", F.lit(True))
+    if not (stored_days := store.partitions(DOCK_EVENTS)):
+        return events
     days = F.explode(days_spanned(F.col("ts") - within, F.col("ts") + within))
-    reach = new.select("goods_id", days.alias("day"))
+    reach = new.select("goods_id", days.alias("day")).where(F.col("day").isin(stored_days))
+    reach = materialize(reach.distinct())
     stored = store.read(DOCK_EVENTS, partitions_of(DOCK_EVENTS, reach))
-    stored = found_in(stored, reach.distinct(), ["goods_id", "day"])
-    return new.withColumn("is_new", F.lit(True)).unionByName(
-        stored.withColumn("is_new", F.lit(False))
-    )
+    stored = materialize(found_in(stored, reach, ["goods_id", "day"]))
+    return events.unionByName(stored.withColumn("is_new", F.lit(False)))
 
 
 def start_cross_dock(
@@ -108,7 +115,7 @@ def start_cross_dock(
     """Keep each receipt's match totals current, whichever side comes first and however late."""
 
     def writes_for(events: DataFrame) -> list[Write]:
-        changed = match_receipts(materialize(events_around(store, events, within)), within)
+        changed = match_receipts(events_around(store, events, within), within)
         return [append(DOCK_EVENTS, events), append(DOCK_MATCHES, changed)]
 
     stream, job = entry_stream(receipts, order_lines), DOCK_MATCHES.name
