@@ -11,11 +11,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockflow.functions.dates import micros_in
 from stockflow.operators.sequences import Sequences, following, running_count
-from stockflow.sources.schemas import LONG, STRING, Table, schema
+from stockflow.operators.unions import stack
+from stockflow.sources.schemas import BOOLEAN, LONG, STRING, Table, schema
 from stockflow.streaming.clock import paced
 
-# ``at`` is in microseconds since 1970. A row without a ``question`` is an answer.
-EVENTS = Table("deadline_events", schema(key=STRING, at=LONG, question=STRING))
+# ``at`` is in microseconds since 1970. A row without a ``question`` is an answer. A question
+# ``is_overdue`` if its own batch shows that the deadline has passed without an answer.
+EVENTS = Table("deadline_events", schema(key=STRING, at=LONG, question=STRING, is_overdue=BOOLEAN))
 
 
 def undecided(events: DataFrame, patience: timedelta) -> DataFrame:
@@ -38,9 +40,12 @@ def undecided(events: DataFrame, patience: timedelta) -> DataFrame:
     serves_later = F.isnull("next_answer") & (at == last)
     is_open = F.isnull("next_answer") | (F.col("next_answer") > at + wait)
     needed = in_turn.rows.where(F.when(is_answer, serves_earlier | serves_later).otherwise(is_open))
-    is_lost = F.isnull("key") | (~is_answer & (at > first) & (at + wait < last))
+    # A question at the batch's first instant may have its answer in the batch before.
+    is_overdue = ~is_answer & (at + wait < last) & (F.isnull("key") | (at > first))
+    is_lost = F.isnull("key") | is_overdue
     own, shared = (F.concat(F.lit(f"{name}:"), name) for name in ("question", "key"))
-    return needed.select(F.when(is_lost, own).otherwise(shared).alias("key"), "at", "question")
+    key = F.when(is_lost, own).otherwise(shared)
+    return needed.select(key.alias("key"), "at", "question", is_overdue.alias("is_overdue"))
 
 
 def unanswered(events: DataFrame, patience: timedelta) -> DataFrame:
@@ -48,7 +53,8 @@ def unanswered(events: DataFrame, patience: timedelta) -> DataFrame:
 
     Events must come in the order of ``at``. An answer at the question's own time or at its deadline
     counts. A question comes out once, when any key's event has passed its deadline, and a key
-    without open questions keeps no state beyond its last instant.
+    without open questions keeps no state beyond its last instant. A question that
+    ``is_overdue`` already comes out at once, as a timer costs two calls of Python for each key.
     """
     wait = micros_in(patience)
 
@@ -72,8 +78,9 @@ def unanswered(events: DataFrame, patience: timedelta) -> DataFrame:
         if overdue:
             yield pd.DataFrame(overdue, columns=["at", "question"])
 
-    return (
-        paced(events, events, "at")
+    is_overdue = F.col("is_overdue").eqNullSafe(True)
+    timed_out = (
+        paced(events.where(~is_overdue).drop("is_overdue"), events, "at")
         .groupBy("key")
         .applyInPandasWithState(
             watch,
@@ -83,3 +90,4 @@ def unanswered(events: DataFrame, patience: timedelta) -> DataFrame:
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
     )
+    return stack(timed_out, events.where(is_overdue).select("at", "question"))
