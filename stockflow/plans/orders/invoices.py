@@ -38,15 +38,22 @@ MANIFEST = schema(month=DATE, n_invoices=LONG, n_lines=LONG, total=MONEY)
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def invoice_headers(order_lines: DataFrame, persons: DataFrame) -> DataFrame:
-    """One row per order, numbered within its year; client and time are those of its first line."""
+def order_totals(order_lines: DataFrame) -> DataFrame:
+    """One row per order; client and time are those of its first line."""
     firsts = {name: F.min_by(name, "line_no") for name in ("client_id", "ts")}
     figures = named(**firsts, n_lines=F.count("*"), total=money_sum(line_amount()))
     orders = order_lines.groupBy("order_id").agg(*figures)
-    dated = orders.withColumns({"year": F.year(day_of("ts")), "month": month_of("ts")})
-    in_turn = Sequences.of(materialize(dated), ["year"], ["ts", "order_id"])
-    names = persons.select("client_id", *named(client_name="name"))
-    return lookup(in_turn.scan(invoice_no=running_count()).rows, names, "client_id")
+    return orders.withColumns({"year": F.year(day_of("ts")), "month": month_of("ts")})
+
+
+def _addressed(orders: DataFrame, persons: DataFrame) -> DataFrame:
+    return lookup(orders, persons.select("client_id", *named(client_name="name")), "client_id")
+
+
+def invoice_headers(orders: DataFrame, persons: DataFrame) -> DataFrame:
+    """The rows of ``order_totals``, numbered within their year and with the client's name."""
+    in_turn = Sequences.of(orders, ["year"], ["ts", "order_id"])
+    return _addressed(in_turn.scan(invoice_no=running_count()).rows, persons)
 
 
 def _nested_lines(order_lines: DataFrame, goods: DataFrame) -> DataFrame:
@@ -81,11 +88,13 @@ def write_export(
     export: Location, order_lines: DataFrame, persons: DataFrame, goods: DataFrame
 ) -> None:
     """Write all orders as invoices, and their manifest, to a new folder."""
-    headers = invoice_headers(order_lines, persons)
+    orders = materialize(order_totals(order_lines))
+    headers = invoice_headers(orders, persons)
     invoices = headers.join(_nested_lines(order_lines, goods), "order_id").select(INVOICE.names)
     writer = invoices.hint("rebalance", "month").write.partitionBy("month")
     writer.options(**JSON_OPTIONS).json((export / "invoices").path)
-    _control_totals(headers).write.json((export / "manifest").path)
+    # The totals need no invoice numbers, but a client who is listed twice gets each invoice twice.
+    _control_totals(_addressed(orders, persons)).write.json((export / "manifest").path)
 
 
 def export_invoices(
