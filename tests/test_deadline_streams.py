@@ -57,6 +57,19 @@ def test_a_timer_fires_when_any_message_passes_the_deadline(spark, warehouse, tm
     ]
 
 
+def test_a_deadline_that_passes_within_its_batch_needs_no_timer(spark, warehouse, tmp_path, output):
+    feed, store = Feed(spark, tmp_path, ORDER_MESSAGES), TableStore(spark, output)
+    static = read_tables(spark, warehouse(**EXAMPLE), PERSONS, GOODS)
+    overdue = [(n, n if n % 2 else None, INVALID, "03-02") for n in range(1, 41)]
+    messages = [(0, 0, VALID, "03-01"), *overdue, (41, 41, INVALID, "03-09")]
+    feed.deliver([(n, order, 1, "03-01", lines, time) for n, order, lines, time in messages])
+    start_message_checks(feed.stream, store, *static).awaitTermination()
+    run = start_repair_watch(store)
+    run.awaitTermination()
+    assert [row[0] for row in collected(store.read(UNREPAIRED))] == list(range(1, 41))
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in run.recentProgress) <= 2
+
+
 def test_a_flood_under_one_key_does_not_reach_its_state(spark):
     question = F.when(F.col("id") > 2_000, F.col("id").cast("string"))
     events = spark.range(6_000).select(F.lit("hot"), "id", question).toDF("key", "at", "question")
